@@ -121,9 +121,11 @@ def _rescaled_entry(entry: Column) -> Column:
     low, high = SCORE_RANGE
 
     def rescale(key: Column, value: Column) -> Column:
-        stretched = number_at(value, "$") * (high - low)
-        number = F.when(key == "std", stretched).when(key.isin(*STATISTICS), low + stretched)
-        return F.coalesce(number.cast("variant"), value)
+        shift = F.when(key == "std", 0).when(key.isin(*STATISTICS), low).cast("tinyint")
+        old = number_at(value, "$")
+        # Decimals turn 0.57 into 3.28 rather than 3.2800000000000002; doubles take what won't fit.
+        versions = [old.try_cast("decimal(30,24)"), old]
+        return F.coalesce(*[(shift + x * (high - low)).cast("variant") for x in versions], value)
 
     return F.coalesce(F.to_variant_object(F.transform_values(members(entry), rescale)), entry)
 

@@ -151,7 +151,7 @@ def cluster_suites(
         assigned = points.withColumn("cluster_no", F.lit(0))
     else:
         points = materialize(points)
-        learner = KMeans(k=clusters, predictionCol="cluster_no", maxIter=100, tol=1e-6)
+        learner = KMeans(k=clusters, predictionCol="cluster_no", solver="row", maxIter=100)
         fits = [learner.setSeed(seed * RESTARTS + start).fit(points) for start in range(RESTARTS)]
         best = min(fits, key=lambda fit: float(f"{fit.summary.trainingCost:.9g}"))
         assigned = best.transform(points)

@@ -7,7 +7,7 @@ from typing import TypeVar
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from scorekeep.model import TRACKS, Track
+from scorekeep.model import CONTENT_COLUMNS, TRACKS, Track
 from scorekeep.operators.frames import union_all
 from scorekeep.operators.results import result_text, with_result
 from scorekeep.session import concurrently
@@ -37,6 +37,16 @@ def with_new_ids(rows: DataFrame, after: int) -> DataFrame:
     return rows.withColumn("id", F.monotonically_increasing_id() + F.lit(after + 1))
 
 
+def _without_nulls(evals: DataFrame) -> DataFrame:
+    """`evals`, made to fail the job that writes them if any of their content is null."""
+    return evals.withColumns(
+        {
+            name: F.coalesce(name, F.raise_error(f"a new evaluation has a null {name}"))
+            for name in CONTENT_COLUMNS
+        }
+    )
+
+
 class EvalTable(Table):
     """The evaluations of one track."""
 
@@ -56,11 +66,11 @@ class EvalTable(Table):
         return newer.id if newer else noted
 
     def append(self, evals: DataFrame) -> Appended:
-        """Add `evals` under new ids. Appending the same rows twice stores them twice."""
+        """Add `evals`, which must be free of nulls, under new ids. Repeats are stored again."""
         after = self.last_id()
         written = Observation()
         counters = F.count("*").alias("rows"), F.max("id").alias("last_id")
-        self.insert(with_new_ids(evals, after).observe(written, *counters))
+        self.insert(with_new_ids(_without_nulls(evals), after).observe(written, *counters))
         appended = Appended(written.get["rows"], after, written.get["last_id"] or after)
         self._note_last_id(appended.last_id)
         return appended

@@ -108,7 +108,11 @@ class Table:
         name = unique_name(f"{self.short_name}__backup")
         other = Table(self.spark, self.schema, name, self.columns, self.cluster_by)
         other.create()
-        other.insert(rows)
+        try:
+            other.insert(rows)
+        except Exception:
+            other.drop()
+            raise
         old_location, new_location = self._location(), other._location()
         self._point_to(new_location)
         other._point_to(old_location)

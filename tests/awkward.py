@@ -125,7 +125,7 @@ class _Maker:
             "suite_id": suite,
             "type": self.mostly(self.pick(TASK_TYPES[: 2 if suite == 1 else 4]), ODD_TYPES),
             "eval_model": self.mostly(JUDGE_PANEL_TEXT, ODD_PANELS),
-            "test_set_from": self.mostly(start, [None, START, datetime(1969, 12, 31, 23, 59)], 0.03),
+            "test_set_from": self.mostly(start, [None, START, datetime(1969, 12, 31, 23)], 0.03),
             "test_set_to": self.mostly(end, [None], 0.02),
             "test_set_size": self.mostly(self.pick([5000, 9000, 30000]), [None, 0, -1, 2**31 - 1]),
             "eval_json": self.mostly(text, ODD_RESULTS, 0.1),

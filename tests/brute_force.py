@@ -54,7 +54,8 @@ def finishers(row):
         tie_breakers = (_number(entry.get(name)) for name in ("std", "task_duration_sec"))
         return -entry["avg"], *[np.inf if value is None else value for value in tie_breakers]
 
-    return list(dict.fromkeys(entry["model_name"] for entry in sorted(usable_entries(row), key=key)))
+    names = [entry["model_name"] for entry in sorted(usable_entries(row), key=key)]
+    return list(dict.fromkeys(names))
 
 
 def counted_scores(folder):

@@ -114,7 +114,6 @@ def test_forecasts_beat_the_previous_score(spark, sample_dir):
     table = pd.DataFrame(rows)
     assert len(table) >= 500 and table.forecast.between(1, 5).all()
     error = table[["forecast", "previous"]].sub(table.actual, axis=0).abs().mean()
-    print(error)
     assert error.forecast < 0.95 * error.previous
 
     expected = [
@@ -170,16 +169,15 @@ def test_predictions_beat_the_model_means_on_held_out_pairs(spark, sample_dir):
         return np.sqrt(((guesses - held_out.observed_avg) ** 2).mean())
 
     assert len(held_out) >= 100
-    print(error(held_out.predicted_avg) / error(held_out.model_name.map(model_means)))
     assert error(held_out.predicted_avg) <= 0.75 * error(held_out.model_name.map(model_means))
 
 
 def test_held_out_scores_do_not_reach_the_predictions(spark, tmp_path_factory):
-    marks = np.random.default_rng(0).integers(300, 450, size=(12, 8)) / 100
+    marks = np.random.default_rng(0).integers(300, 450, size=(12, 7)) / 100
 
     def predictions(held_out_mark):
         lineups = [
-            [entry(f"m{(suite + n) % 8}", mark if n else held_out_mark) for n, mark in enumerate(row)]
+            [entry(f"m{(suite + n) % 8}", mark) for n, mark in enumerate([held_out_mark, *row])]
             for suite, row in enumerate(marks)
         ]
         folder = write_tables(
@@ -194,9 +192,10 @@ def test_held_out_scores_do_not_reach_the_predictions(spark, tmp_path_factory):
 
 def new_examples(folder, cut_off):
     listed = {row["item_id"] for row in read_rows(folder, "test_items")}
+    by_item = brute_force.grouped(brute_force.counted_scores(folder), "item_id")
     return [
         {"item_id": item, "model_name": model, "is_low": brute_force.exact_mean(own) < 3}
-        for (item,), rows in brute_force.grouped(brute_force.counted_scores(folder), "item_id").items()
+        for (item,), rows in by_item.items()
         if item in listed and min(row["item_time"] for row in rows) >= cut_off
         for (model,), own in brute_force.grouped(rows, "model_name").items()
     ]
@@ -208,7 +207,6 @@ def test_risk_ranks_low_scores_of_new_items_first(spark, sample_dir):
     assert_same_rows(table.drop(columns="risk").to_dict("records"), expected)
     low, others = table.is_low.sum(), (~table.is_low).sum()
     area = (table.risk.rank()[table.is_low].sum() - low * (low + 1) / 2) / (low * others)
-    print(area, len(table))
     assert table.risk.between(0, 1).all() and area >= 0.68
 
 
@@ -233,7 +231,6 @@ def test_clusters_are_tight_and_suites_lie_nearest_their_own(spark, sample_dir):
     assert table.distance.to_numpy() == pytest.approx(distances[table.index, table.cluster_no])
     assert (distances.argmin(axis=1) == table.cluster_no).mean() >= 0.98
     scatter = ((profiles - profiles.mean()) ** 2).to_numpy().sum()
-    print((table.distance**2).sum() / scatter)
     assert (table.distance**2).sum() <= 0.75 * scatter
 
 
