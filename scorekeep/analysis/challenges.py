@@ -6,18 +6,12 @@ Unless a function says otherwise it ranks the entries itself and ignores the dec
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from scorekeep.functions import results
 from scorekeep.functions.logic import holds, present
 from scorekeep.functions.numbers import fraction_key, mean_score, to_hundredths, wide
 from scorekeep.model import SERIES, SLOT
 from scorekeep.operators.matchups import matchups
 from scorekeep.operators.ranking import latest_row
-from scorekeep.operators.results import (
-    usable_entries,
-    with_declared_winner,
-    with_model_ranking,
-    with_ranking,
-)
+from scorekeep.operators.results import unpack, usable_entries, with_model_ranking, with_ranking
 from scorekeep.operators.series import runs
 
 CLEAR_WIN_Z = 1.96
@@ -93,9 +87,9 @@ def winner_margins(challenges: DataFrame) -> DataFrame:
 
 def winner_streaks(challenges: DataFrame, min_wins: int = 3) -> DataFrame:
     """Runs of at least `min_wins` declared wins in the challenges that a model took part in."""
-    names = results.typed_entries(F.col("result"), ["model_name"])["model_name"]
-    rows = with_declared_winner(challenges.where(present(*SLOT))).select(
-        "id", *SLOT, "win_model", F.array_distinct(F.array_compact(names)).alias("lineup")
+    lineup = F.array_distinct(F.array_compact("entries.model_name"))
+    rows = unpack(challenges.where(present(*SLOT)), ["model_name"]).select(
+        "id", *SLOT, "win_model", lineup.alias("lineup")
     )
     outcomes = (
         latest_row(rows, SLOT, "id")

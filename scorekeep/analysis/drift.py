@@ -8,21 +8,18 @@ from pyspark.sql import functions as F
 from scorekeep.functions import results
 from scorekeep.functions.json_values import kind_of, members
 from scorekeep.functions.logic import holds
+from scorekeep.model import ENTRY_FIELDS
 from scorekeep.operators.frames import with_computed
-from scorekeep.operators.results import with_result
+from scorekeep.operators.results import holds_variants, unpack, with_result
 from scorekeep.sources.inputs import panel_names
 
 
 def unknown_model_names(evals: DataFrame, candidates: DataFrame) -> DataFrame:
     """The names in results that are not candidates, their uses, and the candidate likely meant."""
-    result = F.col("result")
-    names = F.concat(
-        F.array(results.declared_winner(result)),
-        results.typed_entries(result, ["model_name"])["model_name"],
-    )
+    names = F.concat(F.array("win_model"), F.coalesce("entries.model_name", F.array()))
     listed = candidates.select(F.col("model_name").alias("suggested_name"))
     unknown = (
-        with_result(evals)
+        unpack(evals, ["model_name"])
         .select("suite_id", F.posexplode(names).alias("index", "name"))
         .where(F.col("name").isNotNull())
         .groupBy("name", "suite_id")
@@ -69,31 +66,50 @@ def panel_usage(evals: DataFrame, candidates: DataFrame) -> DataFrame:
     )
 
 
+def _field(level: str, key: Column, kind: Column) -> Column:
+    return F.struct(F.lit(level).alias("level"), key.alias("key_name"), kind.alias("kind"))
+
+
 def _fields(value: Column, level: str) -> Column:
     described = F.transform(
         F.map_entries(members(value)),
-        lambda member: F.struct(
-            F.lit(level).alias("level"),
-            member["key"].alias("key_name"),
-            kind_of(member["value"]).alias("kind"),
-        ),
+        lambda member: _field(level, member["key"], kind_of(member["value"])),
     )
     return F.coalesce(described, F.array())
 
 
+def _usual_shape(entries: Column) -> Column:
+    """The fields of a result in the usual layout with that many `entries`."""
+
+    def fields(level: str, kinds: dict[str, str]) -> Column:
+        return F.array(*[_field(level, F.lit(key), F.lit(kind)) for key, kind in kinds.items()])
+
+    entry = fields("entry", dict.fromkeys(ENTRY_FIELDS, "number") | {"model_name": "string"})
+    result = fields("result", {"win_model": "string", "eval": "array"})
+    return F.concat(result, F.flatten(F.array_repeat(entry, entries)))
+
+
 def result_shapes(evals: DataFrame) -> DataFrame:
     """How often each key holds each kind of value, in results and in their entries.
 
     Nearly all rows share a handful of shapes, so rows are counted per shape first and only the
-    shapes are taken apart.
+    shapes are taken apart. Texts in the usual layout are not even parsed: their shape follows from
+    their number of entries.
     """
-    result = F.col("result")
+    json, result, usual_entries = F.col("eval_json"), F.col("result"), F.col("usual_entries")
+    if holds_variants(evals):
+        rows = evals.withColumn("usual_entries", F.lit(None).cast("int"))
+    else:
+        count = F.when(results.has_usual_layout(json), F.regexp_count(json, F.lit('"model_name":')))
+        rows = with_computed(evals, "usual_entries", count)
+        rows = rows.withColumn("eval_json", F.when(usual_entries.isNull(), json))
     entry_fields = F.transform(results.raw_entries(result), lambda entry: _fields(entry, "entry"))
     shape = F.concat(_fields(result, "result"), F.coalesce(F.flatten(entry_fields), F.array()))
     shapes = (
-        with_computed(with_result(evals), "shape", shape)
-        .groupBy("track", "shape")
+        with_computed(with_result(rows), "shape", shape)
+        .groupBy("track", "usual_entries", "shape")
         .agg(F.count("*").alias("rows"), F.min("id").alias("first_id"))
+        .withColumn("shape", F.coalesce(_usual_shape(usual_entries), "shape"))
     )
     is_first_in_row = ~F.col("field").eqNullSafe(F.get("shape", F.col("index") - 1))
     return (

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorekeep.functions import results
+from scorekeep.functions.json_values import number_at
 from scorekeep.functions.times import (
     DAY,
     HOUR,
@@ -17,7 +18,7 @@ from scorekeep.functions.times import (
     window_start,
 )
 from scorekeep.operators.ranking import first_rows
-from scorekeep.operators.results import with_result
+from scorekeep.operators.results import unpack, with_result
 
 
 def count_by_type(evals: DataFrame) -> DataFrame:
@@ -116,23 +117,21 @@ def period_lookup(current: DataFrame, period: datetime) -> DataFrame:
         "type",
         F.to_json(result).alias("eval_json"),
         results.declared_winner(result).alias("win_model"),
-        results.first_avg(result).alias("avg"),
+        number_at(result, "$.eval[0].avg").alias("avg"),
     )
 
 
 def table_summary(evals: DataFrame) -> DataFrame:
     """One row per track: how much it holds, the time it covers and the size of its line-ups."""
-    result = F.col("result")
-    entries = F.when(result.isNotNull(), results.entry_count(result))
     first_from, last_to = F.min("test_set_from"), F.max("last_to")
     return (
-        with_result(evals)
+        unpack(evals, ["avg"])
         .groupBy("track", "test_set_from")
         .agg(
             F.count("*").alias("rows"),
             F.max("test_set_to").alias("last_to"),
-            F.count(result).alias("readable"),
-            F.sum(entries).alias("entries"),
+            F.count_if("readable").alias("readable"),
+            F.sum(results.entry_count(F.col("entries"))).alias("entries"),
         )
         .groupBy("track")
         .agg(

@@ -10,18 +10,19 @@ from scorekeep.functions.times import MINUTE, in_units
 from scorekeep.model import SERIES, SLOT
 from scorekeep.operators.frames import with_computed
 from scorekeep.operators.ranking import best_row
-from scorekeep.operators.results import with_declared_winner, with_result
+from scorekeep.operators.results import unpack
 from scorekeep.operators.time_joins import latest_as_of, points_in_intervals
 from scorekeep.session import materialize
 
 
-def _usable_entries():
-    return results.usable(results.typed_entries(F.col("result"), ["model_name", "avg"]))
+def _with_usable(evals: DataFrame) -> DataFrame:
+    rows = unpack(evals.where(present(*SLOT)), ["model_name", "avg"])
+    return with_computed(rows, "usable", F.filter("entries", results.is_usable))
 
 
 def _with_best_avg(evals: DataFrame, name: str) -> DataFrame:
-    rows = with_result(evals.where(present(*SLOT, "test_set_to")))
-    return with_computed(rows, name, F.array_max(_usable_entries()["avg"])).where(present(name))
+    rows = _with_usable(evals.where(present("test_set_to")))
+    return rows.withColumn(name, F.array_max("usable.avg")).where(present(name))
 
 
 def current_vs_challenger(current: DataFrame, challenges: DataFrame) -> DataFrame:
@@ -69,8 +70,8 @@ def _model_means(evals: DataFrame) -> DataFrame:
     listed_first = F.when(F.col("index") == 0, F.struct("test_set_from", "id"))
     total, count = F.sum(to_hundredths(F.col("entry.avg"))), F.count("*")
     return (
-        with_result(evals.where(present(*SLOT)))
-        .select("id", *SLOT, F.posexplode(_usable_entries()).alias("index", "entry"))
+        _with_usable(evals)
+        .select("id", *SLOT, F.posexplode("usable").alias("index", "entry"))
         .groupBy(*SERIES, "entry.model_name")
         .agg(
             count.alias("entries"),
@@ -103,14 +104,14 @@ def recommend_switch(current: DataFrame, challenges: DataFrame) -> DataFrame:
 def latest_known_winner(current: DataFrame, challenges: DataFrame) -> DataFrame:
     """For each hour, the newest challenge winner published by its start, and whether it served."""
     hours = current.where(present(*SLOT))
-    winners = with_declared_winner(challenges.where(present("type", "created_at")))
+    winners = unpack(challenges.where(present("type", "created_at")))
     published = winners.where(present("win_model")).select(*SERIES, "created_at", "id", "win_model")
     known = latest_as_of(
         hours, published, SERIES, at="test_set_from", since="created_at", name="known"
     )
     age = F.col("test_set_from") - F.col("known.created_at")
     return (
-        with_declared_winner(hours)
+        unpack(hours)
         .where(present("win_model"))
         .join(known, list(SLOT), "left")
         .select(

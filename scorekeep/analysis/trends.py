@@ -10,7 +10,7 @@ from scorekeep.functions.numbers import quotient
 from scorekeep.functions.times import DAY, MICROSECOND, epoch_micros
 from scorekeep.model import SCORE_RANGE, SERIES, SLOT
 from scorekeep.operators.ranking import latest_row
-from scorekeep.operators.results import hourly_scores, usable_entries, with_declared_winner
+from scorekeep.operators.results import hourly_scores, unpack, usable_entries
 from scorekeep.operators.series import runs
 
 NEGLIGIBLE_STD = 1e-6
@@ -49,7 +49,7 @@ def pooled_daily_stats(evals: DataFrame) -> DataFrame:
 
 def serving_history(current: DataFrame) -> DataFrame:
     """The periods during which each model served a series. Missing hours do not end a period."""
-    declared = with_declared_winner(current.where(present(*SLOT))).where(present("win_model"))
+    declared = unpack(current.where(present(*SLOT))).where(present("win_model"))
     hours = latest_row(declared.select("id", *SLOT, "win_model"), SLOT, "id")
     return runs(hours, SERIES, "test_set_from", "win_model").select(
         *SERIES,

@@ -19,6 +19,7 @@ from scorekeep.model import (
     CONTENT_COLUMNS,
     CREATION_DELAY,
     DURATION_RANGE,
+    ENTRY_FIELDS,
     JUDGE_PANEL_TEXT,
     STD_RANGE,
     TASK_TYPES,
@@ -26,7 +27,7 @@ from scorekeep.model import (
 )
 from scorekeep.operators.frames import with_computed
 from scorekeep.operators.grid import on_every_track
-from scorekeep.operators.results import with_declared_winner, with_result
+from scorekeep.operators.results import unpack
 from scorekeep.operators.series import with_previous_time
 
 SUITE = ("track", "suite_id")
@@ -64,7 +65,7 @@ def check_rows(evals: DataFrame, panel_text: str = JUDGE_PANEL_TEXT) -> DataFram
     """Check the plain columns of every row."""
     start, end = F.col("test_set_from"), F.col("test_set_to")
     rules = {
-        "not_null": present("id", *CONTENT_COLUMNS, "result"),
+        "not_null": present("id", *CONTENT_COLUMNS) & F.col("readable"),
         "window_length": end - start == track_window(),
         "created_delay": F.col("created_at") - end == F.lit(CREATION_DELAY),
         "time_order": times_in_order(),
@@ -72,7 +73,7 @@ def check_rows(evals: DataFrame, panel_text: str = JUDGE_PANEL_TEXT) -> DataFram
         "known_type": has_known_type(),
         "judge_list": F.col("eval_model") == panel_text,
     }
-    return _report(with_result(evals), rules)
+    return _report(unpack(evals), rules)
 
 
 def _with_stranger(rows: DataFrame, candidates: DataFrame, name: Column, flag: str) -> DataFrame:
@@ -98,11 +99,9 @@ def check_results(evals: DataFrame, candidates: DataFrame) -> DataFrame:
         "std_range": entry["std"].between(*STD_RANGE),
     }
 
-    rows = with_computed(
-        with_declared_winner(evals), "entries", results.typed_entries(F.col("result"))
-    )
+    rows = unpack(evals, ENTRY_FIELDS).withColumn("entries", F.coalesce(entries, F.array()))
     outcomes = F.struct(*[passed.alias(name) for name, passed in row_rules.items()])
-    rows = with_computed(rows, "outcomes", F.when(F.col("result").isNotNull(), outcomes))
+    rows = with_computed(rows, "outcomes", F.when(F.col("readable"), outcomes))
     rows = _with_stranger(rows, candidates, F.col("win_model"), "strange_winner")
     rows = rows.select("*", F.posexplode_outer(entries).alias("index", "entry"))
     rows = _with_stranger(rows, candidates, entry["model_name"], "strange_entry")

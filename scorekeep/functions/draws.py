@@ -11,24 +11,3 @@ from pyspark.sql import functions as F
 def draw_integer(key: Column, purpose: str, low: int, high: int) -> Column:
     """A uniform integer from `low` to `high`, both included, independent for each `purpose`."""
     return (low + F.pmod(F.xxhash64(key, F.lit(purpose)), F.lit(high - low + 1))).cast("int")
-
-
-def draw_distinct(key: Column, count: int, population: int) -> Column:
-    """An array of `count` different indexes below `population`; null once they run out.
-
-    Draw n picks among the indexes that n earlier draws have left, and is mapped back to the whole
-    population by stepping over those draws, newest first. The cost is the same for any population.
-    """
-    draws = [
-        draw_integer(key, f"pick {place}", 0, population - place - 1)
-        for place in range(min(count, population))
-    ]
-    indexes = [
-        F.aggregate(
-            F.array(*reversed(draws[:place])).cast("array<int>"),
-            draw,
-            lambda index, taken: index + (index >= taken).cast("int"),
-        )
-        for place, draw in enumerate(draws)
-    ]
-    return F.array(*indexes, *[F.lit(None).cast("int")] * (count - len(draws)))

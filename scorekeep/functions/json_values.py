@@ -59,6 +59,15 @@ def integer_at(value: Column, path: str, integer_type: str) -> Column:
     return F.when(is_integer, F.try_variant_get(value, path, integer_type))
 
 
+def field_of(value: Column, key: str, data_type: str) -> Column:
+    """The member `key` of the object `value` as a string, double, int or bigint."""
+    if data_type == "string":
+        return string_at(value, f"$.{key}")
+    if data_type == "double":
+        return number_at(value, f"$.{key}")
+    return integer_at(value, f"$.{key}", data_type)
+
+
 def elements_at(value: Column, path: str) -> Column:
     """The array at `path` as an array of variants."""
     return F.try_variant_get(value, path, "array<variant>")

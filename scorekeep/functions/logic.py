@@ -1,7 +1,7 @@
-"""Small combinators for conditions."""
+"""Small combinators for conditions and other expressions."""
 
 import operator
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import reduce
 
 from pyspark.sql import Column
@@ -21,3 +21,8 @@ def present(*columns: str) -> Column:
 def holds(condition: Column) -> Column:
     """`condition`, with unknown counted as false."""
     return F.coalesce(condition, F.lit(False))
+
+
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with `value` computed once however often `use` mentions it."""
+    return F.transform(F.array(value), use)[0]

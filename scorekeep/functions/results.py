@@ -4,72 +4,73 @@ A result is `{"win_model": name, "eval": [entry, ...]}`. The best entry has the
 the lowest `std`, then the lowest `task_duration_sec`, then the earliest place in the list.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from scorekeep.functions.json_values import elements_at, integer_at, number_at, string_at
-from scorekeep.model import ENTRY_FIELDS, SCORE_RANGE
+from scorekeep.functions.json_values import elements_at, field_of, string_at
+from scorekeep.model import ENTRY_FIELDS, SCORE_RANGE, STATISTICS
 
 RANKING_FIELDS = ("model_name", "avg", "std", "task_duration_sec")
+ENTRY_TYPES = {
+    "model_name": "string",
+    **dict.fromkeys(STATISTICS, "double"),
+    "task_duration_sec": "int",
+}
 
-
-def declared_winner(result: Column) -> Column:
-    """The winner that the result names, right or wrong."""
-    return string_at(result, "$.win_model")
+# A result as evaluation runs print it: the usual keys in the usual order, with plain values.
+_NAME = r'"[^"\\\x00-\x1f]{0,200}+"'
+_VALUES = {"string": _NAME, "double": r"\d(?:\.\d{1,20}+)?+", "int": r"[1-9]\d{0,8}+"}
+_MEMBERS = ", ?".join(f'"{field}": ?{_VALUES[ENTRY_TYPES[field]]}' for field in ENTRY_FIELDS)
+_ENTRY = rf"\{{{_MEMBERS}\}}"
+_USUAL_LAYOUT = rf'\A\{{"win_model": ?{_NAME}, ?"eval": ?\[{_ENTRY}(?:, ?{_ENTRY})*+\]\}}\z'
 
 
-def first_avg(result: Column) -> Column:
-    """The mean score of the first entry, which on the current track is the serving model's."""
-    return number_at(result, "$.eval[0].avg")
+def has_usual_layout(text: Column) -> Column:
+    """Whether `text` is certain to be strict JSON with the right kind of value under every key."""
+    return text.rlike(_USUAL_LAYOUT)
 
 
-def raw_entries(result: Column) -> Column:
-    """The entries as variants; null if the result has no list of them."""
-    return elements_at(result, "$.eval")
+def entries_type(types: Mapping[str, str] = ENTRY_TYPES) -> str:
+    """The DDL for an array of entries whose fields have `types`."""
+    return f"array<struct<{', '.join(f'{field}: {kind}' for field, kind in types.items())}>>"
 
 
-def entry_count(result: Column) -> Column:
-    """The number of entries; 0 if the result has no list of them."""
-    return F.coalesce(F.array_size(raw_entries(result)), F.lit(0))
-
+def declared_winner(result: Column) -> Column:
+    """The winner that the VARIANT `result` names, right or wrong."""
+    return string_at(result, "$.win_model")
 
-def typed_entries(
-    result: Column, fields: Sequence[str] = ENTRY_FIELDS, duration_type: str = "double"
-) -> Column:
-    """The entries as structs of `entry_no`, counted from 1, and `fields`.
 
-    Missing and wrongly typed fields are null. With an integer `duration_type` only whole durations
-    count. Each field costs time to read, so ask only for those needed.
-    """
+def raw_entries(result: Column) -> Column:
+    """The entries of the VARIANT `result` as variants; null if it has no list of them."""
+    return elements_at(result, "$.eval")
 
-    def read(entry: Column, field: str) -> Column:
-        if field == "model_name":
-            return string_at(entry, f"$.{field}")
-        if field == "task_duration_sec" and duration_type != "double":
-            return integer_at(entry, f"$.{field}", duration_type)
-        return number_at(entry, f"$.{field}")
 
+def typed_entries(entries: Column, types: Mapping[str, str]) -> Column:
+    """`raw_entries` as structs of the fields in `types`. Missing and mistyped fields are null."""
     return F.transform(
-        F.coalesce(raw_entries(result), F.array()),
-        lambda entry, index: F.struct(
-            (index + 1).alias("entry_no"), *[read(entry, field).alias(field) for field in fields]
+        entries,
+        lambda entry: F.struct(
+            *[field_of(entry, field, kind).alias(field) for field, kind in types.items()]
         ),
     )
 
 
-def usable(entries: Column) -> Column:
-    """The entries that name a model and have a mean on the score scale."""
-    return F.filter(
-        entries, lambda entry: entry["model_name"].isNotNull() & entry["avg"].between(*SCORE_RANGE)
-    )
+def entry_count(entries: Column) -> Column:
+    """The number of `entries`; 0 if there is no list of them."""
+    return F.coalesce(F.array_size(entries), F.lit(0))
+
+
+def is_usable(entry: Column) -> Column:
+    """Whether `entry` names a model and has a mean on the score scale."""
+    return entry["model_name"].isNotNull() & entry["avg"].between(*SCORE_RANGE)
 
 
 def _with_rank_keys(entries: Column) -> Column:
     last = F.lit(float("inf"))
     return F.transform(
-        F.filter(entries, lambda entry: entry["avg"].isNotNull()),
+        entries,
         lambda entry, index: F.struct(
             (-entry["avg"]).alias("avg"),
             F.coalesce(entry["std"], last).alias("std"),
@@ -81,13 +82,14 @@ def _with_rank_keys(entries: Column) -> Column:
 
 
 def ranked(entries: Column) -> Column:
-    """The entries that have a mean, best first. A missing tie-breaker loses the tie."""
-    return F.sort_array(_with_rank_keys(entries))["entry"]
+    """The usable entries, best first. A missing tie-breaker loses the tie."""
+    return F.sort_array(_with_rank_keys(F.filter(entries, is_usable)))["entry"]
 
 
 def winner(entries: Column) -> Column:
-    """The model of the best entry; null if no entry has a mean."""
-    return F.array_min(_with_rank_keys(entries))["entry"]["model_name"]
+    """The model of the best entry, on any scale; null if no entry has a mean."""
+    contenders = F.filter(entries, lambda entry: entry["avg"].isNotNull())
+    return F.array_min(_with_rank_keys(contenders))["entry"]["model_name"]
 
 
 def rightful_winner(entries: Column, is_challenge: Column) -> Column:
@@ -97,12 +99,11 @@ def rightful_winner(entries: Column, is_challenge: Column) -> Column:
 
 def first_per_model(entries: Column) -> Column:
     """`entries` without those whose model is listed earlier."""
-    return F.filter(
-        entries,
-        lambda entry, index: (
-            F.array_position(entries["model_name"], entry["model_name"]) == index + 1
-        ),
+    names = entries["model_name"]
+    firsts = F.filter(
+        entries, lambda entry, index: F.array_position(names, entry["model_name"]) == index + 1
     )
+    return F.when(F.size(F.array_distinct(names)) == F.size(entries), entries).otherwise(firsts)
 
 
 def build_result(entries: Column) -> Column:

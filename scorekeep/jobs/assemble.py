@@ -13,12 +13,13 @@ from scorekeep.operators.ranking import latest_row
 
 def as_evaluations(slots: DataFrame, track: Track, entries: Column) -> DataFrame:
     """Complete rows of a slot and its `test_set_size` to evaluations that list `entries`."""
-    return slots.select(
-        *SLOT,
-        "test_set_size",
-        F.lit(JUDGE_PANEL_TEXT).alias("eval_model"),
-        build_result(entries).alias("eval_json"),
-    ).withColumns(schedule_columns(track.window))
+    return (
+        slots.select(*SLOT, "test_set_size", entries.alias("entries"))
+        .withColumn("eval_model", F.lit(JUDGE_PANEL_TEXT))
+        .withColumn("eval_json", build_result(F.col("entries")))
+        .withColumns(schedule_columns(track.window))
+        .drop("entries")
+    )
 
 
 def final_results(results: DataFrame, track: Track) -> DataFrame:
@@ -47,9 +48,8 @@ def assemble(results: DataFrame, track: Track) -> DataFrame:
         F.round("std_score", 2).alias("std"),
         "task_duration_sec",
     )
-    lineup = F.sort_array(F.collect_list(F.struct("pos", "test_set_size", entry.alias("entry"))))
-    if track == CURRENT:
-        lineup = F.slice(lineup, 1, 1)
+    placed = F.struct("pos", "test_set_size", entry.alias("entry"))
+    lineup = F.array(F.min(placed)) if track == CURRENT else F.sort_array(F.collect_list(placed))
     slots = (
         final_results(results, track)
         .groupBy(*SLOT)

@@ -1,7 +1,8 @@
 """Putting stored evaluations right.
 
-Each job first works out what has to change and saves that as its report. It rewrites the table
-only if the report is not empty, so a second run costs one scan and changes nothing.
+Each repair first works out what has to change and saves that as its report. If the report is not
+empty it is joined back to the table, whose ids must be unique, and the table is rewritten. So
+results are read only once, and a second run costs one scan and changes nothing.
 """
 
 from collections.abc import Callable
@@ -15,13 +16,14 @@ from scorekeep.functions.logic import holds, present
 from scorekeep.functions.rules import statistics_in_order, times_in_order
 from scorekeep.model import CHALLENGE, CONTENT_COLUMNS, SCORE_RANGE, SLOT, STATISTICS, Track
 from scorekeep.operators.frames import union_all, with_computed
-from scorekeep.operators.results import in_form_of, with_declared_winner, with_result
+from scorekeep.operators.results import in_form_of, one_row_per_entry, unpack, with_result
 from scorekeep.session import materialize
 from scorekeep.sources.inputs import on_track
 from scorekeep.sources.store import EvalStore, EvalTable
 from scorekeep.sources.tables import Table
 
 OLD_SCORE_RANGE = (0, 1)
+SCORE_FIELDS = ("min", "avg", "max")
 
 
 def on_both_tables(store: EvalStore, job: Callable[[EvalTable], DataFrame]) -> DataFrame:
@@ -49,23 +51,22 @@ def remove_repeats(table: EvalTable) -> DataFrame:
 
 def with_faults(evals: DataFrame, track: Track) -> DataFrame:
     """Add `faults`: the sorted, comma-separated reasons why a row cannot be right, or ''."""
-    result = F.col("result")
-    entries = results.typed_entries(result, ("min", "avg", "max"))
+    readable, entries = F.col("readable"), F.col("entries")
     found = {
-        "bad_json": F.col("eval_json").isNotNull() & result.isNull(),
-        "entry_count": result.isNotNull() & (results.entry_count(result) != track.lineup_size),
+        "bad_json": F.col("eval_json").isNotNull() & ~readable,
+        "entry_count": readable & (results.entry_count(entries) != track.lineup_size),
         "null_column": ~present("id", *CONTENT_COLUMNS),
         "score_order": F.exists(entries, lambda entry: ~holds(statistics_in_order(entry))),
         "time_order": ~times_in_order(),
     }
     faults = F.concat_ws(",", *[F.when(found[name], name) for name in sorted(found)])
-    return with_computed(with_result(evals), "faults", faults).drop("result")
+    rows = with_computed(unpack(evals, SCORE_FIELDS), "faults", faults)
+    return rows.select(*evals.columns, "faults")
 
 
 def quarantine_of(table: EvalTable) -> Table:
     """The table that receives the faulty rows of `table`."""
-    columns = f"{table.columns}, faults STRING, fingerprint BIGINT"
-    return Table(table.spark, table.schema, f"{table.short_name}_quarantine", columns)
+    return table.sibling(f"{table.short_name}_quarantine", "faults STRING, fingerprint BIGINT")
 
 
 def quarantine_faulty(table: EvalTable) -> DataFrame:
@@ -77,38 +78,44 @@ def quarantine_faulty(table: EvalTable) -> DataFrame:
     """
     quarantine = quarantine_of(table)
     quarantine.create()
-    judged = with_faults(table.read(), table.track)
-    fingerprint = F.xxhash64(F.to_json(F.struct(*table.column_names)))
-    faulty = materialize(judged.where(F.col("faults") != "").withColumn("fingerprint", fingerprint))
+    stored = table.read()
+    fingerprint = F.xxhash64(F.to_json(F.struct(*stored.columns)))
+    faulty = materialize(
+        with_faults(stored, table.track)
+        .where(F.col("faults") != "")
+        .withColumn("fingerprint", fingerprint)
+    )
     if not faulty.isEmpty():
         quarantine.insert(quarantine.missing(faulty, ["id", "fingerprint"], within=F.lit(True)))
-        table.replace(judged.where(F.col("faults") == ""))
+        table.replace(stored.join(faulty, "id", "left_anti"))
     return faulty.drop("fingerprint")
 
 
-def _rewrite_results(table: EvalTable, rows: DataFrame, where: Column, result: Column) -> None:
-    new_json = F.when(where, in_form_of(rows, result)).otherwise(F.col("eval_json"))
-    table.replace(rows.withColumn("eval_json", new_json))
+def _correct(table: EvalTable, rows: DataFrame, result: Column, *report: Column | str) -> DataFrame:
+    """Give `rows` of `table` a new `result` and return their `id` with the columns of `report`.
+
+    Both may refer to the old `result`, and `report` to the new one as `corrected`.
+    """
+    stored = table.read()
+    corrections = materialize(
+        with_computed(with_result(rows), "corrected", result).select(
+            "id", in_form_of(stored, F.col("corrected")).alias("new_json"), *report
+        )
+    )
+    if not corrections.isEmpty():
+        merged = stored.join(corrections.select("id", "new_json"), "id", "left")
+        table.replace(merged.withColumn("eval_json", F.coalesce("new_json", "eval_json")))
+    return corrections.drop("new_json")
 
 
 def repair_winners(table: EvalTable) -> DataFrame:
     """Correct each declared winner that the entries do not support, and list the corrections."""
-    result = F.col("result")
-    entries = results.typed_entries(result, results.RANKING_FIELDS)
-    rightful = results.rightful_winner(entries, F.lit(table.track == CHALLENGE))
-    rows = with_computed(with_declared_winner(table.read()), "new_winner", rightful)
-    is_wrong = ~F.col("win_model").eqNullSafe(F.col("new_winner")) & (
-        results.raw_entries(result).isNotNull()
-    )
-    repairs = materialize(
-        rows.where(is_wrong).select(
-            "id", *SLOT, F.col("win_model").alias("old_winner"), "new_winner"
-        )
-    )
-    if not repairs.isEmpty():
-        repaired = with_member(result, "win_model", F.col("new_winner").cast("variant"))
-        _rewrite_results(table, rows, is_wrong, repaired)
-    return repairs
+    rightful = results.rightful_winner(F.col("entries"), F.lit(table.track == CHALLENGE))
+    rows = with_computed(unpack(table.read(), results.RANKING_FIELDS), "new_winner", rightful)
+    wrong = rows.where(present("entries") & ~F.col("win_model").eqNullSafe(F.col("new_winner")))
+    repaired = with_member(F.col("result"), "win_model", F.col("new_winner").cast("variant"))
+    old_winner = F.col("win_model").alias("old_winner")
+    return _correct(table, wrong, repaired, *SLOT, old_winner, "new_winner")
 
 
 def _is_on_old_scale(scores: Column) -> Column:
@@ -136,22 +143,32 @@ def migrate_scale(table: EvalTable) -> DataFrame:
     A result whose scores are all exactly 1 fits both scales and is left alone, which is also why
     no result is converted twice.
     """
+    scores = F.concat(*[F.col("entries")[field] for field in SCORE_FIELDS])
+    old = unpack(table.read(), SCORE_FIELDS).where(_is_on_old_scale(scores))
     result = F.col("result")
-    scores = F.flatten(
-        F.transform(
-            results.typed_entries(result, ("avg", "min", "max")),
-            lambda entry: F.array(entry["avg"], entry["min"], entry["max"]),
-        )
-    )
-    rows = with_computed(with_result(table.read()), "scores", scores)
-    is_old = _is_on_old_scale(F.col("scores"))
-    new_entries = F.to_variant_object(F.transform(results.raw_entries(result), _rescaled_entry))
-    migrated = with_member(result, "eval", new_entries)
-    converted = materialize(
-        rows.where(is_old).select(
-            "id", F.inline(results.typed_entries(migrated, ("model_name", *STATISTICS)))
-        )
+    rescaled = F.to_variant_object(F.transform(results.raw_entries(result), _rescaled_entry))
+    types = {field: results.ENTRY_TYPES[field] for field in ("model_name", *STATISTICS)}
+    entries = results.typed_entries(results.raw_entries(F.col("corrected")), types).alias("entries")
+    return one_row_per_entry(_correct(table, old, with_member(result, "eval", rescaled), entries))
+
+
+def compact(table: EvalTable) -> DataFrame:
+    """Rewrite the table so that each file holds one stretch of task type and time.
+
+    Every append adds files that span all task types. Afterwards a filter on type or period can
+    skip most files. Returns, per type, its `rows` and the files that held it before and after.
+    """
+
+    def files_per_type(rows: DataFrame, name: str) -> DataFrame:
+        files = rows.groupBy("type", F.col("_metadata.file_path")).count()
+        return files.groupBy("type").agg(F.sum("count").alias("rows"), F.count("*").alias(name))
+
+    stored = table.read()
+    before = materialize(files_per_type(stored, "files_before")).drop("rows")
+    order = ["test_set_from", "id"]
+    table.replace(stored.repartitionByRange(*table.cluster_by, *order), then_by=order)
+    return (
+        union_all([before, files_per_type(table.read(), "files_after")])
+        .groupBy("type")
+        .agg(*[F.max(name).alias(name) for name in ("rows", "files_before", "files_after")])
     )
-    if not converted.isEmpty():
-        _rewrite_results(table, rows, is_old, migrated)
-    return converted

@@ -3,12 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorekeep.functions.draws import draw_distinct, draw_integer
+from scorekeep.functions.draws import draw_integer
 from scorekeep.functions.numbers import from_hundredths
 from scorekeep.functions.times import schedule_columns, track_setting, track_window
 from scorekeep.jobs.assemble import as_evaluations
 from scorekeep.model import DURATION_RANGE, SLOT, TASK_TYPES, TEST_SET_SIZE_RANGE, TRACKS, Track
 from scorekeep.operators.grid import planned_periods
+from scorekeep.operators.sampling import with_distinct_draws
 from scorekeep.sources.inputs import model_names
 
 # Plausible statistics for sample data, in hundredths. Together they stay inside the score scale.
@@ -18,19 +19,21 @@ SAMPLE_GAP_TO_MAX = (20, 50)
 SAMPLE_STD = (20, 80)
 
 
-def _slots_with_lineups(
-    suites: DataFrame, candidates: DataFrame, tracks: tuple[Track, ...], seed: int
+def _slots_with_picks(
+    suites: DataFrame, roster: list[str], tracks: tuple[Track, ...], seed: int
 ) -> DataFrame:
-    names = model_names(candidates)
-    roster = F.lit(names).cast("array<string>")
-    picks = draw_distinct(F.col("key"), max(track.lineup_size for track in tracks), len(names))
-    lineup = F.slice(picks, 1, track_setting(lambda track: track.lineup_size))
-    return (
+    """Every planned slot with its `picks`, as places in `roster`, and a `key` for more draws."""
+    slots = (
         planned_periods(suites, tracks)
         .withColumn("type", F.explode(F.lit(list(TASK_TYPES))))
         .withColumn("key", F.xxhash64(F.lit(seed).cast("bigint"), "track", *SLOT))
-        .withColumn("lineup", F.transform(lineup, lambda index: F.get(roster, index)))
     )
+    places = max(track.lineup_size for track in tracks)
+    return with_distinct_draws(slots, "picks", F.col("key"), places, len(roster))
+
+
+def _name_of(pick: Column, roster: list[str]) -> Column:
+    return F.get(F.lit(roster).cast("array<string>"), pick)
 
 
 def plan_runs(suites: DataFrame, candidates: DataFrame, seed: int = 0) -> DataFrame:
@@ -38,17 +41,18 @@ def plan_runs(suites: DataFrame, candidates: DataFrame, seed: int = 0) -> DataFr
 
     Models are drawn uniformly and without replacement; `model_name` is null once they run out.
     """
+    roster = model_names(candidates)
+    lineup = F.slice("picks", 1, track_setting(lambda track: track.lineup_size))
     return (
-        _slots_with_lineups(suites, candidates, TRACKS, seed)
+        _slots_with_picks(suites, roster, TRACKS, seed)
         .withColumns(schedule_columns(track_window()))
-        .select("track", *SLOT, "test_set_to", "created_at", F.posexplode("lineup"))
-        .withColumn("pos", F.col("pos") + 1)
-        .withColumnRenamed("col", "model_name")
+        .select("track", *SLOT, "test_set_to", "created_at", F.posexplode(lineup))
+        .withColumns({"pos": F.col("pos") + 1, "model_name": _name_of(F.col("col"), roster)})
+        .drop("col")
     )
 
 
-def _sample_entry(model: Column) -> Column:
-    key = F.xxhash64("key", model)
+def _sample_entry(model: Column, key: Column) -> Column:
     avg = draw_integer(key, "avg", *SAMPLE_AVG)
     return F.struct(
         model.alias("model_name"),
@@ -66,8 +70,17 @@ def sample_evaluations(
     """Invented evaluations for every planned slot of `track`, to build dashboards and tests on.
 
     They follow the line-ups of `plan_runs` for the same seed and pass every validation rule.
+    Without candidates there are none.
     """
-    slots = _slots_with_lineups(suites, candidates, (track,), seed).withColumn(
-        "test_set_size", draw_integer(F.col("key"), "size", *TEST_SET_SIZE_RANGE)
+    roster = model_names(candidates)
+    if not roster:
+        suites = suites.limit(0)
+    key = F.col("key")
+    entries = [
+        _sample_entry(_name_of(F.col("picks")[place], roster), F.xxhash64(key, F.lit(place)))
+        for place in range(track.lineup_size)
+    ]
+    slots = _slots_with_picks(suites, roster, (track,), seed).withColumn(
+        "test_set_size", draw_integer(key, "size", *TEST_SET_SIZE_RANGE)
     )
-    return as_evaluations(slots, track, F.transform(F.array_compact("lineup"), _sample_entry))
+    return as_evaluations(slots, track, F.slice(F.array(*entries), 1, len(roster)))

@@ -1,5 +1,6 @@
 """Bootstrap chances that each challenger would win on another draw of test items."""
 
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from scorekeep.functions.numbers import mean_score
 from scorekeep.model import CHALLENGE, SLOT
-from scorekeep.operators.scores import counted_scores, in_test_sets, sums, valid_scores
+from scorekeep.operators.scores import counted_scores, in_test_sets, sums
 from scorekeep.session import materialize
 
 RESAMPLES = 1000
@@ -32,37 +33,42 @@ def _score_grids(cells: pa.ListArray) -> Iterator[tuple[list[str], np.ndarray]]:
         yield names[model_codes].tolist(), grid
 
 
-def _chances(grid: np.ndarray, random: np.random.Generator, resamples: int) -> np.ndarray:
-    items = len(grid)
-    draws = random.integers(items, size=(resamples, items)) + items * np.arange(resamples)[:, None]
-    weights = np.bincount(draws.ravel(), minlength=draws.size).reshape(draws.shape).astype(float)
-    means = (grid.T @ weights.T) / np.maximum(np.sign(grid.T) @ weights.T, 1)
+def _times_drawn(items: int, resamples: int, seed: int) -> np.ndarray:
+    """An items x resamples grid: how often each resample draws each item."""
+    draws = np.random.default_rng([seed % 2**64, items]).integers(items, size=(items, resamples))
+    counts = np.bincount((draws * resamples + np.arange(resamples)).ravel(), minlength=draws.size)
+    return counts.reshape(draws.shape).astype(float)
+
+
+def _chances(grid: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    means = (grid.T @ weights) / np.maximum(np.sign(grid.T) @ weights, 1)
     leads = means >= means.max(axis=0) - TIE_MARGIN
     return (leads / leads.sum(axis=0)).mean(axis=1)
 
 
-def _in_blocks(cells: DataFrame, keys: list[str], seed: int) -> DataFrame:
-    """One row per block with its `cells` and a `key` that seeds the block's draws."""
-    packed = F.collect_list(F.struct("item_id", "model_name", "item_score")).alias("cells")
-    key = F.shiftrightunsigned(F.xxhash64(F.lit(seed).cast("bigint"), *keys), 1)
-    return cells.groupBy(*keys).agg(packed).withColumn("key", key)
+def _in_blocks(cells: DataFrame, keys: list[str]) -> DataFrame:
+    packed = F.collect_list(F.struct("item_id", "model_name", "item_score"))
+    return cells.groupBy(*keys).agg(packed.alias("cells"))
 
 
 def _chances_in_one_block(cells: DataFrame, resamples: int, seed: int) -> DataFrame:
+    """Test sets of the same size share their draws, which cost far more than using them."""
+
     @F.arrow_udf("array<struct<model_name: string, items: bigint, win_chance: double>>")
-    def resample(cells: pa.Array, keys: pa.Array) -> pa.Array:
-        outcomes = []
-        for (models, grid), key in zip(_score_grids(cells), keys.to_pylist()):
-            chances = _chances(grid, np.random.default_rng(key), resamples)
-            outcomes.append(
-                [
-                    {"model_name": model, "items": len(grid), "win_chance": chance}
-                    for model, chance in zip(models, chances)
+    def resample(cells: pa.Array) -> pa.Array:
+        by_size, outcomes = defaultdict(list), [None] * len(cells)
+        for row, (models, grid) in enumerate(_score_grids(cells)):
+            by_size[len(grid)].append((row, models, grid))
+        for items, test_sets in by_size.items():
+            weights = _times_drawn(items, resamples, seed)
+            for row, models, grid in test_sets:
+                outcomes[row] = [
+                    {"model_name": model, "items": items, "win_chance": chance}
+                    for model, chance in zip(models, _chances(grid, weights))
                 ]
-            )
         return pa.array(outcomes)
 
-    return _in_blocks(cells, [*SLOT], seed).select(*SLOT, F.inline(resample("cells", "key")))
+    return _in_blocks(cells, [*SLOT]).select(*SLOT, F.inline(resample("cells")))
 
 
 def _chances_across_blocks(cells: DataFrame, resamples: int, seed: int) -> DataFrame:
@@ -78,11 +84,12 @@ def _chances_across_blocks(cells: DataFrame, resamples: int, seed: int) -> DataF
         return pa.array(outcomes)
 
     test_set = [*SLOT, "items"]
+    key = F.shiftrightunsigned(F.xxhash64(F.lit(seed).cast("bigint"), *SLOT, "block"), 1)
     resample = Window.partitionBy(*SLOT, "resample")
     leads = F.col("mean") >= F.max("mean").over(resample) - TIE_MARGIN
     return (
-        _in_blocks(cells, [*test_set, "block"], seed)
-        .select(*test_set, F.inline(weigh("cells", "key")))
+        _in_blocks(cells, [*test_set, "block"])
+        .select(*test_set, F.inline(weigh("cells", key)))
         .select("*", F.posexplode(F.arrays_zip("total", "weight")).alias("resample", "part"))
         .groupBy(*test_set, "model_name", "resample")
         .agg((F.sum("part.total") / F.greatest(F.sum("part.weight"), F.lit(1.0))).alias("mean"))
@@ -104,17 +111,15 @@ def win_chances(
     A test set of up to `items_per_block` items is resampled in one piece. A larger one is cut into
     blocks of about that size, which yield partial sums per resample.
     """
-    challenge = in_test_sets(scores, CHALLENGE)
     cell = ["item_id", *SLOT, "model_name"]
-    cells = (
-        counted_scores(challenge, *cell)
+    cells = materialize(
+        counted_scores(in_test_sets(scores, CHALLENGE), *cell)
         .groupBy(*cell)
         .agg(*sums())
         .select(*cell, mean_score(F.col("total"), F.col("scores")).alias("item_score"))
     )
     large = materialize(
-        valid_scores(challenge)
-        .groupBy(*SLOT)
+        cells.groupBy(*SLOT)
         .agg(F.count_distinct("item_id").alias("items"))
         .where(F.col("items") > items_per_block)
     )
@@ -122,8 +127,8 @@ def win_chances(
         return _chances_in_one_block(cells, resamples, seed)
 
     block = F.pmod(F.xxhash64("item_id"), F.ceil(F.col("items") / items_per_block))
-    sized = materialize(cells.join(large, list(SLOT), "left").withColumn("block", block))
-    is_large = F.col("items").isNotNull()
-    return _chances_in_one_block(sized.where(~is_large), resamples, seed).unionByName(
-        _chances_across_blocks(sized.where(is_large), resamples, seed)
+    small_cells = cells.join(large, list(SLOT), "left_anti")
+    large_cells = cells.join(large, list(SLOT)).withColumn("block", block)
+    return _chances_in_one_block(small_cells, resamples, seed).unionByName(
+        _chances_across_blocks(large_cells, resamples, seed)
     )

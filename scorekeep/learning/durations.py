@@ -4,20 +4,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorekeep.functions.logic import present
-from scorekeep.functions.results import typed_entries
 from scorekeep.model import DURATION_RANGE, TEST_SET_SIZE_RANGE
-from scorekeep.operators.results import with_result
+from scorekeep.operators.results import unpack
 
 
 def duration_fit(evals: DataFrame) -> DataFrame:
     """Per model, the least-squares line of duration on size, from values in the usual ranges."""
-    rows = with_result(evals.where(F.col("test_set_size").between(*TEST_SET_SIZE_RANGE)))
+    sized = evals.where(F.col("test_set_size").between(*TEST_SET_SIZE_RANGE))
     seconds, thousands = F.col("task_duration_sec"), F.col("test_set_size") / 1000
-    entries = typed_entries(F.col("result"), ["model_name", "task_duration_sec"])
     sizes_vary = F.min(thousands) < F.max(thousands)
     both_vary = sizes_vary & (F.min(seconds) < F.max(seconds))
     return (
-        rows.select("test_set_size", F.inline(entries))
+        unpack(sized, ["model_name", "task_duration_sec"])
+        .select("test_set_size", F.inline("entries"))
         .where(present("model_name") & seconds.between(*DURATION_RANGE))
         .groupBy("model_name")
         .agg(

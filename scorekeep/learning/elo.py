@@ -1,69 +1,160 @@
-"""Running Elo ratings per series, in which recent challenges weigh more."""
+"""Running Elo ratings per series, in which recent challenges weigh more.
 
+Every update needs the ratings before it. An ordinary series is therefore replayed in order. One
+that is too long for a task is solved by multiple shooting: its blocks are replayed side by side
+from guessed starting ratings, and Newton's method corrects the guesses until every block starts
+where the one before it ends. That takes a handful of passes, however many blocks there are.
+"""
+
+import math
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import combinations, groupby, islice
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorekeep.functions.logic import present
+from scorekeep.functions.times import epoch_micros
 from scorekeep.model import SERIES, SLOT
 from scorekeep.operators.frames import spread
 from scorekeep.operators.results import with_model_ranking
+from scorekeep.session import materialize
 
 START_RATING = 1000.0
 K_FACTOR = 32
 RATING_SCALE = 400
+
+LONG_SERIES = 2_000_000
+ROWS_PER_BLOCK = 100_000
 ROWS_PER_BATCH = 10_000
 
+# Blocks must meet to within this many rating points, before a last correction closes the rest.
+TOLERANCE = 1e-6
+
+# Slopes are kept for a block's busiest models only. That bounds memory and can only cost passes.
+TRACKED_MODELS = 64
+
+BLOCK = (*SERIES, "block")
+_SERIES = "suite_id BIGINT, type STRING"
+_RATINGS = f"{_SERIES}, model_name STRING, contests BIGINT, rating DOUBLE"
+_GUESSES = f"{_RATINGS}, block INT, start DOUBLE, miss DOUBLE"
+_SHOTS = (
+    f"{_SERIES}, block INT, models ARRAY<STRING>, contests ARRAY<BIGINT>, "
+    "start ARRAY<DOUBLE>, end ARRAY<DOUBLE>, slopes ARRAY<DOUBLE>"
+)
+
+
+def _in_series_order(
+    rows: DataFrame, order: list[str], step: Callable[[Iterator], Iterable[tuple]], schema: str
+) -> DataFrame:
+    """Stream each series through `step` in `order`, a batch at a time, and keep what it yields."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        stream = (row for batch in batches for row in batch.itertuples(index=False))
+        outcomes = (
+            (*series, *outcome)
+            for series, members in groupby(stream, key=lambda row: (row.suite_id, row.type))
+            for outcome in step(members)
+        )
+        while chunk := list(islice(outcomes, ROWS_PER_BATCH)):
+            yield pd.DataFrame(chunk)
+
+    return spread(rows, *SERIES).sortWithinPartitions(*SERIES, *order).mapInPandas(run, schema)
 
-def _play(ratings: dict[str, float], finishers: Iterable[str]) -> None:
-    """Update `ratings` for one challenge, whose models are listed best first."""
-    before = [(name, ratings.setdefault(name, START_RATING)) for name in finishers]
-    stake = K_FACTOR / (len(before) - 1)
-    for (ahead, own), (behind, other) in combinations(before, 2):
-        gain = stake / (1 + 10 ** ((own - other) / RATING_SCALE))
-        ratings[ahead] += gain
-        ratings[behind] -= gain
 
+def _replay(challenges: Iterator) -> Iterator[tuple]:
+    """The final ratings of one series. Each challenge lists its `finishers`, best first."""
+    ratings, contests = {}, Counter()
+    for challenge in challenges:
+        before = [(name, ratings.setdefault(name, START_RATING)) for name in challenge.finishers]
+        stake = K_FACTOR / (len(before) - 1)
+        for (ahead, own), (behind, other) in combinations(before, 2):
+            gain = stake / (1 + 10 ** ((own - other) / RATING_SCALE))
+            ratings[ahead] += gain
+            ratings[behind] -= gain
+        contests.update(challenge.finishers)
+    return ((name, contests[name], rating) for name, rating in ratings.items())
 
-def _final_ratings(rows: Iterable[tuple]) -> Iterator[tuple]:
-    for series, challenges in groupby(rows, key=lambda row: row[:-1]):
-        ratings, contests = {}, Counter()
-        for *_, finishers in challenges:
-            _play(ratings, finishers)
-            contests.update(finishers)
-        for name, rating in ratings.items():
-            yield *series, name, contests[name], rating
 
+def _shoot(key: tuple, challenges: pd.DataFrame, guesses: pd.DataFrame) -> pd.DataFrame:
+    """Replay a block from its guessed `start`, and track how its `end` moves with that start."""
+    lineups = challenges.sort_values(["time", "id"])["finishers"]
+    contests = lineups.explode().value_counts()
+    guessed = dict(zip(guesses["model_name"], guesses["start"]))
+    places = {name: place for place, name in enumerate(contests.index)}
+    start = np.array([guessed.get(name, START_RATING) for name in places])
+    ratings, slopes = start.copy(), np.eye(len(start), min(len(start), TRACKED_MODELS))
+    for finishers in lineups:
+        at = np.array([places[name] for name in finishers])
+        stake = K_FACTOR / (len(at) - 1)
+        chances = 1 / (1 + 10 ** ((ratings[at] - ratings[at, None]) / RATING_SCALE))
+        ratings[at] += stake * (np.arange(len(at), 0, -1) - 0.5 - chances.sum(axis=1))
+        pull = stake * math.log(10) / RATING_SCALE * chances * chances.T
+        slopes[at] += (pull - np.diag(pull.sum(axis=1))) @ slopes[at]
+    return pd.DataFrame([(*key, list(places), contests.to_numpy(), start, ratings, slopes.ravel())])
 
-def _replay(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    rows = (row for batch in batches for row in batch.itertuples(index=False, name=None))
-    ratings = _final_ratings(rows)
-    while chunk := list(islice(ratings, ROWS_PER_BATCH)):
-        yield pd.DataFrame(chunk, columns=[*SERIES, "model_name", "contests", "rating"])
 
+def _join_up(shots: Iterator) -> Iterator[tuple]:
+    """Carry the ratings through the blocks of one series, which gives each a better start."""
+    ratings = {}
+    for shot in shots:
+        start = np.array([ratings.get(name, START_RATING) for name in shot.models])
+        miss, slopes = start - shot.start, shot.slopes.reshape(len(start), -1)
+        tracked = slopes.shape[1]
+        end = shot.end + slopes @ miss[:tracked]
+        end[tracked:] += miss[tracked:]
+        ratings.update(zip(shot.models, end))
+        yield from zip(shot.models, shot.contests, end, [shot.block] * len(end), start, abs(miss))
 
-def elo_ratings(challenges: DataFrame) -> DataFrame:
-    """Each model's rating after the challenges of a series have been replayed in order.
 
-    Every update needs the ratings before it, so one series cannot be split between tasks. Parsing
-    and ranking happen before the shuffle, Spark sorts the bare finishing orders, and they stream
-    through the replay, which holds one number per model however long the series is.
+def _ratings_in_blocks(orders: DataFrame, blocks: int) -> DataFrame:
+    in_blocks = materialize(
+        orders.repartitionByRange(blocks, *SERIES, "time", "id").withColumn(
+            "block", F.spark_partition_id()
+        )
+    )
+    guesses = orders.sparkSession.createDataFrame([], _GUESSES)
+    while True:
+        shots = in_blocks.groupBy(*BLOCK).cogroup(guesses.groupBy(*BLOCK))
+        guesses = materialize(
+            _in_series_order(shots.applyInPandas(_shoot, _SHOTS), ["block"], _join_up, _GUESSES)
+        )
+        if guesses.where(F.col("miss") > TOLERANCE).isEmpty():
+            return guesses.groupBy(*SERIES, "model_name").agg(
+                F.sum("contests").alias("contests"), F.max_by("rating", "block").alias("rating")
+            )
+
+
+def elo_ratings(
+    challenges: DataFrame, long_series: int = LONG_SERIES, rows_per_block: int = ROWS_PER_BLOCK
+) -> DataFrame:
+    """Each model's rating after the challenges of a series have been played in order.
+
+    Series of more than `long_series` rows are cut into blocks of about `rows_per_block`. Neither
+    setting changes the result.
     """
+    rows = challenges.where(present(*SLOT))
     orders = (
-        with_model_ranking(challenges.where(present(*SLOT)))
+        with_model_ranking(rows)
         .where(F.size("ranking") >= 2)
-        .select("id", *SLOT, F.col("ranking.model_name").alias("finishers"))
-    )
-    return (
-        spread(orders, *SERIES)
-        .sortWithinPartitions(*SLOT, "id")
-        .select(*SERIES, "finishers")
-        .mapInPandas(
-            _replay,
-            "suite_id BIGINT, type STRING, model_name STRING, contests BIGINT, rating DOUBLE",
+        .select(
+            *SERIES,
+            epoch_micros(F.col("test_set_from")).alias("time"),
+            "id",
+            F.col("ranking.model_name").alias("finishers"),
         )
     )
+    long = rows.groupBy(*SERIES).count().where(F.col("count") > long_series)
+    (long_rows,) = long.agg(F.sum("count")).first()
+    if long_rows is None:
+        return _in_series_order(orders, ["time", "id"], _replay, _RATINGS)
+
+    orders, long = materialize(orders), materialize(long)
+    short_orders = orders.join(long, list(SERIES), "left_anti")
+    long_orders = orders.join(long, list(SERIES), "left_semi")
+    return _in_series_order(short_orders, ["time", "id"], _replay, _RATINGS).unionByName(
+        _ratings_in_blocks(long_orders, blocks=math.ceil(long_rows / rows_per_block))
+    )

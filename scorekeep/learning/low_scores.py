@@ -15,7 +15,7 @@ from scorekeep.session import materialize
 
 WORD_PATTERN = r"[\p{L}\p{M}\p{N}]+"
 HASHED_FEATURES = 2**16
-MAX_ITERATIONS = 40
+MAX_ITERATIONS = 20
 
 # The weight of the penalty on the coefficients, measured against the summed loss of the examples.
 PRIOR_PRECISION = 30.0

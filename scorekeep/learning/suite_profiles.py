@@ -13,7 +13,7 @@ from scorekeep.model import SCORE_RANGE
 from scorekeep.operators.frames import with_computed
 from scorekeep.operators.matchups import matchups
 from scorekeep.operators.results import usable_entries
-from scorekeep.session import materialize
+from scorekeep.session import concurrently, materialize
 from scorekeep.sources.inputs import model_names
 
 MIN_TRIED_MODELS = 8
@@ -150,9 +150,11 @@ def cluster_suites(
     if count == 0:
         assigned = points.withColumn("cluster_no", F.lit(0))
     else:
-        points = materialize(points)
-        learner = KMeans(k=clusters, predictionCol="cluster_no", solver="row", maxIter=100)
-        fits = [learner.setSeed(seed * RESTARTS + start).fit(points) for start in range(RESTARTS)]
+        learners = [
+            KMeans(k=clusters, predictionCol="cluster_no", solver="row", maxIter=100, seed=start)
+            for start in range(seed * RESTARTS, (seed + 1) * RESTARTS)
+        ]
+        fits = concurrently(points.sparkSession, lambda learner: learner.fit(points), learners)
         best = min(fits, key=lambda fit: float(f"{fit.summary.trainingCost:.9g}"))
         assigned = best.transform(points)
 

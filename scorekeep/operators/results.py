@@ -3,7 +3,7 @@
 `eval_json` may be JSON text, as in delivered files, or VARIANT, as in the stored tables.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,8 +11,8 @@ from pyspark.sql.types import VariantType
 
 from scorekeep.functions import results
 from scorekeep.functions.json_values import enclosed_value, parse_enclosed
-from scorekeep.functions.logic import present
-from scorekeep.model import SCORE_RANGE, SLOT
+from scorekeep.functions.logic import let, present
+from scorekeep.model import ENTRY_FIELDS, SCORE_RANGE, SLOT
 from scorekeep.operators.frames import with_computed
 from scorekeep.operators.ranking import latest_row
 
@@ -23,51 +23,102 @@ def with_strict_json(rows: DataFrame, text: str, name: str) -> DataFrame:
     return with_computed(enclosed, name, enclosed_value(F.col(name)))
 
 
-def _holds_variants(evals: DataFrame) -> bool:
+def holds_variants(evals: DataFrame) -> bool:
+    """Whether `evals` keeps `eval_json` as VARIANT rather than as text."""
     return isinstance(evals.schema["eval_json"].dataType, VariantType)
 
 
 def with_result(evals: DataFrame) -> DataFrame:
-    """Add `result`: `eval_json` as a VARIANT, null where it is missing or unreadable."""
-    if _holds_variants(evals):
+    """Add `result`: the whole of `eval_json` as a VARIANT, null if missing or unreadable."""
+    if holds_variants(evals):
         return evals.withColumn("result", F.col("eval_json"))
     return with_strict_json(evals, "eval_json", "result")
 
 
 def result_text(evals: DataFrame) -> Column:
     """`eval_json` of `evals` as text."""
-    return F.to_json("eval_json") if _holds_variants(evals) else F.col("eval_json")
+    return F.to_json("eval_json") if holds_variants(evals) else F.col("eval_json")
 
 
 def in_form_of(evals: DataFrame, result: Column) -> Column:
     """The VARIANT `result` in the form, text or VARIANT, in which `evals` keeps `eval_json`."""
-    return result if _holds_variants(evals) else F.to_json(result)
+    return result if holds_variants(evals) else F.to_json(result)
 
 
-def with_declared_winner(evals: DataFrame) -> DataFrame:
-    """Add `win_model`, the winner that the result names."""
-    return with_computed(with_result(evals), "win_model", results.declared_winner(F.col("result")))
+def unpack(
+    evals: DataFrame, fields: Sequence[str] = (), duration_type: str = "double"
+) -> DataFrame:
+    """Add `readable`, the declared `win_model` and, if `fields` are named, typed `entries`.
+
+    Values that are missing or of the wrong kind are null, and so is `entries` without a list of
+    them. With an integer `duration_type` only whole durations count. Each field costs time to
+    read, so ask only for those needed.
+    """
+    known = results.ENTRY_TYPES | {"task_duration_sec": duration_type}
+    types = {field: known[field] for field in fields}
+    return (_unpack_variants if holds_variants(evals) else _unpack_texts)(evals, types)
+
+
+def _unpack_variants(evals: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """Paths are projected first, so that Parquet reads only those parts of the VARIANT."""
+    result = F.col("eval_json")
+    rows = evals.withColumns(
+        {"readable": result.isNotNull(), "win_model": results.declared_winner(result)}
+    )
+    if not types:
+        return rows
+    rows = rows.withColumn("entries", results.raw_entries(result))
+    return with_computed(rows, "entries", results.typed_entries(F.col("entries"), types))
+
+
+def _unpack_texts(evals: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """`from_json` is twice as fast as going through a VARIANT, but it forgives too much.
+
+    So it gets only the texts whose layout leaves nothing to forgive, which is nearly all of them.
+    """
+
+    def read_strictly(result: Column) -> Column:
+        parts = [results.declared_winner(result).alias("win_model")]
+        if types:
+            parts.append(results.typed_entries(results.raw_entries(result), types).alias("eval"))
+        return F.when(result.isNotNull(), F.struct(*parts))
+
+    text = F.col("eval_json")
+    schema = "win_model string" + (f", eval {results.entries_type(types)}" if types else "")
+    unpacked = F.when(results.has_usual_layout(text), F.from_json(text, schema)).otherwise(
+        let(let(parse_enclosed(text), enclosed_value), read_strictly)
+    )
+    columns = {"readable": F.col("_unpacked").isNotNull(), "win_model": F.col("_unpacked.win_model")}
+    if types:
+        columns["entries"] = F.col("_unpacked.eval")
+    return with_computed(evals, "_unpacked", unpacked).withColumns(columns).drop("_unpacked")
+
+
+def one_row_per_entry(unpacked: DataFrame) -> DataFrame:
+    """Replace `entries` by `entry_no`, counted from 1, and the fields of one entry."""
+    others = [name for name in unpacked.columns if name not in ("entries", "eval_json")]
+    return unpacked.select(*others, F.posexplode("entries").alias("index", "entry")).select(
+        *others, (F.col("index") + 1).alias("entry_no"), "entry.*"
+    )
 
 
 def flat_entries(evals: DataFrame) -> DataFrame:
     """One row per entry, with the evaluation's columns, `win_model` and the typed fields."""
-    entries = results.typed_entries(F.col("result"), duration_type="int")
-    return with_declared_winner(evals).select("*", F.inline(entries)).drop("result", "eval_json")
+    return one_row_per_entry(unpack(evals, ENTRY_FIELDS, duration_type="int"))
 
 
 def usable_entries(
     evals: DataFrame, extra_fields: Sequence[str] = (), duration_type: str = "double"
 ) -> DataFrame:
     """One row per entry that has a `model_name` and an `avg` on the score scale."""
-    fields = ("model_name", "avg", *extra_fields)
-    entries = results.usable(results.typed_entries(F.col("result"), fields, duration_type))
-    return with_result(evals).select("*", F.inline(entries)).drop("result", "eval_json")
+    entries = one_row_per_entry(unpack(evals, ("model_name", "avg", *extra_fields), duration_type))
+    return entries.where(results.is_usable(F.struct("model_name", "avg")))
 
 
 def with_ranking(evals: DataFrame) -> DataFrame:
     """Add `ranking`: the usable entries, best first. Ranking happens inside the row."""
-    entries = results.usable(results.typed_entries(F.col("result"), results.RANKING_FIELDS))
-    return with_computed(with_result(evals), "ranking", results.ranked(entries))
+    rows = unpack(evals, results.RANKING_FIELDS)
+    return with_computed(rows, "ranking", results.ranked(F.col("entries")))
 
 
 def with_model_ranking(evals: DataFrame) -> DataFrame:
@@ -77,7 +128,7 @@ def with_model_ranking(evals: DataFrame) -> DataFrame:
 
 def hourly_scores(current: DataFrame) -> DataFrame:
     """The serving model's `score` per slot, from the newest row that has one on the scale."""
-    rows = with_result(current.where(present(*SLOT)))
-    scored = with_computed(rows, "score", results.first_avg(F.col("result")))
-    on_scale = scored.where(F.col("score").between(*SCORE_RANGE)).select("id", *SLOT, "score")
-    return latest_row(on_scale, SLOT, "id")
+    scored = unpack(current.where(present(*SLOT)), ["avg"]).select(
+        "id", *SLOT, F.get("entries", 0)["avg"].alias("score")
+    )
+    return latest_row(scored.where(F.col("score").between(*SCORE_RANGE)), SLOT, "id")

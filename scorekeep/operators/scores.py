@@ -5,12 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorekeep.functions.numbers import (
-    from_hundredths,
-    rounded_deviation,
-    rounded_mean,
-    to_hundredths,
-)
+from scorekeep.functions.numbers import from_hundredths, rounded_deviation, rounded_mean
 from scorekeep.functions.times import Span, creation_time, window_start
 from scorekeep.model import SCORE_RANGE, Track
 
@@ -26,8 +21,8 @@ def is_late_score(width: Span) -> Column:
 
 
 def with_points(scores: DataFrame) -> DataFrame:
-    """Add `points`: the score in whole hundredths."""
-    return scores.withColumn("points", to_hundredths(F.col("score")))
+    """Add `points`: the score, which has two decimals, in whole hundredths."""
+    return scores.withColumn("points", F.rint(F.col("score").cast("double") * 100).cast("bigint"))
 
 
 def valid_scores(scores: DataFrame) -> DataFrame:

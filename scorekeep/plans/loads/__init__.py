@@ -14,7 +14,7 @@ from scorekeep.jobs.ingest import LineIngest
 from scorekeep.jobs.intake import Batch, BatchLoad, delivery_days
 from scorekeep.jobs.rollup import WindowStatistics, roll_up
 from scorekeep.model import CHALLENGE, CURRENT, ENTRY_FIELDS, SLOT, Track
-from scorekeep.operators.results import flat_entries, with_declared_winner
+from scorekeep.operators.results import flat_entries, unpack
 from scorekeep.session import scratch_folder
 from scorekeep.sources.inputs import Inputs
 from scorekeep.sources.lines import write_lines
@@ -123,7 +123,7 @@ def append_incoming_evals(spark: SparkSession, sf_dir: str) -> DataFrame:
         (F.col("id") > track_setting(lambda track: run.appended[track].after_id)).cast("int")
         for run in runs
     )
-    return with_declared_winner(store.read()).select(
+    return unpack(store.read()).select(
         "track", "id", load_run.alias("load_run"), *SLOT, "test_set_size", "win_model"
     )
 
@@ -141,7 +141,7 @@ def upsert_corrected_evals(spark: SparkSession, sf_dir: str) -> DataFrame:
     inputs = Inputs(spark, sf_dir)
     merged = deliveries.upsert_deliveries(_filled_store(inputs), inputs.table("incoming_evals"))
     old_id = F.when(F.col("action") != "inserted", F.col("id")).alias("old_id")
-    return with_declared_winner(merged).select(
+    return unpack(merged).select(
         "track", "id", old_id, "action", *SLOT, "test_set_size", "created_at", "win_model"
     )
 
@@ -152,7 +152,7 @@ def ingest_eval_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     write_lines(Inputs(spark, sf_dir).table("eval_lines"), folder)
     ingest = LineIngest(spark, scratch_schema(spark))
     ingest.run(folder)
-    return with_declared_winner(ingest.read()).select(
+    return unpack(ingest.read()).select(
         "track", "status", *PLAIN_COLUMNS, "win_model", "bad_line"
     )
 

@@ -41,5 +41,5 @@ def stream_complete_panels(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Emit an answer's panel score as soon as every judge has scored it in time."""
     inputs = Inputs(spark, sf_dir)
     job = CompletePanels(inputs.table("candidate_models"), scratch_schema(spark))
-    replay(inputs.table("judge_scores"), "scored_at", job.writer, close=True)
+    replay(inputs.table("judge_scores"), "scored_at", job.writer)
     return job.read()

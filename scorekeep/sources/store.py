@@ -1,6 +1,6 @@
 """The two evaluation tables, one per track, with rising ids and clustering by task type."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import TypeVar
 
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from scorekeep.model import CONTENT_COLUMNS, TRACKS, Track
 from scorekeep.operators.frames import union_all
-from scorekeep.operators.results import result_text, with_result
+from scorekeep.operators.results import in_form_of, result_text, with_result
 from scorekeep.session import concurrently
 from scorekeep.sources.inputs import evaluation_schema, on_track
 from scorekeep.sources.tables import Table, create_schema
@@ -70,15 +70,16 @@ class EvalTable(Table):
         after = self.last_id()
         written = Observation()
         counters = F.count("*").alias("rows"), F.max("id").alias("last_id")
-        self.insert(with_new_ids(_without_nulls(evals), after).observe(written, *counters))
+        rows = evals.withColumn("eval_json", in_form_of(self.read(), F.col("eval_json")))
+        self.insert(with_new_ids(_without_nulls(rows), after).observe(written, *counters))
         appended = Appended(written.get["rows"], after, written.get["last_id"] or after)
         self._note_last_id(appended.last_id)
         return appended
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, then_by: Sequence[str] = ()) -> None:
         """Replace the content. Ids of rows that are left out are never given out again."""
         self._note_last_id(self.last_id())
-        super().replace(rows)
+        super().replace(rows, then_by)
 
     def _note_last_id(self, last_id: int) -> None:
         self.spark.sql(

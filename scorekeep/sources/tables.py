@@ -8,13 +8,15 @@ from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from scorekeep.functions.times import utc
-from scorekeep.session import scratch_folder, unique_name
+from scorekeep.session import scratch_folder, session_settings, unique_name
 
 BATCHES_PER_COMPACTION = 500
 
+# Lets adaptive execution merge the partitions of a cached batch, so a small one makes few files.
+COALESCED_CACHE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 
 def create_schema(spark: SparkSession, name: str, location: str | None = None) -> str:
     """Create the catalog schema `name` unless it exists, and return the name."""
@@ -36,7 +38,8 @@ def sql_string(text: str) -> str:
 @contextmanager
 def held_with_span(rows: DataFrame, time: str) -> Iterator[Column | None]:
     """Cache `rows` for a block and yield a filter for their span of `time`; None if empty."""
-    rows.persist()
+    with session_settings(rows.sparkSession, COALESCED_CACHE):
+        rows.persist()
     try:
         first, last = rows.agg(F.min(time), F.max(time)).first()
         yield None if first is None else F.col(time).between(utc(first), utc(last))
@@ -45,7 +48,10 @@ def held_with_span(rows: DataFrame, time: str) -> Iterator[Column | None]:
 
 
 class Table:
-    """A managed table with declared `columns`, given as DDL."""
+    """A managed table that is created with `columns`, given as DDL.
+
+    A table that exists already may have other columns, and writes follow those.
+    """
 
     def __init__(
         self,
@@ -60,7 +66,6 @@ class Table:
         self.short_name = name
         self.name = f"{schema}.{name}"
         self.columns = columns
-        self.column_names = StructType.fromDDL(columns).names
         self.cluster_by = tuple(cluster_by)
 
     def create(self) -> None:
@@ -75,15 +80,25 @@ class Table:
         self.spark.catalog.refreshTable(self.name)
         return self.spark.table(self.name)
 
-    def insert(self, rows: DataFrame) -> None:
+    @property
+    def column_names(self) -> list[str]:
+        """The names of the columns that the table has."""
+        return self.spark.table(self.name).columns
+
+    def sibling(self, name: str, extra_columns: str = "") -> "Table":
+        """A table in the same schema with the same columns, and `extra_columns` after them."""
+        columns = ", ".join(filter(None, [self.read().schema.toDDL(), extra_columns]))
+        return Table(self.spark, self.schema, name, columns, self.cluster_by)
+
+    def insert(self, rows: DataFrame, then_by: Sequence[str] = ()) -> None:
         """Add `rows`, whose columns are matched by name.
 
-        Parquet only records the clustering columns. Sorting each file by them is what lets a
-        filter skip row groups and pages, and it needs no shuffle.
+        Parquet only records the clustering columns. Sorting each file by them, and `then_by`, is
+        what lets a filter skip row groups and pages, and it needs no shuffle.
         """
         ordered = rows.select(*self.column_names)
-        if self.cluster_by:
-            ordered = ordered.sortWithinPartitions(*self.cluster_by)
+        if self.cluster_by or then_by:
+            ordered = ordered.sortWithinPartitions(*self.cluster_by, *then_by)
         ordered.write.insertInto(self.name)
 
     def missing(self, rows: DataFrame, keys: Sequence[str], within: Column) -> DataFrame:
@@ -99,21 +114,22 @@ class Table:
             if span is not None:
                 self.insert(self.missing(rows, keys, span))
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, then_by: Sequence[str] = ()) -> None:
         """Make `rows`, which may be read from this very table, its whole content.
 
         They are written in full to a second table, and then the two trade locations. Readers see
-        the old rows or the new ones, never a part. The second table stays on as a backup.
+        the old rows or the new ones, never a part. The second table stays on as a backup. The two
+        never share a location, so dropping a backup is safe wherever a run has stopped.
         """
-        name = unique_name(f"{self.short_name}__backup")
-        other = Table(self.spark, self.schema, name, self.columns, self.cluster_by)
+        other = self.sibling(unique_name(f"{self.short_name}__backup"))
         other.create()
         try:
-            other.insert(rows)
+            other.insert(rows, then_by)
         except Exception:
             other.drop()
             raise
         old_location, new_location = self._location(), other._location()
+        other._point_to(f"{new_location}_vacant")
         self._point_to(new_location)
         other._point_to(old_location)
 

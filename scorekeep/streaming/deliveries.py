@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from scorekeep.functions.logic import present
-from scorekeep.functions.results import entry_count
+from scorekeep.functions.results import entry_count, raw_entries
 from scorekeep.jobs.deliveries import ACCEPTED
 from scorekeep.jobs.intake import Intake
 from scorekeep.model import SERIES, SLOT
-from scorekeep.operators.results import with_declared_winner
+from scorekeep.operators.results import unpack
 from scorekeep.sources.tables import KeyedTable
 
 
@@ -29,7 +29,7 @@ class ContinuousIntake:
 
     def read(self) -> DataFrame:
         """What became of each delivery, with the number of entries of the stored ones."""
-        entries = F.when(F.col("status") == ACCEPTED, entry_count(F.col("eval_json")))
+        entries = F.when(F.col("status") == ACCEPTED, entry_count(raw_entries(F.col("eval_json"))))
         return self.intake.read().select(
             "delivery_id", "status", "track", *SLOT, entries.alias("entry_count")
         )
@@ -55,7 +55,7 @@ class LatestWinners:
             F.struct("test_set_from", "received_at", "delivery_id", "test_set_size", "win_model")
         )
         latest = (
-            with_declared_winner(deliveries.where(present(*deliveries.columns)))
+            unpack(deliveries.where(present(*deliveries.columns)))
             .where(present("win_model"))
             .groupBy(*self.table.keys)
             .agg(newest.alias("newest"))

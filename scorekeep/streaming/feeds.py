@@ -84,7 +84,12 @@ def replay(rows: DataFrame, clock: str, job: Job, parts: int = 3, close: bool =
     stores = max(
         spark.sparkContext.defaultParallelism, estimated_bytes(rows) // INPUT_BYTES_PER_STATE_STORE
     )
-    with session_settings(spark, {"spark.sql.shuffle.partitions": str(stores)}):
-        for portion in portions:
-            feed.publish(portion)
+    for portion in portions:
+        feed.publish(portion)
+        # What one stretch closes is published with the next; only the last needs a batch for that.
+        settings = {
+            "spark.sql.shuffle.partitions": str(stores),
+            "spark.sql.streaming.noDataMicroBatches.enabled": str(portion is portions[-1]),
+        }
+        with session_settings(spark, settings):
             feed.catch_up(job, f"{folder}/progress")

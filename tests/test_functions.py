@@ -11,8 +11,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from scorekeep.functions import json_values, numbers, results, times
-from scorekeep.functions.draws import draw_distinct, draw_integer
-from scorekeep.operators.results import with_strict_json
+from scorekeep.functions.draws import draw_integer
+from scorekeep.operators.results import unpack, with_strict_json
+from scorekeep.operators.sampling import with_distinct_draws
 from scorekeep.session import session_settings
 from tests.support import entry, result_json
 
@@ -40,7 +41,8 @@ def on_json(spark, texts, expression):
 )
 def test_winner_rule(spark, entries, expected):
     text = result_json([entry(*fields) for fields in entries])
-    assert on_json(spark, [text], lambda v: results.winner(results.typed_entries(v))) == [expected]
+    rows = unpack(spark.createDataFrame([(text,)], "eval_json STRING"), results.RANKING_FIELDS)
+    assert rows.select(results.winner(F.col("entries"))).first()[0] == expected
 
 
 def test_only_one_whole_json_value_is_strict(spark):
@@ -137,7 +139,7 @@ def test_integer_draws_include_both_ends(spark):
 
 
 def test_every_ordered_selection_is_equally_likely(spark):
-    draws = spark.range(24_000).select(draw_distinct(F.col("id"), 3, 4)).collect()
-    counts = Counter(tuple(picks) for (picks,) in draws)
+    draws = with_distinct_draws(spark.range(24_000), "picks", F.col("id"), 3, 4).collect()
+    counts = Counter(tuple(row.picks) for row in draws)
     assert len(counts) == 24 and all(set(picks) < {0, 1, 2, 3} for picks in counts)
     assert all(len(set(picks)) == 3 and 850 < n < 1150 for picks, n in counts.items())

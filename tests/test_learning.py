@@ -7,6 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from scorekeep.learning import elo
 from scorekeep.learning.bootstrap import win_chances
 from scorekeep.learning.change_points import change_points
 from scorekeep.model import CHALLENGE, CURRENT, SLOT
@@ -54,6 +55,16 @@ def test_exact_fits_agree_with_brute_force(spark, data_dir, query, expected):
     assert_same_rows(rows_of(query(spark, data_dir)), list(expected(data_dir)))
 
 
+@pytest.mark.parametrize("tracked_models", [3, elo.TRACKED_MODELS])
+def test_series_too_long_for_a_task_get_the_same_ratings(
+    spark, awkward_dir, monkeypatch, tracked_models
+):
+    monkeypatch.setattr(elo, "TRACKED_MODELS", tracked_models)
+    challenges = Inputs(spark, awkward_dir).table(CHALLENGE.table)
+    ratings = elo.elo_ratings(challenges, long_series=100, rows_per_block=60)
+    assert_same_rows(rows_of(ratings), list(brute_force.elo(awkward_dir)))
+
+
 def test_strengths_stay_finite_for_unbeaten_models_and_separate_groups(spark, tmp_path):
     lineups = [[entry("a", 4.5), entry("b", 4.0), entry("c", 3.0)]] * 40
     folder = write_tables(
