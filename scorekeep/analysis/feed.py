@@ -1,11 +1,12 @@
-"""The health of the raw score feed: what is missing, repeated, unusable or late."""
+"""The health of the incoming feeds: what is missing, repeated, unusable, late or corrected."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorekeep.functions.logic import holds
+from scorekeep.functions.logic import holds, present
 from scorekeep.functions.times import SECOND, in_units, track_window
-from scorekeep.model import ANSWER
+from scorekeep.model import ANSWER, SLOT, TRACK_NAMES
+from scorekeep.operators.results import unpack
 from scorekeep.operators.scores import is_late_score, is_valid_score
 from scorekeep.sources.inputs import panel_names
 
@@ -84,3 +85,27 @@ def delay_quantiles(scores: DataFrame) -> DataFrame:
             F.max("delay").alias("max_delay_sec"),
         )
     )
+
+
+def corrected_slots(deliveries: DataFrame) -> DataFrame:
+    """The slots with more than one acceptable delivery, and whether that changed their winner."""
+    slot = ["track", *SLOT]
+    fit = deliveries.where(F.col("track").isin(*TRACK_NAMES) & present(*deliveries.columns))
+    version = F.struct("received_at", "delivery_id", "win_model")
+    first, last = F.min(version), F.max(version)
+    return (
+        unpack(fit)
+        .where("readable")
+        .select(*slot, "received_at", "delivery_id", "win_model")
+        .distinct()
+        .groupBy(*slot)
+        .agg(
+            F.count("*").alias("deliveries"),
+            first["received_at"].alias("first_received_at"),
+            last["received_at"].alias("last_received_at"),
+            first["win_model"].alias("first_winner"),
+            last["win_model"].alias("last_winner"),
+        )
+        .where(F.col("deliveries") > 1)
+        .withColumn("winner_changed", ~F.col("first_winner").eqNullSafe(F.col("last_winner")))
+    )

@@ -1,4 +1,4 @@
-"""How far the judges can be trusted: agreement, bias and their sway over winners."""
+"""How far the judges can be trusted: agreement, drift, bias and their sway over winners."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -58,15 +58,49 @@ def judge_agreement(scores: DataFrame) -> DataFrame:
     )
 
 
+def _with_peer_points(scores: DataFrame) -> DataFrame:
+    """The final scores of answers with several judges, and the others' mean as `peer_points`."""
+    answer = Window.partitionBy(*TYPED_ANSWER)
+    others = F.sum("points").over(answer) - F.col("points")
+    return (
+        _final_scores(scores)
+        .withColumn("peer_points", F.try_divide(others, F.count("*").over(answer) - 1))
+        .where(F.col("peer_points").isNotNull())
+    )
+
+
+def judge_drift(scores: DataFrame, baseline_days: int = 7) -> DataFrame:
+    """Per judge and day: its `lead` over the other judges, beside that of the days before.
+
+    Judges see the same answers, so a change in the lead is the judge's own and not the models'.
+    """
+    days = Window.partitionBy("judge_name").orderBy(F.unix_date("item_date"))
+    baseline = days.rangeBetween(-baseline_days, -1)
+    return (
+        _with_peer_points(scores)
+        .groupBy("judge_name", F.col("item_time").cast("date").alias("item_date"))
+        .agg(
+            F.count("*").alias("answers"),
+            F.sum(F.col("points") - F.col("peer_points")).alias("total"),
+        )
+        .select(
+            "judge_name",
+            "item_date",
+            "answers",
+            mean_score(F.col("total"), F.col("answers")).alias("lead"),
+            mean_score(F.sum("total").over(baseline), F.sum("answers").over(baseline)).alias(
+                "usual_lead"
+            ),
+        )
+        .withColumn("drift", F.col("lead") - F.col("usual_lead"))
+    )
+
+
 def family_bias(scores: DataFrame, candidates: DataFrame) -> DataFrame:
     """Per judge and model family: the judge's mean score beside the other judges' mean."""
-    answer = Window.partitionBy(*TYPED_ANSWER)
     points = F.col("points")
-    peer_points = F.try_divide(F.sum(points).over(answer) - points, F.count("*").over(answer) - 1)
     per_model = (
-        _final_scores(scores)
-        .withColumn("peer_points", peer_points)
-        .where(F.col("peer_points").isNotNull())
+        _with_peer_points(scores)
         .groupBy("judge_name", "model_name")
         .agg(
             F.count("*").alias("answers"),

@@ -1,16 +1,19 @@
 """The serving model beside its challengers."""
 
-from pyspark.sql import DataFrame
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorekeep.functions import results
 from scorekeep.functions.logic import present
 from scorekeep.functions.numbers import fraction_key, mean_score, to_hundredths
-from scorekeep.functions.times import MINUTE, in_units
-from scorekeep.model import SERIES, SLOT
+from scorekeep.functions.times import DAY, MINUTE, in_units
+from scorekeep.model import SCORE_RANGE, SERIES, SLOT
 from scorekeep.operators.frames import with_computed
-from scorekeep.operators.ranking import best_row
+from scorekeep.operators.ranking import best_row, latest_row
 from scorekeep.operators.results import unpack
+from scorekeep.operators.series import runs
 from scorekeep.operators.time_joins import latest_as_of, points_in_intervals
 from scorekeep.session import materialize
 
@@ -123,3 +126,45 @@ def latest_known_winner(current: DataFrame, challenges: DataFrame) -> DataFrame:
             (F.col("win_model") == F.col("known.win_model")).alias("follows_winner"),
         )
     )
+
+
+def switch_effects(current: DataFrame, span: timedelta = DAY) -> DataFrame:
+    """Each change of the serving model, with the mean hourly score just before and just after.
+
+    Both sides reach at most `span` from the change and never into a third model's term. So a term
+    gives two short windows, its head and its tail, and an hour lies in two windows at most.
+    """
+    score = F.get("entries", 0)["avg"]
+    scored = unpack(current.where(present(*SLOT)), ["avg"]).select(
+        "id", *SLOT, "win_model", score.alias("score")
+    )
+    usable = scored.where(present("win_model") & F.col("score").between(*SCORE_RANGE))
+    hours = materialize(latest_row(usable, SLOT, "id").drop("id"))
+
+    def window(switched_at: Column, start: Column, end: Column) -> Column:
+        return F.struct(switched_at.alias("switched_at"), start.alias("start"), end.alias("end"))
+
+    begins, ends, reach = F.col("first_time"), F.col("next_time"), F.lit(span)
+    head = F.when(present("previous_value"), window(begins, begins, F.least(ends, begins + reach)))
+    tail = window(ends, F.greatest(begins, ends - reach), ends)
+    windows = materialize(
+        runs(hours, SERIES, "test_set_from", "win_model")
+        .select(*SERIES, "previous_value", F.inline(F.array(head, tail)))
+        .where(present("switched_at"))
+    )
+
+    is_after = F.col("test_set_from") >= F.col("switched_at")
+    before, after = F.when(~is_after, F.col("score")), F.when(is_after, F.col("score"))
+    return (
+        points_in_intervals(hours, windows, SERIES, at="test_set_from", start="start", end="end")
+        .groupBy(*SERIES, "switched_at")
+        .agg(
+            F.max(F.when(is_after, F.col("previous_value"))).alias("old_model"),
+            F.max(F.when(is_after, F.col("win_model"))).alias("new_model"),
+            F.count(before).alias("hours_before"),
+            F.avg(before).alias("avg_before"),
+            F.count(after).alias("hours_after"),
+            F.avg(after).alias("avg_after"),
+        )
+        .withColumn("gain", F.col("avg_after") - F.col("avg_before"))
+    )

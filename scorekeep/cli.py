@@ -1,51 +1,76 @@
-"""The command line: list the ready-made queries, or run one on a folder of input tables."""
+"""Run a ready-made query on a set of input tables, or with `tables`, a job on live tables."""
 
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
-from scorekeep.plans import Query, all_queries
+from scorekeep import operations
+from scorekeep.plans import all_queries, public_functions
 from scorekeep.session import build_session
 
-OPTION_READERS = {int: int, datetime: datetime.fromisoformat}
+ARGUMENT_READERS = {int: int, datetime: datetime.fromisoformat}
+INPUTS_HELP = "folder that holds the input tables, or catalog:<schema>"
+ARGUMENT_HELP = {
+    "sf_dir": INPUTS_HELP,
+    "inputs": INPUTS_HELP,
+    "schema": "catalog schema that holds the tables",
+    "feed": "folder in which Parquet files arrive",
+    "progress": "durable folder for the streams' checkpoints",
+}
 
 
-def _own_options(query: Query) -> list[inspect.Parameter]:
-    return list(inspect.signature(query).parameters.values())[2:]
+def _arguments_of(function: Callable) -> list[inspect.Parameter]:
+    """The parameters after the session."""
+    return list(inspect.signature(function).parameters.values())[1:]
 
 
-def _parser(queries: dict[str, Query]) -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="scorekeep", description=__doc__)
-    commands = parser.add_subparsers(dest="query", required=True, metavar="QUERY")
-    for name, query in queries.items():
-        command = commands.add_parser(name, help=query.__doc__, description=query.__doc__)
-        command.add_argument("inputs", help="folder that holds the input tables")
-        command.add_argument("--output", help="new folder for the whole result, as Parquet")
-        command.add_argument("--rows", type=int, default=20, help="rows to print without --output")
-        command.add_argument("--vertical", action="store_true", help="print one line per column")
-        command.add_argument("--master", help="Spark master, if not set by spark-submit")
-        for option in _own_options(query):
+def _add_command(commands, name: str, function: Callable) -> None:
+    """Offer `function` as a command. Its parameters become arguments, or options if optional."""
+    command = commands.add_parser(name, help=function.__doc__, description=function.__doc__)
+    command.set_defaults(function=function)
+    for argument in _arguments_of(function):
+        reader = ARGUMENT_READERS.get(argument.annotation, str)
+        described = ARGUMENT_HELP.get(argument.name)
+        if argument.default is argument.empty:
+            shown = "inputs" if argument.name == "sf_dir" else argument.name
+            command.add_argument(argument.name, type=reader, metavar=shown, help=described)
+        else:
             command.add_argument(
-                f"--{option.name.replace('_', '-')}",
-                type=OPTION_READERS.get(option.annotation, str),
-                default=option.default,
-                help="default: %(default)s",
+                f"--{argument.name.replace('_', '-')}",
+                type=reader,
+                default=argument.default,
+                help=described or "default: %(default)s",
             )
+    command.add_argument("--output", help="new folder for the whole result, as Parquet")
+    command.add_argument("--rows", type=int, default=20, help="rows to print without --output")
+    command.add_argument("--vertical", action="store_true", help="print one line per column")
+    command.add_argument("--master", help="Spark master, if not set by spark-submit")
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="scorekeep", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    tables = commands.add_parser("tables", help="Run a job on the live tables of a schema.")
+    jobs = tables.add_subparsers(required=True, metavar="JOB")
+    for name, job in public_functions(operations).items():
+        _add_command(jobs, name, job)
+    for name, query in all_queries().items():
+        _add_command(commands, name, query)
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the query that `arguments` name, and print or save its result."""
-    queries = all_queries()
-    given = _parser(queries).parse_args(arguments)
+    """Run the command that `arguments` name, and print or save its result if it has one."""
+    given = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("scorekeep").setLevel(logging.INFO)
 
-    query = queries[given.query]
-    options = {option.name: getattr(given, option.name) for option in _own_options(query)}
-    result = query(build_session(given.master), given.inputs, **options)
+    values = [getattr(given, argument.name) for argument in _arguments_of(given.function)]
+    result = given.function(build_session(given.master), *values)
+    if result is None:
+        return
     if given.output:
         result.write.parquet(given.output)
     else:

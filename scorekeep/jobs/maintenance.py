@@ -6,6 +6,7 @@ results are read only once, and a second run costs one scan and changes nothing.
 """
 
 from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from scorekeep.functions import results
 from scorekeep.functions.json_values import members, number_at, with_member
 from scorekeep.functions.logic import holds, present
 from scorekeep.functions.rules import statistics_in_order, times_in_order
+from scorekeep.functions.times import utc
 from scorekeep.model import CHALLENGE, CONTENT_COLUMNS, SCORE_RANGE, SLOT, STATISTICS, Track
 from scorekeep.operators.frames import union_all, with_computed
 from scorekeep.operators.results import in_form_of, one_row_per_entry, unpack, with_result
@@ -64,31 +66,49 @@ def with_faults(evals: DataFrame, track: Track) -> DataFrame:
     return rows.select(*evals.columns, "faults")
 
 
+def _keep_in(target: Table, rows: DataFrame, within: Column) -> None:
+    """Add those of `rows` to `target` that it lacks, before they leave their own table.
+
+    A stop in between then loses nothing, and the next run completes the move. The fingerprint
+    tells apart rows that got the same id in two lives of a table that was dropped and loaded anew.
+    """
+    marked = rows.withColumn("fingerprint", F.xxhash64(F.to_json(F.struct("*"))))
+    target.insert(target.missing(marked, ["id", "fingerprint"], within))
+
+
 def quarantine_of(table: EvalTable) -> Table:
     """The table that receives the faulty rows of `table`."""
     return table.sibling(f"{table.short_name}_quarantine", "faults STRING, fingerprint BIGINT")
 
 
 def quarantine_faulty(table: EvalTable) -> DataFrame:
-    """Move rows with impossible content to the quarantine and return them with their `faults`.
-
-    They are added there before they leave the table, so a stop in between loses nothing and the
-    next run completes the move. The fingerprint tells apart rows that got the same id in two lives
-    of a table that was dropped and loaded anew.
-    """
-    quarantine = quarantine_of(table)
+    """Move rows with impossible content to the quarantine and return them with their `faults`."""
+    quarantine, stored = quarantine_of(table), table.read()
     quarantine.create()
-    stored = table.read()
-    fingerprint = F.xxhash64(F.to_json(F.struct(*stored.columns)))
-    faulty = materialize(
-        with_faults(stored, table.track)
-        .where(F.col("faults") != "")
-        .withColumn("fingerprint", fingerprint)
-    )
+    faulty = materialize(with_faults(stored, table.track).where(F.col("faults") != ""))
     if not faulty.isEmpty():
-        quarantine.insert(quarantine.missing(faulty, ["id", "fingerprint"], within=F.lit(True)))
+        _keep_in(quarantine, faulty, within=F.lit(True))
         table.replace(stored.join(faulty, "id", "left_anti"))
-    return faulty.drop("fingerprint")
+    return faulty
+
+
+def archive_of(table: EvalTable) -> Table:
+    """The table that receives the old rows of `table`."""
+    return table.sibling(f"{table.short_name}_archive", "fingerprint BIGINT")
+
+
+def archive(table: EvalTable, before: datetime) -> DataFrame:
+    """Move the rows that start `before` a time to the archive, and count them per date."""
+    shelf, stored = archive_of(table), table.read()
+    shelf.create()
+    start = F.col("test_set_from")
+    is_old = start < utc(before)
+    days = stored.where(is_old).groupBy(start.cast("date").alias("eval_date"))
+    moved = materialize(days.agg(F.count("*").alias("archived_rows")))
+    if not moved.isEmpty():
+        _keep_in(shelf, stored.where(is_old), within=is_old)
+        table.replace(stored.where(~holds(is_old)))
+    return moved
 
 
 def _correct(table: EvalTable, rows: DataFrame, result: Column, *report: Column | str) -> DataFrame:

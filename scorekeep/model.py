@@ -6,7 +6,7 @@ score statistics per model.
 """
 
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 
 @dataclass(frozen=True)
@@ -33,6 +33,10 @@ STD_RANGE = (0.2, 0.8)
 DURATION_RANGE = (10, 300)
 TEST_SET_SIZE_RANGE = (5000, 30000)
 
+# The standard plan of a suite, which makes 500 evaluations per track.
+FIRST_PERIOD = datetime(2025, 12, 15)
+FULL_PLAN_PERIODS = 125
+
 # An answer counts as poor when its score is below this.
 LOW_SCORE = 3
 

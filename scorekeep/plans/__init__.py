@@ -1,4 +1,4 @@
-"""Ready-made queries: each is a function of a session and a folder of input tables.
+"""Ready-made queries: each is a function of a session and the place of the input tables.
 
 Queries that write work on a new schema inside the shared folder and never touch their inputs, so
 they double as rehearsals of the jobs. Where SQL can state what a query returns, a DuckDB statement
@@ -11,20 +11,29 @@ import pkgutil
 from collections.abc import Callable
 from importlib import resources
 from string import Template
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
 Query = Callable[[SparkSession, str], DataFrame]
 
 
+def public_functions(module: ModuleType) -> dict[str, Callable]:
+    """The functions that `module` itself defines for others to use, by name."""
+    return {
+        name: member
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
+    }
+
+
 def all_queries() -> dict[str, Query]:
     """Every query of this package by name."""
     topics = [f"{__name__}.{found.name}" for found in pkgutil.iter_modules(__path__)]
     return {
-        name: member
+        name: query
         for topic in topics
-        for name, member in vars(importlib.import_module(topic)).items()
-        if inspect.isfunction(member) and member.__module__ == topic and not name.startswith("_")
+        for name, query in public_functions(importlib.import_module(topic)).items()
     }
 
 

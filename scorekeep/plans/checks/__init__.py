@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scorekeep.analysis import coverage, drift, validation
+from scorekeep.analysis import coverage, drift, feed, validation
 from scorekeep.sources.inputs import Inputs
 
 
@@ -44,6 +44,11 @@ def overlapping_windows(spark: SparkSession, sf_dir: str) -> DataFrame:
     return coverage.overlapping_windows(Inputs(spark, sf_dir).evaluations())
 
 
+def corrected_slots(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """List the slots that were delivered again, and whether the correction changed the winner."""
+    return feed.corrected_slots(Inputs(spark, sf_dir).table("incoming_evals"))
+
+
 def unknown_model_names(spark: SparkSession, sf_dir: str) -> DataFrame:
     """List stored model names that are not candidates, with the candidate likely meant."""
     inputs = Inputs(spark, sf_dir)

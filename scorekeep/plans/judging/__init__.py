@@ -35,6 +35,11 @@ def judge_family_bias(spark: SparkSession, sf_dir: str) -> DataFrame:
     return judges.family_bias(inputs.table("judge_scores"), inputs.table("candidate_models"))
 
 
+def judge_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Show per day whether a judge has become stricter or milder than the week before."""
+    return judges.judge_drift(Inputs(spark, sf_dir).table("judge_scores"))
+
+
 def winner_without_judge(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Test whether each challenge winner would still win with one judge left out."""
     return judges.winner_without_judge(Inputs(spark, sf_dir).table("judge_scores"))

@@ -69,3 +69,8 @@ def latest_known_winner(spark: SparkSession, sf_dir: str) -> DataFrame:
     return switching.latest_known_winner(
         inputs.evaluations_to_parse(CURRENT), inputs.evaluations_to_parse(CHALLENGE)
     )
+
+
+def switch_effects(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Show what each change of the serving model did to the score within a day."""
+    return switching.switch_effects(Inputs(spark, sf_dir).evaluations_to_parse(CURRENT))

@@ -5,12 +5,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from scorekeep.analysis import overview
-from scorekeep.model import CURRENT, TRACKS
+from scorekeep.model import CURRENT, FIRST_PERIOD, TRACKS
 from scorekeep.operators.frames import union_all
 from scorekeep.sources.inputs import Inputs, on_track
 
-FIRST_PERIOD = datetime(2025, 12, 15)
-
 
 def table_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Summarise each table: rows, periods, days covered and entries per row."""

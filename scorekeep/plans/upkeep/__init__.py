@@ -1,5 +1,8 @@
 """Cleaning up and exporting stored evaluations."""
 
+from datetime import datetime
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +14,8 @@ from scorekeep.sources.inputs import Inputs
 from scorekeep.sources.store import EvalStore
 from scorekeep.sources.tables import scratch_schema
 
+ARCHIVE_CUT_OFF = datetime(2025, 12, 17)
+
 
 def _exact_copies(spark: SparkSession, sf_dir: str) -> EvalStore:
     store = EvalStore(spark, scratch_schema(spark), results_as_text=True)
@@ -44,6 +49,19 @@ def migrate_score_scale(spark: SparkSession, sf_dir: str) -> DataFrame:
     return maintenance.on_both_tables(_exact_copies(spark, sf_dir), maintenance.migrate_scale)
 
 
+def archive_old_evals(
+    spark: SparkSession, sf_dir: str, before: datetime = ARCHIVE_CUT_OFF
+) -> DataFrame:
+    """Move the evaluations that start `before` a time from copies of the tables to an archive."""
+    job = partial(maintenance.archive, before=before)
+    return maintenance.on_both_tables(_exact_copies(spark, sf_dir), job)
+
+
+def compact_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Cluster copies of the tables by task type and time, and count each type's files."""
+    return maintenance.on_both_tables(_exact_copies(spark, sf_dir), maintenance.compact)
+
+
 def export_flat_entries(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Export one typed row per entry, in folders by task type, and read the export back."""
     return export_entries(

@@ -1,13 +1,16 @@
-"""The input tables: Parquet data sets in one folder, read against declared schemas."""
+"""The input tables and their declared schemas."""
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from scorekeep.model import TRACKS, Track
 from scorekeep.operators.frames import spread_small_scan, union_all
+from scorekeep.operators.results import holds_variants
 
+CATALOG_PREFIX = "catalog:"
 MAX_LISTED_MODELS = 1000
 
 
@@ -47,14 +50,21 @@ SCHEMAS = {
 
 @dataclass(frozen=True)
 class Inputs:
-    """A folder that holds each input table as `<name>.parquet`, a file or a folder of files."""
+    """The input tables at `place`.
+
+    That is either a folder that holds each as `<name>.parquet`, a file or a folder of files, or
+    `catalog:<schema>` for the tables of a catalog schema, such as those that the jobs have stored.
+    """
 
     spark: SparkSession
-    folder: str
+    place: str
 
     def table(self, name: str) -> DataFrame:
         """The input table `name`."""
-        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+        if self.place.startswith(CATALOG_PREFIX):
+            table = self.spark.table(f"{self.place.removeprefix(CATALOG_PREFIX)}.{name}")
+            return table.select(*StructType.fromDDL(SCHEMAS[name]).names)
+        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.place}/{name}.parquet")
 
     def evaluations(self) -> DataFrame:
         """The evaluations of both tracks, told apart by a `track` column."""
@@ -62,9 +72,10 @@ class Inputs:
 
     def evaluations_to_parse(self, *tracks: Track) -> DataFrame:
         """The evaluations of `tracks`, by default both, laid out for parsing every result."""
+        tables = {track: self.table(track.table) for track in tracks or TRACKS}
         return union_all(
-            on_track(spread_small_scan(self.table(track.table), "id"), track)
-            for track in tracks or TRACKS
+            on_track(table if holds_variants(table) else spread_small_scan(table, "id"), track)
+            for track, table in tables.items()
         )
 
 

@@ -12,7 +12,7 @@ from scorekeep.operators.frames import union_all
 from scorekeep.operators.results import in_form_of, result_text, with_result
 from scorekeep.session import concurrently
 from scorekeep.sources.inputs import evaluation_schema, on_track
-from scorekeep.sources.tables import Table, create_schema
+from scorekeep.sources.tables import Table
 
 LAST_ID_PROPERTY = "scorekeep.last_id"
 
@@ -88,7 +88,7 @@ class EvalTable(Table):
 
 
 class EvalStore:
-    """Both evaluation tables in the catalog schema `schema`, which is created if need be.
+    """Both evaluation tables in the catalog schema `schema`.
 
     Results are kept as VARIANT. With `results_as_text` they stay text, for tables taken over from
     elsewhere that may hold unreadable JSON. `extra_columns` is DDL for columns beyond the usual.
@@ -102,7 +102,7 @@ class EvalStore:
         extra_columns: str | None = None,
     ):
         self.spark = spark
-        self.schema = create_schema(spark, schema)
+        self.schema = schema
         self.results_as_text = results_as_text
         columns = evaluation_schema("STRING" if results_as_text else "VARIANT")
         if extra_columns:

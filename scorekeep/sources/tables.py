@@ -69,7 +69,8 @@ class Table:
         self.cluster_by = tuple(cluster_by)
 
     def create(self) -> None:
-        """Create the table. If it exists, nothing changes."""
+        """Create the table, and its schema if need be. If it exists, nothing changes."""
+        create_schema(self.spark, self.schema)
         clustering = f" CLUSTER BY ({', '.join(self.cluster_by)})" if self.cluster_by else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({self.columns}) USING parquet{clustering}"
@@ -100,6 +101,8 @@ class Table:
         if self.cluster_by or then_by:
             ordered = ordered.sortWithinPartitions(*self.cluster_by, *then_by)
         ordered.write.insertInto(self.name)
+        # A stream writes through a session of its own, which leaves this one's file list stale.
+        self.spark.catalog.refreshTable(self.name)
 
     def missing(self, rows: DataFrame, keys: Sequence[str], within: Column) -> DataFrame:
         """Those of `rows` whose `keys` are not stored yet, which makes a repeated write harmless.
@@ -141,6 +144,8 @@ class Table:
 
     def drop(self) -> None:
         """Drop the table and its backups with their data. An absent table is no error."""
+        if not self.spark.catalog.databaseExists(self.schema):
+            return
         for name in (self.name, *self.backups()):
             self.spark.sql(f"DROP TABLE IF EXISTS {name}")
 

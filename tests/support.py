@@ -2,7 +2,6 @@
 
 import json
 import math
-import re
 from datetime import datetime, timedelta
 from decimal import Decimal
 
@@ -62,11 +61,12 @@ def run_sql(folder, statement):
         return [dict(zip(names, row)) for row in cursor.fetchall()]
 
 
-def final_plan(result):
-    """The physical plan of `result` after it has run."""
-    result.collect()
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    return re.split(r"^\+- == Initial Plan ==", plan, flags=re.MULTILINE)[0]
+def with_tidy_json(rows):
+    for row in rows:
+        if row.get("eval_json"):
+            value = json.loads(row["eval_json"], parse_int=float)
+            row["eval_json"] = json.dumps(value, sort_keys=True)
+    return rows
 
 
 def _sort_key(row):

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from scorekeep.functions import json_values, numbers, results, times
 from scorekeep.functions.draws import draw_integer
+from scorekeep.model import ENTRY_FIELDS
 from scorekeep.operators.results import unpack, with_strict_json
 from scorekeep.operators.sampling import with_distinct_draws
 from scorekeep.session import session_settings
@@ -53,6 +54,24 @@ def test_only_one_whole_json_value_is_strict(spark):
     assert outcomes == [True] * len(good) + [False] * len(bad)
 
 
+def test_texts_near_the_usual_layout_read_the_same_as_their_variants(spark):
+    usual = result_json([entry("a", 4.25), entry("b", 3.0, std=0)])
+    # Corrupted text, made up for the test: every way to lose, repeat or add one character.
+    texts = {usual[:at] + usual[at + 1 :] for at in range(len(usual))}
+    texts |= {usual[:at] + usual[at - 1 :] for at in range(1, len(usual) + 1)}
+    for extra in '"\\017.-e,]} é\n':
+        texts |= {usual[:at] + extra + usual[at:] for at in range(len(usual) + 1)}
+    texts |= {usual.replace('"min"', '"avg"'), usual.replace('"a"', "7"), usual.replace(" ", "")}
+    rows = spark.createDataFrame([(text, text) for text in texts], "text STRING, eval_json STRING")
+    assert 100 < rows.where(results.has_usual_layout(F.col("text"))).count() < len(texts) / 2
+
+    def read(evals):
+        unpacked = unpack(evals, ENTRY_FIELDS, duration_type="int")
+        return {row.text: row for row in unpacked.drop("eval_json").collect()}
+
+    assert read(rows) == read(with_strict_json(rows, "text", "eval_json"))
+
+
 def test_getters_do_not_coerce(spark):
     cases = {
         '"3.5"': ("string", "3.5", None, None),

@@ -4,6 +4,7 @@ import json
 from collections import Counter
 from datetime import date, timedelta
 from functools import partial
+from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,8 +15,10 @@ from scorekeep.jobs.intake import Batch, BatchLoad, Intake
 from scorekeep.jobs.rollup import WINDOW_KEY, WindowStatistics
 from scorekeep.model import CHALLENGE, CURRENT
 from scorekeep.operators.results import result_text
+from scorekeep.session import session_settings
 from scorekeep.sources.inputs import Inputs, on_track
 from scorekeep.sources.store import EvalStore, EvalTable
+from tests.awkward import ORIGIN
 from tests.support import (
     HOUR,
     START,
@@ -29,11 +32,13 @@ from tests.support import (
     score,
 )
 
+ARCHIVE = partial(maintenance.archive, before=ORIGIN + 100 * HOUR)
 MAINTENANCE = [
     maintenance.remove_repeats,
     maintenance.quarantine_faulty,
     maintenance.repair_winners,
     maintenance.migrate_scale,
+    ARCHIVE,
 ]
 
 
@@ -154,19 +159,43 @@ def test_corrections_keep_all_other_json_content(spark, schema, as_text):
     }
 
 
-def test_quarantine_completes_after_a_stop_without_doubling(spark, schema, awkward, monkeypatch):
+@pytest.mark.parametrize(
+    "job, target_of",
+    [
+        (maintenance.quarantine_faulty, maintenance.quarantine_of),
+        (ARCHIVE, maintenance.archive_of),
+    ],
+)
+def test_a_move_completes_after_a_stop_without_doubling(
+    spark, schema, awkward, monkeypatch, job, target_of
+):
     table = challenge_table(spark, schema, awkward.table(CHALLENGE.table), as_text=True)
     original = contents(table.read())
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(EvalTable, "replace", stop)
-        maintenance.quarantine_faulty(table)
+        job(table)
     assert_same_rows(contents(table.read()), original)
 
-    maintenance.quarantine_faulty(table)
-    moved = maintenance.quarantine_of(table).read().select(*table.column_names)
+    job(table)
+    moved = target_of(table).read().select(*table.column_names)
     assert_same_rows(contents(table.read()) + contents(moved), original)
 
 
+def test_compaction_keeps_every_row_and_lays_files_end_to_end(spark, schema, awkward):
+    rows = awkward.table(CHALLENGE.table).repartition(12, "id")
+    table = challenge_table(spark, schema, rows, as_text=False)
+    original = contents(table.read())
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        report = {row.type: row for row in maintenance.compact(table).collect()}
+    assert_same_rows(contents(table.read()), original)
+    assert {kind: row.rows for kind, row in report.items()} == Counter(r["type"] for r in original)
+    assert report["SUMMARY"].files_before == 12 and report["SUMMARY"].files_after <= 2
+
+    in_order = table.read().orderBy("type", "test_set_from", "id").select("_metadata.file_path")
+    stretches = [path for path, _ in groupby(in_order.collect())]
+    assert len(stretches) == len(set(stretches)) > 1
+
+
 def test_a_batch_load_resumes_after_the_last_noted_batch(spark, schema):
     rows = [delivery(n, period=12 * n, type="MATCH" if n % 3 else None) for n in range(8)]
     incoming = frame(spark, "incoming_evals", rows * 2)

@@ -1,12 +1,11 @@
 """Every ready-made query against its SQL statement, and on empty input."""
 
-import json
 from collections import Counter
 
 import pytest
 
 from scorekeep.plans import all_queries, reports, sql_for
-from tests.support import assert_same_rows, rows_of, run_sql
+from tests.support import assert_same_rows, rows_of, run_sql, with_tidy_json
 
 QUERIES = all_queries()
 WITH_SQL = [name for name, query in QUERIES.items() if sql_for(query)]
@@ -33,14 +32,6 @@ def without_new_ids(name, rows):
     return rows
 
 
-def with_tidy_json(rows):
-    for row in rows:
-        if row.get("eval_json"):
-            value = json.loads(row["eval_json"], parse_int=float)
-            row["eval_json"] = json.dumps(value, sort_keys=True)
-    return rows
-
-
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_query_agrees_with_its_sql(spark, data_dir, name):
     actual = without_new_ids(name, rows_of(QUERIES[name](spark, data_dir)))

@@ -5,6 +5,7 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -13,7 +14,7 @@ from scorekeep.session import CHECKPOINT_SETTING, scratch_folder, shared_folder
 from scorekeep.sources.exports import publish_export
 from scorekeep.sources.inputs import MAX_LISTED_MODELS, model_names, on_track
 from scorekeep.sources.store import EvalStore
-from scorekeep.sources.tables import KeyedTable
+from scorekeep.sources.tables import KeyedTable, Table
 from tests.support import evaluation, frame
 
 
@@ -83,6 +84,46 @@ def test_append_refuses_null_columns_and_stores_nothing(spark, table):
     assert ids(table) == []
 
 
+def test_retried_tasks_neither_lose_nor_double_rows_or_ids(spark, table):
+    @F.udf("int")
+    def fail_once(size):
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+        return size
+
+    rows = evals(spark, 40).repartition(4, "id")
+    appended = table.append(rows.withColumn("test_set_size", fail_once("test_set_size")))
+    assert appended.rows == len(set(ids(table))) == table.read().count() == 40
+    assert appended.last_id == ids(table)[-1]
+
+
+def test_replace_keeps_columns_that_the_table_was_not_declared_with(spark, schema):
+    store = EvalStore(spark, schema, extra_columns="note STRING")
+    store.create()
+    store[CURRENT].insert(evals(spark, 3).withColumn("note", F.lit("keep me")))
+    table = EvalStore(spark, schema)[CURRENT]
+    table.replace(table.read().where("id > 0"))
+    assert [row.note for row in table.read().collect()] == ["keep me"] * 2
+
+
+@pytest.mark.parametrize("moves, rows_left", [(0, 10), (1, 10), (2, 4)])
+def test_the_backup_of_a_stopped_replace_can_be_dropped(spark, table, monkeypatch, moves, rows_left):
+    table.insert(evals(spark, 10))
+    allowed, point_to = iter(range(moves)), Table._point_to
+
+    def move_or_stop(target, location):
+        if next(allowed, None) is None:
+            raise InterruptedError
+        point_to(target, location)
+
+    monkeypatch.setattr(Table, "_point_to", move_or_stop)
+    with pytest.raises(InterruptedError):
+        table.replace(table.read().where("id < 4"))
+    (backup,) = table.backups()
+    spark.sql(f"DROP TABLE {backup}")
+    assert ids(table) == list(range(rows_left))
+
+
 def test_a_failed_replace_loses_nothing(spark, table):
     table.insert(evals(spark, 10))
     failing = F.when(F.col("id") < 5, F.col("type")).otherwise(F.raise_error("disk full"))
