@@ -107,8 +107,11 @@ def preview(table: DataFrame, limit: int = 3) -> DataFrame:
 
 
 def period_lookup(current: DataFrame, period: datetime) -> DataFrame:
-    """The evaluations that start at `period`, with their results, sorted by task type."""
-    found = current.where(F.col("test_set_from") == utc(period)).orderBy("type")
+    """The evaluations that start at `period`, with their results, sorted by task type.
+
+    Sorting by id as well lets many tasks share the rows of one type.
+    """
+    found = current.where(F.col("test_set_from") == utc(period)).orderBy("type", "id")
     result = F.col("result")
     return with_result(found).select(
         "id",

@@ -5,7 +5,7 @@ zone, which shifts the hours around a daylight-saving change. Everything here wo
 instead and gives the same answer in any session.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column
@@ -31,6 +31,17 @@ def utc(moment: datetime) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
+def extent(time: str) -> Column:
+    """An aggregate: the first and the last value of the column `time`."""
+    return F.struct(F.min(time), F.max(time))
+
+
+def within_extent(time: str, ends: Sequence[datetime | None]) -> Column:
+    """A filter that a Parquet scan can use, from the value of `extent`. False if that is empty."""
+    first, last = ends
+    return F.lit(False) if first is None else F.col(time).between(utc(first), utc(last))
+
+
 def whole_units(span: Span, unit: Span) -> Column:
     """How many whole `unit`s fit into `span`, cut toward zero."""
     return quotient(F.lit(span), F.lit(unit))

@@ -6,12 +6,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorekeep.functions.logic import present
-from scorekeep.model import CONTENT_COLUMNS, SLOT, TRACK_NAMES, Track
+from scorekeep.functions.logic import holds, present
+from scorekeep.functions.times import extent, within_extent
+from scorekeep.model import SLOT, TRACK_NAMES, Track
 from scorekeep.operators.frames import union_all
 from scorekeep.operators.ranking import latest_row
 from scorekeep.operators.results import in_form_of, with_result
-from scorekeep.session import materialize
+from scorekeep.session import materialize_and_measure
 from scorekeep.sources.inputs import on_track
 from scorekeep.sources.store import Appended, EvalStore, EvalTable, with_new_ids
 
@@ -75,21 +76,27 @@ def upsert_deliveries(store: EvalStore, deliveries: DataFrame) -> DataFrame:
 
 
 def _upsert(table: EvalTable, deliveries: DataFrame) -> DataFrame:
+    """Only the stored rows of the periods that `deliveries` cover are joined; the rest is copied."""
     last_id = table.last_id()
     stored = table.read()
-    content = [name for name in CONTENT_COLUMNS if name not in SLOT]
-    newest = materialize(
+    content = [name for name in stored.columns if name not in ("id", *SLOT)]
+    newest, periods = materialize_and_measure(
         latest_row(deliveries, SLOT, "received_at", "delivery_id")
         .withColumn("eval_json", in_form_of(stored, F.col("eval_json")))
-        .select(*SLOT, F.struct(*content).alias("delivered"))
+        .select(*SLOT, F.struct(*content).alias("delivered")),
+        extent("test_set_from"),
     )
-    corrected = (
-        stored.join(newest, list(SLOT), "left")
-        .withColumn("final", F.coalesce("delivered", F.struct(*content)))
-        .select("id", *SLOT, "final.*")
-    )
-    unseen = newest.join(stored.select(*SLOT).distinct(), list(SLOT), "left_anti")
-    table.replace(corrected.unionByName(with_new_ids(unseen.select(*SLOT, "delivered.*"), last_id)))
+    if any(periods):
+        is_covered = within_extent("test_set_from", periods)
+        covered = stored.where(is_covered)
+        corrected = (
+            covered.join(newest, list(SLOT), "left")
+            .withColumn("final", F.coalesce("delivered", F.struct(*content)))
+            .select("id", *SLOT, "final.*")
+        )
+        unseen = newest.join(covered.select(*SLOT).distinct(), list(SLOT), "left_anti")
+        inserted = with_new_ids(unseen.select(*SLOT, "delivered.*"), last_id)
+        table.replace(union_all([stored.where(~holds(is_covered)), corrected, inserted]))
 
     touched = newest.select(*SLOT, F.lit(True).alias("touched"))
     action = (

@@ -14,7 +14,7 @@ from scorekeep.operators.frames import union_all
 from scorekeep.session import concurrently
 from scorekeep.sources.inputs import SCHEMAS
 from scorekeep.sources.store import EvalStore, EvalTable
-from scorekeep.sources.tables import Table, held_with_span
+from scorekeep.sources.tables import Table, held_with_extents
 
 log = logging.getLogger(__name__)
 
@@ -41,9 +41,10 @@ class Intake:
         """
         batch = screen(deliveries.dropDuplicates(["delivery_id"]))
         tables = [*self.store.tables, self.quarantine]
-        with held_with_span(batch, "received_at") as span:
-            if span is not None:
-                concurrently(self.spark, lambda table: _add_missing(table, batch, span), tables)
+        with held_with_extents(batch, "received_at") as covered:
+            if covered:
+                within = covered["received_at"]
+                concurrently(self.spark, lambda table: _add_missing(table, batch, within), tables)
 
     def read(self) -> DataFrame:
         """Every delivery taken, with its `status`. `eval_json` is null for refused ones."""

@@ -1,8 +1,8 @@
 """Putting stored evaluations right.
 
-Each repair first works out what has to change and saves that as its report. If the report is not
-empty it is joined back to the table, whose ids must be unique, and the table is rewritten. So
-results are read only once, and a second run costs one scan and changes nothing.
+Each repair first finds the rows that have to change and saves them as its report. Only if there are
+any is the table rewritten, so a second run costs one scan and changes nothing. Sound rows go
+straight from the old files to the new, which keeps their order. Ids must be unique.
 """
 
 from collections.abc import Callable
@@ -18,14 +18,16 @@ from scorekeep.functions.rules import statistics_in_order, times_in_order
 from scorekeep.functions.times import utc
 from scorekeep.model import CHALLENGE, CONTENT_COLUMNS, SCORE_RANGE, SLOT, STATISTICS, Track
 from scorekeep.operators.frames import union_all, with_computed
+from scorekeep.operators.ranking import latest_row
 from scorekeep.operators.results import in_form_of, one_row_per_entry, unpack, with_result
-from scorekeep.session import materialize
+from scorekeep.session import materialize, materialize_and_measure
 from scorekeep.sources.inputs import on_track
 from scorekeep.sources.store import EvalStore, EvalTable
 from scorekeep.sources.tables import Table
 
 OLD_SCORE_RANGE = (0, 1)
 SCORE_FIELDS = ("min", "avg", "max")
+MAX_BROADCAST_IDS = 2_000_000
 
 
 def on_both_tables(store: EvalStore, job: Callable[[EvalTable], DataFrame]) -> DataFrame:
@@ -33,21 +35,34 @@ def on_both_tables(store: EvalStore, job: Callable[[EvalTable], DataFrame]) -> D
     return union_all(on_track(report, track) for track, report in store.on_each_table(job).items())
 
 
+def _all_but(stored: DataFrame, found: DataFrame, count: int, otherwise: DataFrame) -> DataFrame:
+    """The `stored` rows apart from the `count` that were `found`.
+
+    When their ids are too many to broadcast, `otherwise` works the same rows out afresh.
+    """
+    if count > MAX_BROADCAST_IDS:
+        return otherwise.select(*stored.columns)
+    return stored.join(F.broadcast(found.select("id")), "id", "left_anti")
+
+
 def remove_repeats(table: EvalTable) -> DataFrame:
     """Keep only the newest row of each slot. Rows that have no slot all stay.
 
-    Returns one row per slot that had repeats: its `id` that was kept and its `removed_rows`.
+    Returns one row per slot that had repeats: its `id` that was kept and its `removed_rows`. Whole
+    rows are shuffled only if millions have to go, and then without the repeats inside each task.
     """
-    stored = table.read()
-    repeated = materialize(
-        stored.where(present(*SLOT))
+    stored, has_slot = table.read(), present(*SLOT)
+    repeated, surplus = materialize_and_measure(
+        stored.where(has_slot)
         .groupBy(*SLOT)
         .agg(F.max("id").alias("kept_id"), (F.count("*") - 1).alias("removed_rows"))
-        .where(F.col("removed_rows") > 0)
+        .where(F.col("removed_rows") > 0),
+        F.sum("removed_rows"),
     )
-    if not repeated.isEmpty():
-        marked = stored.join(repeated, list(SLOT), "left")
-        table.replace(marked.where(F.col("id") == F.coalesce("kept_id", "id")))
+    if surplus:
+        older = stored.join(repeated, list(SLOT)).where(F.col("id") < F.col("kept_id"))
+        newest = union_all([latest_row(stored.where(has_slot), SLOT, "id"), stored.where(~has_slot)])
+        table.replace(_all_but(stored, older, surplus, otherwise=newest))
     return repeated.select(F.col("kept_id").alias("id"), *SLOT, "removed_rows")
 
 
@@ -85,10 +100,11 @@ def quarantine_faulty(table: EvalTable) -> DataFrame:
     """Move rows with impossible content to the quarantine and return them with their `faults`."""
     quarantine, stored = quarantine_of(table), table.read()
     quarantine.create()
-    faulty = materialize(with_faults(stored, table.track).where(F.col("faults") != ""))
-    if not faulty.isEmpty():
+    examined, is_sound = with_faults(stored, table.track), F.col("faults") == ""
+    faulty, count = materialize_and_measure(examined.where(~is_sound), F.count("*"))
+    if count:
         _keep_in(quarantine, faulty, within=F.lit(True))
-        table.replace(stored.join(faulty, "id", "left_anti"))
+        table.replace(_all_but(stored, faulty, count, otherwise=examined.where(is_sound)))
     return faulty
 
 
@@ -104,38 +120,43 @@ def archive(table: EvalTable, before: datetime) -> DataFrame:
     start = F.col("test_set_from")
     is_old = start < utc(before)
     days = stored.where(is_old).groupBy(start.cast("date").alias("eval_date"))
-    moved = materialize(days.agg(F.count("*").alias("archived_rows")))
-    if not moved.isEmpty():
+    per_day = days.agg(F.count("*").alias("archived_rows"))
+    moved, count = materialize_and_measure(per_day, F.sum("archived_rows"))
+    if count:
         _keep_in(shelf, stored.where(is_old), within=is_old)
         table.replace(stored.where(~holds(is_old)))
     return moved
 
 
-def _correct(table: EvalTable, rows: DataFrame, result: Column, *report: Column | str) -> DataFrame:
-    """Give `rows` of `table` a new `result` and return their `id` with the columns of `report`.
+def _correct(
+    table: EvalTable, examined: DataFrame, is_wrong: Column, result: Column, *notes: Column | str
+) -> DataFrame:
+    """Give a new `result` to the rows where `is_wrong` holds, and return them with their `notes`.
 
-    Both may refer to the old `result`, and `report` to the new one as `corrected`.
+    `examined` is the table's rows with any columns that the expressions need. `result` and `notes`
+    may also refer to the old `result`, and `notes` to the new one as `corrected`.
     """
     stored = table.read()
-    corrections = materialize(
-        with_computed(with_result(rows), "corrected", result).select(
-            "id", in_form_of(stored, F.col("corrected")).alias("new_json"), *report
-        )
+    corrected, count = materialize_and_measure(
+        with_computed(with_result(examined.where(is_wrong)), "corrected", result)
+        .withColumn("eval_json", in_form_of(stored, F.col("corrected")))
+        .select(*stored.columns, *notes),
+        F.count("*"),
     )
-    if not corrections.isEmpty():
-        merged = stored.join(corrections.select("id", "new_json"), "id", "left")
-        table.replace(merged.withColumn("eval_json", F.coalesce("new_json", "eval_json")))
-    return corrections.drop("new_json")
+    if count:
+        others = _all_but(stored, corrected, count, otherwise=examined.where(~holds(is_wrong)))
+        table.replace(union_all([others, corrected]))
+    return corrected
 
 
 def repair_winners(table: EvalTable) -> DataFrame:
     """Correct each declared winner that the entries do not support, and list the corrections."""
     rightful = results.rightful_winner(F.col("entries"), F.lit(table.track == CHALLENGE))
     rows = with_computed(unpack(table.read(), results.RANKING_FIELDS), "new_winner", rightful)
-    wrong = rows.where(present("entries") & ~F.col("win_model").eqNullSafe(F.col("new_winner")))
+    is_wrong = present("entries") & ~F.col("win_model").eqNullSafe(F.col("new_winner"))
     repaired = with_member(F.col("result"), "win_model", F.col("new_winner").cast("variant"))
-    old_winner = F.col("win_model").alias("old_winner")
-    return _correct(table, wrong, repaired, *SLOT, old_winner, "new_winner")
+    corrected = _correct(table, rows, is_wrong, repaired, "win_model", "new_winner")
+    return corrected.select("id", *SLOT, F.col("win_model").alias("old_winner"), "new_winner")
 
 
 def _is_on_old_scale(scores: Column) -> Column:
@@ -164,12 +185,13 @@ def migrate_scale(table: EvalTable) -> DataFrame:
     no result is converted twice.
     """
     scores = F.concat(*[F.col("entries")[field] for field in SCORE_FIELDS])
-    old = unpack(table.read(), SCORE_FIELDS).where(_is_on_old_scale(scores))
-    result = F.col("result")
+    rows, result = unpack(table.read(), SCORE_FIELDS), F.col("result")
     rescaled = F.to_variant_object(F.transform(results.raw_entries(result), _rescaled_entry))
     types = {field: results.ENTRY_TYPES[field] for field in ("model_name", *STATISTICS)}
     entries = results.typed_entries(results.raw_entries(F.col("corrected")), types).alias("entries")
-    return one_row_per_entry(_correct(table, old, with_member(result, "eval", rescaled), entries))
+    converted = with_member(result, "eval", rescaled)
+    corrected = _correct(table, rows, _is_on_old_scale(scores), converted, entries)
+    return one_row_per_entry(corrected.select("id", "entries"))
 
 
 def compact(table: EvalTable) -> DataFrame:

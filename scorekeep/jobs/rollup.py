@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorekeep.functions.numbers import from_hundredths, mean_score
-from scorekeep.functions.times import track_window, window_start
+from scorekeep.functions.times import extent, track_window, window_start, within_extent
 from scorekeep.jobs.assemble import as_evaluations
 from scorekeep.model import CURRENT, ENTRY_FIELDS, SLOT, TRACK_NAMES, Track
 from scorekeep.operators.scores import (
@@ -12,10 +12,11 @@ from scorekeep.operators.scores import (
     in_test_sets,
     is_late_score,
     moments,
+    sums,
     valid_scores,
     with_statistics,
 )
-from scorekeep.session import materialize
+from scorekeep.session import materialize, materialize_and_measure
 from scorekeep.sources.tables import KeyedTable
 
 WINDOW_KEY = ("track", *SLOT, "model_name")
@@ -72,9 +73,13 @@ class WindowStatistics:
     def merge_late(self, scores: DataFrame) -> DataFrame:
         """Merge in the late ones of `scores` and return the groups that changed, before and after.
 
-        `scores` must hold all late scores of the windows that it touches.
+        `scores` must hold all late scores of the windows that it touches. Stored windows from
+        before or after those are not read.
         """
-        late = _summaries(scores.where(is_late_score(track_window())), "late")
+        late, windows = materialize_and_measure(
+            _summaries(scores.where(is_late_score(track_window())), "late"), extent("test_set_from")
+        )
+        stored = self.table.read().where(within_extent("test_set_from", windows))
         merged = F.struct(
             (F.zeroifnull("on_time.scores") + F.col("late.scores")).alias("scores"),
             (F.zeroifnull("on_time.total") + F.col("late.total")).alias("total"),
@@ -82,7 +87,7 @@ class WindowStatistics:
             F.greatest("on_time.highest", "late.highest").alias("highest"),
         )
         changed = materialize(
-            late.join(self.table.read(), list(WINDOW_KEY), "left")
+            late.join(stored, list(WINDOW_KEY), "left")
             .withColumnRenamed("overall", "before")
             .withColumn("overall", merged)
             .where(~F.col("overall").eqNullSafe(F.col("before")))
@@ -103,9 +108,5 @@ def _summaries(scores: DataFrame, name: str) -> DataFrame:
     windowed = scores.where(F.col("track").isin(*TRACK_NAMES)).withColumn(
         "test_set_from", window_start(F.col("item_time"), track_window())
     )
-    return (
-        counted_scores(windowed, *WINDOW_KEY, "duration_sec")
-        .groupBy(*WINDOW_KEY)
-        .agg(*moments())
-        .select(*WINDOW_KEY, F.struct("scores", "total", "lowest", "highest").alias(name))
-    )
+    summary = F.struct(*sums(), F.min("points").alias("lowest"), F.max("points").alias("highest"))
+    return counted_scores(windowed, *WINDOW_KEY).groupBy(*WINDOW_KEY).agg(summary.alias(name))

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from scorekeep.functions.numbers import mean_score
 from scorekeep.model import CHALLENGE, SLOT
+from scorekeep.operators.frames import spread
 from scorekeep.operators.scores import counted_scores, in_test_sets, sums
-from scorekeep.session import materialize
+from scorekeep.session import materialize, materialize_and_measure
 
 RESAMPLES = 1000
 ITEMS_PER_BLOCK = 2000
@@ -48,7 +49,7 @@ def _chances(grid: np.ndarray, weights: np.ndarray) -> np.ndarray:
 
 def _in_blocks(cells: DataFrame, keys: list[str]) -> DataFrame:
     packed = F.collect_list(F.struct("item_id", "model_name", "item_score"))
-    return cells.groupBy(*keys).agg(packed.alias("cells"))
+    return spread(cells, *keys).groupBy(*keys).agg(packed.alias("cells"))
 
 
 def _chances_in_one_block(cells: DataFrame, resamples: int, seed: int) -> DataFrame:
@@ -118,12 +119,13 @@ def win_chances(
         .agg(*sums())
         .select(*cell, mean_score(F.col("total"), F.col("scores")).alias("item_score"))
     )
-    large = materialize(
+    large, large_sets = materialize_and_measure(
         cells.groupBy(*SLOT)
         .agg(F.count_distinct("item_id").alias("items"))
-        .where(F.col("items") > items_per_block)
+        .where(F.col("items") > items_per_block),
+        F.count("*"),
     )
-    if large.isEmpty():
+    if not large_sets:
         return _chances_in_one_block(cells, resamples, seed)
 
     block = F.pmod(F.xxhash64("item_id"), F.ceil(F.col("items") / items_per_block))

@@ -19,7 +19,7 @@ from scorekeep.model import SERIES, SLOT
 from scorekeep.operators.frames import union_all
 from scorekeep.operators.results import hourly_scores
 from scorekeep.operators.series import with_running_sums
-from scorekeep.session import materialize
+from scorekeep.session import materialize, materialize_and_measure
 
 ROWS_PER_TASK = 250_000
 
@@ -180,12 +180,13 @@ def change_points(
     hours = materialize(
         hourly_scores(current).select(*SLOT, to_hundredths(F.col("score")).alias("points"))
     )
-    long = materialize(
+    long, long_series = materialize_and_measure(
         hours.groupBy(*SERIES)
         .agg(F.count("*").alias("end"), F.sum("points").alias("end_sum"))
-        .where(F.col("end") > rows_per_task)
+        .where(F.col("end") > rows_per_task),
+        F.count("*"),
     )
-    if long.isEmpty():
+    if not long_series:
         segments = _finish_in_tasks(hours, SERIES, rule)
     else:
         short_hours = hours.join(long, list(SERIES), "left_anti")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from scorekeep.functions.times import utc
 from scorekeep.model import LOW_SCORE
+from scorekeep.operators.frames import spread
 from scorekeep.operators.scores import counted_scores, sums
 from scorekeep.session import materialize
 
@@ -42,6 +43,7 @@ def _examples(scores: DataFrame, items: DataFrame, cut_off: datetime) -> DataFra
         counted_scores(scores, "item_id", "model_name", "item_time")
         .groupBy("item_id", "model_name")
         .agg(*sums(), F.min("item_time").alias("first_time"))
+        .transform(spread, "item_id")
         .groupBy("item_id")
         .agg(
             (F.min("first_time") >= utc(cut_off)).alias("is_new"),

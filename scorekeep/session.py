@@ -5,10 +5,10 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -69,6 +69,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_and_measure(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
+    """`materialize(rows)`, and the value of `aggregate` over them, taken in the same pass."""
+    written = Observation()
+    saved = materialize(rows.observe(written, aggregate.alias("value")))
+    return saved, written.get["value"]
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's size estimate, which for a plain scan is the size of its files."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -9,7 +9,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorekeep.functions.times import utc
+from scorekeep.functions.times import extent, within_extent
 from scorekeep.session import scratch_folder, session_settings, unique_name
 
 BATCHES_PER_COMPACTION = 500
@@ -36,13 +36,16 @@ def sql_string(text: str) -> str:
 
 
 @contextmanager
-def held_with_span(rows: DataFrame, time: str) -> Iterator[Column | None]:
-    """Cache `rows` for a block and yield a filter for their span of `time`; None if empty."""
+def held_with_extents(rows: DataFrame, *times: str) -> Iterator[dict[str, Column]]:
+    """Cache `rows` for a block, and yield a filter for the stretch that each of `times` covers.
+
+    Without rows there are no filters.
+    """
     with session_settings(rows.sparkSession, COALESCED_CACHE):
         rows.persist()
     try:
-        first, last = rows.agg(F.min(time), F.max(time)).first()
-        yield None if first is None else F.col(time).between(utc(first), utc(last))
+        count, *extents = rows.agg(F.count("*"), *map(extent, times)).first()
+        yield {time: within_extent(time, ends) for time, ends in zip(times, extents) if count}
     finally:
         rows.unpersist()
 
@@ -113,9 +116,9 @@ class Table:
 
     def insert_once(self, rows: DataFrame, keys: Sequence[str], time: str) -> None:
         """Add those of `rows` whose `keys` are new. A key must always come with the same `time`."""
-        with held_with_span(rows, time) as span:
-            if span is not None:
-                self.insert(self.missing(rows, keys, span))
+        with held_with_extents(rows, time) as covered:
+            if covered:
+                self.insert(self.missing(rows, keys, covered[time]))
 
     def replace(self, rows: DataFrame, then_by: Sequence[str] = ()) -> None:
         """Make `rows`, which may be read from this very table, its whole content.

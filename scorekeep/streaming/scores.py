@@ -2,24 +2,27 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from scorekeep.functions.logic import holds
 from scorekeep.functions.numbers import from_hundredths, mean_score
 from scorekeep.functions.times import creation_time, window_start
-from scorekeep.model import ANSWER, CHALLENGE, CURRENT, SLOT
+from scorekeep.model import ANSWER, CHALLENGE, CURRENT, SLOT, STATISTICS
+from scorekeep.operators.frames import union_all
 from scorekeep.operators.scores import (
     best_model,
     in_test_sets,
     is_valid_score,
+    merged_moments,
     moments,
     valid_scores,
     with_points,
     with_statistics,
 )
 from scorekeep.sources.inputs import panel_names
-from scorekeep.sources.tables import KeyedTable, Table
+from scorekeep.sources.tables import KeyedTable, Table, held_with_extents
 from scorekeep.streaming.deadlines import until_deadline
 
 PANEL_DEADLINE = timedelta(minutes=30)
@@ -28,32 +31,55 @@ PANEL_DEADLINE = timedelta(minutes=30)
 class HourlyStats:
     """Keeps the serving models' hourly statistics up to date, however late a score is.
 
-    As no score is too late, the ids seen and the hours' moments stay in the state store for good.
+    As no score is too late, a state store could never forget anything. So the job remembers in
+    tables instead: the scores it has counted, and each hour's moments. A batch reads only the
+    stretch of time that it covers from both, whatever their size.
     """
 
     def __init__(self, spark: SparkSession, schema: str):
         columns = (
             "suite_id BIGINT, type STRING, test_set_from TIMESTAMP_NTZ, model_name STRING, "
-            "scores BIGINT, avg DOUBLE, min DOUBLE, max DOUBLE, std DOUBLE, task_duration_sec INT"
+            "scores BIGINT, avg DOUBLE, min DOUBLE, max DOUBLE, std DOUBLE, task_duration_sec INT, "
+            "total BIGINT, squares BIGINT, lowest BIGINT, highest BIGINT"
         )
         self.table = KeyedTable(spark, schema, "hourly_stats", columns, [*SLOT, "model_name"])
+        self.counted = Table(
+            spark, schema, "counted_scores", "score_id BIGINT, scored_at TIMESTAMP_NTZ, batch BIGINT"
+        )
         self.table.create()
+        self.counted.create()
 
     def writer(self, scores: DataFrame) -> DataStreamWriter:
         """Upserts the hours that each batch touches."""
-        hours = (
-            valid_scores(in_test_sets(scores, CURRENT))
-            .select("score_id", *self.table.keys, "points", "duration_sec")
-            .dropDuplicates(["score_id"])
-            .groupBy(*self.table.keys)
-            .agg(*moments())
+        served = valid_scores(in_test_sets(scores, CURRENT)).select(
+            "score_id", "scored_at", *self.table.keys, "points", "duration_sec"
         )
-        updates = with_statistics(hours).writeStream.outputMode("update")
-        return updates.foreachBatch(self.table.upsert_batch)
+        return served.writeStream.foreachBatch(self._count)
 
     def read(self) -> DataFrame:
         """The latest statistics per hour and model."""
-        return self.table.read().drop("version")
+        return self.table.read().select(*self.table.keys, "scores", *STATISTICS, "task_duration_sec")
+
+    def _count(self, batch: DataFrame, batch_id: int) -> None:
+        """A batch that runs again finds the same scores new, as only earlier batches count."""
+        scores = batch.distinct()
+        with held_with_extents(scores, "scored_at", "test_set_from") as covered:
+            if covered:
+                earlier = covered["scored_at"] & (F.col("batch") < batch_id)
+                new = self.counted.missing(scores, ["score_id"], earlier)
+                self._add(new, covered["test_set_from"], batch_id)
+                self.counted.insert(scores.withColumn("batch", F.lit(batch_id)))
+
+    def _add(self, scores: DataFrame, hours: Column, batch_id: int) -> None:
+        """Merge `scores` into their stored `hours`, except where this batch has done so before."""
+        added = scores.groupBy(*self.table.keys).agg(*moments())
+        is_due = F.bool_or(F.col("version").isNull()) & ~holds(F.max("version") == batch_id)
+        merged = (
+            union_all([added, self.table.read().where(hours)])
+            .groupBy(*self.table.keys)
+            .agg(*merged_moments(), is_due.alias("is_due"))
+        )
+        self.table.upsert_batch(with_statistics(merged.where("is_due")), batch_id)
 
 
 class ChallengeWinners:
@@ -72,27 +98,28 @@ class ChallengeWinners:
         self.table.create()
 
     def writer(self, scores: DataFrame) -> DataStreamWriter:
-        """Holds one row of moments per open test set and model, and releases it at the deadline."""
+        """Holds each score of an open test set once, and releases them all at the deadline.
+
+        Unlike `dropDuplicates`, an aggregation merges the copies of a score before the shuffle.
+        """
         start = window_start(F.col("item_time"), CHALLENGE.window)
         counts = (F.col("track") == CHALLENGE.name) & is_valid_score()
         deadline = F.when(counts, creation_time(start, CHALLENGE.window))
-        keys = [*SLOT, "model_name", "closes_at"]
-        models = (
+        held = (
             with_points(until_deadline(scores, "scored_at", deadline, self.disorder))
             .withColumn("test_set_from", start)
-            .select("score_id", *keys, "points", "duration_sec")
-            .dropDuplicates(["score_id", "closes_at"])
-            .groupBy(*keys)
-            .agg(*moments())
+            .groupBy("score_id", *SLOT, "model_name", "points", "duration_sec", "closes_at")
+            .count()
         )
-        return models.writeStream.outputMode("append").foreachBatch(self._publish)
+        return held.writeStream.outputMode("append").foreachBatch(self._publish)
 
     def read(self) -> DataFrame:
         """The winners published so far."""
         return self.table.read()
 
-    def _publish(self, models: DataFrame, batch_id: int) -> None:
-        # The models of a test set share their deadline, so they are released in the same batch.
+    def _publish(self, scores: DataFrame, batch_id: int) -> None:
+        # The scores of a test set share their deadline, so they are released in the same batch.
+        models = scores.groupBy(*SLOT, "model_name").agg(*moments())
         best = best_model(["model_name", "avg", "std"])
         winners = (
             with_statistics(models)

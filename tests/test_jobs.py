@@ -18,6 +18,7 @@ from scorekeep.operators.results import result_text
 from scorekeep.session import session_settings
 from scorekeep.sources.inputs import Inputs, on_track
 from scorekeep.sources.store import EvalStore, EvalTable
+from scorekeep.sources.tables import scratch_schema
 from tests.awkward import ORIGIN
 from tests.support import (
     HOUR,
@@ -33,13 +34,13 @@ from tests.support import (
 )
 
 ARCHIVE = partial(maintenance.archive, before=ORIGIN + 100 * HOUR)
-MAINTENANCE = [
+REPAIRS = [
     maintenance.remove_repeats,
     maintenance.quarantine_faulty,
     maintenance.repair_winners,
     maintenance.migrate_scale,
-    ARCHIVE,
 ]
+MAINTENANCE = [*REPAIRS, ARCHIVE]
 
 
 def contents(rows):
@@ -131,6 +132,20 @@ def test_a_second_maintenance_run_finds_and_writes_nothing(spark, schema, awkwar
     assert sorted(table.read().inputFiles()) == sorted(files)
 
 
+@pytest.mark.parametrize("job", REPAIRS)
+def test_repairs_leave_the_same_rows_when_they_find_too_many_to_broadcast(
+    spark, awkward, monkeypatch, job
+):
+    outcomes = []
+    for limit in (maintenance.MAX_BROADCAST_IDS, 0):
+        monkeypatch.setattr(maintenance, "MAX_BROADCAST_IDS", limit)
+        rows = awkward.table(CHALLENGE.table)
+        table = challenge_table(spark, scratch_schema(spark), rows, as_text=False)
+        job(table)
+        outcomes.append(contents(table.read()))
+    assert_same_rows(*outcomes)
+
+
 @pytest.mark.parametrize("job", [maintenance.repair_winners, maintenance.migrate_scale])
 def test_corrections_touch_only_the_results_they_report(spark, schema, awkward, job):
     table = challenge_table(spark, schema, awkward.table(CHALLENGE.table), as_text=True)

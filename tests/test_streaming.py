@@ -68,7 +68,7 @@ def test_a_winner_is_published_once_and_only_after_its_deadline(spark, schema, s
     assert job.read().isEmpty()
 
     late = [score(4, 5, scored_at=DUE + TICK), score(5, 5, scored_at=DUE + HOUR)]
-    assert send(job, late) == 2
+    assert send(job, late) == 1
     (winner,) = job.read().collect()
     assert (winner.win_model, winner.scores, winner.models) == ("just-in-time", 2, 2)
 
