@@ -1,13 +1,12 @@
 """What the free-form columns really hold: model names, judge lists and result shapes."""
 
-import string
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorekeep.functions import results
 from scorekeep.functions.json_values import kind_of, members
 from scorekeep.functions.logic import holds
+from scorekeep.functions.text import tidy_model_name
 from scorekeep.model import ENTRY_FIELDS
 from scorekeep.operators.frames import with_computed
 from scorekeep.operators.results import holds_variants, unpack, with_result
@@ -35,10 +34,7 @@ def unknown_model_names(evals: DataFrame, candidates: DataFrame) -> DataFrame:
             F.count("*").alias("suites"),
         )
     )
-    tidied = F.translate(
-        F.trim("name"), string.ascii_uppercase + "._", string.ascii_lowercase + "--"
-    )
-    return unknown.join(listed, tidied == F.col("suggested_name"), "left")
+    return unknown.join(listed, tidy_model_name(F.col("name")) == F.col("suggested_name"), "left")
 
 
 def _judges_in(text: Column) -> Column:

@@ -7,7 +7,7 @@ from scorekeep.functions.logic import holds, present
 from scorekeep.functions.times import SECOND, in_units, track_window
 from scorekeep.model import ANSWER, SLOT, TRACK_NAMES
 from scorekeep.operators.results import unpack
-from scorekeep.operators.scores import is_late_score, is_valid_score
+from scorekeep.operators.scores import is_late_score, is_valid_score, without_copies
 from scorekeep.sources.inputs import panel_names
 
 DELAY_PERCENTILES = (50, 90, 99)
@@ -54,20 +54,17 @@ def feed_health(scores: DataFrame) -> DataFrame:
         "early_scores": F.col("scored_at") < F.col("item_time"),
         "late_scores": is_late_score(track_window()),
     }
-    counts = ["received_rows", "scores", *flaws]
-    return (
-        scores.withColumns({"item_date": F.col("item_time").cast("date"), **flaws})
-        .groupBy("score_id", "suite_id", *keys, *flaws)
-        .count()
-        .groupBy("suite_id", *keys)
+    dated = scores.withColumn("item_date", F.col("item_time").cast("date"))
+    distinct = (
+        without_copies(dated.withColumns(flaws), "suite_id", *keys, *flaws)
+        .groupBy(*keys)
         .agg(
-            F.sum("count").alias("received_rows"),
             F.count("*").alias("scores"),
             *[F.count_if(name).alias(name) for name in flaws],
+            F.count_distinct("suite_id").alias("suites"),
         )
-        .groupBy(*keys)
-        .agg(*[F.sum(name).alias(name) for name in counts], F.count("*").alias("suites"))
     )
+    return dated.groupBy(*keys).agg(F.count("*").alias("received_rows")).join(distinct, keys)
 
 
 def delay_quantiles(scores: DataFrame) -> DataFrame:
@@ -76,8 +73,7 @@ def delay_quantiles(scores: DataFrame) -> DataFrame:
     shares = [percent / 100 for percent in DELAY_PERCENTILES]
     quantiles = F.percentile_approx("delay", shares, QUANTILE_ACCURACY)
     return (
-        scores.select("score_id", "track", "judge_name", delay.alias("delay"))
-        .distinct()
+        without_copies(scores.withColumn("delay", delay), "track", "judge_name", "delay")
         .groupBy("track", "judge_name")
         .agg(
             F.count("*").alias("scores"),

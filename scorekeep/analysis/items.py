@@ -1,11 +1,10 @@
 """Scores at the level of single test items."""
 
-import string
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorekeep.functions.numbers import fraction_key, from_hundredths, mean_score, wide
+from scorekeep.functions.text import lower_ascii
 from scorekeep.model import CHALLENGE, LOW_SCORE
 from scorekeep.operators.matchups import matchups
 from scorekeep.operators.ranking import first_rows
@@ -86,7 +85,7 @@ def scores_by_slice(scores: DataFrame, items: DataFrame) -> DataFrame:
     An item lies in exactly one slice, so its count adds up to the subtotals without a distinct
     count, and the subtotals are taken from the finished slices.
     """
-    lang = F.translate("lang", string.ascii_uppercase, string.ascii_lowercase)
+    lang = lower_ascii(F.col("lang"))
     slices = (
         counted_scores(scores, "item_id", "model_name")
         .groupBy("item_id", "model_name")
@@ -123,7 +122,7 @@ def score_percentiles(scores: DataFrame) -> DataFrame:
         {"so_far": F.sum("count").over(ascending), "scores": F.sum("count").over(whole)}
     )
 
-    def percentile(percent: int):
+    def percentile(percent: int) -> Column:
         is_reached = F.col("so_far") * 100 >= F.col("scores") * percent
         return from_hundredths(F.min(F.when(is_reached, F.col("points")))).alias(f"p{percent:02}")
 

@@ -1,6 +1,6 @@
 """How far the judges can be trusted: agreement, drift, bias and their sway over winners."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorekeep.functions.logic import holds
@@ -33,12 +33,13 @@ def judge_agreement(scores: DataFrame) -> DataFrame:
     """Per task type and two judges: how closely they agree on the answers that both scored."""
     panels = (
         _final_scores(scores)
+        .repartition(*TYPED_ANSWER)
         .groupBy(*TYPED_ANSWER)
         .agg(F.sort_array(F.collect_list(F.struct("judge_name", "points"))).alias("panel"))
     )
     a, b, count = F.col("a.points"), F.col("b.points"), F.count("*")
 
-    def scaled_covariance(x, y):
+    def scaled_covariance(x: Column, y: Column) -> Column:
         return comoment(count, F.sum(x * y), F.sum(x), F.sum(y)).cast("double")
 
     scatter = F.sqrt(scaled_covariance(a, a) * scaled_covariance(b, b))

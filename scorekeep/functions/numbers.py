@@ -7,6 +7,9 @@ on the order in which partitions are merged, which keeps ties and rounding repro
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Up to this many scores, products of their sums fit into 64 bits.
+SMALL_COUNT = 1_000_000
+
 
 def quotient(dividend: Column, divisor: Column | int) -> Column:
     """Integer division, cut toward zero."""
@@ -19,8 +22,10 @@ def wide(number: Column) -> Column:
 
 
 def to_hundredths(score: Column) -> Column:
-    """A score as whole hundredths, halves up."""
-    return (score.cast("decimal(6,2)") * 100).cast("bigint")
+    """A score as whole hundredths, halves up. Only values near a half need the slow decimals."""
+    nearest = F.rint(score * 100)
+    by_decimals = (score.cast("decimal(6,2)") * 100).cast("bigint")
+    return F.when(F.abs(score * 100 - nearest) < 0.49, nearest.cast("bigint")).otherwise(by_decimals)
 
 
 def from_hundredths(hundredths: Column) -> Column:
@@ -54,12 +59,14 @@ def rounded_mean(total: Column, count: Column) -> Column:
 
 
 def rounded_deviation(total: Column, squares: Column, count: Column) -> Column:
-    """The population deviation of integers, rounded to an integer, halves up.
+    """The population deviation of scores in hundredths, rounded to an integer, halves up.
 
     The answer is the largest k with (2k - 1)**2 <= 4 * variance. The left side is whole, so the
     right side may be cut to an integer first, and the root of so small an integer is safe.
     """
-    four_variances = quotient(4 * comoment(count, squares, total, total), wide(count) * wide(count))
+    in_64_bits = quotient(4 * (count * squares - total * total), count * count)
+    in_decimals = quotient(4 * comoment(count, squares, total, total), wide(count) * wide(count))
+    four_variances = F.when(count <= SMALL_COUNT, in_64_bits).otherwise(in_decimals)
     return quotient(F.floor(F.sqrt(four_variances)) + 1, 2)
 
 

@@ -32,6 +32,11 @@ def has_usual_layout(text: Column) -> Column:
     return text.rlike(_USUAL_LAYOUT)
 
 
+def usual_winner(text: Column) -> Column:
+    """The winner of a `text` that `has_usual_layout`, which is the second string in it."""
+    return F.substring_index(F.substring_index(text, '"', 4), '"', -1)
+
+
 def entries_type(types: Mapping[str, str] = ENTRY_TYPES) -> str:
     """The DDL for an array of entries whose fields have `types`."""
     return f"array<struct<{', '.join(f'{field}: {kind}' for field, kind in types.items())}>>"

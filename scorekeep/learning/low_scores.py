@@ -2,17 +2,18 @@
 
 from datetime import datetime
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import HashingTF, RegexTokenizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scorekeep.functions.text import lower_ascii
 from scorekeep.functions.times import utc
 from scorekeep.model import LOW_SCORE
 from scorekeep.operators.frames import spread
 from scorekeep.operators.scores import counted_scores, sums
-from scorekeep.session import materialize
+from scorekeep.session import materialize_and_measure, scratch_folder
 
 WORD_PATTERN = r"[\p{L}\p{M}\p{N}]+"
 HASHED_FEATURES = 2**16
@@ -26,15 +27,17 @@ def _tagged(tag: str, value: Column) -> Column:
     return F.concat_ws("=", F.lit(tag), value.cast("string"))
 
 
-def _item_terms() -> Column:
-    """The distinct words of the whole prompt, its length class, its language and its channel."""
-    words = F.regexp_extract_all(F.lower(F.coalesce("prompt", F.lit(""))), F.lit(WORD_PATTERN), 0)
+def _with_terms(items: DataFrame) -> DataFrame:
+    """Add `terms`: the distinct words of the whole prompt, its length class, language and channel."""
+    tokenizer = RegexTokenizer(inputCol="prompt", outputCol="words", pattern=WORD_PATTERN, gaps=False)
     traits = F.array(
-        _tagged("length", F.floor(F.log2(F.size(words) + 1))),
-        _tagged("lang", F.lower("lang")),
+        _tagged("length", F.floor(F.log2(F.size("words") + 1))),
+        _tagged("lang", lower_ascii(F.col("lang"))),
         _tagged("channel", F.col("channel")),
     )
-    return F.concat(F.array_distinct(words), traits)
+    return tokenizer.transform(items.fillna("", ["prompt"])).withColumn(
+        "terms", F.concat(F.array_distinct("words"), traits)
+    )
 
 
 def _examples(scores: DataFrame, items: DataFrame, cut_off: datetime) -> DataFrame:
@@ -51,8 +54,7 @@ def _examples(scores: DataFrame, items: DataFrame, cut_off: datetime) -> DataFra
         )
     )
     examples = (
-        answered.join(items, "item_id")
-        .select("item_id", "is_new", "answers", _item_terms().alias("terms"))
+        _with_terms(answered.join(items, "item_id"))
         .select("item_id", "is_new", "terms", F.inline("answers"))
         .withColumn("terms", F.array_append("terms", _tagged("model", F.col("model_name"))))
     )
@@ -62,21 +64,35 @@ def _examples(scores: DataFrame, items: DataFrame, cut_off: datetime) -> DataFra
     return hasher.transform(examples).drop("terms")
 
 
+def _fit(training: DataFrame, count: int) -> LogisticRegressionModel:
+    """Learn from `count` examples, and pass the model through the shared folder.
+
+    A model that was just fitted refers to its session, which cannot always be sent to executors. A
+    saved one is only its coefficients.
+    """
+    learner = LogisticRegression(
+        regParam=PRIOR_PRECISION / count, standardization=False, maxIter=MAX_ITERATIONS
+    )
+    folder = scratch_folder(training.sparkSession, "low_score_model")
+    learner.fit(training.withColumn("label", F.col("is_low").cast("double"))).save(folder)
+    return LogisticRegressionModel.load(folder)
+
+
 def low_score_risk(scores: DataFrame, items: DataFrame, cut_off: datetime) -> DataFrame:
     """For each answer to an item first used from `cut_off` on: the `risk` that it scores low.
 
     A logistic regression on hashed words learns from the earlier items only. `is_low` is what
     really happened.
     """
-    examples = materialize(_examples(scores, items, cut_off))
-    training = examples.where(~F.col("is_new")).withColumn("label", F.col("is_low").cast("double"))
+    is_known = ~F.col("is_new")
+    examples, (count, low) = materialize_and_measure(
+        _examples(scores, items, cut_off),
+        F.struct(F.count_if(is_known), F.count_if(is_known & F.col("is_low"))),
+    )
     new = examples.where("is_new")
-    count, low = training.agg(F.count("*"), F.count_if("is_low")).first()
     if 0 < low < count:
-        learner = LogisticRegression(
-            regParam=PRIOR_PRECISION / count, standardization=False, maxIter=MAX_ITERATIONS
-        )
-        new, risk = learner.fit(training).transform(new), vector_to_array(F.col("probability"))[1]
+        new = _fit(examples.where(is_known), count).transform(new)
+        risk = vector_to_array(F.col("probability"))[1]
     else:
         risk = F.lit((low + 1) / (count + 2))
     return new.select("item_id", "model_name", "is_low", risk.alias("risk"))

@@ -8,7 +8,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scorekeep.functions.numbers import clamp
+from scorekeep.functions.numbers import clamp, wide
 from scorekeep.model import SCORE_RANGE
 from scorekeep.operators.frames import with_computed
 from scorekeep.operators.matchups import matchups
@@ -21,17 +21,21 @@ MIN_NOISE_VARIANCE = 1e-6
 PROFILES_PER_TASK = 200_000
 RESTARTS = 3
 
+# Means are summed as integers of this many units per point, so that their order does not matter.
+UNITS_PER_POINT = 10**15
+
 
 def _observed_means(challenges: DataFrame, roster: list[str]) -> DataFrame:
     """Per suite and candidate that it tried: `observed_avg` and the place of the first entry."""
-    exact_avg = F.col("avg").cast("decimal(16,15)")
+    units = wide(F.rint(F.col("avg") * UNITS_PER_POINT).cast("bigint"))
+    place = wide(F.col("id")) * 2**31 + F.col("entry_no")
     return (
         usable_entries(challenges)
         .where(F.col("model_name").isin(roster))
         .groupBy("suite_id", "model_name")
         .agg(
-            F.avg(exact_avg).cast("double").alias("observed_avg"),
-            F.min(F.struct("id", "entry_no")).alias("first_entry"),
+            (F.avg(units).cast("double") / UNITS_PER_POINT).alias("observed_avg"),
+            F.min(place).alias("first_entry"),
         )
     )
 

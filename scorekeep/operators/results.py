@@ -84,8 +84,11 @@ def _unpack_texts(evals: DataFrame, types: Mapping[str, str]) -> DataFrame:
         return F.when(result.isNotNull(), F.struct(*parts))
 
     text = F.col("eval_json")
-    schema = "win_model string" + (f", eval {results.entries_type(types)}" if types else "")
-    unpacked = F.when(results.has_usual_layout(text), F.from_json(text, schema)).otherwise(
+    if types:
+        read_quickly = F.from_json(text, f"win_model string, eval {results.entries_type(types)}")
+    else:
+        read_quickly = F.struct(results.usual_winner(text).alias("win_model"))
+    unpacked = F.when(results.has_usual_layout(text), read_quickly).otherwise(
         let(let(parse_enclosed(text), enclosed_value), read_strictly)
     )
     columns = {"readable": F.col("_unpacked").isNotNull(), "win_model": F.col("_unpacked.win_model")}

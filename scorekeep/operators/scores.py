@@ -5,10 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorekeep.functions.numbers import from_hundredths, rounded_deviation, rounded_mean
-from scorekeep.functions.times import Span, creation_time, window_start
+from scorekeep.functions.numbers import from_hundredths, quotient, rounded_deviation, rounded_mean
+from scorekeep.functions.times import SECOND, Span, creation_time, window_start
 from scorekeep.model import SCORE_RANGE, Track
 
+IDS_PER_BLOCK = 256
+
 
 def is_valid_score() -> Column:
     """Whether `score` lies on the scale."""
@@ -32,18 +34,29 @@ def valid_scores(scores: DataFrame) -> DataFrame:
 
 def in_test_sets(scores: DataFrame, track: Track) -> DataFrame:
     """The scores of `track`, with the `test_set_from` of the window that holds their item."""
-    return scores.where(F.col("track") == track.name).withColumn(
-        "test_set_from", window_start(F.col("item_time"), track.window)
-    )
+    window = F.window("item_time", f"{track.window // SECOND} seconds")
+    return scores.where(F.col("track") == track.name).withColumn("test_set_from", window["start"])
 
 
-def counted_scores(scores: DataFrame, *columns: str) -> DataFrame:
-    """`columns` and `points` of every valid score, once however often it was delivered.
+def without_copies(scores: DataFrame, *columns: str) -> DataFrame:
+    """`columns` of every score, once however often it was delivered.
 
-    Rows with the same `score_id` are copies, so a plain DISTINCT removes them. It merges copies
-    before the shuffle and spreads the rest evenly, whichever suite or item is large.
+    Rows with the same `score_id` are copies. They are merged before the shuffle, within blocks of
+    neighbouring ids, so no group outgrows a block whichever suite, item or score is large. Unlike
+    DISTINCT this keeps scores that arrived together in one task, and the aggregation that follows
+    has far less to shuffle.
     """
-    return valid_scores(scores).select("score_id", *columns, "points").distinct().drop("score_id")
+    return (
+        scores.groupBy(quotient(F.col("score_id"), IDS_PER_BLOCK))
+        .agg(F.collect_set(F.struct("score_id", *columns)).alias("block"))
+        .select(F.inline("block"))
+        .drop("score_id")
+    )
+
+
+def counted_scores(scores: DataFrame, *columns: str) -> DataFrame:
+    """`columns` and `points` of every valid score, without copies."""
+    return without_copies(valid_scores(scores), *columns, "points")
 
 
 def sums() -> list[Column]:

@@ -11,6 +11,7 @@ from scorekeep.functions.numbers import quotient
 from scorekeep.functions.times import epoch_micros, micros
 from scorekeep.operators.frames import union_all
 from scorekeep.operators.series import with_running_maxima
+from scorekeep.session import materialize
 
 BASE_CELL = timedelta(hours=6)
 CELL_GROWTH = 8
@@ -54,7 +55,7 @@ def latest_as_of(
     details = [column for column in events.columns if column not in (*keys, since)]
     asked = moments.select(*keys, at, F.lit(True).alias("_asked"))
     told = events.select(*keys, F.col(since).alias(at), F.struct(since, *details).alias("_event"))
-    instants = (
+    instants = materialize(
         union_all([asked, told])
         .where(present(*keys, at))
         .groupBy(*keys, at)

@@ -1,6 +1,7 @@
 """File feeds, and replaying a finished table through a streaming job."""
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Mapping
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +20,7 @@ STATE_STORE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 INPUT_BYTES_PER_STATE_STORE = 64 * 1024 * 1024
+MIN_STRETCHES = 3
 END_OF_TIME = datetime(9999, 1, 1)
 
 Job = Callable[[DataFrame], DataStreamWriter]
@@ -40,13 +42,16 @@ class Feed:
         """The feed as a streaming DataFrame with the declared schema."""
         return self.spark.readStream.schema(self.schema).parquet(self.folder)
 
-    def catch_up(self, job: Job, progress_folder: str) -> StreamingQuery:
+    def catch_up(
+        self, job: Job, progress_folder: str, settings: Mapping[str, str] | None = None
+    ) -> StreamingQuery:
         """Run `job` on what was published since its saved progress, and stop.
 
-        State lives in RocksDB, so it may be larger than the executors' memory.
+        State lives in RocksDB, so it may be larger than the executors' memory. `settings` apply to
+        this stream alone.
         """
         writer = job(self.stream()).option("checkpointLocation", progress_folder)
-        with session_settings(self.spark, STATE_STORE_SETTINGS):
+        with session_settings(self.spark, {**STATE_STORE_SETTINGS, **(settings or {})}):
             query = writer.trigger(availableNow=True).start()
         query.awaitTermination()
         return query
@@ -60,15 +65,27 @@ def heartbeat(spark: SparkSession, clock: str, time: datetime) -> DataFrame:
 def _stretches(rows: DataFrame, clock: str, parts: int) -> list[Column]:
     """Conditions that cut `rows` into consecutive stretches of `clock` of about equal size."""
     shares = [(part + 1) / parts for part in range(parts)]
-    (quantiles,) = rows.agg(F.percentile_approx(clock, shares, 100)).first()
+    (quantiles,) = rows.agg(F.percentile_approx(clock, shares, 30 * parts)).first()
     cuts = [utc(cut) for cut in sorted(set((quantiles or [])[:-1]))]
     starts = [F.lit(True), *[F.col(clock) > cut for cut in cuts]]
     ends = [*[F.col(clock) <= cut for cut in cuts], F.lit(True)]
     return [start & end for start, end in zip(starts, ends)]
 
 
-def replay(rows: DataFrame, clock: str, job: Job, parts: int = 3, close: bool = False) -> None:
-    """Backfill `job` from a finished table, in `parts` stretches of the column `clock`.
+def _replay_size(rows: DataFrame) -> tuple[int, int]:
+    """How many state stores and stretches it takes to keep each store's share of a batch small.
+
+    The number of stores is fixed at a stream's first start; adaptive execution cannot fit it.
+    """
+    spark = rows.sparkSession
+    shares = math.ceil(estimated_bytes(rows) / INPUT_BYTES_PER_STATE_STORE)
+    shuffle_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    stores = max(spark.sparkContext.defaultParallelism, min(shares, shuffle_tasks))
+    return stores, max(MIN_STRETCHES, math.ceil(shares / stores))
+
+
+def replay(rows: DataFrame, clock: str, job: Job, close: bool = False) -> None:
+    """Backfill `job` from a finished table, in stretches of the column `clock`.
 
     The job stops after each stretch and resumes from its saved progress, as it would on a
     schedule. With `close`, a final heartbeat lets it publish the windows that are still open.
@@ -76,14 +93,10 @@ def replay(rows: DataFrame, clock: str, job: Job, parts: int = 3, close: bool =
     spark = rows.sparkSession
     folder = scratch_folder(spark, "replay")
     feed = Feed(spark, f"{folder}/feed", rows.schema)
+    stores, parts = _replay_size(rows)
     portions = [rows.where(stretch) for stretch in _stretches(rows, clock, parts)]
     if close:
         portions[-1] = union_all([portions[-1], heartbeat(spark, clock, END_OF_TIME)])
-
-    # The number of state stores is fixed at the first start, and adaptive execution cannot fit it.
-    stores = max(
-        spark.sparkContext.defaultParallelism, estimated_bytes(rows) // INPUT_BYTES_PER_STATE_STORE
-    )
     for portion in portions:
         feed.publish(portion)
         # What one stretch closes is published with the next; only the last needs a batch for that.
@@ -91,5 +104,4 @@ def replay(rows: DataFrame, clock: str, job: Job, parts: int = 3, close: bool =
             "spark.sql.shuffle.partitions": str(stores),
             "spark.sql.streaming.noDataMicroBatches.enabled": str(portion is portions[-1]),
         }
-        with session_settings(spark, settings):
-            feed.catch_up(job, f"{folder}/progress")
+        feed.catch_up(job, f"{folder}/progress", settings)

@@ -113,7 +113,7 @@ def test_rounded_statistics_are_exact_even_for_trillions_of_scores(spark):
     moments = [
         (len(group) * copies, sum(group) * copies, sum(value**2 for value in group) * copies)
         for group in groups
-        for copies in (1, 10**12)
+        for copies in (1, numbers.SMALL_COUNT // len(group), 10**12)
     ]
     n, total, squares = map(F.col, ["n", "total", "squares"])
     rows = spark.createDataFrame(moments, "n BIGINT, total BIGINT, squares BIGINT").select(
@@ -124,6 +124,12 @@ def test_rounded_statistics_are_exact_even_for_trillions_of_scores(spark):
         assert deviation == (isqrt(4 * (n * squares - total**2)) + n) // (2 * n)
 
 
+def test_scores_become_hundredths_with_halves_rounded_up(spark):
+    thousandths = spark.range(1000, 5001)
+    rows = thousandths.select("id", numbers.to_hundredths(F.col("id") / 1000)).collect()
+    assert all(hundredths == (number + 5) // 10 for number, hundredths in rows)
+
+
 def test_fractions_sort_exactly_where_doubles_tie(spark):
     big = 10**11
     pairs = [(3 * big + 1, big), (3 * big + 4, big + 1), (1, 3), (2, 6), (-1, 2), (-3, 2), (-6, 5)]

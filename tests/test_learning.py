@@ -11,7 +11,7 @@ from scorekeep.learning import elo
 from scorekeep.learning.bootstrap import win_chances
 from scorekeep.learning.change_points import change_points
 from scorekeep.model import CHALLENGE, CURRENT, SLOT
-from scorekeep.plans import fits
+from scorekeep.plans import fits, loads
 from scorekeep.session import session_settings
 from scorekeep.sources.inputs import Inputs
 from tests import brute_force
@@ -228,6 +228,15 @@ def test_odd_prompts_get_a_risk_with_or_without_training_data(spark, awkward_dir
     assert_same_rows(rows, new_examples(awkward_dir, cut_off))
 
 
+@pytest.mark.parametrize(
+    "query", [fits.predict_low_scores, fits.cluster_suites, fits.forecast_next_score]
+)
+def test_models_can_be_applied_in_a_session_that_has_loaded_tables(spark, data_root, query):
+    folder = f"{data_root}/sf0.001"
+    loads.load_current_evals(spark, folder)
+    assert query(spark, folder).collect()
+
+
 def test_clusters_are_tight_and_suites_lie_nearest_their_own(spark, sample_dir):
     roster, means = brute_force.suite_means(sample_dir)
     table = fits.cluster_suites(spark, sample_dir).toPandas()

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from scorekeep.operators import series
+from scorekeep.operators.scores import without_copies
 from scorekeep.operators.time_joins import latest_as_of, points_in_intervals
 from tests.support import assert_same_rows, rows_of
 
@@ -126,3 +127,12 @@ def test_as_of_takes_the_latest_event_however_old(spark, rows, histories):
     ]
     known = latest_as_of(rows.union(rows), frame, ["key"], "time", "since", "event")
     assert_same_rows(rows_of(known.select("key", "time", "event.n")), expected)
+
+
+@pytest.mark.parametrize("tasks", [1, 5])
+def test_copies_are_merged_within_and_across_tasks(spark, tasks):
+    ids = [-(2**63), *range(-40_000, 40_000, 97), 2**63 - 1]
+    scores = [(number, number, [None, "", "é"][number % 3]) for number in ids]
+    copies = spark.createDataFrame(scores * 3, "score_id BIGINT, item_id BIGINT, model_name STRING")
+    kept = without_copies(copies.repartition(tasks), "item_id", "model_name").collect()
+    assert sorted(map(tuple, kept)) == [row[1:] for row in scores]
