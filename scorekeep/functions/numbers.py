@@ -23,9 +23,9 @@ def wide(number: Column) -> Column:
 
 def to_hundredths(score: Column) -> Column:
     """A score as whole hundredths, halves up. Only values near a half need the slow decimals."""
-    nearest = F.rint(score * 100)
+    nearest = F.rint(score * 100).cast("bigint")
     by_decimals = (score.cast("decimal(6,2)") * 100).cast("bigint")
-    return F.when(F.abs(score * 100 - nearest) < 0.49, nearest.cast("bigint")).otherwise(by_decimals)
+    return F.when(F.abs(score * 100 - nearest) < 0.49, nearest).otherwise(by_decimals)
 
 
 def from_hundredths(hundredths: Column) -> Column:

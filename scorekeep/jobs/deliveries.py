@@ -76,7 +76,7 @@ def upsert_deliveries(store: EvalStore, deliveries: DataFrame) -> DataFrame:
 
 
 def _upsert(table: EvalTable, deliveries: DataFrame) -> DataFrame:
-    """Only the stored rows of the periods that `deliveries` cover are joined; the rest is copied."""
+    """Only the rows of the periods that `deliveries` cover are joined; the rest is copied."""
     last_id = table.last_id()
     stored = table.read()
     content = [name for name in stored.columns if name not in ("id", *SLOT)]

@@ -1,13 +1,19 @@
-"""The main run: create the tables, load both tracks and check what was stored."""
+"""The main run, which creates, loads and checks both tables, and filling its gaps afterwards."""
 
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from scorekeep.analysis.coverage import missing_slots
 from scorekeep.analysis.validation import load_summary
-from scorekeep.model import Track
+from scorekeep.jobs.assemble import assemble
+from scorekeep.model import SLOT, Track
+from scorekeep.operators.frames import union_all
+from scorekeep.session import materialize
+from scorekeep.sources.inputs import on_track
 from scorekeep.sources.store import EvalStore, EvalTable
 
 log = logging.getLogger(__name__)
@@ -40,3 +46,19 @@ def load_and_check(
     store.create()
     loaded = {table.track: load(table, evaluations_of(table.track)) for table in store.tables}
     return LoadReport(loaded, load_summary(store.read(), suites))
+
+
+def backfill(store: EvalStore, results: DataFrame, suites: DataFrame) -> DataFrame:
+    """Assemble `results` for the planned slots that have no row yet, and return the rows added.
+
+    Unlike a load this may be repeated: a slot that has a row is never filled again.
+    """
+    store.create()
+    gaps = materialize(missing_slots(store.read(), suites))
+    wanted = results.join(gaps, ["track", *SLOT], "left_semi")
+
+    def fill(table: EvalTable) -> DataFrame:
+        appended = table.append(assemble(wanted, table.track))
+        return on_track(table.read().where(F.col("id") > appended.after_id), table.track)
+
+    return union_all(store.on_each_table(fill).values())

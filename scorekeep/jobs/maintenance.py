@@ -12,16 +12,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorekeep.functions import results
-from scorekeep.functions.json_values import members, number_at, with_member
-from scorekeep.functions.logic import holds, present
+from scorekeep.functions.json_values import members, number_at, string_at, with_member
+from scorekeep.functions.logic import holds, let, present
 from scorekeep.functions.rules import statistics_in_order, times_in_order
+from scorekeep.functions.text import tidy_model_name
 from scorekeep.functions.times import utc
 from scorekeep.model import CHALLENGE, CONTENT_COLUMNS, SCORE_RANGE, SLOT, STATISTICS, Track
 from scorekeep.operators.frames import union_all, with_computed
 from scorekeep.operators.ranking import latest_row
 from scorekeep.operators.results import in_form_of, one_row_per_entry, unpack, with_result
 from scorekeep.session import materialize, materialize_and_measure
-from scorekeep.sources.inputs import on_track
+from scorekeep.sources.inputs import model_names, on_track
 from scorekeep.sources.store import EvalStore, EvalTable
 from scorekeep.sources.tables import Table
 
@@ -61,8 +62,8 @@ def remove_repeats(table: EvalTable) -> DataFrame:
     )
     if surplus:
         older = stored.join(repeated, list(SLOT)).where(F.col("id") < F.col("kept_id"))
-        newest = union_all([latest_row(stored.where(has_slot), SLOT, "id"), stored.where(~has_slot)])
-        table.replace(_all_but(stored, older, surplus, otherwise=newest))
+        kept = union_all([latest_row(stored.where(has_slot), SLOT, "id"), stored.where(~has_slot)])
+        table.replace(_all_but(stored, older, surplus, otherwise=kept))
     return repeated.select(F.col("kept_id").alias("id"), *SLOT, "removed_rows")
 
 
@@ -159,6 +160,37 @@ def repair_winners(table: EvalTable) -> DataFrame:
     return corrected.select("id", *SLOT, F.col("win_model").alias("old_winner"), "new_winner")
 
 
+def repair_model_names(table: EvalTable, candidates: DataFrame) -> DataFrame:
+    """Respell the names that miss a candidate only by case, padding or punctuation.
+
+    Returns each corrected row's `id` once per `old_name`, with the `new_name`.
+    """
+    roster = model_names(candidates)
+
+    def is_misspelt(name: Column) -> Column:
+        return ~name.isin(roster) & tidy_model_name(name).isin(roster)
+
+    def respelt(value: Column, key: str) -> Column:
+        name = string_at(value, f"$.{key}")
+        renamed = with_member(value, key, tidy_model_name(name).cast("variant"))
+        return F.when(is_misspelt(name), renamed).otherwise(value)
+
+    def with_respelt_entries(result: Column) -> Column:
+        entries = F.transform(results.raw_entries(result), lambda one: respelt(one, "model_name"))
+        listed = with_member(result, "eval", F.to_variant_object(entries))
+        return F.when(results.raw_entries(result).isNull(), result).otherwise(listed)
+
+    names = F.concat(F.array("win_model"), F.coalesce("entries.model_name", F.array()))
+    misspelt = F.array_distinct(F.filter(names, is_misspelt))
+    rows = with_computed(unpack(table.read(), ["model_name"]), "misspelt", misspelt)
+    repaired = let(respelt(F.col("result"), "win_model"), with_respelt_entries)
+    return (
+        _correct(table, rows, F.size("misspelt") > 0, repaired, "misspelt")
+        .select("id", F.explode("misspelt").alias("old_name"))
+        .withColumn("new_name", tidy_model_name(F.col("old_name")))
+    )
+
+
 def _is_on_old_scale(scores: Column) -> Column:
     low, high = OLD_SCORE_RANGE
     lowest = F.array_min(scores)

@@ -1,12 +1,21 @@
 """Rolling raw judge scores up into evaluations, and catching up on late scores."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorekeep.functions.numbers import from_hundredths, mean_score
-from scorekeep.functions.times import extent, track_window, window_start, within_extent
+from scorekeep.functions.times import (
+    MICROSECOND,
+    extent,
+    track_window,
+    utc,
+    window_start,
+    within_extent,
+)
 from scorekeep.jobs.assemble import as_evaluations
-from scorekeep.model import CURRENT, ENTRY_FIELDS, SLOT, TRACK_NAMES, Track
+from scorekeep.model import CREATION_DELAY, CURRENT, ENTRY_FIELDS, SLOT, TRACK_NAMES, Track
 from scorekeep.operators.scores import (
     counted_scores,
     in_test_sets,
@@ -23,6 +32,19 @@ WINDOW_KEY = ("track", *SLOT, "model_name")
 _SUMMARY = "STRUCT<scores: BIGINT, total: BIGINT, lowest: BIGINT, highest: BIGINT>"
 
 
+def falling_due(scores: DataFrame, track: Track, since: datetime, until: datetime) -> DataFrame:
+    """The scores of the windows of `track` that fall due from `since` to just before `until`.
+
+    Scheduled runs over adjoining stretches get each window once and whole, and scan no others.
+    """
+
+    def first_window_due(moment: datetime) -> Column:
+        return window_start(utc(moment) - F.lit(CREATION_DELAY + MICROSECOND), track.window)
+
+    time = F.col("item_time")
+    return scores.where((time >= first_window_due(since)) & (time < first_window_due(until)))
+
+
 def roll_up(scores: DataFrame, track: Track) -> DataFrame:
     """One evaluation per test set of `track` that has a valid score, ready to be appended.
 

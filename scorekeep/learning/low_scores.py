@@ -28,8 +28,10 @@ def _tagged(tag: str, value: Column) -> Column:
 
 
 def _with_terms(items: DataFrame) -> DataFrame:
-    """Add `terms`: the distinct words of the whole prompt, its length class, language and channel."""
-    tokenizer = RegexTokenizer(inputCol="prompt", outputCol="words", pattern=WORD_PATTERN, gaps=False)
+    """Add `terms`: the whole prompt's distinct words, its length class, language and channel."""
+    tokenizer = RegexTokenizer(
+        inputCol="prompt", outputCol="words", pattern=WORD_PATTERN, gaps=False
+    )
     traits = F.array(
         _tagged("length", F.floor(F.log2(F.size("words") + 1))),
         _tagged("lang", lower_ascii(F.col("lang"))),

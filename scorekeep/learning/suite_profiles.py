@@ -13,7 +13,7 @@ from scorekeep.model import SCORE_RANGE
 from scorekeep.operators.frames import with_computed
 from scorekeep.operators.matchups import matchups
 from scorekeep.operators.results import usable_entries
-from scorekeep.session import concurrently, materialize
+from scorekeep.session import concurrently, materialize, materialize_and_measure
 from scorekeep.sources.inputs import model_names
 
 MIN_TRIED_MODELS = 8
@@ -142,8 +142,8 @@ def cluster_suites(
 
     `distance` is how far a suite's profile lies from the mean profile of its group.
     """
-    profiles = materialize(_profiles(challenges, model_names(candidates)))
-    count = profiles.count()
+    roster = model_names(candidates)
+    profiles, count = materialize_and_measure(_profiles(challenges, roster), F.count("*"))
 
     # K-means seeds itself partition by partition, so the layout must follow from the rows alone.
     points = (

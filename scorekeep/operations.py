@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorekeep.analysis.overview import table_summary
-from scorekeep.functions.times import utc
+from scorekeep.functions.times import END_OF_TIME, EPOCH, utc
 from scorekeep.jobs import deliveries, loading, maintenance, planning, rollup
 from scorekeep.jobs.assemble import assemble
 from scorekeep.jobs.export import export_entries
 from scorekeep.jobs.ingest import LineIngest
 from scorekeep.jobs.intake import BatchLoad
-from scorekeep.model import FIRST_PERIOD, FULL_PLAN_PERIODS
+from scorekeep.model import FIRST_PERIOD, FULL_PLAN_PERIODS, Track
 from scorekeep.sources.inputs import SCHEMAS, Inputs
 from scorekeep.sources.store import EvalStore
 from scorekeep.streaming.deliveries import ContinuousIntake, LatestWinners
@@ -29,11 +29,6 @@ def create(spark: SparkSession, schema: str) -> None:
     EvalStore(spark, schema).create()
 
 
-def drop(spark: SparkSession, schema: str) -> None:
-    """Drop both evaluation tables and their backups, with their data."""
-    EvalStore(spark, schema).drop()
-
-
 def sample(
     spark: SparkSession,
     schema: str,
@@ -61,10 +56,27 @@ def load(spark: SparkSession, schema: str, inputs: str) -> DataFrame:
     return loading.load_and_check(schema, evaluations, source.table("eval_suites")).checks
 
 
-def roll_up(spark: SparkSession, schema: str, inputs: str) -> DataFrame:
-    """Append the evaluations rolled up from `judge_scores`, and check every suite."""
+def backfill(spark: SparkSession, schema: str, inputs: str) -> DataFrame:
+    """Fill the empty planned slots from `model_results`, and count the rows added per suite."""
+    source, store = Inputs(spark, inputs), EvalStore(spark, schema)
+    added = loading.backfill(store, source.table("model_results"), source.table("eval_suites"))
+    return added.groupBy("track", "suite_id").count()
+
+
+def roll_up(
+    spark: SparkSession,
+    schema: str,
+    inputs: str,
+    since: datetime = EPOCH,
+    until: datetime = END_OF_TIME,
+) -> DataFrame:
+    """Append the evaluations due from `since` to `until`, rolled up from `judge_scores`."""
     source = Inputs(spark, inputs)
-    evaluations = partial(rollup.roll_up, source.table("judge_scores"))
+    scores = source.table("judge_scores")
+
+    def evaluations(track: Track) -> DataFrame:
+        return rollup.roll_up(rollup.falling_due(scores, track, since, until), track)
+
     return loading.load_and_check(schema, evaluations, source.table("eval_suites")).checks
 
 
@@ -115,6 +127,13 @@ def repair_winners(spark: SparkSession, schema: str) -> DataFrame:
     return maintenance.on_both_tables(EvalStore(spark, schema), maintenance.repair_winners)
 
 
+def repair_names(spark: SparkSession, schema: str, inputs: str) -> DataFrame:
+    """Respell the model names that plainly mean one of the `candidate_models`, and list them."""
+    candidates = Inputs(spark, inputs).table("candidate_models")
+    job = partial(maintenance.repair_model_names, candidates=candidates)
+    return maintenance.on_both_tables(EvalStore(spark, schema), job)
+
+
 def migrate_scale(spark: SparkSession, schema: str) -> DataFrame:
     """Convert results on the old 0 to 1 scale, and list their new entries."""
     return maintenance.on_both_tables(EvalStore(spark, schema), maintenance.migrate_scale)

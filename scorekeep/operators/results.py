@@ -91,7 +91,7 @@ def _unpack_texts(evals: DataFrame, types: Mapping[str, str]) -> DataFrame:
     unpacked = F.when(results.has_usual_layout(text), read_quickly).otherwise(
         let(let(parse_enclosed(text), enclosed_value), read_strictly)
     )
-    columns = {"readable": F.col("_unpacked").isNotNull(), "win_model": F.col("_unpacked.win_model")}
+    columns = {"readable": present("_unpacked"), "win_model": F.col("_unpacked.win_model")}
     if types:
         columns["entries"] = F.col("_unpacked.eval")
     return with_computed(evals, "_unpacked", unpacked).withColumns(columns).drop("_unpacked")

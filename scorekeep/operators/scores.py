@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from scorekeep.functions.numbers import from_hundredths, quotient, rounded_deviation, rounded_mean
 from scorekeep.functions.times import SECOND, Span, creation_time, window_start
-from scorekeep.model import SCORE_RANGE, Track
+from scorekeep.model import CREATION_DELAY, SCORE_RANGE, Track
 
 IDS_PER_BLOCK = 256
 
@@ -18,8 +18,13 @@ def is_valid_score() -> Column:
 
 
 def is_late_score(width: Span) -> Column:
-    """Whether the score was given after the evaluation of its window was due."""
-    return F.col("scored_at") > creation_time(window_start(F.col("item_time"), width), width)
+    """Whether the score was given after the evaluation of its window was due.
+
+    Most scores come too promptly to be late for any window, which is the cheaper thing to test.
+    """
+    given, asked = F.col("scored_at"), F.col("item_time")
+    is_slow = given - asked > F.lit(CREATION_DELAY)
+    return is_slow & (given > creation_time(window_start(asked, width), width))
 
 
 def with_points(scores: DataFrame) -> DataFrame:
@@ -38,16 +43,16 @@ def in_test_sets(scores: DataFrame, track: Track) -> DataFrame:
     return scores.where(F.col("track") == track.name).withColumn("test_set_from", window["start"])
 
 
-def without_copies(scores: DataFrame, *columns: str) -> DataFrame:
+def without_copies(scores: DataFrame, *columns: str, apart_by: Sequence[str] = ()) -> DataFrame:
     """`columns` of every score, once however often it was delivered.
 
     Rows with the same `score_id` are copies. They are merged before the shuffle, within blocks of
     neighbouring ids, so no group outgrows a block whichever suite, item or score is large. Unlike
     DISTINCT this keeps scores that arrived together in one task, and the aggregation that follows
-    has far less to shuffle.
+    has far less to shuffle. A stream keeps blocks `apart_by` its event time, so that they expire.
     """
     return (
-        scores.groupBy(quotient(F.col("score_id"), IDS_PER_BLOCK))
+        scores.groupBy(quotient(F.col("score_id"), IDS_PER_BLOCK), *apart_by)
         .agg(F.collect_set(F.struct("score_id", *columns)).alias("block"))
         .select(F.inline("block"))
         .drop("score_id")

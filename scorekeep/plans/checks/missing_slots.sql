@@ -1,13 +1,4 @@
 WITH $stored,
-grids AS (
-    SELECT *, unnest(['current', 'challenge']) AS track, unnest([1, 6]) AS step FROM eval_suites
-),
-periods AS (SELECT *, unnest(range(greatest(num_periods, 0))) AS period FROM grids),
-slots AS (
-    SELECT track, suite_id, unnest(['EXTRACT', 'MATCH', 'COMPARE', 'SUMMARY']) AS type,
-        start_time + to_hours(period * step) AS test_set_from,
-        start_time + to_hours((period + 1) * step) AS test_set_to
-    FROM periods
-)
+$planned_slots
 SELECT *, count(*) OVER (PARTITION BY track, suite_id, test_set_from) = 4 AS whole_period
-FROM slots ANTI JOIN stored USING (track, suite_id, type, test_set_from)
+FROM planned_slots ANTI JOIN stored USING (track, suite_id, type, test_set_from)

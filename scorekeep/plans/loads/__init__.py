@@ -18,7 +18,7 @@ from scorekeep.operators.results import flat_entries, unpack
 from scorekeep.session import scratch_folder
 from scorekeep.sources.inputs import Inputs
 from scorekeep.sources.lines import write_lines
-from scorekeep.sources.store import EvalStore
+from scorekeep.sources.store import EvalStore, scratch_copy
 from scorekeep.sources.tables import scratch_schema
 
 PLAIN_COLUMNS = (
@@ -42,12 +42,6 @@ def _stored_entries(evals: DataFrame, track: Track) -> DataFrame:
     return flat_entries(table.read()).select(*ENTRY_COLUMNS)
 
 
-def _filled_store(inputs: Inputs) -> EvalStore:
-    store = EvalStore(inputs.spark, scratch_schema(inputs.spark))
-    store.copy_from(inputs.evaluations_to_parse())
-    return store
-
-
 def create_load_and_check(
     spark: SparkSession, sf_dir: str, schema: str | None = None
 ) -> DataFrame:
@@ -73,6 +67,14 @@ def load_challenge_evals(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _stored_entries(evals, CHALLENGE)
 
 
+def backfill_missing_slots(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Fill the empty planned slots of copies of the tables from per-model results."""
+    inputs = Inputs(spark, sf_dir)
+    store = scratch_copy(inputs.evaluations(), results_as_text=True)
+    added = loading.backfill(store, inputs.table("model_results"), inputs.table("eval_suites"))
+    return unpack(added).select("track", *SLOT, "test_set_size", "win_model")
+
+
 def rollup_current_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Roll raw judge scores up into stored hourly evaluations of the serving model."""
     evals = roll_up(Inputs(spark, sf_dir).table("judge_scores"), CURRENT)
@@ -117,7 +119,7 @@ def generate_sample_evals(
 def append_incoming_evals(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Append the deliveries to copies of the tables twice, and show which run added each row."""
     inputs = Inputs(spark, sf_dir)
-    store, incoming = _filled_store(inputs), inputs.table("incoming_evals")
+    store, incoming = scratch_copy(inputs.evaluations_to_parse()), inputs.table("incoming_evals")
     runs = [deliveries.append_deliveries(store, incoming) for _ in range(2)]
     load_run = sum(
         (F.col("id") > track_setting(lambda track: run.appended[track].after_id)).cast("int")
@@ -131,7 +133,8 @@ def append_incoming_evals(spark: SparkSession, sf_dir: str) -> DataFrame:
 def drop_and_reload(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Drop copies of both tables, rebuild them from the deliveries alone and total them."""
     inputs = Inputs(spark, sf_dir)
-    store = _filled_store(inputs)
+    old = scratch_copy(inputs.evaluations(), results_as_text=True)
+    store = EvalStore(spark, old.schema)
     deliveries.reload_from_deliveries(store, inputs.table("incoming_evals"))
     return totals_by_type(store.read())
 
@@ -139,7 +142,8 @@ def drop_and_reload(spark: SparkSession, sf_dir: str) -> DataFrame:
 def upsert_corrected_evals(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Merge the deliveries into copies of the tables: correct known slots, insert new ones."""
     inputs = Inputs(spark, sf_dir)
-    merged = deliveries.upsert_deliveries(_filled_store(inputs), inputs.table("incoming_evals"))
+    store = scratch_copy(inputs.evaluations_to_parse())
+    merged = deliveries.upsert_deliveries(store, inputs.table("incoming_evals"))
     old_id = F.when(F.col("action") != "inserted", F.col("id")).alias("old_id")
     return unpack(merged).select(
         "track", "id", old_id, "action", *SLOT, "test_set_size", "created_at", "win_model"

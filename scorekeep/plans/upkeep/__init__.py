@@ -11,16 +11,14 @@ from scorekeep.jobs.export import export_entries
 from scorekeep.model import SLOT
 from scorekeep.session import scratch_folder
 from scorekeep.sources.inputs import Inputs
-from scorekeep.sources.store import EvalStore
+from scorekeep.sources.store import EvalStore, scratch_copy
 from scorekeep.sources.tables import scratch_schema
 
 ARCHIVE_CUT_OFF = datetime(2025, 12, 17)
 
 
 def _exact_copies(spark: SparkSession, sf_dir: str) -> EvalStore:
-    store = EvalStore(spark, scratch_schema(spark), results_as_text=True)
-    store.copy_from(Inputs(spark, sf_dir).evaluations_to_parse())
-    return store
+    return scratch_copy(Inputs(spark, sf_dir).evaluations_to_parse(), results_as_text=True)
 
 
 def remove_repeated_loads(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -44,6 +42,13 @@ def repair_winners(spark: SparkSession, sf_dir: str) -> DataFrame:
     return maintenance.on_both_tables(_exact_copies(spark, sf_dir), maintenance.repair_winners)
 
 
+def repair_model_names(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Respell the model names that plainly mean a candidate, in copies of the tables."""
+    candidates = Inputs(spark, sf_dir).table("candidate_models")
+    job = partial(maintenance.repair_model_names, candidates=candidates)
+    return maintenance.on_both_tables(_exact_copies(spark, sf_dir), job)
+
+
 def migrate_score_scale(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Convert results on the old 0 to 1 scale to the 1 to 5 scale, in copies of the tables."""
     return maintenance.on_both_tables(_exact_copies(spark, sf_dir), maintenance.migrate_scale)

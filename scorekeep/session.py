@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from datetime import datetime, timezone
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -49,8 +50,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def unique_name(label: str) -> str:
-    """A name that no other run uses, fit for folders and catalog objects."""
-    return f"{label}_{uuid.uuid4().hex[:16]}"
+    """A name that no other run uses and that sorts by age, fit for folders and catalog objects."""
+    return f"{label}_{datetime.now(timezone.utc):%Y%m%d_%H%M%S}_{uuid.uuid4().hex[:12]}"
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:

@@ -12,7 +12,7 @@ from scorekeep.operators.frames import union_all
 from scorekeep.operators.results import in_form_of, result_text, with_result
 from scorekeep.session import concurrently
 from scorekeep.sources.inputs import evaluation_schema, on_track
-from scorekeep.sources.tables import Table
+from scorekeep.sources.tables import Table, scratch_schema
 
 LAST_ID_PROPERTY = "scorekeep.last_id"
 
@@ -149,3 +149,11 @@ class EvalStore:
         self.on_each_table(
             lambda table: table.insert(rows.where(F.col("track") == table.track.name))
         )
+
+
+def scratch_copy(evals: DataFrame, results_as_text: bool = False) -> EvalStore:
+    """New tables in a scratch schema that hold `evals`, to try a job on."""
+    spark = evals.sparkSession
+    store = EvalStore(spark, scratch_schema(spark), results_as_text)
+    store.copy_from(evals)
+    return store

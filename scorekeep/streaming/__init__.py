@@ -1,5 +1,6 @@
 """Structured Streaming jobs.
 
 A job owns its tables. Its `writer(stream)` returns a `DataStreamWriter`, to which the caller adds
-a checkpoint location and a trigger, and its `read()` returns what has been written.
+a checkpoint location and a trigger, and its `read()` returns what has been written. Batch numbers
+are stored with the rows, so tables and checkpoint belong together: renew both or neither.
 """

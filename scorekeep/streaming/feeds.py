@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from scorekeep.functions.times import utc
+from scorekeep.functions.times import END_OF_TIME, utc
 from scorekeep.operators.frames import union_all
 from scorekeep.session import estimated_bytes, scratch_folder, session_settings
 
@@ -21,7 +21,6 @@ STATE_STORE_SETTINGS = {
 }
 INPUT_BYTES_PER_STATE_STORE = 64 * 1024 * 1024
 MIN_STRETCHES = 3
-END_OF_TIME = datetime(9999, 1, 1)
 
 Job = Callable[[DataFrame], DataStreamWriter]
 

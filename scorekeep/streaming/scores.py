@@ -20,6 +20,7 @@ from scorekeep.operators.scores import (
     valid_scores,
     with_points,
     with_statistics,
+    without_copies,
 )
 from scorekeep.sources.inputs import panel_names
 from scorekeep.sources.tables import KeyedTable, Table, held_with_extents
@@ -43,9 +44,8 @@ class HourlyStats:
             "total BIGINT, squares BIGINT, lowest BIGINT, highest BIGINT"
         )
         self.table = KeyedTable(spark, schema, "hourly_stats", columns, [*SLOT, "model_name"])
-        self.counted = Table(
-            spark, schema, "counted_scores", "score_id BIGINT, scored_at TIMESTAMP_NTZ, batch BIGINT"
-        )
+        seen = "score_id BIGINT, scored_at TIMESTAMP_NTZ, batch BIGINT"
+        self.counted = Table(spark, schema, "counted_scores", seen)
         self.table.create()
         self.counted.create()
 
@@ -58,7 +58,8 @@ class HourlyStats:
 
     def read(self) -> DataFrame:
         """The latest statistics per hour and model."""
-        return self.table.read().select(*self.table.keys, "scores", *STATISTICS, "task_duration_sec")
+        shown = ["scores", *STATISTICS, "task_duration_sec"]
+        return self.table.read().select(*self.table.keys, *shown)
 
     def _count(self, batch: DataFrame, batch_id: int) -> None:
         """A batch that runs again finds the same scores new, as only earlier batches count."""
@@ -98,19 +99,14 @@ class ChallengeWinners:
         self.table.create()
 
     def writer(self, scores: DataFrame) -> DataStreamWriter:
-        """Holds each score of an open test set once, and releases them all at the deadline.
-
-        Unlike `dropDuplicates`, an aggregation merges the copies of a score before the shuffle.
-        """
+        """Holds each score of an open test set once, and releases them all at the deadline."""
         start = window_start(F.col("item_time"), CHALLENGE.window)
         counts = (F.col("track") == CHALLENGE.name) & is_valid_score()
         deadline = F.when(counts, creation_time(start, CHALLENGE.window))
-        held = (
-            with_points(until_deadline(scores, "scored_at", deadline, self.disorder))
-            .withColumn("test_set_from", start)
-            .groupBy("score_id", *SLOT, "model_name", "points", "duration_sec", "closes_at")
-            .count()
-        )
+        in_time = until_deadline(scores, "scored_at", deadline, self.disorder)
+        counted = with_points(in_time).withColumn("test_set_from", start)
+        columns = [*SLOT, "model_name", "points", "duration_sec"]
+        held = without_copies(counted, *columns, apart_by=["closes_at"])
         return held.writeStream.outputMode("append").foreachBatch(self._publish)
 
     def read(self) -> DataFrame:

@@ -9,21 +9,23 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
+from scorekeep.analysis.coverage import missing_slots
 from scorekeep.jobs import deliveries, loading, maintenance
 from scorekeep.jobs.assemble import assemble
 from scorekeep.jobs.intake import Batch, BatchLoad, Intake
-from scorekeep.jobs.rollup import WINDOW_KEY, WindowStatistics
+from scorekeep.jobs.rollup import WINDOW_KEY, WindowStatistics, falling_due
 from scorekeep.model import CHALLENGE, CURRENT
 from scorekeep.operators.results import result_text
 from scorekeep.session import session_settings
 from scorekeep.sources.inputs import Inputs, on_track
 from scorekeep.sources.store import EvalStore, EvalTable
 from scorekeep.sources.tables import scratch_schema
-from tests.awkward import ORIGIN
+from tests.awkward import CANDIDATES, ORIGIN
 from tests.support import (
     HOUR,
     START,
     assert_same_rows,
+    candidate,
     delivery,
     entry,
     evaluation,
@@ -33,13 +35,15 @@ from tests.support import (
     score,
 )
 
+
+def repair_names(table):
+    roster = frame(table.spark, "candidate_models", [candidate(name) for name in CANDIDATES])
+    return maintenance.repair_model_names(table, roster)
+
+
 ARCHIVE = partial(maintenance.archive, before=ORIGIN + 100 * HOUR)
-REPAIRS = [
-    maintenance.remove_repeats,
-    maintenance.quarantine_faulty,
-    maintenance.repair_winners,
-    maintenance.migrate_scale,
-]
+CORRECTIONS = [maintenance.repair_winners, maintenance.migrate_scale, repair_names]
+REPAIRS = [maintenance.remove_repeats, maintenance.quarantine_faulty, *CORRECTIONS]
 MAINTENANCE = [*REPAIRS, ARCHIVE]
 
 
@@ -89,6 +93,15 @@ def test_loading_twice_doubles_the_rows_and_fails_the_checks(spark, schema):
         assert checks.row_count_ok == checks.types_ok == passes
 
 
+def test_a_backfill_closes_as_many_gaps_as_it_adds_rows_and_only_once(spark, schema, awkward):
+    store, suites = EvalStore(spark, schema), awkward.table("eval_suites")
+    store.copy_from(awkward.evaluations())
+    gaps = missing_slots(store.read(), suites).count()
+    added = loading.backfill(store, awkward.table("model_results"), suites).count()
+    assert 0 < added == gaps - missing_slots(store.read(), suites).count()
+    assert loading.backfill(store, awkward.table("model_results"), suites).isEmpty()
+
+
 def test_append_reports_what_it_rejects(spark, schema):
     incoming = [
         delivery(1),
@@ -146,7 +159,7 @@ def test_repairs_leave_the_same_rows_when_they_find_too_many_to_broadcast(
     assert_same_rows(*outcomes)
 
 
-@pytest.mark.parametrize("job", [maintenance.repair_winners, maintenance.migrate_scale])
+@pytest.mark.parametrize("job", CORRECTIONS)
 def test_corrections_touch_only_the_results_they_report(spark, schema, awkward, job):
     table = challenge_table(spark, schema, awkward.table(CHALLENGE.table), as_text=True)
     before = {row["id"]: row for row in contents(table.read())}
@@ -174,6 +187,19 @@ def test_corrections_keep_all_other_json_content(spark, schema, as_text):
     }
 
 
+def test_respelling_changes_only_names_that_mean_a_candidate(spark, schema):
+    def results(ava, bo):
+        entries = [entry(ava, note="AVA-1"), None, "bo_2", entry("Stranger.1"), entry(bo)]
+        return [{"win_model": bo, "eval": entries}, {"win_model": ava, "eval": "n/a"}]
+
+    texts = map(json.dumps, results("AVA.1", " bo_2"))
+    rows = [evaluation(CHALLENGE, id=n, eval_json=text) for n, text in enumerate(texts)]
+    table = challenge_table(spark, schema, frame(spark, CHALLENGE.table, rows), as_text=False)
+    assert repair_names(table).count() == 3
+    stored = [json.loads(row["eval_json"]) for row in contents(table.read().orderBy("id"))]
+    assert stored == results("ava-1", "bo-2")
+
+
 @pytest.mark.parametrize(
     "job, target_of",
     [
@@ -242,6 +268,22 @@ def test_intake_completes_a_batch_that_reached_only_some_tables(spark, schema, m
     assert Counter(row.delivery_id for row in intake.read().collect()) == {1: 1, 2: 1, 3: 1}
 
 
+@pytest.mark.parametrize(
+    "track, since, until, hours",
+    [
+        (CURRENT, 1.5, 2.5, [0]),
+        (CURRENT, 1.6, 3.6, [1, 2]),
+        (CHALLENGE, 1, 6.5, []),
+        (CHALLENGE, 6.5, 7, [0, 1, 2, 3, 4, 5]),
+    ],
+)
+def test_a_scheduled_run_gets_the_whole_windows_that_fall_due(spark, track, since, until, hours):
+    rows = [score(hour, 3, item_time=START + hour * HOUR) for hour in range(-1, 8)]
+    scores = frame(spark, "judge_scores", rows)
+    due = falling_due(scores, track, START + since * HOUR, START + until * HOUR)
+    assert sorted(row.score_id for row in due.collect()) == hours
+
+
 def test_late_scores_are_merged_once_however_often_the_refresh_runs(spark, schema):
     due = START + 6.5 * HOUR
     rows = [

@@ -4,12 +4,15 @@ import re
 
 import pytest
 
+from scorekeep.jobs import maintenance
+from scorekeep.jobs.rollup import falling_due
 from scorekeep.model import CHALLENGE
 from scorekeep.operators.results import unpack
 from scorekeep.plans import checks, judging, public_functions, rankings, reports
 from scorekeep.session import session_settings
 from scorekeep.sources.inputs import Inputs
-from scorekeep.sources.store import EvalStore
+from scorekeep.sources.store import EvalStore, scratch_copy
+from tests.support import HOUR, START
 
 READ_ONLY = {
     name: query
@@ -88,3 +91,23 @@ def test_reading_stored_winners_leaves_the_entries_on_disk(spark, schema, awkwar
     store.copy_from(Inputs(spark, awkward_dir).evaluations())
     plan = plan_of(unpack(store[CHALLENGE].read()).select("win_model"))
     assert "ReadSchema: struct<eval_json:struct<0:binary>>" in plan
+
+
+def test_a_scheduled_roll_up_scans_only_its_windows(spark, awkward_dir, plan_of):
+    scores = Inputs(spark, awkward_dir).table("judge_scores")
+    plan = plan_of(falling_due(scores, CHALLENGE, START, START + HOUR))
+    assert "GreaterThanOrEqual(item_time," in plan and "LessThan(item_time," in plan
+
+
+@pytest.mark.parametrize("broadcast_limit", [0, maintenance.MAX_BROADCAST_IDS])
+@pytest.mark.parametrize("job", [maintenance.quarantine_faulty, maintenance.repair_winners])
+def test_repairs_rewrite_a_table_without_shuffling_it(
+    spark, awkward_dir, plan_of, monkeypatch, job, broadcast_limit
+):
+    table, plans = scratch_copy(Inputs(spark, awkward_dir).evaluations())[CHALLENGE], []
+    monkeypatch.setattr(maintenance, "MAX_BROADCAST_IDS", broadcast_limit)
+    monkeypatch.setattr(table, "replace", lambda rows: plans.append(plan_of(rows)))
+    job(table)
+    (plan,) = plans
+    assert not re.search(r"\bExchange", plan)
+    assert ("Broadcast" in plan) == (broadcast_limit > 0)

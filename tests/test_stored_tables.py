@@ -107,12 +107,12 @@ def test_a_life_cycle_on_the_command_line(spark, schema, tmp_path, capsys):
     capsys.readouterr()
     main(["count_by_type", f"catalog:{schema}"])
     assert "|current  |MATCH  |4  |" in capsys.readouterr().out
-    main(["tables", "drop", schema])
+    EvalStore(spark, schema).drop()
     assert not spark.catalog.tableExists(f"{schema}.{CURRENT.table}")
 
 
 def test_dropping_the_tables_of_an_unknown_schema_is_no_error(spark):
-    operations.drop(spark, "never_created")
+    EvalStore(spark, "never_created").drop()
     assert not spark.catalog.databaseExists("never_created")
 
 
@@ -122,6 +122,13 @@ def test_loads_report_on_what_they_stored(spark, schema, awkward_dir, operation)
     assert reported == EvalStore(spark, schema).read().count() > 0
 
 
+def test_backfilled_tables_can_have_their_names_repaired(spark, schema, awkward_dir):
+    added = operations.backfill(spark, schema, awkward_dir).collect()
+    assert 0 < sum(row["count"] for row in added) == EvalStore(spark, schema).read().count()
+    assert not operations.repair_names(spark, schema, awkward_dir).isEmpty()
+    assert operations.repair_names(spark, schema, awkward_dir).isEmpty()
+
+
 def test_catching_up_leaves_unfinished_days_for_later(spark, schema, tmp_path):
     incoming = [delivery(1), delivery(2, received_at=START.replace(year=2999))]
     operations.catch_up(spark, schema, write_tables(tmp_path, incoming_evals=incoming))

@@ -107,7 +107,9 @@ def test_replace_keeps_columns_that_the_table_was_not_declared_with(spark, schem
 
 
 @pytest.mark.parametrize("moves, rows_left", [(0, 10), (1, 10), (2, 4)])
-def test_the_backup_of_a_stopped_replace_can_be_dropped(spark, table, monkeypatch, moves, rows_left):
+def test_the_backup_of_a_stopped_replace_can_be_dropped(
+    spark, table, monkeypatch, moves, rows_left
+):
     table.insert(evals(spark, 10))
     allowed, point_to = iter(range(moves)), Table._point_to
 
