@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from scorekeep.functions.numbers import fraction_key, from_hundredths, mean_score, wide
 from scorekeep.functions.text import lower_ascii
 from scorekeep.model import CHALLENGE, LOW_SCORE
+from scorekeep.operators.frames import small_groups
 from scorekeep.operators.matchups import matchups
 from scorekeep.operators.ranking import first_rows
 from scorekeep.operators.scores import counted_scores, sums
@@ -21,14 +22,9 @@ def paired_comparison(scores: DataFrame) -> DataFrame:
     """
     item = ["item_id", "type"]
     challenge = scores.where(F.col("track") == CHALLENGE.name)
-    lineups = (
-        counted_scores(challenge, *item, "model_name")
-        .groupBy(*item, "model_name")
-        .agg(*sums())
-        .groupBy(*item)
-        .agg(
-            F.sort_array(F.collect_list(F.struct("model_name", "total", "scores"))).alias("lineup")
-        )
+    means = counted_scores(challenge, *item, "model_name").groupBy(*item, "model_name").agg(*sums())
+    lineups = small_groups(means, *item).agg(
+        F.sort_array(F.collect_list(F.struct("model_name", "total", "scores"))).alias("lineup")
     )
     # Over a common denominator, equal gaps come out as equal doubles and ties as exactly zero.
     a_count, b_count = wide(F.col("a.scores")), wide(F.col("b.scores"))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from scorekeep.functions.logic import holds
 from scorekeep.functions.numbers import comoment, mean_score
 from scorekeep.model import ANSWER, CHALLENGE, SLOT
+from scorekeep.operators.frames import small_groups
 from scorekeep.operators.matchups import matchups
 from scorekeep.operators.ranking import latest_row
 from scorekeep.operators.scores import (
@@ -31,11 +32,8 @@ def _final_scores(scores: DataFrame) -> DataFrame:
 
 def judge_agreement(scores: DataFrame) -> DataFrame:
     """Per task type and two judges: how closely they agree on the answers that both scored."""
-    panels = (
-        _final_scores(scores)
-        .repartition(*TYPED_ANSWER)
-        .groupBy(*TYPED_ANSWER)
-        .agg(F.sort_array(F.collect_list(F.struct("judge_name", "points"))).alias("panel"))
+    panels = small_groups(_final_scores(scores), *TYPED_ANSWER).agg(
+        F.sort_array(F.collect_list(F.struct("judge_name", "points"))).alias("panel")
     )
     a, b, count = F.col("a.points"), F.col("b.points"), F.count("*")
 

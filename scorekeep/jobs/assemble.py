@@ -8,6 +8,7 @@ from scorekeep.functions.numbers import is_finite
 from scorekeep.functions.results import build_result
 from scorekeep.functions.times import schedule_columns
 from scorekeep.model import CURRENT, JUDGE_PANEL_TEXT, SCORE_RANGE, SLOT, STATISTICS, Track
+from scorekeep.operators.frames import small_groups
 from scorekeep.operators.ranking import latest_row
 
 
@@ -51,8 +52,7 @@ def assemble(results: DataFrame, track: Track) -> DataFrame:
     placed = F.struct("pos", "test_set_size", entry.alias("entry"))
     lineup = F.array(F.min(placed)) if track == CURRENT else F.sort_array(F.collect_list(placed))
     slots = (
-        final_results(results, track)
-        .groupBy(*SLOT)
+        small_groups(final_results(results, track), *SLOT)
         .agg(lineup.alias("lineup"))
         .withColumn("test_set_size", F.array_max("lineup.test_set_size"))
     )

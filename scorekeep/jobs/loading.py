@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from scorekeep.analysis.coverage import missing_slots
 from scorekeep.analysis.validation import load_summary
+from scorekeep.functions.times import extent, within_extent
 from scorekeep.jobs.assemble import assemble
 from scorekeep.model import SLOT, Track
 from scorekeep.operators.frames import union_all
-from scorekeep.session import materialize
+from scorekeep.session import materialize_and_measure
 from scorekeep.sources.inputs import on_track
 from scorekeep.sources.store import EvalStore, EvalTable
 
@@ -54,11 +55,14 @@ def backfill(store: EvalStore, results: DataFrame, suites: DataFrame) -> DataFra
     Unlike a load this may be repeated: a slot that has a row is never filled again.
     """
     store.create()
-    gaps = materialize(missing_slots(store.read(), suites))
-    wanted = results.join(gaps, ["track", *SLOT], "left_semi")
+    gaps, periods = materialize_and_measure(
+        missing_slots(store.read(), suites), extent("test_set_from")
+    )
+    in_reach = results.where(within_extent("test_set_from", periods))
 
     def fill(table: EvalTable) -> DataFrame:
-        appended = table.append(assemble(wanted, table.track))
+        evals = on_track(assemble(in_reach, table.track), table.track)
+        appended = table.append(evals.join(gaps, ["track", *SLOT], "left_semi"))
         return on_track(table.read().where(F.col("id") > appended.after_id), table.track)
 
     return union_all(store.on_each_table(fill).values())

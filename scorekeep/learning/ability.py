@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from scorekeep.functions.numbers import mean_score
 from scorekeep.learning.pair_systems import Links
+from scorekeep.operators.frames import small_groups
 from scorekeep.operators.matchups import matchups
 from scorekeep.operators.scores import counted_scores, sums
 
@@ -43,17 +44,16 @@ def adjusted_ability(scores: DataFrame) -> DataFrame:
     """Per task type and model: its raw mean, and its mean on an item of average difficulty."""
     item = ["item_id", "type"]
     share = 1 / (F.count("*") + 1)
-    lineups = (
+    observations = (
         counted_scores(scores, *item, "model_name")
         .groupBy(*item, "model_name")
         .agg(*sums())
         .withColumn("observed", mean_score(F.col("total"), F.col("scores")))
-        .groupBy(*item)
-        .agg(
-            F.sort_array(F.collect_list(F.struct("model_name", "observed"))).alias("lineup"),
-            share.alias("share"),
-            (share * F.sum("observed")).alias("pooled"),
-        )
+    )
+    lineups = small_groups(observations, *item).agg(
+        F.sort_array(F.collect_list(F.struct("model_name", "observed"))).alias("lineup"),
+        share.alias("share"),
+        (share * F.sum("observed")).alias("pooled"),
     )
     terms = (
         matchups(lineups, "lineup", with_self=True)

@@ -3,7 +3,7 @@
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from scorekeep.session import estimated_bytes
@@ -25,6 +25,14 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def small_groups(rows: DataFrame, *keys: str) -> GroupedData:
+    """Like `groupBy`, for rows that are already reduced to a few per group, such as one per model.
+
+    These have nothing left to merge before the shuffle, and trying costs more than the shuffle.
+    """
+    return rows.repartition(*keys).groupBy(*keys)
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal `rows` out to the whole cluster, ahead of work that is heavy for their size."""
     spark = rows.sparkSession
