@@ -12,7 +12,7 @@ from scorekeep.model import SLOT, TRACK_NAMES, Track
 from scorekeep.operators.frames import union_all
 from scorekeep.operators.ranking import latest_row
 from scorekeep.operators.results import in_form_of, with_result
-from scorekeep.session import materialize_and_measure
+from scorekeep.session import materialize, materialize_and_measure
 from scorekeep.sources.inputs import on_track
 from scorekeep.sources.store import Appended, EvalStore, EvalTable, with_new_ids
 
@@ -20,6 +20,10 @@ log = logging.getLogger(__name__)
 
 ACCEPTED = "stored"
 
+# The rows of a slot that was stored very often are shared by up to this many tasks.
+LANES = 1024
+SLOT_LANE = [*SLOT, "lane"]
+
 
 @dataclass(frozen=True)
 class DeliveryReport:
@@ -75,8 +79,15 @@ def upsert_deliveries(store: EvalStore, deliveries: DataFrame) -> DataFrame:
     return union_all(on_track(rows, track) for track, rows in merged.items())
 
 
+def _in_lanes(stored: DataFrame) -> DataFrame:
+    return stored.withColumn("lane", F.pmod(F.xxhash64("id"), F.lit(LANES)))
+
+
 def _upsert(table: EvalTable, deliveries: DataFrame) -> DataFrame:
-    """Only the rows of the periods that `deliveries` cover are joined; the rest is copied."""
+    """Only the rows of the periods that `deliveries` cover are joined; the rest is copied.
+
+    A delivery is repeated for each lane in which its slot has rows. Without a lane it is new.
+    """
     last_id = table.last_id()
     stored = table.read()
     content = [name for name in stored.columns if name not in ("id", *SLOT)]
@@ -86,23 +97,26 @@ def _upsert(table: EvalTable, deliveries: DataFrame) -> DataFrame:
         .select(*SLOT, F.struct(*content).alias("delivered")),
         extent("test_set_from"),
     )
-    if any(periods):
-        is_covered = within_extent("test_set_from", periods)
-        covered = stored.where(is_covered)
-        corrected = (
-            covered.join(newest, list(SLOT), "left")
-            .withColumn("final", F.coalesce("delivered", F.struct(*content)))
-            .select("id", *SLOT, "final.*")
-        )
-        unseen = newest.join(covered.select(*SLOT).distinct(), list(SLOT), "left_anti")
-        inserted = with_new_ids(unseen.select(*SLOT, "delivered.*"), last_id)
-        table.replace(union_all([stored.where(~holds(is_covered)), corrected, inserted]))
-
-    touched = newest.select(*SLOT, F.lit(True).alias("touched"))
+    if not any(periods):
+        return stored.withColumn("action", F.lit("kept"))
+
+    is_covered = within_extent("test_set_from", periods)
+    covered = _in_lanes(stored.where(is_covered))
+    changes = materialize(newest.join(covered.select(SLOT_LANE).distinct(), list(SLOT), "left"))
+    corrected = (
+        covered.join(changes, SLOT_LANE, "left")
+        .withColumn("final", F.coalesce("delivered", F.struct(*content)))
+        .select("id", *SLOT, "final.*")
+    )
+    unseen = changes.where(F.col("lane").isNull()).select(*SLOT, "delivered.*")
+    untouched = stored.where(~holds(is_covered))
+    table.replace(union_all([untouched, corrected, with_new_ids(unseen, last_id)]))
+
+    touched = changes.select(*SLOT_LANE, F.lit(True).alias("touched"))
     action = (
         F.when(F.col("id") > last_id, "inserted")
         .when(F.col("touched"), "updated")
         .otherwise("kept")
     )
-    merged = table.read().join(touched, list(SLOT), "left")
-    return merged.withColumn("action", action).drop("touched")
+    merged = _in_lanes(table.read()).join(touched, SLOT_LANE, "left")
+    return merged.select(*stored.columns, action.alias("action"))

@@ -1,6 +1,5 @@
 """File feeds, and replaying a finished table through a streaming job."""
 
-import math
 from collections.abc import Callable, Mapping
 from datetime import datetime
 
@@ -19,8 +18,12 @@ STATE_STORE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-INPUT_BYTES_PER_STATE_STORE = 64 * 1024 * 1024
+
+# Bytes of input that are worth a state store of their own, and that one should take per batch.
+MIN_BYTES_PER_STORE = 512 * 1024
+BYTES_PER_STORE_AND_BATCH = 64 * 1024 * 1024
 MIN_STRETCHES = 3
+MAX_STRETCHES = 500
 
 Job = Callable[[DataFrame], DataStreamWriter]
 
@@ -76,11 +79,10 @@ def _replay_size(rows: DataFrame) -> tuple[int, int]:
 
     The number of stores is fixed at a stream's first start; adaptive execution cannot fit it.
     """
-    spark = rows.sparkSession
-    shares = math.ceil(estimated_bytes(rows) / INPUT_BYTES_PER_STATE_STORE)
-    shuffle_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    stores = max(spark.sparkContext.defaultParallelism, min(shares, shuffle_tasks))
-    return stores, max(MIN_STRETCHES, math.ceil(shares / stores))
+    size = estimated_bytes(rows)
+    stores = min(size // MIN_BYTES_PER_STORE + 1, rows.sparkSession.sparkContext.defaultParallelism)
+    stretches = size // (stores * BYTES_PER_STORE_AND_BATCH) + 1
+    return stores, min(max(stretches, MIN_STRETCHES), MAX_STRETCHES)
 
 
 def replay(rows: DataFrame, clock: str, job: Job, close: bool = False) -> None:
