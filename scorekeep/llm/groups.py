@@ -51,12 +51,18 @@ def salted_join(
 
 
 def with_offset(
-    rows: DataFrame, keys: Sequence[str], stretch: str, order: Sequence[Column | str], size: Column
+    rows: DataFrame,
+    keys: Sequence[str],
+    stretch: str,
+    order: Sequence[Column | str],
+    size: Column,
+    per_key: DataFrame | None = None,
 ) -> DataFrame:
     """`rows` with `offset`, the sum of `size` over the earlier rows of their key.
 
     Rows are in order of the column `stretch`, then of `order`. Each stretch is summed in a task of
-    its own, and only the stretches' totals meet. Keys and stretches must not be null.
+    its own, and only the stretches' totals meet. Keys and stretches must not be null. The columns of
+    `per_key`, which has one row per key, reach the rows along with the totals.
     """
 
     def before(value: Column, group: Sequence[str], by: Sequence[Column | str]) -> Column:
@@ -66,5 +72,5 @@ def with_offset(
     cell = [*keys, stretch]
     totals = rows.groupBy(*cell).agg(F.sum(size).alias("_total"))
     starts = totals.select(*cell, before(F.col("_total"), keys, [stretch]).alias("_start"))
-    placed = rows.join(starts, cell)
+    placed = rows.join(starts if per_key is None else starts.join(per_key, list(keys)), cell)
     return placed.withColumn("offset", F.col("_start") + before(size, cell, order)).drop("_start")

@@ -5,11 +5,25 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorekeep.llm import byte_bpe, minhash, secrets, sharding
-from scorekeep.llm.corpus import read_documents, read_table
+from scorekeep.llm import byte_bpe, minhash, mixing, repeats, secrets, sharding, toxicity
+from scorekeep.llm.corpus import read_documents, read_table, word_count
+from scorekeep.llm.embeddings import near_duplicate_vectors
+from scorekeep.llm.tasks import save
+from scorekeep.llm.toxicity_training import fit_toxicity
 from scorekeep.session import scratch_folder
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
+SOURCE_WEIGHTS = (5, 2, 1)
+
+
+def _held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def toxicity_model(spark: SparkSession, sf_dir: str) -> toxicity.ToxicityModel:
+    """Learn from the corpus's labels, but for a fifth that is held out to measure the result."""
+    labels = read_table(spark, sf_dir, "labels").where(~_held_out())
+    return fit_toxicity(read_table(spark, sf_dir, "documents"), labels)
 
 
 def token_digests(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
@@ -59,3 +73,39 @@ def secret_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.sha2(listed(of_kind(*secrets.BASE_KINDS)), 256).alias("base_sha256"),
         listed(F.col("secrets")).alias("spans"),
     )
+
+
+def near_duplicate_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Group the vectors that a cosine of 0.95 or more links, and keep one of each group."""
+    return near_duplicate_vectors(read_table(spark, sf_dir, "embeddings"))
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str, min_words: int = 20) -> DataFrame:
+    """Cut from each document the passages that occurred earlier, and say where they stood."""
+    documents = read_documents(spark, sf_dir)
+    cleaned = repeats.remove_repeats(documents, repeats.LINES_AND_SENTENCES, min_words)
+    length = F.aggregate("removed", F.lit(0), lambda total, span: total + span.end - span.start)
+    return cleaned.select(
+        "doc_id",
+        F.size("removed").cast("long").alias("n_removed"),
+        length.cast("long").alias("removed_chars"),
+        "removed",
+        "text",
+    )
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Score each document for abuse, with a lexicon learnt from the labels."""
+    scored = toxicity.score_toxicity(read_documents(spark, sf_dir), toxicity_model(spark, sf_dir))
+    predicted = (F.col("toxicity.score") >= toxicity.THRESHOLD).cast("int")
+    return scored.select(
+        "doc_id", _held_out().alias("held_out"), "toxicity.score", predicted.alias("predicted")
+    )
+
+
+def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Say how many words of each document a mix takes whose sources weigh 5, 2 and 1 in turn."""
+    words = word_count(F.col("text")).alias("words")
+    sized = save(read_documents(spark, sf_dir).select("doc_id", "source", words))
+    weights = mixing.repeating_weights(sized, SOURCE_WEIGHTS)
+    return mixing.mix_sources(sized, F.col("words"), weights).usage()
