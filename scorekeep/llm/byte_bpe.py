@@ -6,13 +6,16 @@ ranked vocabulary. Nothing is trained.
 """
 
 import base64
+import re
 import struct
+import sys
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cache, cached_property
 from pathlib import Path
 
 import numpy as np
 import regex
+import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -36,6 +39,7 @@ RULE_NAME, ADD_DUMMY_PREFIX, REMOVE_EXTRA_WHITESPACES, ESCAPE_WHITESPACES = 1, 3
 # Scores are 32-bit floats, which tell whole numbers apart up to here. It also bounds the broadcast.
 MAX_PIECES = 2**24
 CACHED_PRE_TOKENS = 400_000
+SYMBOL = "\ufffd"
 
 
 def _varint(number: int) -> bytes:
@@ -84,12 +88,30 @@ def serialise_model(tokens: list[bytes]) -> bytes:
     )
 
 
+@cache
+def _too_new() -> re.Pattern:
+    """Finds the letters and digits that `regex` knows but the rank files' own library does not.
+
+    The two follow different editions of Unicode. To split alike, these must count as symbols.
+    """
+    characters = "".join(chr(n) for n in range(sys.maxunicode + 1) if not 0xD800 <= n <= 0xDFFF)
+    pattern, single_bytes = r"[\p{L}\p{N}]", {bytes([byte]): byte for byte in range(256)}
+    probe = tiktoken.Encoding("", pat_str=pattern, mergeable_ranks=single_bytes, special_tokens={})
+    known = probe.decode(probe.encode_ordinary(characters))
+    newer = sorted(map(ord, set(regex.findall(pattern, characters)).difference(known) or SYMBOL))
+    runs = np.split(newer, np.flatnonzero(np.diff(newer) > 1) + 1)
+    ranges = "".join(f"{chr(run[0])}-{chr(run[-1])}" for run in runs)
+    # The single range in front lets the search skip most text quickly.
+    return re.compile(f"[{ranges[0]}-{ranges[-1]}](?<=[{ranges}])")
+
+
 class _Codec:
     """The model as one task uses it, with a bounded memory of the pre-tokens it has encoded."""
 
     def __init__(self, model: bytes, pattern: str):
         self.model = SparkSession.active().sparkContext.broadcast(model)
         self.splitter = regex.compile(pattern)
+        self.too_new = _too_new()
         self.known: dict[str, bytes] = {}
 
     @cached_property
@@ -102,10 +124,16 @@ class _Codec:
         unmapped = [piece.translate(CHARACTER_TO_BYTE).encode("latin-1") for piece in pieces]
         return np.array(unmapped, object)
 
+    def split(self, text: str) -> list[str]:
+        plain, replaced = self.too_new.subn(SYMBOL, text)
+        if replaced:
+            return [text[found.start() : found.end()] for found in self.splitter.finditer(plain)]
+        return self.splitter.findall(text, concurrent=False)
+
     def encode(self, text: str) -> bytes:
         if len(self.known) > CACHED_PRE_TOKENS:
             self.known.clear()
-        pre_tokens = self.splitter.findall(text, concurrent=False)
+        pre_tokens = self.split(text)
         for pre_token in set(pre_tokens).difference(self.known):
             ids = self.processor.encode(_as_piece(pre_token.encode()))
             self.known[pre_token] = struct.pack(f"<{len(ids)}I", *ids)
