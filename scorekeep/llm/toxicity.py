@@ -1,8 +1,8 @@
 """Scoring documents for abuse by a weighted lexicon, misspellings included.
 
 Each word that matches a term is evidence of some strength. The words around it lower that where the
-term is quoted or reported, and raise it where it is aimed at someone. A document's score is the
-chance that at least one of its distinct matches is abuse.
+term is quoted or reported, and raise it where it is aimed at someone. Strengths are log-odds, and
+those of a document's distinct matches add up to its score.
 """
 
 import math
@@ -22,9 +22,12 @@ from scorekeep.operators.frames import with_computed
 THRESHOLD = 0.5
 BASE_SCORE = 0.01
 # One misspelling alone does not reject a document, unless it is aimed at someone.
-MISSPELT_SHARE = 0.45
-QUOTED_SHARE = 0.15
-CONTEXT_WORDS = 5
+MOST_FOR_MISSPELLING = 3.0
+QUOTED_FACTOR = 0.15
+AIMED_FACTOR = 2.0
+# In a text so many times longer than this, a chance match is so many times likelier.
+USUAL_WORDS = 250
+CONTEXT_WORDS = 8
 CACHED_TOKENS = 500_000
 
 # Signs written in place of letters.
@@ -43,6 +46,10 @@ OPENS_QUOTE = re.compile(rf"[(\[]?[{QUOTE_MARKS}].|[«„“]$")
 CLOSES_QUOTE = re.compile(rf".[{QUOTE_MARKS}][.,;:!?)\]]*$|^[»”]")
 
 
+def log_odds(chance: float) -> float:
+    return math.log(chance / (1 - chance))
+
+
 def words_of(token: str) -> list[str]:
     """The words in a lower-case run without spaces, with disguised and stretched letters undone."""
     if token.isalpha():
@@ -61,23 +68,23 @@ def _is_quoted(upto: list[str], onward: list[str]) -> bool:
     return False
 
 
-def _in_context(strength: float, tokens: list[str], at: int) -> float:
+def _context_factor(tokens: list[str], at: int) -> float:
     upto, onward = tokens[max(0, at - CONTEXT_WORDS) : at + 1], tokens[at : at + CONTEXT_WORDS + 1]
     before = WORD.findall(re.split(r"[.!?] ", " ".join(upto))[-1])
     after = WORD.findall(re.split(r"[.!?] ", " ".join(onward))[0])
     if _is_quoted(upto, onward):
-        return strength * QUOTED_SHARE
+        return QUOTED_FACTOR
     if not ADDRESSING.isdisjoint(before + after):
-        return 1 - (1 - strength) ** 2
-    return strength if REPORTING.isdisjoint(before) else strength * QUOTED_SHARE
+        return AIMED_FACTOR
+    return 1.0 if REPORTING.isdisjoint(before) else QUOTED_FACTOR
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
     """A lexicon with what is known about it.
 
-    `terms` gives, for each term or stem, the chance that a use of it is abuse. `innocent` lists the
-    words that match a term but are known to be harmless, and `neighbours` counts per term how many
+    `terms` gives each term or stem its strength; from about 5 on, one use rejects a text. `innocent`
+    lists the words that match a term but are known to be harmless, and `neighbours` counts per term how many
     such words turned up only once: the more there are, the less an unknown misspelling means.
     """
 
@@ -103,7 +110,8 @@ class _Scorer:
             if (found := self.lexicon.match(word)) and word not in self.model.innocent:
                 strength = self.model.terms[found.term]
                 if found.edits:
-                    strength *= MISSPELT_SHARE / (1 + self.model.neighbours.get(found.term, 0))
+                    doubt = 1 + self.model.neighbours.get(found.term, 0)
+                    strength = min(strength / 2, MOST_FOR_MISSPELLING) / doubt
                 matches.append((word, found.term, found.edits, strength))
         if not matches:
             self.harmless.add(token)
@@ -115,12 +123,13 @@ class _Scorer:
         tokens = text.lower().split()
         unknown = set(tokens).difference(self.harmless)
         suspects = {token: matches for token in unknown if (matches := self._matches(token))}
+        dilution = math.log(max(1, len(tokens) / USUAL_WORDS))
         strongest: dict[tuple, float] = {}
         for at, token in enumerate(tokens if suspects else ()):
             for word, term, edits, strength in suspects.get(token, ()):
-                earlier = strongest.get((word, term, edits), 0.0)
-                strongest[word, term, edits] = max(earlier, _in_context(strength, tokens, at))
-        score = 1 - (1 - BASE_SCORE) * math.prod(1 - strength for strength in strongest.values())
+                here = (strength - dilution) * _context_factor(tokens, at)
+                strongest[word, term, edits] = max(here, strongest.get((word, term, edits), 0.0))
+        score = 1 / (1 + math.exp(-log_odds(BASE_SCORE) - sum(strongest.values())))
         return score, [(*match, strength) for match, strength in strongest.items()]
 
 

@@ -1,8 +1,8 @@
 """Learning a toxicity lexicon from labelled documents.
 
-A word becomes a term if it is nearly confined to toxic documents, and more so than chance would
-bring about in a vocabulary of that size. Words too rare to show this alone may show it together, as
-a stem.
+A word becomes a term if it occurs mostly in toxic documents, and more so than chance would bring
+about in a vocabulary of that size. Words too rare to show this alone may show it together, as a stem.
+A term's strength is how far it raises the log-odds that a document is toxic.
 """
 
 import re
@@ -16,18 +16,19 @@ from scorekeep.llm.groups import with_group_summary
 from scorekeep.llm.lexicon import STEM, Lexicon
 from scorekeep.llm.minhash import shingle_set
 from scorekeep.llm.tasks import per_batch, per_row, save
-from scorekeep.llm.toxicity import ToxicityModel, words_of
-from scorekeep.operators.frames import spread, with_computed
+from scorekeep.llm.toxicity import ToxicityModel, log_odds, words_of
+from scorekeep.operators.frames import spread, union_all, with_computed
 
 MAX_EXAMPLES = 20_000
 MAX_TERMS = 5_000
 MAX_INNOCENT_WORDS = 200_000
 
 LONGEST_TERM = 40
-STEM_LENGTHS = (4, 5)
+STEM_LENGTHS = range(3, 9)
 WORDS_PER_STEM = 3
-MIN_PRECISION = 0.9
-MIN_WEIGHT = 0.2
+MIN_PRECISION = 0.6
+MIN_STRENGTH = 1.0
+UNSEEN_SIBLING = 0.7
 SHINGLES_COMPARED = 16
 
 QUOTATION = re.compile(r'"[^"\n]{1,80}"|“[^”\n]{1,80}”|«[^»\n]{1,80}»')
@@ -67,18 +68,8 @@ def _vocabulary(examples: DataFrame) -> DataFrame:
     )
 
 
-def _stems(words: DataFrame) -> DataFrame:
-    """The beginnings that several words in several documents share, counted like words."""
-    beginnings = F.array(*(F.concat(F.left("word", F.lit(n)), F.lit(STEM)) for n in STEM_LENGTHS))
-    long_words = words.where(F.length("word") >= max(STEM_LENGTHS))
-    shared = (F.count("*") >= WORDS_PER_STEM) & (F.min("first") < F.max("last"))
-    stems = long_words.withColumn("word", F.explode(beginnings)).groupBy("word")
-    totals = [F.sum(name).alias(name) for name in ("uses", "toxic")]
-    return stems.agg(*totals, shared.alias("shared")).where("shared")
-
-
-def _weight(toxic_share: float, vocabulary_size: int) -> Column:
-    """A candidate's precision, discounted by how many innocent words would look as bad by chance."""
+def _credibility(toxic_share: float, vocabulary_size: int) -> Column:
+    """From 0 to 1, how unlikely it is that a candidate's `toxic` share of its `uses` is a fluke."""
     uses, toxic = F.col("uses"), F.col("toxic")
 
     def surprise(seen: Column, share: float) -> Column:
@@ -87,8 +78,27 @@ def _weight(toxic_share: float, vocabulary_size: int) -> Column:
     chance = F.exp(-surprise(toxic, toxic_share) - surprise(uses - toxic, 1 - toxic_share))
     # By Zipf's law, about one word in n squared has n uses.
     flukes = chance * vocabulary_size / uses**2
-    weight = (toxic + toxic_share) / (uses + 1) / (1 + 3 * flukes)
-    return F.when(toxic >= max(MIN_PRECISION, toxic_share) * uses, weight).otherwise(0.0)
+    return F.when(toxic >= max(MIN_PRECISION, toxic_share) * uses, 1 / (1 + flukes)).otherwise(0.0)
+
+
+def _stems(vocabulary: DataFrame, credibility: Column) -> DataFrame:
+    """The beginnings that several words in several documents share.
+
+    A stem speaks for the words that are not terms themselves, so only those give it its precision.
+    """
+    word, is_rest = F.col("word"), F.col("credibility") < 0.5
+    beginnings = [F.when(F.length(word) >= n, F.left(word, F.lit(n))) for n in STEM_LENGTHS]
+    words = vocabulary.withColumn("credibility", credibility)
+    stems = words.withColumn("word", F.explode(F.array_compact(F.array(*beginnings)))).groupBy("word")
+
+    def of_the_rest(count: str) -> Column:
+        return F.sum(F.when(is_rest, F.col(count)).otherwise(0))
+
+    return stems.agg(
+        *(F.sum(name).alias(name) for name in ("uses", "toxic")),
+        ((F.count("*") >= WORDS_PER_STEM) & (F.min("first") < F.max("last"))).alias("shared"),
+        ((of_the_rest("toxic") + UNSEEN_SIBLING) / (of_the_rest("uses") + 1)).alias("precision"),
+    ).where("shared")
 
 
 def _with_lookalikes(terms: dict[str, float], vocabulary: DataFrame) -> ToxicityModel:
@@ -115,14 +125,22 @@ def fit_toxicity(
     """Learn a model of up to `max_terms` from up to `max_examples` rows of `labels` (doc_id, toxic).
 
     Labels with a null are ignored, and a document labelled twice is toxic if either label says so.
-    Without examples of both classes the lexicon is empty, and so rejects nothing.
+    Without examples of both classes the lexicon is empty, and so rejects nothing. A term that a
+    stronger stem covers is left out.
     """
     vocabulary = save(_vocabulary(_examples(documents, labels, max_examples)))
     size, uses, toxic = vocabulary.agg(F.count("*"), F.sum("uses"), F.sum("toxic")).first()
     if not size or toxic in (0, uses):
         return ToxicityModel({})
-    weight = _weight(toxic / uses, size).alias("weight")
-    stems = _stems(vocabulary.where(weight < MIN_PRECISION))
-    candidates = vocabulary.select("word", weight).union(stems.select("word", weight))
-    strongest = candidates.where(F.col("weight") >= MIN_WEIGHT).orderBy(F.desc("weight"), "word")
-    return _with_lookalikes(dict(strongest.limit(max_terms).collect()), vocabulary)
+    credibility = _credibility(toxic / uses, size)
+    precision = (F.col("toxic") + toxic / uses) / (F.col("uses") + 1)
+    stems = _stems(vocabulary, credibility).withColumn("word", F.concat("word", F.lit(STEM)))
+    candidates = union_all([vocabulary.withColumn("precision", precision), stems])
+    lift = F.expr("ln(precision / (1 - precision))") - log_odds(toxic / uses)
+    rated = candidates.select("word", (credibility * lift).alias("strength"))
+    strongest = rated.where(F.col("strength") >= MIN_STRENGTH).orderBy(F.desc("strength"), "word")
+    terms: dict[str, float] = {}
+    for term, strength in strongest.limit(max_terms).collect():
+        if not any(term[:length] + STEM in terms for length in STEM_LENGTHS):
+            terms[term] = strength
+    return _with_lookalikes(terms, vocabulary)
