@@ -1,0 +1,41 @@
+"""Salted joins, running totals and connected components."""
+
+import random
+
+from pyspark.sql import functions as F
+
+from scorekeep.llm.components import LINKS, smallest_reachable
+from scorekeep.llm.groups import salted_join, with_group_summary, with_offset
+from scorekeep.session import session_settings
+from tests.llm.support import components
+
+UNAIDED = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
+
+def test_a_hot_key_is_joined_by_many_tasks_without_adaptive_help(spark):
+    rows = spark.range(8000).withColumn("key", F.greatest(F.col("id") - 7989, F.lit(0)))
+    counts = rows.groupBy("key").agg(F.count("*").alias("n"))
+    with session_settings(spark, UNAIDED):
+        for joined in (
+            with_group_summary(rows, ["key"], [F.count("*").alias("n")], ["id"]),
+            salted_join(rows, counts, ["key"], ["id"]),
+        ):
+            tasks = joined.groupBy(F.spark_partition_id(), "n").count().collect()
+            assert sum(task["count"] for task in tasks if task.n == 7990) == 7990
+            assert sum(task["count"] for task in tasks if task.n == 1) == 10
+            assert max(task["count"] for task in tasks) < 2500
+
+
+def test_offsets_run_on_across_stretches(spark):
+    rows = spark.range(100).selectExpr("id", "id % 3 AS key", "id div 7 AS stretch")
+    placed = with_offset(rows, ["key"], "stretch", ["id"], F.col("id")).collect()
+    assert {row.id: row.offset for row in placed} == {n: sum(range(n % 3, n, 3)) for n in range(100)}
+
+
+def test_components_of_a_long_chain_a_star_and_odd_links(spark):
+    chain = random.Random(1).sample(range(-60, 60), 120)
+    links = [*zip(chain, chain[1:]), *((500, n) for n in range(400, 450)), (7000, 7000)]
+    found = smallest_reachable(spark.createDataFrame([*links, *links[:5], (None, 3)], LINKS))
+    known = {frozenset(link) for link in links}
+    expected = components({n for link in links for n in link}, lambda *ends: set(ends) in known)
+    assert sorted(found.collect()) == sorted(pair for pair in expected.items() if pair[0] != pair[1])
