@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorekeep.llm.groups import with_group_summary
 from scorekeep.llm.tasks import save
+from scorekeep.operators.hot_keys import with_group_summary
 
 LINKS = "one BIGINT, other BIGINT"
 

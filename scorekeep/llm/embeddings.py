@@ -20,9 +20,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorekeep.llm.components import with_components
-from scorekeep.llm.groups import salted_join, with_group_summary
 from scorekeep.llm.tasks import per_batch, save
 from scorekeep.operators.frames import union_all
+from scorekeep.operators.hot_keys import salted_join, with_group_summary
 
 # Half a window, in standard deviations of the gap between two vectors that only just link.
 WINDOW_DEVIATIONS = 2.0

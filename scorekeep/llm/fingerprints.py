@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 
 from scorekeep.llm.components import with_components
 from scorekeep.llm.corpus import whole_text
-from scorekeep.llm.groups import with_group_summary
 from scorekeep.llm.linkage import link_within_lists
 from scorekeep.llm.tasks import save, use_small_batches
+from scorekeep.operators.hot_keys import with_group_summary
 
 # Texts walk side by side until they hold this many characters together, at two bytes each.
 CHARACTERS_PER_GROUP = 20_000_000

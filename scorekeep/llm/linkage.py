@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorekeep.llm.components import LINKS
-from scorekeep.llm.groups import salted_join, with_group_summary
 from scorekeep.llm.tasks import per_row, save
+from scorekeep.operators.hot_keys import salted_join, with_group_summary
 
 # A side of a tile holds about this many documents; a long one counts once for each such length.
 TILE_DOCUMENTS = 256

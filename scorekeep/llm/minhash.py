@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from scorekeep.llm.components import with_components
-from scorekeep.llm.groups import with_group_summary
 from scorekeep.llm.linkage import TILE_DOCUMENTS, link_within_lists
 from scorekeep.llm.tasks import per_row, save
+from scorekeep.operators.hot_keys import with_group_summary
 
 # An estimate is rejected only this many standard errors below the threshold, which loses fewer than
 # one in 100,000 pairs that lie exactly on it, and far fewer above.

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from scorekeep.llm.corpus import whole_text
-from scorekeep.llm.groups import with_group_summary
 from scorekeep.llm.tasks import per_row, save
+from scorekeep.operators.hot_keys import with_group_summary
 
 # What ends a unit. Where a line holds a whole paragraph, a copied passage often starts in the middle
 # of it, and only the last of these finds it.

@@ -12,12 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorekeep.llm.corpus import whole_text
-from scorekeep.llm.groups import with_group_summary
 from scorekeep.llm.lexicon import STEM, Lexicon
 from scorekeep.llm.minhash import shingle_set
 from scorekeep.llm.tasks import per_batch, per_row, save
 from scorekeep.llm.toxicity import ToxicityModel, log_odds, words_of
 from scorekeep.operators.frames import spread, union_all, with_computed
+from scorekeep.operators.hot_keys import with_group_summary
 
 MAX_EXAMPLES = 20_000
 MAX_TERMS = 5_000

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from scorekeep.llm import queries
 from scorekeep.llm.corpus import WORD, word_count
-from scorekeep.llm.mixing import apportion, mix_sources, repeating_weights
+from scorekeep.llm.mixing import apportion, mix_sources, repeating_weights, with_offset
 from scorekeep.session import session_settings
 from tests.llm.support import (
     documents,
@@ -59,6 +59,12 @@ def assert_meets_targets(usage, rows):
     assert dict(taken) == pytest.approx(targets, rel=0.005)
 
 
+def test_offsets_run_on_across_stretches(spark):
+    rows = spark.range(100).selectExpr("id", "id % 3 AS key", "id div 7 AS stretch")
+    placed = with_offset(rows, ["key"], "stretch", ["id"], F.col("id")).collect()
+    assert {row.id: row.offset for row in placed} == {n: sum(range(n % 3, n, 3)) for n in range(100)}
+
+
 def test_places_go_to_the_highest_quotients_in_turn(spark):
     votes, won, expected = {"a": 53.0, "b": 24.4, "c": 22.3, "d": 0.3, "e": 53.0}, Counter(), []
     for place in range(153):
