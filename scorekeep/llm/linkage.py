@@ -26,6 +26,9 @@ from scorekeep.operators.hot_keys import salted_join, with_group_summary
 TILE_DOCUMENTS = 256
 DOCUMENT_BYTES = 8192
 
+# The sieve that is broadcast has this many 64-bit words at most.
+SIEVE_WORDS = 2**20
+
 
 class Comparison(Protocol):
     """A similarity test among a few documents, which are named by their positions."""
@@ -37,6 +40,15 @@ class Comparison(Protocol):
         """Whether the two are linked."""
 
 
+def _sieved(contents: DataFrame, wanted: DataFrame) -> DataFrame:
+    """`contents` without most rows whose id is not `wanted`, so that those are never shuffled."""
+    word = F.pmod(F.xxhash64("doc_id"), F.lit(SIEVE_WORDS))
+    bit = F.expr("shiftleft(1L, pmod(hash(doc_id), 64))")
+    sieve = wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    passes = (word == F.col("word")) & (bit.bitwiseAND(F.col("bits")) != 0)
+    return contents.join(F.broadcast(sieve), passes, "semi")
+
+
 def _try_homes(members: DataFrame, compare: Callable[[list], Comparison]) -> DataFrame:
     """Each member's `cell`: its home, and whether it stands `apart` from it."""
 
@@ -130,11 +142,11 @@ def link_within_lists(
     shared = with_group_summary(postings, ["key"], summary, ["doc_id"], F.col("length") > 1)
     lists = save(shared.select("doc_id", "key", "lead"))
     homes = lists.groupBy("doc_id").agg(F.min("lead").alias("home"))
-    members = save(contents.join(homes, "doc_id"))
+    members = save(_sieved(contents, lists).join(homes, "doc_id"))
     cells = save(_try_homes(members, compare))
     seats = _tile_seats(cells, save(_visits(lists, cells)), tile_documents)
     tiles = seats.join(members.select("doc_id", "content"), "doc_id").groupBy(
         "host_id", "host_apart", "host_block", "guest_block"
     )
     to_homes = cells.where("NOT cell.apart").select("doc_id", "cell.home.doc_id")
-    return tiles.applyInArrow(lambda tile: _link_tile(tile, compare), LINKS).union(to_homes)
+    return save(tiles.applyInArrow(lambda tile: _link_tile(tile, compare), LINKS)).union(to_homes)
