@@ -31,9 +31,9 @@ MESSAGE = (*PART, "turn", "message_id")
 class Template:
     """A turn is written as `opening`, role, `separator`, text, `closing`.
 
-    These three and the `reserved` strings are control strings. Where one occurs in a role or a text,
-    a backslash is put after its first character. One that already has backslashes there gets one
-    more, so the escape can always be undone.
+    These three and the `reserved` strings are control strings. Where one occurs in a role or a
+    text, a backslash is put after its first character. One that already has backslashes there gets
+    one more, so the escape can always be undone.
     """
 
     opening: str = "<s>"
@@ -67,7 +67,8 @@ class Template:
         """Read a formatted text back as an array of `role` and `text`."""
 
         def parse(turn: Column) -> Column:
-            fields = F.split(F.substr(turn, F.lit(len(self.opening) + 1)), re.escape(self.separator))
+            inside = F.substr(turn, F.lit(len(self.opening) + 1))
+            fields = F.split(inside, re.escape(self.separator))
             role, text = self.unescape(fields[0]), self.unescape(fields[1])
             return F.struct(role.alias("role"), text.alias("text"))
 
@@ -97,7 +98,8 @@ def final_messages(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> D
     log = events.where(F.col("kind").isin(*KINDS)).select(
         "conv_id", part, "turn", "message_id", "seq", "kind", "role", whole_text().alias("text")
     )
-    newest_first = Window.partitionBy(*MESSAGE).orderBy(*map(F.desc, ["seq", "kind", "role", "text"]))
+    order = [F.desc(name) for name in ("seq", "kind", "role", "text")]
+    newest_first = Window.partitionBy(*MESSAGE).orderBy(*order)
     later = newest_first.rowsBetween(Window.unboundedPreceding, -1)
     everything = newest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     fresh = F.coalesce(F.col("seq") != F.lag("seq").over(newest_first), F.lit(True))
@@ -132,9 +134,10 @@ def render(messages: DataFrame, template: Template, trained_role: str = "assista
     so_far = F.sum(F.length("written")).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
     placed = turns.withColumn("end", so_far - len(template.closing))
     span = F.struct((F.col("end") - F.length("body")).alias("start"), "end")
+    trained_span = F.when(F.col("role") == trained_role, span)
     return placed.groupBy(*PART).agg(
         concat_in_order(F.col("written"), "end").alias("formatted"),
-        F.sort_array(F.collect_list(F.when(F.col("role") == trained_role, span))).alias("loss_spans"),
+        F.sort_array(F.collect_list(trained_span)).alias("loss_spans"),
     )
 
 

@@ -56,7 +56,7 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
 
 
 def with_components(rows: DataFrame, key: str, links: DataFrame) -> DataFrame:
-    """`rows` with `component_id`, the smallest `key` reachable, and `kept`, whether it is their own.
+    """`rows` with `component_id`, the smallest `key` reachable, and `kept`, if that is their own.
 
     A row without a key has no component and is kept.
     """

@@ -1,12 +1,13 @@
 """Near-duplicate vectors by counting collisions on sorted projections (Huang et al., 2015).
 
 Unit vectors are projected on random lines. Two vectors collide on a line if one lies in a window
-centred on the other. Pairs that collide on enough lines are verified by their exact cosine, and that
-count is set from the wanted recall.
+centred on the other. Pairs that collide on enough lines are verified by their exact cosine, and
+that count is set from the wanted recall.
 
-A window holds a fixed share of all vectors, so counting over a whole table would be quadratic. Further
-projections therefore cut the table at zero into cells of about constant size, and the counting is
-done per cell. This is repeated along enough independent *routes* to keep the wanted recall.
+A window holds a fixed share of all vectors, so counting over a whole table would be quadratic.
+Further projections therefore cut the table at zero into cells of about constant size, and the
+counting is done per cell. This is repeated along enough independent *routes* to keep the wanted
+recall.
 """
 
 import math
@@ -34,8 +35,9 @@ FOUND = "digest STRING, one BIGINT, other BIGINT, n_links BIGINT"
 class CollisionSearch:
     """Finds a pair with a cosine of `min_cosine` with chance `recall`, and closer ones more surely.
 
-    A cell holds `cell_size` vectors on average. One with over twice as many is cut into blocks, which
-    meet two at a time. Each route shuffles the vectors once, `routes_per_pass` of them together.
+    A cell holds `cell_size` vectors on average. One with over twice as many is cut into blocks,
+    which meet two at a time. Each route shuffles the vectors once, `routes_per_pass` of them
+    together.
     """
 
     min_cosine: float = 0.95
@@ -57,7 +59,7 @@ class CollisionSearch:
     def quorum(self) -> int:
         """The most collisions that can be asked for with half of the misses that are allowed."""
         lines, hit = self.projections, math.erf(WINDOW_DEVIATIONS / math.sqrt(2))
-        chances = (math.comb(lines, k) * hit**k * (1 - hit) ** (lines - k) for k in range(lines + 1))
+        chances = (math.comb(lines, k) * hit**k * (1 - hit) ** (lines - k) for k in range(lines))
         return sum(missed <= (1 - self.recall) / 2 for missed in accumulate(chances))
 
     def cuts_and_routes(self, vectors: int) -> tuple[int, int]:
@@ -78,7 +80,8 @@ class CollisionSearch:
         for length in np.unique(lengths):
             rows = np.flatnonzero(lengths == length)
             units = _unit(np.array([vectors[row] for row in rows]))
-            sides = (units @ self._lines(0, length, routes * cuts) > 0).reshape(len(rows), routes, cuts)
+            projected = units @ self._lines(0, length, routes * cuts)
+            sides = (projected > 0).reshape(len(rows), routes, cuts)
             cells[rows] = sides @ (1 << np.arange(cuts)) | length << cuts
         return list(cells)
 
@@ -93,7 +96,7 @@ class CollisionSearch:
         return found[0], found[1], found[2]
 
     def close_pairs(self, units: np.ndarray, queries: int, first_target: int):
-        """Strip by strip, the verified pairs of one of the first `queries` rows with a later row."""
+        """Strip by strip, the verified pairs of one of the first `queries` rows and a later one."""
         ranks, firsts, widths = self._windows(units)
         for top in range(0, queries, QUERIES_PER_STRIP):
             strip, left = slice(top, min(top + QUERIES_PER_STRIP, queries)), max(top, first_target)
@@ -170,7 +173,8 @@ def near_duplicate_vectors(
     """Per row of `vectors` (vec_id, embedding): `vec_id`, `n_links`, `component_id` and `kept`.
 
     `n_links` counts the other rows linked directly. A component is named by its smallest id, which
-    is the one kept. Equal vectors are searched as one, and pairs never leave the task that finds them.
+    is the one kept. Equal vectors are searched as one, and pairs never leave the task that finds
+    them.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing,
     and so does a row without an id. Vectors of different lengths don't link. Rows that repeat an id
@@ -200,4 +204,5 @@ def near_duplicate_vectors(
     )
     counted = save(union_all([counted, rows.where("digest IS NULL").select("vec_id")]))
     links = found.select("one", "other").union(counted.select("vec_id", "first"))
-    return with_components(counted.select("vec_id", "n_links").fillna(0, "n_links"), "vec_id", links)
+    degrees = counted.select("vec_id", "n_links").fillna(0, "n_links")
+    return with_components(degrees, "vec_id", links)

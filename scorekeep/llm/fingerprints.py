@@ -1,10 +1,10 @@
 """Fingerprints that turn edit distance into Hamming distance (Chakraborty et al., 2016).
 
 A walk reads a text one step at a time. At each step it emits the character under its head, and a
-coin that depends only on the step and that character says whether the head moves on. All texts share
-the coins, so two walks that an edit has put out of step soon fall back in step, and their outputs
-differ in few places. A fingerprint samples the outputs of several walks at shared random steps.
-Fingerprints that agree on a band of samples are candidates, and the edit distance decides.
+coin that depends only on the step and that character says whether the head moves on. All texts
+share the coins, so two walks that an edit has put out of step soon fall back in step, and their
+outputs differ in few places. A fingerprint samples the outputs of several walks at shared random
+steps. Fingerprints that agree on a band of samples are candidates, and the edit distance decides.
 """
 
 import hashlib
@@ -95,7 +95,7 @@ class EditEmbedding:
                 heads += emitted
 
     def fingerprint(self, text: Column) -> Column:
-        """The fingerprint of the whole of `text`, which must not be null. All zeros if it's empty."""
+        """The fingerprint of all of `text`, which must not be null. All zeros if it is empty."""
 
         def walk_groups(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             group, characters = [], 0
@@ -124,7 +124,7 @@ class EditEmbedding:
         """An array with a hash of each band of samples. A band never mixes walks."""
         starts = range(1, self.size, self.band_samples)
         return F.array(
-            *(F.xxhash64(F.lit(at), F.substring(fingerprint, at, self.band_samples)) for at in starts)
+            *(F.xxhash64(F.lit(at), fingerprint.substr(at, self.band_samples)) for at in starts)
         )
 
 
@@ -162,7 +162,8 @@ class _EditComparison:
         self.texts = [item["text"] for item in contents]
         self.limits = np.array([min(max_edits, int(max_share * len(text))) for text in self.texts])
         self.counts = np.array([np.bincount(_symbols(t) >> 8, minlength=256) for t in self.texts])
-        bands = np.frombuffer(b"".join(item["fingerprint"] for item in contents), f"V{band_samples}")
+        samples = b"".join(item["fingerprint"] for item in contents)
+        bands = np.frombuffer(samples, f"V{band_samples}")
         self.bands = np.unique(bands, return_inverse=True)[1].reshape(len(contents), -1)
 
     def shortlist(self, one: int, others: np.ndarray) -> np.ndarray:

@@ -68,7 +68,7 @@ def _try_homes(members: DataFrame, compare: Callable[[list], Comparison]) -> Dat
 
 
 def _visits(lists: DataFrame, cells: DataFrame) -> DataFrame:
-    """The cells still to be compared, as `cell`, the `host` cell it meets at, and if it's a `guest`.
+    """The comparisons still due: a `cell`, the `host` cell it meets at, and if it is a `guest`.
 
     The best-ranked homes attract most members of a list, so even a long list has few cells.
     """

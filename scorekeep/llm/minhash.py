@@ -63,7 +63,7 @@ class Resemblance:
         return share - STANDARD_ERRORS * error - 1e-9
 
     def sketch(self, text: bytes | None) -> tuple:
-        """The set's size and digest, how many values a near duplicate must share, and the sketch."""
+        """The set's size and digest, the overlap that a near duplicate must have, the sketch."""
         shingles = shingle_set(text, self.words_per_shingle)
         retained = shingles[: self.sketch_size]
         overlap = math.ceil(self.lowest_estimate(len(shingles)) * len(retained))
@@ -102,8 +102,8 @@ class _SetComparison:
 def _rare_postings(sketches: DataFrame) -> DataFrame:
     """The inverted lists in which near duplicates must meet, for one document of each distinct set.
 
-    Two sketches that share `overlap` values still share one after each has dropped its `overlap - 1`
-    most frequent. Boilerplate is therefore listed only for documents that have little else.
+    Two sketches that share `overlap` values still share one after each has dropped its `overlap -
+    1` most frequent. Boilerplate is therefore listed only for documents that have little else.
     """
     postings = sketches.select("doc_id", F.explode("sketch").alias("key"))
     frequency = [F.count("*").alias("frequency")]
@@ -125,9 +125,9 @@ def near_duplicates(
     """Per row of `documents`: `doc_id`, `n_shingles`, `component_id` and `kept`.
 
     A component is named by its smallest id, and that document is the one kept. Texts of any length
-    are read whole. A text that is null or has no words links with nothing, and so does a row without
-    an id. Rows that repeat an id are all returned and share its component. Other columns are
-    ignored, and an empty table gives an empty result.
+    are read whole. A text that is null or has no words links with nothing, and so does a row
+    without an id. Rows that repeat an id are all returned and share its component. Other columns
+    are ignored, and an empty table gives an empty result.
     """
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
     sketched = texts.select("doc_id", per_row(resemblance.sketch, SKETCH)("text").alias("found"))

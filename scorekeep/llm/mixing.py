@@ -46,8 +46,8 @@ def with_offset(
     """`rows` with `offset`, the sum of `size` over the earlier rows of their key.
 
     Rows are in order of the column `stretch`, then of `order`. Each stretch is summed in a task of
-    its own, and only the stretches' totals meet. Keys and stretches must not be null. The columns of
-    `per_key`, which has one row per key, reach the rows along with the totals.
+    its own, and only the stretches' totals meet. Keys and stretches must not be null. The columns
+    of `per_key`, which has one row per key, reach the rows along with the totals.
     """
 
     def before(value: Column, group: Sequence[str], by: Sequence[Column | str]) -> Column:
@@ -86,7 +86,8 @@ def source_targets(
     tightest_first = Window.orderBy(cap / weight, "origin")
     earlier = tightest_first.rowsBetween(Window.unboundedPreceding, -1)
     everyone = tightest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    tokens_left = share * F.sum("source_size").over(everyone) - F.zeroifnull(F.sum(cap).over(earlier))
+    budget = share * F.sum("source_size").over(everyone)
+    tokens_left = budget - F.zeroifnull(F.sum(cap).over(earlier))
     weight_left = F.sum(weight).over(everyone) - F.zeroifnull(F.sum(weight).over(earlier))
     levels = sources.withColumn("level", F.try_divide(tokens_left, weight_left))
     target = F.zeroifnull(F.least(cap, weight * F.max("level").over(everyone))).cast("double")
@@ -183,7 +184,7 @@ def mix_sources(
     blocks_per_shard: int = 4096,
     seed: int = 0,
 ) -> Mix:
-    """Plan a mix of `share` of all tokens, by `weights` (source, weight). `size` counts a row's tokens.
+    """Plan a mix of `share` of all tokens by `weights` (source, weight). `size` is a row's tokens.
 
     No token is taken more than `max_epochs` times. Only one row per source, and the totals of
     stretches of rows, ever meet in one task.
@@ -195,7 +196,7 @@ def mix_sources(
     tokens = F.greatest(size.cast("long"), F.lit(0)).alias("size")
     rows = documents.select("source", tokens, F.struct("*").alias("row"))
     sources = save(source_targets(rows, weights, share, max_epochs))
-    total, count = sources.agg(F.zeroifnull(F.sum("target")), F.count_if(F.expr("target > 0"))).first()
+    total, count = sources.selectExpr("zeroifnull(sum(target))", "count_if(target > 0)").first()
     width = max(1, min(block_tokens, round(total) // (MIN_BLOCKS_PER_SOURCE * max(count, 1))))
 
     # A source at its cap also bids for the short block at its end.
@@ -208,7 +209,10 @@ def mix_sources(
 
     granted = quotas.groupBy("origin").agg((F.sum("blocks") * width).alias("granted"))
     drawn = sources.join(granted, "origin", "left").withColumns(
-        {"drawn": F.least(F.zeroifnull("granted"), "cap"), "lap": F.greatest("source_size", F.lit(1))}
+        {
+            "drawn": F.least(F.zeroifnull("granted"), "cap"),
+            "lap": F.greatest("source_size", F.lit(1)),
+        }
     )
     drawn = drawn.selectExpr(
         "origin", "source_size", "target", "drawn div lap AS epochs", "drawn % lap AS rest"

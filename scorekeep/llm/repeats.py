@@ -16,7 +16,7 @@ from scorekeep.llm.corpus import whole_text
 from scorekeep.llm.tasks import per_row, save
 from scorekeep.operators.hot_keys import with_group_summary
 
-# What ends a unit. Where a line holds a whole paragraph, a copied passage often starts in the middle
+# What ends a unit. Where a line holds a whole paragraph, a copied passage may start in the middle
 # of it, and only the last of these finds it.
 PARAGRAPHS = re.compile(r"\n[^\S\n]*\n\s*")
 LINES = re.compile(r"\n\s*")
@@ -83,16 +83,17 @@ def remove_repeats(
     """`documents` with the repeats cut out of `text`, and their places in `removed`.
 
     Units are equal if they differ only in case, spacing and Unicode compatibility forms. The one
-    that stays has the lowest `rank`, then `doc_id`, then offset; nulls come first. Adjoining repeats
-    form one span, which goes if it has `min_words`: raise that to spare greetings and headings.
-    A span has offsets into the original text (code points from 0, end excluded) and the document
-    that holds the first occurrence of its longest unit.
-
-    Every row is returned with its other columns, but for one named `removed`. Texts of any length are
-    read whole, a null text stays null, and blank lines are no units. Rows with the same id and text
-    count as one document and get the same result. An empty table gives an empty result.
+    that stays has the lowest `rank`, then `doc_id`, then offset; nulls come first. Adjoining
+    repeats form one span, which goes if it has `min_words`: raise that to spare greetings and
+    headings. A span has offsets into the original text (code points from 0, end excluded) and the
+    document that holds the first occurrence of its longest unit.
+
+    Every row is returned with its other columns, but for one named `removed`. Texts of any length
+    are read whole, a null text stays null, and blank lines are no units. Rows with the same id and
+    text count as one document and get the same result. An empty table gives an empty result.
     """
-    key = F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("content"))
+    doc_id = F.col("doc_id").cast("long").alias("doc_id")
+    key = F.struct(doc_id, F.xxhash64("text").alias("content"))
     split = per_row(lambda text: _units(text, boundary), UNITS)(whole_text())
     ranked = (F.lit(0) if rank is None else rank).alias("rank")
     units = save(documents.select(key.alias("document"), ranked, split.alias("units")))

@@ -60,7 +60,7 @@ def name_sensitivity(name: str) -> float:
 
 
 def literal_plausibility(operand: Operand) -> float:
-    """From 0 to 1, how much a literal looks like a credential. It rises with the bits it carries."""
+    """From 0 to 1, how much a literal looks like a credential. It rises with its entropy."""
     value = INTERPOLATION.sub("", operand.value)
     is_name = not operand.quoted and IDENTIFIER.fullmatch(value)
     if len(value) < SHORTEST_SECRET or is_name or PLACEHOLDER.fullmatch(value):
@@ -82,8 +82,8 @@ def _assigned_spans(text: str) -> Iterator[Span]:
     latest: dict[str, int] = {}
     statements = []
     for name, operands in assignments(text):
-        used = [latest[ref] for operand in operands for ref in operand.references() if ref in latest]
-        literals = [operand for operand in operands if operand.quoted or operand.value not in latest]
+        used = [latest[ref] for part in operands for ref in part.references() if ref in latest]
+        literals = [part for part in operands if part.quoted or part.value not in latest]
         latest[name] = len(statements)
         statements.append((name_sensitivity(name), literals, used))
 

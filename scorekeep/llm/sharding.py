@@ -1,8 +1,8 @@
 """Placing documents in shards through a permutation-filled lookup table (Eisenbud et al., 2016).
 
-Each shard prefers the slots of a prime-sized table in an order of its own, and the shards take turns
-claiming their most preferred free slot. Their shares then differ by one slot at most, and adding or
-retiring a shard moves few other slots.
+Each shard prefers the slots of a prime-sized table in an order of its own, and the shards take
+turns claiming their most preferred free slot. Their shares then differ by one slot at most, and
+adding or retiring a shard moves few other slots.
 """
 
 import math

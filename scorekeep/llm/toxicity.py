@@ -59,7 +59,7 @@ def words_of(token: str) -> list[str]:
 
 
 def _is_quoted(upto: list[str], onward: list[str]) -> bool:
-    """Whether a quotation opens in `upto` and is still open at its last token, which `onward` starts."""
+    """Whether quotation marks enclose the token that ends `upto` and starts `onward`."""
     for distance, token in enumerate(reversed(upto)):
         if distance and CLOSES_QUOTE.search(token):
             return False
@@ -83,9 +83,10 @@ def _context_factor(tokens: list[str], at: int) -> float:
 class ToxicityModel:
     """A lexicon with what is known about it.
 
-    `terms` gives each term or stem its strength; from about 5 on, one use rejects a text. `innocent`
-    lists the words that match a term but are known to be harmless, and `neighbours` counts per term how many
-    such words turned up only once: the more there are, the less an unknown misspelling means.
+    `terms` gives each term or stem its strength; from about 5 on, one use rejects a text.
+    `innocent` lists the words that match a term but are known to be harmless, and `neighbours`
+    counts per term how many such words turned up only once: the more there are, the less an unknown
+    misspelling means.
     """
 
     terms: Mapping[str, float]

@@ -1,8 +1,8 @@
 """Learning a toxicity lexicon from labelled documents.
 
 A word becomes a term if it occurs mostly in toxic documents, and more so than chance would bring
-about in a vocabulary of that size. Words too rare to show this alone may show it together, as a stem.
-A term's strength is how far it raises the log-odds that a document is toxic.
+about in a vocabulary of that size. Words too rare to show this alone may show it together, as a
+stem. A term's strength is how far it raises the log-odds that a document is toxic.
 """
 
 import re
@@ -45,8 +45,9 @@ def _examples(documents: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     verdicts = labels.select("doc_id", F.col("toxic").cast("boolean")).dropna()
     verdicts = verdicts.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     chosen = verdicts.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
-    texts = documents.select("doc_id", whole_text().alias("text")).join(F.broadcast(chosen), "doc_id")
-    sketch = per_row(lambda text: shingle_set(text.encode(), 5)[:SHINGLES_COMPARED], "ARRAY<BIGINT>")
+    labelled = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    texts = labelled.withColumn("text", whole_text())
+    sketch = per_row(_small_sketch, "ARRAY<BIGINT>")
     sample = save(texts.withColumn("sketch", sketch("text")))
 
     shingles = sample.select("doc_id", F.explode("sketch").alias("shingle"))
@@ -56,7 +57,7 @@ def _examples(documents: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
 
 
 def _vocabulary(examples: DataFrame) -> DataFrame:
-    """Per `word`: its `uses`, how many are `toxic`, and the `first` and `last` document of those."""
+    """Per `word`: its `uses`, how many are `toxic`, and the `first` and `last` of those."""
     listed = per_row(_own_words, "ARRAY<STRING>")("text")
     words = spread(examples, "doc_id").select("doc_id", "toxic", F.explode(listed).alias("word"))
     toxic_document = F.when(F.col("toxic"), F.xxhash64("doc_id"))
@@ -89,7 +90,8 @@ def _stems(vocabulary: DataFrame, credibility: Column) -> DataFrame:
     word, is_rest = F.col("word"), F.col("credibility") < 0.5
     beginnings = [F.when(F.length(word) >= n, F.left(word, F.lit(n))) for n in STEM_LENGTHS]
     words = vocabulary.withColumn("credibility", credibility)
-    stems = words.withColumn("word", F.explode(F.array_compact(F.array(*beginnings)))).groupBy("word")
+    stem = F.explode(F.array_compact(F.array(*beginnings)))
+    stems = words.withColumn("word", stem).groupBy("word")
 
     def of_the_rest(count: str) -> Column:
         return F.sum(F.when(is_rest, F.col(count)).otherwise(0))
@@ -122,7 +124,7 @@ def fit_toxicity(
     max_examples: int = MAX_EXAMPLES,
     max_terms: int = MAX_TERMS,
 ) -> ToxicityModel:
-    """Learn a model of up to `max_terms` from up to `max_examples` rows of `labels` (doc_id, toxic).
+    """Learn up to `max_terms` from up to `max_examples` rows of `labels` (doc_id, toxic).
 
     Labels with a null are ignored, and a document labelled twice is toxic if either label says so.
     Without examples of both classes the lexicon is empty, and so rejects nothing. A term that a

@@ -43,7 +43,7 @@ def reworded(text, seed, changes):
 def documents(spark, rows):
     """A documents table from `(doc_id, text)` or `(doc_id, text, source)`."""
     listed = [
-        dict(zip(("doc_id", "text", "source"), row), n_chars=None if row[1] is None else len(row[1]))
+        dict(zip(("doc_id", "text", "source"), row), n_chars=len(row[1]) if row[1] else None)
         for row in rows
     ]
     return spark.createDataFrame(pa.Table.from_pylist(listed, DOCUMENTS))

@@ -27,7 +27,7 @@ def rank_file():
 def packed_ids(rank_file):
     lines = map(bytes.split, rank_file.read_bytes().splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-    library = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    library = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
     def packed_ids(text):
         ids = library.encode_ordinary(text or "")
@@ -51,7 +51,8 @@ def awkward_texts():
 
 def test_ids_equal_tiktokens_and_decode_to_the_text(spark, rank_file, packed_ids):
     texts, tokenizer = awkward_texts(), ByteBpe.from_rank_file(str(rank_file))
-    table = with_clashing_columns(documents(spark, enumerate(texts))).withColumn("n_tokens", F.lit(""))
+    table = with_clashing_columns(documents(spark, enumerate(texts)))
+    table = table.withColumn("n_tokens", F.lit(""))
     encoded = tokenize(table, tokenizer)
     rows = encoded.withColumn("decoded", tokenizer.decode(F.col("token_ids"))).collect()
     assert len(rows) == len(texts) and keeps_clashing_columns(rows)

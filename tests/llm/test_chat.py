@@ -21,7 +21,8 @@ def read_back(spark, events, template=Template(), **options):
     parts = format_chats(log, template, **options).orderBy("part")
     masked = template.masked_texts(F.col("formatted"), F.col("loss_spans"))
     found = {}
-    for key, turns, texts in parts.select("conv_id", template.turns(parts.formatted), masked).collect():
+    read = parts.select("conv_id", template.turns(parts.formatted), masked)
+    for key, turns, texts in read.collect():
         all_turns, all_texts = found.setdefault(key, ([], []))
         all_turns += map(tuple, turns)
         all_texts += texts

@@ -12,4 +12,4 @@ def test_components_of_a_long_chain_a_star_and_odd_links(spark):
     found = smallest_reachable(spark.createDataFrame([*links, *links[:5], (None, 3)], LINKS))
     known = {frozenset(link) for link in links}
     expected = components({n for link in links for n in link}, lambda *ends: set(ends) in known)
-    assert sorted(found.collect()) == sorted(pair for pair in expected.items() if pair[0] != pair[1])
+    assert sorted(found.collect()) == sorted(pair for pair in expected.items() if pair[0] > pair[1])

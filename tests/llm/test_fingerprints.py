@@ -23,8 +23,9 @@ def mistyped(text, seed, edits):
 
 def likenesses(spark, pairs):
     rows = spark.createDataFrame(pairs, "one STRING, other STRING").coalesce(1)
-    printed = rows.select(*(EMBEDDING.fingerprint(F.col(name)).alias(name) for name in rows.columns))
-    return [row[0] for row in printed.select(EMBEDDING.likeness(printed.one, printed.other)).collect()]
+    printed = rows.withColumns({name: EMBEDDING.fingerprint(F.col(name)) for name in rows.columns})
+    compared = printed.select(EMBEDDING.likeness(printed.one, printed.other))
+    return [likeness for (likeness,) in compared.collect()]
 
 
 def test_the_bounded_distance_agrees_with_the_full_table():
@@ -67,7 +68,7 @@ def test_mistyped_copies_are_found_and_nothing_else(spark):
     assert len(found) == len(rows)
     dropped = {row.doc_id: row.component_id for row in found if not row.kept}
     assert dropped.pop(3) == 0 and len(dropped) >= 97
-    assert all(key == component + 1 and component in originals for key, component in dropped.items())
+    assert all(key == first + 1 and first in originals for key, first in dropped.items())
 
 
 def test_an_empty_table_has_no_fingerprints(spark):

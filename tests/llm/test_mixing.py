@@ -53,7 +53,8 @@ def assert_meets_targets(usage, rows):
     targets = reshared_targets(sizes)
     assert len(usage) == len(rows)
     for row in usage:
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert 0 <= row.taken <= 3 * row.size
         taken[row.source] += row.taken
     assert dict(taken) == pytest.approx(targets, rel=0.005)
@@ -62,7 +63,8 @@ def assert_meets_targets(usage, rows):
 def test_offsets_run_on_across_stretches(spark):
     rows = spark.range(100).selectExpr("id", "id % 3 AS key", "id div 7 AS stretch")
     placed = with_offset(rows, ["key"], "stretch", ["id"], F.col("id")).collect()
-    assert {row.id: row.offset for row in placed} == {n: sum(range(n % 3, n, 3)) for n in range(100)}
+    expected = {n: sum(range(n % 3, n, 3)) for n in range(100)}
+    assert {row.id: row.offset for row in placed} == expected
 
 
 def test_places_go_to_the_highest_quotients_in_turn(spark):
@@ -122,5 +124,6 @@ def test_an_empty_table_gives_an_empty_mix(spark):
 
 
 def test_the_query_meets_the_targets_of_the_sample(spark, sample_dir):
-    rows = [(row["doc_id"], row["text"], row["source"]) for row in read_rows(sample_dir, "documents")]
+    sample = read_rows(sample_dir, "documents")
+    rows = [(row["doc_id"], row["text"], row["source"]) for row in sample]
     assert_meets_targets(queries.source_mix(spark, sample_dir).collect(), rows)

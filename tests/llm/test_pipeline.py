@@ -23,7 +23,8 @@ def write_corpus(spark, folder, texts):
     rows = [(key, text, ["a", "b", None][key % 3]) for key, text in texts.items()]
     with_clashing_columns(documents(spark, rows)).write.parquet(f"{folder}/documents.parquet")
     labels = [(key, int(key in TOXIC)) for key in texts if key < 170]
-    spark.createDataFrame(labels, "doc_id BIGINT, toxic INT").write.parquet(f"{folder}/labels.parquet")
+    labelled = spark.createDataFrame(labels, "doc_id BIGINT, toxic INT")
+    labelled.write.parquet(f"{folder}/labels.parquet")
     return str(folder)
 
 

@@ -53,7 +53,8 @@ def test_odd_rows_and_a_long_text(spark):
     table = with_clashing_columns(documents(spark, [*rows, (5, "again and again\n" * 50_000)]))
     found = remove_repeats(table.withColumn("removed", F.lit(0))).orderBy("doc_id").collect()
     assert keeps_clashing_columns(found)
-    assert [row.text for row in found] == ["b", None, "", " \n\n", "a\n", "a\n", "again and again\n", ""]
+    expected = ["b", None, "", " \n\n", "a\n", "a\n", "again and again\n", ""]
+    assert [row.text for row in found] == expected
     assert [row.removed for row in found[-2:]] == [[(16, 800_000, 5)], [(0, 1, 4)]]
 
 

@@ -40,7 +40,8 @@ def test_base_findings_are_those_of_the_plain_patterns(spark, tmp_path):
     for text, row in zip(texts, found, strict=True):
         spans = plain_spans(text)
         assert row.base_sha256 == hashlib.sha256(",".join(spans).encode()).hexdigest()
-        assert row[1:4] == tuple(sum(span.startswith(kind) for span in spans) for kind in BASE_KINDS)
+        kinds = [span.partition(":")[0] for span in spans]
+        assert row[1:4] == tuple(map(kinds.count, BASE_KINDS))
         assert [span for span in row.spans.split(",") if span.startswith(BASE_KINDS)] == spans
 
 
@@ -97,9 +98,12 @@ def test_harmless_assignments_add_nothing(text):
     assert added(text) == []
 
 
-@pytest.mark.parametrize("piece", ["=", "a:", 'pwd="', "a = a + a\n", "<a>", "x", "\\", " ", "pwd=$"])
+@pytest.mark.parametrize(
+    "piece", ["=", "a:", 'pwd="', "a = a + a\n", "<a>", "x", "\\", " ", "pwd=$"]
+)
 def test_long_repetitive_texts_are_read_in_linear_time(piece):
-    assert added('v = "' + piece * 100_000 + '\npwd = "k9!Zq#71xw"')[-1] == ("literal", "k9!Zq#71xw")
+    text = 'v = "' + piece * 100_000 + '\npwd = "k9!Zq#71xw"'
+    assert added(text)[-1] == ("literal", "k9!Zq#71xw")
 
 
 def test_redaction_masks_overlaps_once_and_keeps_odd_rows(spark):

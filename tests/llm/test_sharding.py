@@ -49,7 +49,8 @@ def test_an_empty_table_gives_no_shards(spark, tmp_path):
 
 
 def test_the_query_stores_every_document_where_the_table_says(spark, sample_dir):
-    stored, owners = rows_of(queries.sharded_documents(spark, sample_dir, 8)), lookup_table(range(8))
+    stored = rows_of(queries.sharded_documents(spark, sample_dir, 8))
+    owners = lookup_table(range(8))
     assert max(Counter(row["shard"] for row in stored).values()) < 1.3 * len(stored) / 8
     assert all(row.pop("shard") == owners[row.pop("slot")] for row in stored)
     assert_same_rows(stored, read_rows(sample_dir, "documents"))
