@@ -28,7 +28,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask credentials and bring `n_chars` up to date. Every row stays, and a null text as it is."""
+    """Mask credentials and bring `n_chars` up to date. Every row stays, and null stays null."""
     length = F.coalesce(F.length("text").cast("long"), "n_chars")
     return secrets.redact_secrets(docs).withColumn("n_chars", length)
 
