@@ -40,6 +40,10 @@ def _own_words(text: str) -> list[str]:
     return list({word for token in tokens for word in words_of(token) if len(word) <= LONGEST_TERM})
 
 
+def _small_sketch(text: str) -> list[int]:
+    return shingle_set(text.encode(), words_per_shingle=5)[:SHINGLES_COMPARED].tolist()
+
+
 def _examples(documents: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     """A reproducible sample of labelled texts, without near copies, which would repeat evidence."""
     verdicts = labels.select("doc_id", F.col("toxic").cast("boolean")).dropna()
