@@ -22,6 +22,7 @@ from sentencepiece import SentencePieceProcessor
 
 from scorekeep.llm.corpus import whole_text
 from scorekeep.llm.tasks import per_row
+from scorekeep.operators.frames import with_computed
 
 # How the rank files split a text into pre-tokens, within which merges take place.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -177,5 +178,5 @@ def tokenize(documents: DataFrame, tokenizer: ByteBpe) -> DataFrame:
     Each row is encoded alone and whole, without a shuffle, so repeated rows repeat and an empty
     table stays empty. A null text has no tokens, like an empty one.
     """
-    encoded = documents.withColumn("token_ids", tokenizer.encode(whole_text()))
+    encoded = with_computed(documents, "token_ids", tokenizer.encode(whole_text()))
     return encoded.withColumn("n_tokens", F.expr("octet_length(token_ids) div 4"))
