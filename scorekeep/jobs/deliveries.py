@@ -3,27 +3,25 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorekeep.functions.logic import holds, present
 from scorekeep.functions.times import extent, within_extent
 from scorekeep.model import SLOT, TRACK_NAMES, Track
 from scorekeep.operators.frames import union_all
+from scorekeep.operators.hot_keys import salted_join
 from scorekeep.operators.ranking import latest_row
 from scorekeep.operators.results import in_form_of, with_result
-from scorekeep.session import materialize, materialize_and_measure
+from scorekeep.session import materialize_and_measure
 from scorekeep.sources.inputs import on_track
 from scorekeep.sources.store import Appended, EvalStore, EvalTable, with_new_ids
+from scorekeep.sources.tables import files_hit
 
 log = logging.getLogger(__name__)
 
 ACCEPTED = "stored"
 
-# The rows of a slot that was stored very often are shared by up to this many tasks.
-LANES = 1024
-SLOT_LANE = [*SLOT, "lane"]
-
 
 @dataclass(frozen=True)
 class DeliveryReport:
@@ -79,44 +77,49 @@ def upsert_deliveries(store: EvalStore, deliveries: DataFrame) -> DataFrame:
     return union_all(on_track(rows, track) for track, rows in merged.items())
 
 
-def _in_lanes(stored: DataFrame) -> DataFrame:
-    return stored.withColumn("lane", F.pmod(F.xxhash64("id"), F.lit(LANES)))
-
-
 def _upsert(table: EvalTable, deliveries: DataFrame) -> DataFrame:
-    """Only the rows of the periods that `deliveries` cover are joined; the rest is copied.
+    """Only the periods that `deliveries` cover are read, and only files that differ are rewritten.
 
-    A delivery is repeated for each lane in which its slot has rows. Without a lane it is new.
+    A delivery is repeated for each file in which its slot has rows. Without a file it is new.
     """
     last_id = table.last_id()
-    stored = table.read()
-    content = [name for name in stored.columns if name not in ("id", *SLOT)]
+    stored = table.located()
+    content = [name for name in table.column_names if name not in ("id", *SLOT)]
     newest, periods = materialize_and_measure(
         latest_row(deliveries, SLOT, "received_at", "delivery_id")
         .withColumn("eval_json", in_form_of(stored, F.col("eval_json")))
         .select(*SLOT, F.struct(*content).alias("delivered")),
         extent("test_set_from"),
     )
-    if not any(periods):
-        return stored.withColumn("action", F.lit("kept"))
-
-    is_covered = within_extent("test_set_from", periods)
-    covered = _in_lanes(stored.where(is_covered))
-    changes = materialize(newest.join(covered.select(SLOT_LANE).distinct(), list(SLOT), "left"))
-    corrected = (
-        covered.join(changes, SLOT_LANE, "left")
-        .withColumn("final", F.coalesce("delivered", F.struct(*content)))
-        .select("id", *SLOT, "final.*")
-    )
-    unseen = changes.where(F.col("lane").isNull()).select(*SLOT, "delivered.*")
-    untouched = stored.where(~holds(is_covered))
-    table.replace(union_all([untouched, corrected, with_new_ids(unseen, last_id)]))
 
-    touched = changes.select(*SLOT_LANE, F.lit(True).alias("touched"))
+    def digest(values: Column) -> Column:
+        return F.sha2(F.to_json(values, {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}), 256)
+
+    own = digest(F.struct(*content))
+    held = (
+        stored.where(within_extent("test_set_from", periods))
+        .groupBy(*SLOT, "_file")
+        .agg(F.when(F.min(own) == F.max(own), F.min(own)).alias("common_digest"))
+    )
+    differs = ~holds(F.col("common_digest") == digest(F.col("delivered")))
+    changes, (count, files) = materialize_and_measure(
+        newest.join(held, list(SLOT), "left").where(differs), F.struct(F.count("*"), files_hit())
+    )
+    if count:
+        corrected = (
+            table.located(files)
+            .join(changes, [*SLOT, "_file"], "left")
+            .withColumn("final", F.coalesce("delivered", F.struct(*content)))
+            .select("id", *SLOT, "final.*")
+        )
+        unseen = changes.where(F.col("_file").isNull()).select(*SLOT, "delivered.*")
+        table.exchange(files, union_all([corrected, with_new_ids(unseen, last_id)]))
+
+    touched = newest.select(*SLOT, F.lit(True).alias("touched"))
     action = (
         F.when(F.col("id") > last_id, "inserted")
         .when(F.col("touched"), "updated")
         .otherwise("kept")
     )
-    merged = _in_lanes(table.read()).join(touched, SLOT_LANE, "left")
-    return merged.select(*stored.columns, action.alias("action"))
+    merged = salted_join(table.read(), touched, SLOT, spread_by=["id"], how="left")
+    return merged.select(*table.column_names, action.alias("action"))

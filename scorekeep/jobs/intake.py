@@ -4,15 +4,18 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, datetime, time
+from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorekeep.functions.times import utc
 from scorekeep.jobs.deliveries import ACCEPTED, accepted, screen
+from scorekeep.model import TRACKS
 from scorekeep.operators.frames import union_all
-from scorekeep.session import concurrently
-from scorekeep.sources.inputs import SCHEMAS
+from scorekeep.session import concurrently, materialize_and_measure
+from scorekeep.sources.inputs import SCHEMAS, on_track
 from scorekeep.sources.store import EvalStore, EvalTable
 from scorekeep.sources.tables import Table, held_with_extents
 
@@ -20,18 +23,23 @@ log = logging.getLogger(__name__)
 
 
 class Intake:
-    """Evaluation tables that remember each row's delivery, and a quarantine for refused ones."""
+    """Takes deliveries into the ordinary evaluation tables, and refused ones into a quarantine.
+
+    Beside each table lie its receipts, which say what id each delivery got. Rows and receipts are
+    committed together. Receipts name the table's life, so they lapse when the table is dropped.
+    """
 
     def __init__(self, spark: SparkSession, schema: str):
         self.spark = spark
-        self.store = EvalStore(
-            spark, schema, extra_columns="delivery_id BIGINT, received_at TIMESTAMP_NTZ"
-        )
+        self.store = EvalStore(spark, schema)
+        receipt = "delivery_id BIGINT, received_at TIMESTAMP_NTZ, id BIGINT, life STRING"
+        self.receipts = {t: Table(spark, schema, f"{t.table}_receipts", receipt) for t in TRACKS}
         self.quarantine = Table(
             spark, schema, "refused_deliveries", f"{SCHEMAS['incoming_evals']}, status STRING"
         )
-        self.store.create()
-        self.quarantine.create()
+        for target in (self.store, self.quarantine, *self.receipts.values()):
+            target.create()
+        self.lives = {table.track: table.life() for table in self.store.tables}
 
     def take(self, deliveries: DataFrame) -> None:
         """Store or quarantine those of `deliveries` that have not been taken before.
@@ -40,16 +48,37 @@ class Intake:
         are searched for them. The cost follows the batch and not the tables.
         """
         batch = screen(deliveries.dropDuplicates(["delivery_id"]))
-        tables = [*self.store.tables, self.quarantine]
+        writes = [*(partial(self._store, table) for table in self.store.tables), self._refuse]
         with held_with_extents(batch, "received_at") as covered:
             if covered:
-                within = covered["received_at"]
-                concurrently(self.spark, lambda table: _add_missing(table, batch, within), tables)
+                concurrently(self.spark, lambda write: write(batch, covered["received_at"]), writes)
+
+    def _store(self, table: EvalTable, batch: DataFrame, within: Column) -> None:
+        receipts, life = self.receipts[table.track], F.lit(self.lives[table.track])
+        # Reading the table first completes an interrupted commit, receipts included.
+        after = table.last_id()
+        is_relevant = within & (F.col("life") == life)
+        new = receipts.missing(accepted(batch, table.track), ["delivery_id"], is_relevant)
+        rows, count = materialize_and_measure(table.numbered(new, after), F.count("*"))
+        if count:
+            table.commit(table.stage(rows), receipts.stage(rows.withColumn("life", life)))
+
+    def _refuse(self, batch: DataFrame, within: Column) -> None:
+        refused = batch.where(F.col("status") != ACCEPTED)
+        self.quarantine.insert(self.quarantine.missing(refused, ["delivery_id"], within))
 
     def read(self) -> DataFrame:
-        """Every delivery taken, with its `status`. `eval_json` is null for refused ones."""
-        stored = self.store.read().withColumn("status", F.lit(ACCEPTED))
-        return union_all([stored, self.quarantine.read().drop("eval_json")])
+        """Every delivery taken, with its `status`. `eval_json` is null for refused ones.
+
+        One whose row has since left its table has nothing but its receipt.
+        """
+        taken = [self.quarantine.read().drop("eval_json")]
+        for track, life in self.lives.items():
+            rows = self.store[track].read()
+            receipts = self.receipts[track].read().where(F.col("life") == life).drop("life")
+            stored = on_track(receipts.join(rows, "id", "left"), track)
+            taken.append(stored.withColumn("status", F.lit(ACCEPTED)))
+        return union_all(taken)
 
     def daily_totals(self) -> DataFrame:
         """Per track and day of arrival: deliveries stored and quarantined, and items stored."""
@@ -65,14 +94,6 @@ class Intake:
         )
 
 
-def _add_missing(table: Table, batch: DataFrame, within: Column) -> None:
-    if isinstance(table, EvalTable):
-        table.append(table.missing(accepted(batch, table.track), ["delivery_id"], within))
-    else:
-        refused = batch.where(F.col("status") != ACCEPTED)
-        table.insert(table.missing(refused, ["delivery_id"], within))
-
-
 @dataclass(frozen=True)
 class Batch:
     """The deliveries received from `first_day` to `last_day`, both included."""
@@ -89,27 +110,23 @@ class Batch:
 
 
 class BatchLoad:
-    """Loads finished days of deliveries, oldest first, and notes each batch in a ledger.
+    """Loads finished days of deliveries, oldest first, and notes each day's count in a ledger.
 
-    A batch that was written but not noted is taken again on restart, which adds only what is
-    still missing.
+    A day is taken again if it was written but not noted, if its count has changed since, or if a
+    table was dropped. That adds only what is still missing.
     """
 
     def __init__(self, spark: SparkSession, schema: str):
         self.spark = spark
         self.intake = Intake(spark, schema)
-        self.ledger = Table(spark, schema, "loaded_batches", "first_day DATE, last_day DATE")
+        self.lives = " ".join(self.intake.lives.values())
+        self.ledger = Table(spark, schema, "loaded_days", "day DATE, count BIGINT, lives STRING")
         self.ledger.create()
 
-    def pending(self, deliveries: DataFrame, days_per_batch: int) -> list[Batch]:
-        """The batches after the last one noted, each of `days_per_batch` days with deliveries."""
-        (done_through,) = self.ledger.read().agg(F.max("last_day")).first()
-        if done_through is not None:
-            end_of_day = utc(datetime.combine(done_through, time.max))
-            deliveries = deliveries.where(F.col("received_at") > end_of_day)
-        days = delivery_days(deliveries)
-        groups = [days[at : at + days_per_batch] for at in range(0, len(days), days_per_batch)]
-        return [Batch(group[0], group[-1]) for group in groups]
+    def pending(self, deliveries: DataFrame) -> list[tuple[date, int]]:
+        """The days that are not noted with their present count, in order, each with that count."""
+        noted = self.ledger.read().where(F.col("lives") == self.lives).select("day", "count")
+        return sorted(set(deliveries_per_day(deliveries).items()) - set(noted.collect()))
 
     def run(
         self,
@@ -117,22 +134,24 @@ class BatchLoad:
         days_per_batch: int = 1,
         before_noting: Callable[[Batch], None] | None = None,
     ) -> list[Batch]:
-        """Load the pending batches and return them.
+        """Load the pending days, `days_per_batch` at a time, and return the batches.
 
         `before_noting` sees each batch once it is written, and may raise to stop the run.
         """
-        batches = self.pending(deliveries, days_per_batch)
-        for batch in batches:
+        pending, batches = self.pending(deliveries), []
+        for at in range(0, len(pending), days_per_batch):
+            days, counts = zip(*pending[at : at + days_per_batch])
+            batch = Batch(days[0], days[-1])
             self.intake.take(deliveries.where(batch.condition()))
             if before_noting:
                 before_noting(batch)
-            note = "SELECT :first_day AS first_day, :last_day AS last_day"
-            self.ledger.insert(self.spark.sql(note, args=vars(batch)))
+            notes = self.spark.createDataFrame(pa.table({"day": days, "count": counts}))
+            self.ledger.insert(notes.withColumn("lives", F.lit(self.lives)).coalesce(1))
             log.info("loaded the deliveries of %s to %s", batch.first_day, batch.last_day)
+            batches.append(batch)
         return batches
 
 
-def delivery_days(deliveries: DataFrame) -> list[date]:
-    """The calendar days on which anything was received, in order."""
-    days = deliveries.select(F.col("received_at").cast("date")).distinct()
-    return sorted(day for (day,) in days.collect())
+def deliveries_per_day(deliveries: DataFrame) -> dict[date, int]:
+    """The number of rows for each calendar day on which anything was received."""
+    return dict(deliveries.groupBy(F.col("received_at").cast("date")).count().collect())

@@ -1,14 +1,15 @@
 """Putting stored evaluations right.
 
-Each repair first finds the rows that have to change and saves them as its report. Only if there are
-any is the table rewritten, so a second run costs one scan and changes nothing. Sound rows go
-straight from the old files to the new, which keeps their order. Ids must be unique.
+Each repair first finds the rows that have to change and saves them as its report. Only the files
+that hold such rows are rewritten, so a second run costs one scan and changes nothing. Every row is
+judged by itself, so ids may be missing or repeated.
 """
 
 from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorekeep.functions import results
@@ -19,16 +20,14 @@ from scorekeep.functions.text import tidy_model_name
 from scorekeep.functions.times import utc
 from scorekeep.model import CHALLENGE, CONTENT_COLUMNS, SCORE_RANGE, SLOT, STATISTICS, Track
 from scorekeep.operators.frames import union_all, with_computed
-from scorekeep.operators.ranking import latest_row
 from scorekeep.operators.results import in_form_of, one_row_per_entry, unpack, with_result
 from scorekeep.session import materialize, materialize_and_measure
 from scorekeep.sources.inputs import model_names, on_track
 from scorekeep.sources.store import EvalStore, EvalTable
-from scorekeep.sources.tables import Table
+from scorekeep.sources.tables import Table, files_hit
 
 OLD_SCORE_RANGE = (0, 1)
 SCORE_FIELDS = ("min", "avg", "max")
-MAX_BROADCAST_IDS = 2_000_000
 
 
 def on_both_tables(store: EvalStore, job: Callable[[EvalTable], DataFrame]) -> DataFrame:
@@ -36,35 +35,31 @@ def on_both_tables(store: EvalStore, job: Callable[[EvalTable], DataFrame]) -> D
     return union_all(on_track(report, track) for track, report in store.on_each_table(job).items())
 
 
-def _all_but(stored: DataFrame, found: DataFrame, count: int, otherwise: DataFrame) -> DataFrame:
-    """The `stored` rows apart from the `count` that were `found`.
-
-    When their ids are too many to broadcast, `otherwise` works the same rows out afresh.
-    """
-    if count > MAX_BROADCAST_IDS:
-        return otherwise.select(*stored.columns)
-    return stored.join(F.broadcast(found.select("id")), "id", "left_anti")
-
-
 def remove_repeats(table: EvalTable) -> DataFrame:
     """Keep only the newest row of each slot. Rows that have no slot all stay.
 
-    Returns one row per slot that had repeats: its `id` that was kept and its `removed_rows`. Whole
-    rows are shuffled only if millions have to go, and then without the repeats inside each task.
+    Returns one row per slot that had repeats: its `id` that was kept and its `removed_rows`. A slot
+    is handled file by file, so its rows never meet in one task however many they are.
     """
-    stored, has_slot = table.read(), present(*SLOT)
-    repeated, surplus = materialize_and_measure(
-        stored.where(has_slot)
-        .groupBy(*SLOT)
-        .agg(F.max("id").alias("kept_id"), (F.count("*") - 1).alias("removed_rows"))
-        .where(F.col("removed_rows") > 0),
-        F.sum("removed_rows"),
+    slot = Window.partitionBy(*SLOT)
+    spared = F.when(F.col("kept._file") == F.col("_file"), F.col("kept._row"))
+    repeated, files = materialize_and_measure(
+        table.located()
+        .where(present(*SLOT))
+        .groupBy(*SLOT, "_file")
+        .agg(F.max(F.struct("id", "_file", "_row")).alias("newest"), F.count("*").alias("rows"))
+        .withColumns({"kept": F.max("newest").over(slot), "total": F.sum("rows").over(slot)})
+        .where(F.col("total") > 1)
+        .withColumn("_spared", spared),
+        F.collect_set(F.when(F.expr("_spared IS NULL OR rows > 1"), F.col("_file"))),
+    )
+    if files:
+        verdicts = repeated.select(*SLOT, "_file", F.coalesce("_spared", F.lit(-1)).alias("_only"))
+        rows = table.located(files).join(verdicts, [*SLOT, "_file"], "left")
+        table.exchange(files, rows.where("_only IS NULL OR _only = _row"))
+    return repeated.where(present("_spared")).select(
+        "kept.id", *SLOT, (F.col("total") - 1).alias("removed_rows")
     )
-    if surplus:
-        older = stored.join(repeated, list(SLOT)).where(F.col("id") < F.col("kept_id"))
-        kept = union_all([latest_row(stored.where(has_slot), SLOT, "id"), stored.where(~has_slot)])
-        table.replace(_all_but(stored, older, surplus, otherwise=kept))
-    return repeated.select(F.col("kept_id").alias("id"), *SLOT, "removed_rows")
 
 
 def with_faults(evals: DataFrame, track: Track) -> DataFrame:
@@ -99,13 +94,15 @@ def quarantine_of(table: EvalTable) -> Table:
 
 def quarantine_faulty(table: EvalTable) -> DataFrame:
     """Move rows with impossible content to the quarantine and return them with their `faults`."""
-    quarantine, stored = quarantine_of(table), table.read()
+    quarantine, is_sound = quarantine_of(table), F.col("faults") == ""
     quarantine.create()
-    examined, is_sound = with_faults(stored, table.track), F.col("faults") == ""
-    faulty, count = materialize_and_measure(examined.where(~is_sound), F.count("*"))
-    if count:
+    found, files = materialize_and_measure(
+        with_faults(table.located(), table.track).where(~is_sound), files_hit()
+    )
+    faulty = found.drop("_file", "_row")
+    if files:
         _keep_in(quarantine, faulty, within=F.lit(True))
-        table.replace(_all_but(stored, faulty, count, otherwise=examined.where(is_sound)))
+        table.exchange(files, with_faults(table.located(files), table.track).where(is_sound))
     return faulty
 
 
@@ -116,47 +113,52 @@ def archive_of(table: EvalTable) -> Table:
 
 def archive(table: EvalTable, before: datetime) -> DataFrame:
     """Move the rows that start `before` a time to the archive, and count them per date."""
-    shelf, stored = archive_of(table), table.read()
+    shelf, start = archive_of(table), F.col("test_set_from")
     shelf.create()
-    start = F.col("test_set_from")
     is_old = start < utc(before)
-    days = stored.where(is_old).groupBy(start.cast("date").alias("eval_date"))
-    per_day = days.agg(F.count("*").alias("archived_rows"))
-    moved, count = materialize_and_measure(per_day, F.sum("archived_rows"))
-    if count:
-        _keep_in(shelf, stored.where(is_old), within=is_old)
-        table.replace(stored.where(~holds(is_old)))
-    return moved
+    days = table.located().where(is_old).groupBy(start.cast("date").alias("eval_date"), "_file")
+    moved, files = materialize_and_measure(days.count(), files_hit())
+    if files:
+        _keep_in(shelf, table.read().where(is_old), within=is_old)
+        table.exchange(files, table.located(files).where(~holds(is_old)))
+    return moved.groupBy("eval_date").agg(F.sum("count").alias("archived_rows"))
 
 
 def _correct(
-    table: EvalTable, examined: DataFrame, is_wrong: Column, result: Column, *notes: Column | str
+    table: EvalTable,
+    examine: Callable[[DataFrame], DataFrame],
+    is_wrong: Column,
+    result: Column,
+    *notes: Column | str,
 ) -> DataFrame:
     """Give a new `result` to the rows where `is_wrong` holds, and return them with their `notes`.
 
-    `examined` is the table's rows with any columns that the expressions need. `result` and `notes`
-    may also refer to the old `result`, and `notes` to the new one as `corrected`.
+    `examine` adds any columns that the expressions need. `result` and `notes` may also refer to the
+    old `result`, and `notes` to the new one as `corrected`.
     """
-    stored = table.read()
-    corrected, count = materialize_and_measure(
-        with_computed(with_result(examined.where(is_wrong)), "corrected", result)
+    stored = table.located()
+    corrected, files = materialize_and_measure(
+        with_computed(with_result(examine(stored).where(is_wrong)), "corrected", result)
         .withColumn("eval_json", in_form_of(stored, F.col("corrected")))
         .select(*stored.columns, *notes),
-        F.count("*"),
+        files_hit(),
     )
-    if count:
-        others = _all_but(stored, corrected, count, otherwise=examined.where(~holds(is_wrong)))
-        table.replace(union_all([others, corrected]))
+    if files:
+        sound = examine(table.located(files)).where(~holds(is_wrong)).select(*stored.columns)
+        table.exchange(files, union_all([sound, corrected]))
     return corrected
 
 
 def repair_winners(table: EvalTable) -> DataFrame:
     """Correct each declared winner that the entries do not support, and list the corrections."""
     rightful = results.rightful_winner(F.col("entries"), F.lit(table.track == CHALLENGE))
-    rows = with_computed(unpack(table.read(), results.RANKING_FIELDS), "new_winner", rightful)
+
+    def examine(rows: DataFrame) -> DataFrame:
+        return with_computed(unpack(rows, results.RANKING_FIELDS), "new_winner", rightful)
+
     is_wrong = present("entries") & ~F.col("win_model").eqNullSafe(F.col("new_winner"))
     repaired = with_member(F.col("result"), "win_model", F.col("new_winner").cast("variant"))
-    corrected = _correct(table, rows, is_wrong, repaired, "win_model", "new_winner")
+    corrected = _correct(table, examine, is_wrong, repaired, "win_model", "new_winner")
     return corrected.select("id", *SLOT, F.col("win_model").alias("old_winner"), "new_winner")
 
 
@@ -182,10 +184,13 @@ def repair_model_names(table: EvalTable, candidates: DataFrame) -> DataFrame:
 
     names = F.concat(F.array("win_model"), F.coalesce("entries.model_name", F.array()))
     misspelt = F.array_distinct(F.filter(names, is_misspelt))
-    rows = with_computed(unpack(table.read(), ["model_name"]), "misspelt", misspelt)
+
+    def examine(rows: DataFrame) -> DataFrame:
+        return with_computed(unpack(rows, ["model_name"]), "misspelt", misspelt)
+
     repaired = let(respelt(F.col("result"), "win_model"), with_respelt_entries)
     return (
-        _correct(table, rows, F.size("misspelt") > 0, repaired, "misspelt")
+        _correct(table, examine, F.size("misspelt") > 0, repaired, "misspelt")
         .select("id", F.explode("misspelt").alias("old_name"))
         .withColumn("new_name", tidy_model_name(F.col("old_name")))
     )
@@ -217,12 +222,12 @@ def migrate_scale(table: EvalTable) -> DataFrame:
     no result is converted twice.
     """
     scores = F.concat(*[F.col("entries")[field] for field in SCORE_FIELDS])
-    rows, result = unpack(table.read(), SCORE_FIELDS), F.col("result")
+    examine, result = partial(unpack, fields=SCORE_FIELDS), F.col("result")
     rescaled = F.to_variant_object(F.transform(results.raw_entries(result), _rescaled_entry))
     types = {field: results.ENTRY_TYPES[field] for field in ("model_name", *STATISTICS)}
     entries = results.typed_entries(results.raw_entries(F.col("corrected")), types).alias("entries")
     converted = with_member(result, "eval", rescaled)
-    corrected = _correct(table, rows, _is_on_old_scale(scores), converted, entries)
+    corrected = _correct(table, examine, _is_on_old_scale(scores), converted, entries)
     return one_row_per_entry(corrected.select("id", "entries"))
 
 

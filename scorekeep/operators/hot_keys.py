@@ -17,8 +17,9 @@ def _salts_in_use() -> Column:
 
 
 def _once_per_salt(groups: DataFrame) -> DataFrame:
-    """A copy of each group's row for every salt that its members use, so small groups stay small."""
-    used = F.filter(F.sequence(F.lit(0), F.lit(SALTS - 1)), lambda salt: F.bit_get("_salts", salt) == 1)
+    """A copy of each group's row for every salt that it uses, so small groups stay small."""
+    salts = F.sequence(F.lit(0), F.lit(SALTS - 1))
+    used = F.filter(salts, lambda salt: F.bit_get("_salts", salt) == 1)
     return groups.withColumn("_salt", F.explode(used)).drop("_salts")
 
 
@@ -32,7 +33,8 @@ def with_group_summary(
     """`rows` with the aggregates `summary` of their group, without the groups that fail `having`.
 
     Unlike a window, this never brings a group together: aggregates are merged before the shuffle,
-    and a group's rows are dealt out by `spread_by` to receive them. Rows with a null key are dropped.
+    and a group's rows are dealt out by `spread_by` to receive them. Rows with a null key are
+    dropped.
     """
     salted = _salted(rows, spread_by)
     groups = salted.groupBy(*keys).agg(*summary, _salts_in_use())

@@ -5,24 +5,32 @@ from pyspark.sql import DataFrame
 from scorekeep.session import unique_name
 from scorekeep.sources.tables import sql_string
 
+EXPORT_MARK = "The latest edition of an export."
+
 
 def publish_export(rows: DataFrame, table: str, folder: str, partition_by: str) -> DataFrame:
     """Export `rows` with one folder per value of `partition_by`, and return them as exported.
 
-    Each run writes a new edition inside `folder` and then points the external table `table` at it.
-    So a run replaces the export as a whole, and one that fails while writing leaves the last
-    edition in service. Earlier editions are left to the storage's retention rules.
+    Each run writes a new edition inside `folder`, registers it as an external table, and then
+    switches the view `table` to it. Wherever a run stops, readers have one whole edition. Earlier
+    editions are left to the storage's retention rules.
     """
     spark = rows.sparkSession
-    if spark.catalog.tableExists(table) and spark.catalog.getTable(table).tableType != "EXTERNAL":
+    catalog = spark.catalog
+    if catalog.tableExists(table) and catalog.getTable(table).description != EXPORT_MARK:
         raise ValueError(f"{table} exists and is not an export")
-    edition = f"{folder.rstrip('/')}/{unique_name('edition')}"
-    rows.write.partitionBy(partition_by).parquet(edition)
-    columns = ", ".join(f"`{name}` {data_type}" for name, data_type in rows.dtypes)
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    name = unique_name("edition")
+    edition, location = f"{table}__{name}", f"{folder.rstrip('/')}/{name}"
+    rows.write.partitionBy(partition_by).parquet(location)
+    columns = ", ".join(f"`{column}` {data_type}" for column, data_type in rows.dtypes)
+    spark.sql(
+        f"CREATE TABLE {edition} ({columns}) USING parquet "
+        f"PARTITIONED BY ({partition_by}) LOCATION {sql_string(location)}"
+    )
+    catalog.recoverPartitions(edition)
+    listed = ", ".join(f"`{column}`" for column in rows.columns)
     spark.sql(
-        f"CREATE TABLE {table} ({columns}) USING parquet "
-        f"PARTITIONED BY ({partition_by}) LOCATION {sql_string(edition)}"
+        f"CREATE OR REPLACE VIEW {table} COMMENT {sql_string(EXPORT_MARK)} "
+        f"AS SELECT {listed} FROM {edition}"
     )
-    spark.catalog.recoverPartitions(table)
-    return spark.table(table).select(*rows.columns)
+    return spark.table(table)

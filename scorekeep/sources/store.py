@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from scorekeep.model import CONTENT_COLUMNS, TRACKS, Track
 from scorekeep.operators.frames import union_all
 from scorekeep.operators.results import in_form_of, result_text, with_result
-from scorekeep.session import concurrently
+from scorekeep.session import concurrently, unique_name
 from scorekeep.sources.inputs import evaluation_schema, on_track
-from scorekeep.sources.tables import Table, scratch_schema
+from scorekeep.sources.tables import EditableTable, scratch_schema
 
 LAST_ID_PROPERTY = "scorekeep.last_id"
+LIFE_PROPERTY = "scorekeep.life"
 
 Outcome = TypeVar("Outcome")
 
@@ -47,7 +48,7 @@ def _without_nulls(evals: DataFrame) -> DataFrame:
     )
 
 
-class EvalTable(Table):
+class EvalTable(EditableTable):
     """The evaluations of one track."""
 
     def __init__(self, spark: SparkSession, schema: str, track: Track, columns: str):
@@ -60,31 +61,40 @@ class EvalTable(Table):
         The rows have the last word, as a job may stop before it notes its ids. The noted value
         lets file statistics skip everything older.
         """
-        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
-        noted = int(properties.get(LAST_ID_PROPERTY, 0))
+        noted = int(self.noted(LAST_ID_PROPERTY) or 0)
         newer = self.read().select("id").where(F.col("id") > noted).orderBy(F.desc("id")).first()
         return newer.id if newer else noted
 
+    def numbered(self, evals: DataFrame, after: int) -> DataFrame:
+        """`evals`, which must be free of nulls, as rows of this table with ids above `after`."""
+        rows = evals.withColumn("eval_json", in_form_of(self.read(), F.col("eval_json")))
+        return with_new_ids(_without_nulls(rows), after)
+
     def append(self, evals: DataFrame) -> Appended:
         """Add `evals`, which must be free of nulls, under new ids. Repeats are stored again."""
         after = self.last_id()
         written = Observation()
         counters = F.count("*").alias("rows"), F.max("id").alias("last_id")
-        rows = evals.withColumn("eval_json", in_form_of(self.read(), F.col("eval_json")))
-        self.insert(with_new_ids(_without_nulls(rows), after).observe(written, *counters))
+        self.insert(self.numbered(evals, after).observe(written, *counters))
         appended = Appended(written.get["rows"], after, written.get["last_id"] or after)
-        self._note_last_id(appended.last_id)
+        self.note(LAST_ID_PROPERTY, appended.last_id)
         return appended
 
     def replace(self, rows: DataFrame, then_by: Sequence[str] = ()) -> None:
         """Replace the content. Ids of rows that are left out are never given out again."""
-        self._note_last_id(self.last_id())
+        self.note(LAST_ID_PROPERTY, self.last_id())
         super().replace(rows, then_by)
 
-    def _note_last_id(self, last_id: int) -> None:
-        self.spark.sql(
-            f"ALTER TABLE {self.name} SET TBLPROPERTIES ('{LAST_ID_PROPERTY}' = '{last_id}')"
-        )
+    def exchange(self, files: Sequence[str], rows: DataFrame) -> None:
+        """Exchange some files. Ids of rows that are left out are never given out again."""
+        self.note(LAST_ID_PROPERTY, self.last_id())
+        super().exchange(files, rows)
+
+    def life(self) -> str:
+        """A name for this table that one created after a drop does not inherit."""
+        if not (name := self.noted(LIFE_PROPERTY)):
+            self.note(LIFE_PROPERTY, name := unique_name(self.track.name))
+        return name
 
 
 class EvalStore:

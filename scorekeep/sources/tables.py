@@ -1,18 +1,25 @@
 """Catalog tables in plain Parquet, written so that a job may stop at any point.
 
-Each table has one writer at a time. Writes only ever add files.
+Each table has one writer at a time. A write adds files, and a change of rows exchanges only the
+files that hold them. Files that it takes out of service are kept in the table's folder `_changes`.
 """
 
+import json
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scorekeep.functions.logic import all_of
 from scorekeep.functions.times import extent, within_extent
 from scorekeep.session import scratch_folder, session_settings, unique_name
+from scorekeep.sources.files import Files
 
 BATCHES_PER_COMPACTION = 500
+JOURNAL_PROPERTY = "scorekeep.journal"
 
 # Lets adaptive execution merge the partitions of a cached batch, so a small one makes few files.
 COALESCED_CACHE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
@@ -50,6 +57,24 @@ def held_with_extents(rows: DataFrame, *times: str) -> Iterator[dict[str, Column
         rows.unpersist()
 
 
+def _with_origin(scan: DataFrame) -> DataFrame:
+    return scan.selectExpr("*", "_metadata.file_name AS _file", "_metadata.row_index AS _row")
+
+
+def files_hit() -> Column:
+    """An aggregate over rows from `Table.located`: the files that hold them."""
+    return F.collect_set("_file")
+
+
+@dataclass(frozen=True)
+class Change:
+    """New `rows` that are written but not yet visible, and the `moves` of files that apply them."""
+
+    folder: str
+    rows: DataFrame
+    moves: list[tuple[str, str]]
+
+
 class Table:
     """A managed table that is created with `columns`, given as DDL.
 
@@ -84,6 +109,15 @@ class Table:
         self.spark.catalog.refreshTable(self.name)
         return self.spark.table(self.name)
 
+    def noted(self, key: str) -> str | None:
+        """The table property `key`."""
+        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect()).get(key)
+
+    def note(self, key: str, value: object) -> None:
+        """Set the table property `key`."""
+        setting = f"{sql_string(key)} = {sql_string(str(value))}"
+        self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ({setting})")
+
     @property
     def column_names(self) -> list[str]:
         """The names of the columns that the table has."""
@@ -94,25 +128,39 @@ class Table:
         columns = ", ".join(filter(None, [self.read().schema.toDDL(), extra_columns]))
         return Table(self.spark, self.schema, name, columns, self.cluster_by)
 
-    def insert(self, rows: DataFrame, then_by: Sequence[str] = ()) -> None:
-        """Add `rows`, whose columns are matched by name.
-
-        Parquet only records the clustering columns. Sorting each file by them, and `then_by`, is
+    def _laid_out(self, rows: DataFrame, then_by: Sequence[str] = ()) -> DataFrame:
+        """Parquet only records the clustering columns. Sorting each file by them, and `then_by`, is
         what lets a filter skip row groups and pages, and it needs no shuffle.
         """
-        ordered = rows.select(*self.column_names)
-        if self.cluster_by or then_by:
-            ordered = ordered.sortWithinPartitions(*self.cluster_by, *then_by)
-        ordered.write.insertInto(self.name)
+        columns, order = rows.select(*self.column_names), [*self.cluster_by, *then_by]
+        return columns.sortWithinPartitions(*order) if order else columns
+
+    def insert(self, rows: DataFrame, then_by: Sequence[str] = ()) -> None:
+        """Add `rows`, whose columns are matched by name."""
+        self._laid_out(rows, then_by).write.insertInto(self.name)
         # A stream writes through a session of its own, which leaves this one's file list stale.
         self.spark.catalog.refreshTable(self.name)
 
+    def stage(self, rows: DataFrame, instead_of: Sequence[str] = ()) -> Change:
+        """Write `rows` where readers do not look, ready to come in `instead_of` the named files."""
+        location, schema = self._location(), self.spark.table(self.name).schema
+        folder = f"{location}/_changes/{unique_name('change')}"
+        added = f"{folder}/added"
+        self._laid_out(rows.to(schema)).write.parquet(added)
+        new_files = Files(self.spark).data_files(added)
+        moves = [(f"{added}/{name}", f"{location}/{name}") for name in new_files]
+        for name in map(unquote, instead_of):
+            moves.append((f"{location}/{name}", f"{folder}/retired/{name}"))
+        return Change(folder, rows.sparkSession.read.schema(schema).parquet(added), moves)
+
     def missing(self, rows: DataFrame, keys: Sequence[str], within: Column) -> DataFrame:
         """Those of `rows` whose `keys` are not stored yet, which makes a repeated write harmless.
 
         Only stored rows `within` the condition are looked at; file statistics rule out the rest.
         """
-        return rows.join(self.read().where(within).select(*keys), list(keys), "left_anti")
+        stored = self.read().where(within).select(*[F.col(key).alias(f"_{key}") for key in keys])
+        same = all_of(F.col(key).eqNullSafe(F.col(f"_{key}")) for key in keys)
+        return rows.join(stored, same, "left_anti")
 
     def insert_once(self, rows: DataFrame, keys: Sequence[str], time: str) -> None:
         """Add those of `rows` whose `keys` are new. A key must always come with the same `time`."""
@@ -160,6 +208,51 @@ class Table:
         self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {sql_string(location)}")
 
 
+class EditableTable(Table):
+    """A table whose rows can be changed at the cost of the files that hold them.
+
+    A change is staged beside the table, and takes effect when its journal is noted in the catalog.
+    New files then move in before old ones move out. If that is interrupted, plain SQL may see some
+    rows twice but misses none, until the next `read` finishes the journal.
+    """
+
+    def read(self) -> DataFrame:
+        """The rows stored now, once an interrupted change is complete."""
+        self._finish_journal()
+        return super().read()
+
+    def located(self, files: Sequence[str] | None = None) -> DataFrame:
+        """The table's rows, or only those of `files`, with their `_file` and `_row` in it."""
+        everything = self.read()
+        if files is None:
+            return _with_origin(everything)
+        if not files:
+            return _with_origin(everything).limit(0)
+        location, reader = self._location(), self.spark.read.schema(everything.schema)
+        return _with_origin(reader.parquet(*[f"{location}/{unquote(name)}" for name in files]))
+
+    def exchange(self, files: Sequence[str], rows: DataFrame) -> None:
+        """Put `rows` in the place of all that `files` hold."""
+        self.commit(self.stage(rows, instead_of=files))
+
+    def commit(self, change: Change, *companions: Change) -> None:
+        """Apply a change of this table, together with any staged for other tables: all or none."""
+        self._finish_journal()
+        moves = [move for part in (change, *companions) for move in part.moves]
+        journal = f"{change.folder}/journal.json"
+        Files(self.spark).write_text(journal, json.dumps(moves))
+        self.note(JOURNAL_PROPERTY, journal)
+        self._finish_journal()
+
+    def _finish_journal(self) -> None:
+        if journal := self.noted(JOURNAL_PROPERTY):
+            files = Files(self.spark)
+            for source, target in json.loads(files.read_text(journal)):
+                files.move(source, target)
+            self.note(JOURNAL_PROPERTY, "")
+            self.spark.catalog.refreshTable(self.name)
+
+
 class KeyedTable:
     """A table with one row per key that takes upserts at the cost of the changed rows alone.
 

@@ -14,9 +14,10 @@ from scorekeep.jobs import deliveries, loading, maintenance
 from scorekeep.jobs.assemble import assemble
 from scorekeep.jobs.intake import Batch, BatchLoad, Intake
 from scorekeep.jobs.rollup import WINDOW_KEY, WindowStatistics, falling_due
-from scorekeep.model import CHALLENGE, CURRENT
+from scorekeep.model import CHALLENGE, CURRENT, SLOT
 from scorekeep.operators.results import result_text
 from scorekeep.session import session_settings
+from scorekeep.sources.files import Files
 from scorekeep.sources.inputs import Inputs, on_track
 from scorekeep.sources.store import EvalStore, EvalTable
 from scorekeep.sources.tables import scratch_schema
@@ -36,8 +37,9 @@ from tests.support import (
 )
 
 
-def repair_names(table):
-    roster = frame(table.spark, "candidate_models", [candidate(name) for name in CANDIDATES])
+def repair_names(table, others=0):
+    names = [*CANDIDATES, *(f"other-{number}" for number in range(others))]
+    roster = frame(table.spark, "candidate_models", [candidate(name) for name in names])
     return maintenance.repair_model_names(table, roster)
 
 
@@ -126,12 +128,14 @@ def test_reloading_gives_the_same_tables_whatever_was_there(spark, schema, awkwa
 
 
 def test_repeating_an_upsert_changes_nothing(spark, schema, awkward):
-    store, outcomes = EvalStore(spark, schema), []
+    store, outcomes, files = EvalStore(spark, schema), [], []
     store.copy_from(awkward.evaluations())
     for _ in range(2):
         merged = deliveries.upsert_deliveries(store, awkward.table("incoming_evals"))
         outcomes.append(contents(store.read()))
+        files.append(sorted(store.read().inputFiles()))
     assert_same_rows(*outcomes)
+    assert files[0] == files[1]
     assert merged.where("action = 'inserted'").isEmpty()
 
 
@@ -145,20 +149,40 @@ def test_a_second_maintenance_run_finds_and_writes_nothing(spark, schema, awkwar
     assert sorted(table.read().inputFiles()) == sorted(files)
 
 
-@pytest.mark.parametrize("job", REPAIRS)
-def test_repairs_leave_the_same_rows_when_they_find_too_many_to_broadcast(
-    spark, awkward, monkeypatch, job
-):
-    outcomes = []
-    for limit in (maintenance.MAX_BROADCAST_IDS, 0):
-        monkeypatch.setattr(maintenance, "MAX_BROADCAST_IDS", limit)
-        rows = awkward.table(CHALLENGE.table)
-        table = challenge_table(spark, scratch_schema(spark), rows, as_text=False)
+@pytest.mark.parametrize("job", MAINTENANCE)
+def test_repeated_and_missing_ids_do_not_change_which_rows_stay(spark, awkward, job):
+    rows, outcomes = awkward.table(CHALLENGE.table).repartition(3, "id"), []
+    for number in (F.col("id"), F.col("id") % 3):
+        renumbered = rows.withColumn("id", F.when(F.col("id") % 5 != 0, number))
+        table = challenge_table(spark, scratch_schema(spark), renumbered, as_text=False)
         job(table)
-        outcomes.append(contents(table.read()))
+        left = contents(table.read().drop("id"))
+        outcomes.append(rows_of(table.read().select(*SLOT)) if job is REPAIRS[0] else left)
     assert_same_rows(*outcomes)
 
 
+def upsert_one(table):
+    incoming = frame(table.spark, "incoming_evals", [delivery(1, CHALLENGE, test_set_size=1)])
+    deliveries.upsert_deliveries(EvalStore(table.spark, table.schema), incoming)
+
+
+@pytest.mark.parametrize(
+    "job", [*REPAIRS, partial(maintenance.archive, before=START + HOUR), upsert_one]
+)
+def test_a_change_leaves_the_other_files_alone(spark, schema, job):
+    sound = [evaluation(CHALLENGE, period, id=period) for period in range(1, 30)]
+    rows = frame(spark, CHALLENGE.table, sound).repartition(5, "id")
+    table = challenge_table(spark, schema, rows, as_text=True)
+    bystanders = set(table.read().inputFiles())
+    wrong = result_json([entry("AVA.1", 0.5, min=0.4, max=0.6)], winner="nobody")
+    twins = [evaluation(CHALLENGE, id=number, eval_json=wrong) for number in (50, 51)]
+    table.insert(frame(spark, CHALLENGE.table, twins).coalesce(1))
+    before = set(table.read().inputFiles())
+    job(table)
+    assert before & set(table.read().inputFiles()) == bystanders
+    assert table.read().where("id < 50").count() == len(sound) and table.backups() == []
+
+
 @pytest.mark.parametrize("job", CORRECTIONS)
 def test_corrections_touch_only_the_results_they_report(spark, schema, awkward, job):
     table = challenge_table(spark, schema, awkward.table(CHALLENGE.table), as_text=True)
@@ -195,7 +219,7 @@ def test_respelling_changes_only_names_that_mean_a_candidate(spark, schema):
     texts = map(json.dumps, results("AVA.1", " bo_2"))
     rows = [evaluation(CHALLENGE, id=n, eval_json=text) for n, text in enumerate(texts)]
     table = challenge_table(spark, schema, frame(spark, CHALLENGE.table, rows), as_text=False)
-    assert repair_names(table).count() == 3
+    assert repair_names(table, others=1001).count() == 3
     stored = [json.loads(row["eval_json"]) for row in contents(table.read().orderBy("id"))]
     assert stored == results("ava-1", "bo-2")
 
@@ -213,7 +237,7 @@ def test_a_move_completes_after_a_stop_without_doubling(
     table = challenge_table(spark, schema, awkward.table(CHALLENGE.table), as_text=True)
     original = contents(table.read())
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(EvalTable, "replace", stop)
+        patch.setattr(EvalTable, "exchange", stop)
         job(table)
     assert_same_rows(contents(table.read()), original)
 
@@ -258,14 +282,23 @@ def test_a_batch_load_resumes_after_the_last_noted_batch(spark, schema):
     assert len({row.id for row in taken} - {None}) == 5
 
 
-def test_intake_completes_a_batch_that_reached_only_some_tables(spark, schema, monkeypatch):
+@pytest.mark.parametrize("stop_at", [f"{CHALLENGE.table}/", "_receipts/"])
+def test_intake_completes_a_batch_that_reached_only_some_tables(
+    spark, schema, monkeypatch, stop_at
+):
+    move = Files.move
+
+    def move_or_stop(files, source, target):
+        return stop() if stop_at in target else move(files, source, target)
+
     rows = [delivery(1), delivery(2, CHALLENGE), delivery(3, type=None)]
     incoming, intake = frame(spark, "incoming_evals", rows), Intake(spark, schema)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(intake.store[CHALLENGE], "append", stop)
+        patch.setattr(Files, "move", move_or_stop)
         intake.take(incoming)
     intake.take(incoming)
     assert Counter(row.delivery_id for row in intake.read().collect()) == {1: 1, 2: 1, 3: 1}
+    assert intake.store.read().count() == 2
 
 
 @pytest.mark.parametrize(

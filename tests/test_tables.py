@@ -2,6 +2,7 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import pytest
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from scorekeep.model import CHALLENGE, CURRENT, TASK_TYPES
 from scorekeep.session import CHECKPOINT_SETTING, scratch_folder, shared_folder
 from scorekeep.sources.exports import publish_export
+from scorekeep.sources.files import Files
 from scorekeep.sources.inputs import MAX_LISTED_MODELS, model_names, on_track
 from scorekeep.sources.store import EvalStore
 from scorekeep.sources.tables import KeyedTable, Table
@@ -126,6 +128,30 @@ def test_the_backup_of_a_stopped_replace_can_be_dropped(
     assert ids(table) == list(range(rows_left))
 
 
+@pytest.mark.parametrize(
+    "step, calls, takes_effect",
+    [("data_files", 0, False), ("write_text", 0, False), *(("move", n, True) for n in range(3))],
+)
+def test_an_exchange_stopped_at_any_step_loses_no_row_and_is_all_or_nothing(
+    spark, table, monkeypatch, step, calls, takes_effect
+):
+    table.insert(evals(spark, 10).repartition(2, "id"))
+    allowed, proceed = iter(range(calls)), getattr(Files, step)
+
+    def proceed_or_stop(*arguments):
+        if next(allowed, None) is None:
+            raise InterruptedError
+        return proceed(*arguments)
+
+    files = [path.name for path in files_of(table.read())]
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Files, step, proceed_or_stop)
+        table.exchange(files, table.located(files).where("id < 4").coalesce(1))
+    spark.catalog.refreshTable(table.name)
+    assert {row.id for row in spark.table(table.name).select("id").collect()} >= {0, 1, 2, 3}
+    assert ids(table) == list(range(4 if takes_effect else 10)) and table.last_id() == 9
+
+
 def test_a_failed_replace_loses_nothing(spark, table):
     table.insert(evals(spark, 10))
     failing = F.when(F.col("id") < 5, F.col("type")).otherwise(F.raise_error("disk full"))
@@ -183,6 +209,16 @@ def test_a_new_export_replaces_the_old_and_touches_nothing_else(spark, schema, t
     assert bystander.exists()
 
 
+def test_a_stopped_export_leaves_the_last_one_in_service(spark, schema, tmp_path, monkeypatch):
+    rows, name = spark.createDataFrame([("A", 1)], "type STRING, n INT"), f"{schema}.export"
+    publish_export(rows, name, str(tmp_path), "type")
+    stop = Mock(side_effect=InterruptedError)
+    monkeypatch.setattr(type(spark.catalog), "recoverPartitions", stop)
+    with pytest.raises(InterruptedError):
+        publish_export(rows.withColumn("n", F.lit(2)), name, str(tmp_path), "type")
+    assert spark.table(name).collect() == [("A", 1)]
+
+
 def test_an_export_never_takes_the_place_of_a_managed_table(spark, table, tmp_path):
     with pytest.raises(ValueError, match="not an export"):
         publish_export(evals(spark, 1), table.name, str(tmp_path), "type")
