@@ -68,6 +68,11 @@ def as_instant(time: Column) -> Column:
     return F.timestamp_micros(epoch_micros(time))
 
 
+def from_instant(time: Column) -> Column:
+    """A zoned timestamp as the zoneless one that means the same moment in UTC."""
+    return utc(EPOCH) + F.lit(MICROSECOND) * F.unix_micros(time)
+
+
 def window_start(time: Column, width: Span) -> Column:
     """The start of the tumbling window that holds `time`. Windows are counted from 1970."""
     return time - F.lit(MICROSECOND) * F.pmod(epoch_micros(time), micros(width))

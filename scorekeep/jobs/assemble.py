@@ -12,11 +12,11 @@ from scorekeep.operators.frames import small_groups
 from scorekeep.operators.ranking import latest_row
 
 
-def as_evaluations(slots: DataFrame, track: Track, entries: Column) -> DataFrame:
+def as_evaluations(slots: DataFrame, track: Track, entries: Column, panel: str) -> DataFrame:
     """Complete rows of a slot and its `test_set_size` to evaluations that list `entries`."""
     return (
         slots.select(*SLOT, "test_set_size", entries.alias("entries"))
-        .withColumn("eval_model", F.lit(JUDGE_PANEL_TEXT))
+        .withColumn("eval_model", F.lit(panel))
         .withColumn("eval_json", build_result(F.col("entries")))
         .withColumns(schedule_columns(track.window))
         .drop("entries")
@@ -34,11 +34,12 @@ def final_results(results: DataFrame, track: Track) -> DataFrame:
     return last.where(has_numbers & present("model_name", "test_set_size", "task_duration_sec"))
 
 
-def assemble(results: DataFrame, track: Track) -> DataFrame:
+def assemble(results: DataFrame, track: Track, panel: str = JUDGE_PANEL_TEXT) -> DataFrame:
     """One evaluation per slot of `track` that has a complete result, ready to be appended.
 
     Statistics are clamped and rounded first, so the winner follows from the values as stored. A
-    challenge lists every model that reported; the current track lists the first only.
+    challenge lists every model that reported; the current track lists the first only. `panel` is
+    the list of judges as it is to be stored.
     """
     lowest, highest = SCORE_RANGE
     entry = F.struct(
@@ -56,4 +57,4 @@ def assemble(results: DataFrame, track: Track) -> DataFrame:
         .agg(lineup.alias("lineup"))
         .withColumn("test_set_size", F.array_max("lineup.test_set_size"))
     )
-    return as_evaluations(slots, track, F.col("lineup.entry"))
+    return as_evaluations(slots, track, F.col("lineup.entry"), panel)

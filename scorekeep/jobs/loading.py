@@ -11,7 +11,7 @@ from scorekeep.analysis.coverage import missing_slots
 from scorekeep.analysis.validation import load_summary
 from scorekeep.functions.times import extent, within_extent
 from scorekeep.jobs.assemble import assemble
-from scorekeep.model import SLOT, Track
+from scorekeep.model import JUDGE_PANEL_TEXT, SLOT, Track
 from scorekeep.operators.frames import union_all
 from scorekeep.session import materialize_and_measure
 from scorekeep.sources.inputs import on_track
@@ -49,7 +49,9 @@ def load_and_check(
     return LoadReport(loaded, load_summary(store.read(), suites))
 
 
-def backfill(store: EvalStore, results: DataFrame, suites: DataFrame) -> DataFrame:
+def backfill(
+    store: EvalStore, results: DataFrame, suites: DataFrame, panel: str = JUDGE_PANEL_TEXT
+) -> DataFrame:
     """Assemble `results` for the planned slots that have no row yet, and return the rows added.
 
     Unlike a load this may be repeated: a slot that has a row is never filled again.
@@ -61,7 +63,7 @@ def backfill(store: EvalStore, results: DataFrame, suites: DataFrame) -> DataFra
     in_reach = results.where(within_extent("test_set_from", periods))
 
     def fill(table: EvalTable) -> DataFrame:
-        evals = on_track(assemble(in_reach, table.track), table.track)
+        evals = on_track(assemble(in_reach, table.track, panel), table.track)
         appended = table.append(evals.join(gaps, ["track", *SLOT], "left_semi"))
         return on_track(table.read().where(F.col("id") > appended.after_id), table.track)
 

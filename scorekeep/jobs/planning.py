@@ -1,39 +1,12 @@
-"""Laying out the suites' plans as slots, drawing their line-ups and making sample results."""
+"""Laying out the suites' plans as slots and drawing their line-ups."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from scorekeep.functions.draws import draw_integer
-from scorekeep.functions.numbers import from_hundredths
 from scorekeep.functions.times import schedule_columns, track_setting, track_window
-from scorekeep.jobs.assemble import as_evaluations
-from scorekeep.model import DURATION_RANGE, SLOT, TASK_TYPES, TEST_SET_SIZE_RANGE, TRACKS, Track
+from scorekeep.model import SLOT, TASK_TYPES, TRACKS
 from scorekeep.operators.grid import planned_periods
 from scorekeep.operators.sampling import with_distinct_draws
-from scorekeep.sources.inputs import model_names
-
-# Plausible statistics for sample data, in hundredths. Together they stay inside the score scale.
-SAMPLE_AVG = (300, 450)
-SAMPLE_GAP_TO_MIN = (30, 80)
-SAMPLE_GAP_TO_MAX = (20, 50)
-SAMPLE_STD = (20, 80)
-
-
-def _slots_with_picks(
-    suites: DataFrame, roster: list[str], tracks: tuple[Track, ...], seed: int
-) -> DataFrame:
-    """Every planned slot with its `picks`, as places in `roster`, and a `key` for more draws."""
-    slots = (
-        planned_periods(suites, tracks)
-        .withColumn("type", F.explode(F.lit(list(TASK_TYPES))))
-        .withColumn("key", F.xxhash64(F.lit(seed).cast("bigint"), "track", *SLOT))
-    )
-    places = max(track.lineup_size for track in tracks)
-    return with_distinct_draws(slots, "picks", F.col("key"), places, len(roster))
-
-
-def _name_of(pick: Column, roster: list[str]) -> Column:
-    return F.get(F.lit(roster).cast("array<string>"), pick)
 
 
 def plan_runs(suites: DataFrame, candidates: DataFrame, seed: int = 0) -> DataFrame:
@@ -41,46 +14,19 @@ def plan_runs(suites: DataFrame, candidates: DataFrame, seed: int = 0) -> DataFr
 
     Models are drawn uniformly and without replacement; `model_name` is null once they run out.
     """
-    roster = model_names(candidates)
+    slots = (
+        planned_periods(suites)
+        .withColumn("type", F.explode(F.lit(list(TASK_TYPES))))
+        .withColumn("key", F.xxhash64(F.lit(seed).cast("bigint"), "track", *SLOT))
+    )
+    places = max(track.lineup_size for track in TRACKS)
     lineup = F.slice("picks", 1, track_setting(lambda track: track.lineup_size))
+    pick = F.row_number().over(Window.orderBy("model_name")) - 1
+    planned = ["track", *SLOT, "test_set_to", "created_at"]
     return (
-        _slots_with_picks(suites, roster, TRACKS, seed)
+        with_distinct_draws(slots, "picks", F.col("key"), places, candidates.count())
         .withColumns(schedule_columns(track_window()))
-        .select("track", *SLOT, "test_set_to", "created_at", F.posexplode(lineup))
-        .withColumns({"pos": F.col("pos") + 1, "model_name": _name_of(F.col("col"), roster)})
-        .drop("col")
-    )
-
-
-def _sample_entry(model: Column, key: Column) -> Column:
-    avg = draw_integer(key, "avg", *SAMPLE_AVG)
-    return F.struct(
-        model.alias("model_name"),
-        from_hundredths(avg).alias("avg"),
-        from_hundredths(avg - draw_integer(key, "min", *SAMPLE_GAP_TO_MIN)).alias("min"),
-        from_hundredths(avg + draw_integer(key, "max", *SAMPLE_GAP_TO_MAX)).alias("max"),
-        from_hundredths(draw_integer(key, "std", *SAMPLE_STD)).alias("std"),
-        draw_integer(key, "duration", *DURATION_RANGE).alias("task_duration_sec"),
-    )
-
-
-def sample_evaluations(
-    suites: DataFrame, candidates: DataFrame, track: Track, seed: int = 0
-) -> DataFrame:
-    """Invented evaluations for every planned slot of `track`, to build dashboards and tests on.
-
-    They follow the line-ups of `plan_runs` for the same seed and pass every validation rule.
-    Without candidates there are none.
-    """
-    roster = model_names(candidates)
-    if not roster:
-        suites = suites.limit(0)
-    key = F.col("key")
-    entries = [
-        _sample_entry(_name_of(F.col("picks")[place], roster), F.xxhash64(key, F.lit(place)))
-        for place in range(track.lineup_size)
-    ]
-    slots = _slots_with_picks(suites, roster, (track,), seed).withColumn(
-        "test_set_size", draw_integer(key, "size", *TEST_SET_SIZE_RANGE)
+        .select(*planned, F.posexplode(lineup).alias("place", "pick"))
+        .join(candidates.select("model_name", pick.alias("pick")), "pick", "left")
+        .select(*planned, (F.col("place") + 1).alias("pos"), "model_name")
     )
-    return as_evaluations(slots, track, F.slice(F.array(*entries), 1, len(roster)))

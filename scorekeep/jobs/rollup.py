@@ -15,14 +15,21 @@ from scorekeep.functions.times import (
     within_extent,
 )
 from scorekeep.jobs.assemble import as_evaluations
-from scorekeep.model import CREATION_DELAY, CURRENT, ENTRY_FIELDS, SLOT, TRACK_NAMES, Track
+from scorekeep.model import (
+    CREATION_DELAY,
+    CURRENT,
+    ENTRY_FIELDS,
+    JUDGE_PANEL_TEXT,
+    SLOT,
+    TRACK_NAMES,
+    Track,
+)
 from scorekeep.operators.scores import (
     counted_scores,
     in_test_sets,
     is_late_score,
     moments,
     sums,
-    valid_scores,
     with_statistics,
 )
 from scorekeep.session import materialize, materialize_and_measure
@@ -45,31 +52,35 @@ def falling_due(scores: DataFrame, track: Track, since: datetime, until: datetim
     return scores.where((time >= first_window_due(since)) & (time < first_window_due(until)))
 
 
-def roll_up(scores: DataFrame, track: Track) -> DataFrame:
+def roll_up(scores: DataFrame, track: Track, panel: str = JUDGE_PANEL_TEXT) -> DataFrame:
     """One evaluation per test set of `track` that has a valid score, ready to be appended.
 
     A challenge lists every model that was scored, by name. The current track lists only the model
-    that served, which is the one with most scores. A test set is first reduced to one row per
-    model, so its size never reaches a single task.
+    that served, which is the one with most scores. One pass reduces a test set to a row per model
+    and a row per item, and the items are counted where they land, so its size never reaches a task.
     """
-    on_track = in_test_sets(scores, track)
-    models = with_statistics(
-        counted_scores(on_track, *SLOT, "model_name", "duration_sec")
-        .groupBy(*SLOT, "model_name")
-        .agg(*moments())
+    counted = counted_scores(
+        in_test_sets(scores, track), *SLOT, "item_id", "model_name", "duration_sec"
+    )
+    levels = [[*SLOT, "model_name"], [*SLOT, "item_id"]]
+    parts = counted.groupingSets(levels, *SLOT, "model_name", "item_id").agg(
+        *moments(), (F.grouping("item_id") == 1).alias("is_model")
     )
-    entry = F.struct(*ENTRY_FIELDS)
+
+    def of_models(value: Column) -> Column:
+        return F.when(F.col("is_model"), value)
+
+    entry = of_models(F.struct(*ENTRY_FIELDS))
     if track == CURRENT:
-        entries = F.array(F.min_by(entry, F.struct(-F.col("scores"), "model_name")))
+        entries = F.array(F.min_by(entry, of_models(F.struct(-F.col("scores"), "model_name"))))
     else:
         entries = F.sort_array(F.collect_list(entry))
-    sizes = (
-        valid_scores(on_track)
+    slots = (
+        with_statistics(parts)
         .groupBy(*SLOT)
-        .agg(F.count_distinct("item_id").cast("int").alias("test_set_size"))
+        .agg(entries.alias("entries"), F.count("item_id").cast("int").alias("test_set_size"))
     )
-    slots = models.groupBy(*SLOT).agg(entries.alias("entries")).join(sizes, list(SLOT))
-    return as_evaluations(slots, track, F.col("entries"))
+    return as_evaluations(slots, track, F.col("entries"), panel)
 
 
 class WindowStatistics:

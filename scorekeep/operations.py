@@ -1,6 +1,7 @@
 """The jobs as they are run on live tables. Each takes a session and the tables' catalog schema.
 
-`inputs` is a folder of input tables, or `catalog:<schema>`.
+`inputs` is a folder of input tables, or `catalog:<schema>`. `panel` is the list of judges that a
+load stamps on its rows, written as it is to be stored.
 """
 
 from datetime import datetime, timezone
@@ -11,12 +12,12 @@ from pyspark.sql import functions as F
 
 from scorekeep.analysis.overview import table_summary
 from scorekeep.functions.times import END_OF_TIME, EPOCH, utc
-from scorekeep.jobs import deliveries, loading, maintenance, planning, rollup
+from scorekeep.jobs import deliveries, loading, maintenance, rollup
 from scorekeep.jobs.assemble import assemble
 from scorekeep.jobs.export import export_entries
 from scorekeep.jobs.ingest import LineIngest
 from scorekeep.jobs.intake import BatchLoad
-from scorekeep.model import FIRST_PERIOD, FULL_PLAN_PERIODS, Track
+from scorekeep.model import JUDGE_PANEL_TEXT, Track
 from scorekeep.sources.inputs import SCHEMAS, Inputs
 from scorekeep.sources.store import EvalStore
 from scorekeep.streaming.deliveries import ContinuousIntake, LatestWinners
@@ -29,38 +30,20 @@ def create(spark: SparkSession, schema: str) -> None:
     EvalStore(spark, schema).create()
 
 
-def sample(
-    spark: SparkSession,
-    schema: str,
-    models: str,
-    periods: int = FULL_PLAN_PERIODS,
-    start: datetime = FIRST_PERIOD,
-    suite_id: int = 1,
-    seed: int = 0,
-) -> DataFrame:
-    """Append one suite of invented evaluations of the comma-separated `models`, and check it."""
-    plan = spark.range(1, numPartitions=1).select(
-        F.lit(suite_id).cast("bigint").alias("suite_id"),
-        utc(start).alias("start_time"),
-        F.lit(periods).alias("num_periods"),
-    )
-    candidates = spark.createDataFrame([(name,) for name in set(models.split(","))], ["model_name"])
-    samples = partial(planning.sample_evaluations, plan, candidates, seed=seed)
-    return loading.load_and_check(schema, samples, plan).checks.where(F.col("suite_id") == suite_id)
-
-
-def load(spark: SparkSession, schema: str, inputs: str) -> DataFrame:
+def load(spark: SparkSession, schema: str, inputs: str, panel: str = JUDGE_PANEL_TEXT) -> DataFrame:
     """Append the evaluations assembled from `model_results`, and check every suite."""
     source = Inputs(spark, inputs)
-    evaluations = partial(assemble, source.table("model_results"))
+    evaluations = partial(assemble, source.table("model_results"), panel=panel)
     return loading.load_and_check(schema, evaluations, source.table("eval_suites")).checks
 
 
-def backfill(spark: SparkSession, schema: str, inputs: str) -> DataFrame:
+def backfill(
+    spark: SparkSession, schema: str, inputs: str, panel: str = JUDGE_PANEL_TEXT
+) -> DataFrame:
     """Fill the empty planned slots from `model_results`, and count the rows added per suite."""
     source, store = Inputs(spark, inputs), EvalStore(spark, schema)
-    added = loading.backfill(store, source.table("model_results"), source.table("eval_suites"))
-    return added.groupBy("track", "suite_id").count()
+    results, suites = source.table("model_results"), source.table("eval_suites")
+    return loading.backfill(store, results, suites, panel).groupBy("track", "suite_id").count()
 
 
 def roll_up(
@@ -69,13 +52,14 @@ def roll_up(
     inputs: str,
     since: datetime = EPOCH,
     until: datetime = END_OF_TIME,
+    panel: str = JUDGE_PANEL_TEXT,
 ) -> DataFrame:
     """Append the evaluations due from `since` to `until`, rolled up from `judge_scores`."""
     source = Inputs(spark, inputs)
     scores = source.table("judge_scores")
 
     def evaluations(track: Track) -> DataFrame:
-        return rollup.roll_up(rollup.falling_due(scores, track, since, until), track)
+        return rollup.roll_up(rollup.falling_due(scores, track, since, until), track, panel)
 
     return loading.load_and_check(schema, evaluations, source.table("eval_suites")).checks
 
@@ -94,7 +78,7 @@ def upsert(spark: SparkSession, schema: str, inputs: str) -> DataFrame:
 
 
 def catch_up(spark: SparkSession, schema: str, inputs: str, days_per_batch: int = 1) -> None:
-    """Store `incoming_evals` exactly once, from the last day loaded up to yesterday."""
+    """Store `incoming_evals` exactly once, up to yesterday. Late ones reopen their day."""
     midnight = datetime.now(timezone.utc).replace(hour=0, minute=0, second=0, microsecond=0)
     incoming = Inputs(spark, inputs).table("incoming_evals")
     finished = incoming.where(F.col("received_at") < utc(midnight))

@@ -1,23 +1,21 @@
 """The grid of periods that the suites plan."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorekeep.functions.times import track_window
-from scorekeep.model import TRACKS, Track
+from scorekeep.model import TRACKS
 from scorekeep.operators.frames import spread
 
 PERIODS_PER_CHUNK = 1024
 
 
-def on_every_track(suites: DataFrame, tracks: Sequence[Track] = TRACKS) -> DataFrame:
+def on_every_track(suites: DataFrame) -> DataFrame:
     """One row per suite and track."""
-    return suites.withColumn("track", F.explode(F.lit([track.name for track in tracks])))
+    return suites.withColumn("track", F.explode(F.lit([track.name for track in TRACKS])))
 
 
-def planned_periods(suites: DataFrame, tracks: Sequence[Track] = TRACKS) -> DataFrame:
+def planned_periods(suites: DataFrame) -> DataFrame:
     """`track`, `suite_id` and `test_set_from` of every planned period.
 
     The plans are tiny beside the grid they describe, so they are cut into chunks and dealt out
@@ -25,7 +23,7 @@ def planned_periods(suites: DataFrame, tracks: Sequence[Track] = TRACKS) -> Data
     """
     last_period = F.col("num_periods").cast("bigint") - 1
     chunk_starts = F.sequence(F.lit(0), last_period, F.lit(PERIODS_PER_CHUNK))
-    chunks = on_every_track(suites.where(F.col("num_periods") > 0), tracks).withColumn(
+    chunks = on_every_track(suites.where(F.col("num_periods") > 0)).withColumn(
         "chunk", F.explode(chunk_starts)
     )
     periods = F.sequence("chunk", F.least(F.col("chunk") + PERIODS_PER_CHUNK - 1, last_period))

@@ -11,7 +11,7 @@ from scorekeep.functions.times import track_setting
 from scorekeep.jobs import deliveries, loading, planning
 from scorekeep.jobs.assemble import assemble
 from scorekeep.jobs.ingest import LineIngest
-from scorekeep.jobs.intake import Batch, BatchLoad, delivery_days
+from scorekeep.jobs.intake import Batch, BatchLoad, deliveries_per_day
 from scorekeep.jobs.rollup import WindowStatistics, roll_up
 from scorekeep.model import CHALLENGE, CURRENT, ENTRY_FIELDS, SLOT, Track
 from scorekeep.operators.results import flat_entries, unpack
@@ -101,21 +101,6 @@ def plan_eval_runs(spark: SparkSession, sf_dir: str, seed: int = 0) -> DataFrame
     return planning.plan_runs(inputs.table("eval_suites"), inputs.table("candidate_models"), seed)
 
 
-def generate_sample_evals(
-    spark: SparkSession, sf_dir: str, schema: str | None = None, seed: int = 0
-) -> DataFrame:
-    """Fill both tables with plausible sample evaluations for every planned slot."""
-    inputs = Inputs(spark, sf_dir)
-    suites, candidates = inputs.table("eval_suites"), inputs.table("candidate_models")
-    store = EvalStore(spark, schema or scratch_schema(spark))
-    store.on_each_table(
-        lambda table: loading.load(
-            table, planning.sample_evaluations(suites, candidates, table.track, seed)
-        )
-    )
-    return flat_entries(store.read()).select("track", *ENTRY_COLUMNS)
-
-
 def append_incoming_evals(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Append the deliveries to copies of the tables twice, and show which run added each row."""
     inputs = Inputs(spark, sf_dir)
@@ -165,7 +150,7 @@ def resume_batch_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load the deliveries in batches, stop inside one and resume; total the outcome per day."""
     incoming = Inputs(spark, sf_dir).table("incoming_evals")
     schema = scratch_schema(spark)
-    days = delivery_days(incoming)
+    days = sorted(deliveries_per_day(incoming))
     days_per_batch = max(1, (len(days) - 1) // (REHEARSED_BATCHES - 1))
 
     def stop_midway(batch: Batch) -> None:

@@ -2,16 +2,21 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from scorekeep.model import TRACKS, Track
+from scorekeep.functions.times import from_instant, utc
+from scorekeep.model import FIRST_PERIOD, FULL_PLAN_PERIODS, TRACKS, Track
 from scorekeep.operators.frames import spread_small_scan, union_all
 from scorekeep.operators.results import holds_variants
 
 CATALOG_PREFIX = "catalog:"
-MAX_LISTED_MODELS = 1000
+SOLE_SUITE = 1
+
+# Names that become constants of a plan are sent to every task, so their number is checked.
+ROSTER_SETTING = "spark.scorekeep.maxListedModels"
+MAX_LISTED_MODELS = 100_000
 
 
 def evaluation_schema(result_type: str) -> str:
@@ -54,6 +59,8 @@ class Inputs:
 
     That is either a folder that holds each as `<name>.parquet`, a file or a folder of files, or
     `catalog:<schema>` for the tables of a catalog schema, such as those that the jobs have stored.
+    There, times may carry a zone and `suite_id` may be missing: all rows then belong to one suite,
+    which without a table of suites has the standard plan.
     """
 
     spark: SparkSession
@@ -62,10 +69,30 @@ class Inputs:
     def table(self, name: str) -> DataFrame:
         """The input table `name`."""
         if self.place.startswith(CATALOG_PREFIX):
-            table = self.spark.table(f"{self.place.removeprefix(CATALOG_PREFIX)}.{name}")
-            return table.select(*StructType.fromDDL(SCHEMAS[name]).names)
+            return self._catalog_table(name)
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.place}/{name}.parquet")
 
+    def _catalog_table(self, name: str) -> DataFrame:
+        full_name = f"{self.place.removeprefix(CATALOG_PREFIX)}.{name}"
+        if name == "eval_suites" and not self.spark.catalog.tableExists(full_name):
+            table = self.spark.range(1, numPartitions=1).select(
+                F.lit(None).cast("string").alias("suite_name"),
+                utc(FIRST_PERIOD).alias("start_time"),
+                F.lit(FULL_PLAN_PERIODS).alias("num_periods"),
+            )
+        else:
+            table = self.spark.table(full_name)
+        types = dict(table.dtypes)
+
+        def declared(column: str) -> Column:
+            if column == "suite_id" and column not in types:
+                return F.lit(SOLE_SUITE).cast("bigint").alias(column)
+            if types.get(column) == "timestamp":
+                return from_instant(F.col(column)).alias(column)
+            return F.col(column)
+
+        return table.select(*map(declared, StructType.fromDDL(SCHEMAS[name]).names))
+
     def evaluations(self) -> DataFrame:
         """The evaluations of both tracks, told apart by a `track` column."""
         return union_all(on_track(self.table(track.table), track) for track in TRACKS)
@@ -85,10 +112,11 @@ def on_track(rows: DataFrame, track: Track) -> DataFrame:
 
 
 def model_names(models: DataFrame) -> list[str]:
-    """The sorted names of a roster of models, for use as constants in a plan."""
-    rows = models.select("model_name").limit(MAX_LISTED_MODELS + 1).collect()
-    if len(rows) > MAX_LISTED_MODELS:
-        raise ValueError(f"a roster may list at most {MAX_LISTED_MODELS} models")
+    """The sorted names of a roster, for lookups inside a row and for vectors over the models."""
+    limit = int(models.sparkSession.conf.get(ROSTER_SETTING, str(MAX_LISTED_MODELS)))
+    rows = models.select("model_name").limit(limit + 1).collect()
+    if len(rows) > limit:
+        raise ValueError(f"a roster may list at most {limit} models; raise {ROSTER_SETTING}")
     return sorted(row.model_name for row in rows)
 
 

@@ -1,4 +1,4 @@
-"""Planned runs and sample evaluations, and the validation rules on tables broken in one place."""
+"""Planned runs, and the validation rules on tables broken in one place."""
 
 import json
 import math
@@ -9,12 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from scorekeep.analysis import overview, validation
-from scorekeep.jobs.planning import plan_runs, sample_evaluations
+from scorekeep.jobs.planning import plan_runs
 from scorekeep.model import CHALLENGE, CREATION_DELAY, CURRENT, SLOT, TASK_TYPES, TRACKS
 from scorekeep.operators.frames import union_all
 from scorekeep.plans import loads
 from scorekeep.sources.inputs import on_track
 from tests.brute_force import grouped
+from tests.samples import sample_evaluations
 from tests.support import (
     MINUTE,
     START,
@@ -84,25 +85,10 @@ def test_places_stay_empty_once_candidates_run_out(suites, candidates, size):
     assert all((row.model_name is None) == (row.pos > size) for row in plan)
 
 
-def test_stored_samples_follow_the_plan_with_plausible_statistics(spark, data_dir):
-    entries = loads.generate_sample_evals(spark, data_dir).withColumnRenamed("entry_no", "pos")
-    plan = loads.plan_eval_runs(spark, data_dir)
-    assert_same_rows(rows_of(entries.select(*plan.columns)), rows_of(plan))
-
-    table = entries.toPandas()
-    spans = {
-        (3.0, 4.5): table["avg"],
-        (0.3, 0.8): table["avg"] - table["min"],
-        (0.2, 0.5): table["max"] - table["avg"],
-        (0.2, 0.8): table["std"],
-        (10, 300): table["task_duration_sec"],
-    }
-    for span, values in spans.items():
-        assert (values.min(), values.max()) == pytest.approx(span)
-    order = ["avg", "std", "task_duration_sec", "pos"]
-    ranked = table.sort_values(order, ascending=[False, True, True, True])
-    best = ranked.drop_duplicates(["track", "id"])
-    assert (best.model_name == best.win_model).all() and len(best) == (table.pos == 1).sum()
+def test_a_plan_draws_from_a_roster_of_any_size(spark, suites):
+    roster = spark.range(200_000).selectExpr("string(id) AS model_name")
+    drawn = {int(row.model_name) for row in plan_runs(suites, roster).collect()}
+    assert len(drawn) > 2900 and max(drawn) > 190_000
 
 
 def test_a_full_plan_gives_500_rows_per_track(samples):

@@ -7,14 +7,17 @@ from pyspark.sql import functions as F
 
 from scorekeep import operations
 from scorekeep.cli import main
+from scorekeep.jobs.intake import Intake
 from scorekeep.model import CHALLENGE, CURRENT, TRACKS
 from scorekeep.operators.results import with_result
 from scorekeep.plans import all_queries, checks, sql_for, streams
+from scorekeep.session import session_settings
 from scorekeep.sources.inputs import SCHEMAS, Inputs
 from scorekeep.sources.lines import write_lines
 from scorekeep.sources.store import EvalStore
 from scorekeep.sources.tables import scratch_schema
 from tests import awkward
+from tests.samples import load_samples
 from tests.support import (
     HOUR,
     START,
@@ -47,7 +50,6 @@ READERS_OF_RESULTS = [
     "latest_known_winner",
     "export_flat_entries",
 ]
-MODELS = ",".join(f"m{n}" for n in range(22))
 
 
 @pytest.fixture(scope="module")
@@ -75,7 +77,7 @@ def test_stored_variants_give_the_same_answers_as_text(spark, twins, name):
 
 def test_sample_tables_are_sound_until_they_are_loaded_twice(spark, schema):
     def verdicts():
-        report = operations.sample(spark, schema, MODELS).collect()
+        report = load_samples(spark, schema).collect()
         return {(row.row_count, row.unique_times, row.row_count_ok, row.types_ok) for row in report}
 
     assert verdicts() == {(500, 125, True, True)}
@@ -95,7 +97,7 @@ def test_a_life_cycle_on_the_command_line(spark, schema, tmp_path, capsys):
 
     inputs = write_tables(tmp_path, incoming_evals=[delivery(1), delivery(2, period=9)])
     main(["tables", "create", schema])
-    main(["tables", "sample", schema, MODELS, "--periods", "3"])
+    load_samples(spark, schema, periods=3)
     main(["tables", "upsert", schema, inputs])
     main(["tables", "append", schema, inputs])
     main(["tables", "archive", schema, (START + HOUR).isoformat()])
@@ -132,7 +134,60 @@ def test_backfilled_tables_can_have_their_names_repaired(spark, schema, awkward_
 def test_catching_up_leaves_unfinished_days_for_later(spark, schema, tmp_path):
     incoming = [delivery(1), delivery(2, received_at=START.replace(year=2999))]
     operations.catch_up(spark, schema, write_tables(tmp_path, incoming_evals=incoming))
-    assert [row.delivery_id for row in spark.table(f"{schema}.{CURRENT.table}").collect()] == [1]
+    assert [row.delivery_id for row in Intake(spark, schema).read().collect()] == [1]
+    assert spark.table(f"{schema}.{CURRENT.table}").count() == 1
+
+
+def test_all_loaders_share_the_two_tables_before_and_after_a_drop(spark, schema, tmp_path_factory):
+    store = EvalStore(spark, schema)
+
+    def given(**tables):
+        return write_tables(tmp_path_factory.mktemp("inputs"), **tables)
+
+    def hours_added():
+        rows = store[CURRENT].read().drop("eval_json").collect()
+        assert len({row.id for row in rows}) == len(rows) and len(store[CURRENT].column_names) == 9
+        return sorted((row.test_set_from - START) // HOUR for row in rows if row.type == "MATCH")
+
+    operations.create(spark, schema)
+    load_samples(spark, schema, periods=1)
+    incoming = [delivery(1, period=1), delivery(2, period=30), delivery(3, type=None)]
+    operations.catch_up(spark, schema, given(incoming_evals=incoming), days_per_batch=2)
+    incoming.append(delivery(4, period=2))
+    operations.catch_up(spark, schema, given(incoming_evals=incoming))
+    assert hours_added() == [0, 1, 2, 30]
+
+    feed, progress = (str(tmp_path_factory.mktemp(name) / name) for name in ("feed", "progress"))
+    frame(spark, "incoming_evals", [*incoming, delivery(5, period=3)]).write.parquet(feed)
+    operations.follow_deliveries(spark, schema, feed, progress)
+    corrections = [delivery(6, period=1, test_set_size=7000), delivery(7, period=4)]
+    operations.upsert(spark, schema, given(incoming_evals=corrections))
+    scores = [score(1, 4, track="current", item_time=START + 5 * HOUR)]
+    operations.roll_up(spark, schema, given(judge_scores=scores), panel="['j0']")
+    assert hours_added() == [0, 1, 2, 3, 4, 5, 30]
+    assert store.read().where(F.col("eval_model") == "['j0']").count() == 1
+
+    store.drop()
+    operations.catch_up(spark, schema, given(incoming_evals=incoming), days_per_batch=2)
+    assert hours_added() == [1, 2, 30]
+    assert sorted(row.delivery_id for row in Intake(spark, schema).read().collect()) == [1, 2, 3, 4]
+
+
+def test_tables_with_zoned_times_and_no_suites_pass_the_checks_in_any_zone(spark, schema):
+    source = scratch_schema(spark)
+    load_samples(spark, source)
+    times = ["test_set_from", "test_set_to", "created_at"]
+    for table in EvalStore(spark, source).tables:
+        zoned = table.read().withColumns({name: F.col(name).cast("timestamp") for name in times})
+        zoned.drop("suite_id").write.saveAsTable(f"{schema}.{table.short_name}")
+    roster = frame(spark, "candidate_models", [candidate(f"m{n}") for n in range(22)])
+    roster.write.saveAsTable(f"{schema}.candidate_models")
+    with session_settings(spark, {"spark.sql.session.timeZone": "Asia/Seoul"}):
+        for query in (checks.validate_grid_rules, checks.validate_row_rules):
+            assert {row.violations for row in query(spark, f"catalog:{schema}").collect()} == {0}
+        results = checks.validate_result_rules(spark, f"catalog:{schema}")
+        assert results.where("violations > 0").isEmpty()
+        assert checks.missing_slots(spark, f"catalog:{schema}").isEmpty()
 
 
 def test_ingesting_a_folder_of_lines(spark, schema, tmp_path):
