@@ -1,23 +1,37 @@
-"""Bootstrap chances that each challenger would win on another draw of test items."""
+"""Bootstrap chances that each challenger would win on another draw of test items.
 
-from collections import defaultdict
-from collections.abc import Iterator
+A test set is cut into blocks of items, usually one. Each resample first shares its draws out among
+the blocks by a multinomial that all of them can compute alike, and each block then draws its share
+from its own items. Together that is exactly a draw with replacement of as many items as the test
+set has.
+"""
+
+from collections.abc import Iterator, Sequence
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from scorekeep.functions.numbers import mean_score
 from scorekeep.model import CHALLENGE, SLOT
 from scorekeep.operators.frames import spread
+from scorekeep.operators.hot_keys import with_group_summary
 from scorekeep.operators.scores import counted_scores, in_test_sets, sums
-from scorekeep.session import materialize, materialize_and_measure
+from scorekeep.session import materialize
 
 RESAMPLES = 1000
 ITEMS_PER_BLOCK = 2000
 TIE_MARGIN = 1e-11
 
+_OUTCOMES = (
+    "ARRAY<STRUCT<model_name: STRING, win_chance: DOUBLE, "
+    "total: ARRAY<DOUBLE>, weight: ARRAY<DOUBLE>>>"
+)
+
 
 def _score_grids(cells: pa.ListArray) -> Iterator[tuple[list[str], np.ndarray]]:
     """For each list of cells: its models, and an items x models grid with 0 for no score."""
@@ -34,70 +48,69 @@ def _score_grids(cells: pa.ListArray) -> Iterator[tuple[list[str], np.ndarray]]:
         yield names[model_codes].tolist(), grid
 
 
-def _times_drawn(items: int, resamples: int, seed: int) -> np.ndarray:
-    """An items x resamples grid: how often each resample draws each item."""
-    draws = np.random.default_rng([seed % 2**64, items]).integers(items, size=(items, resamples))
-    counts = np.bincount((draws * resamples + np.arange(resamples)).ravel(), minlength=draws.size)
-    return counts.reshape(draws.shape).astype(float)
+def times_drawn(sizes: Sequence[int], block: int, resamples: int, seed: int) -> np.ndarray:
+    """For one of the blocks of these `sizes`, how often each resample draws each of its items."""
+    items = sum(sizes)
+    together = np.random.default_rng([seed % 2**64, items, 0])
+    shares = together.multinomial(items, np.divide(sizes, items), resamples)[:, block]
+    alone = np.random.default_rng([seed % 2**64, items, 1 + block])
+    drawn = alone.integers(sizes[block], size=shares.sum())
+    cells = drawn * resamples + np.repeat(np.arange(resamples), shares)
+    return np.bincount(cells, minlength=sizes[block] * resamples).reshape(-1, resamples)
 
 
-def _chances(grid: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    means = (grid.T @ weights) / np.maximum(np.sign(grid.T) @ weights, 1)
+def _chances(totals: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    means = totals / np.maximum(weights, 1)
     leads = means >= means.max(axis=0) - TIE_MARGIN
     return (leads / leads.sum(axis=0)).mean(axis=1)
 
 
-def _in_blocks(cells: DataFrame, keys: list[str]) -> DataFrame:
+def _in_blocks(cells: DataFrame, items_per_block: int) -> DataFrame:
+    """One row per block: its `cells`, the `sizes` of its test set's blocks and its `place`."""
+    count = F.ceil(F.count("*") / items_per_block).alias("blocks")
     packed = F.collect_list(F.struct("item_id", "model_name", "item_score"))
-    return spread(cells, *keys).groupBy(*keys).agg(packed.alias("cells"))
-
-
-def _chances_in_one_block(cells: DataFrame, resamples: int, seed: int) -> DataFrame:
-    """Test sets of the same size share their draws, which cost far more than using them."""
-
-    @F.arrow_udf("array<struct<model_name: string, items: bigint, win_chance: double>>")
-    def resample(cells: pa.Array) -> pa.Array:
-        by_size, outcomes = defaultdict(list), [None] * len(cells)
-        for row, (models, grid) in enumerate(_score_grids(cells)):
-            by_size[len(grid)].append((row, models, grid))
-        for items, test_sets in by_size.items():
-            weights = _times_drawn(items, resamples, seed)
-            for row, models, grid in test_sets:
-                outcomes[row] = [
-                    {"model_name": model, "items": items, "win_chance": chance}
-                    for model, chance in zip(models, _chances(grid, weights))
-                ]
-        return pa.array(outcomes)
-
-    return _in_blocks(cells, [*SLOT]).select(*SLOT, F.inline(resample("cells")))
-
-
-def _chances_across_blocks(cells: DataFrame, resamples: int, seed: int) -> DataFrame:
-    """The Poisson bootstrap: each item's weight is drawn alone, so blocks need not confer."""
-
-    @F.arrow_udf("array<struct<model_name: string, total: array<double>, weight: array<double>>>")
-    def weigh(cells: pa.Array, keys: pa.Array) -> pa.Array:
-        outcomes = []
-        for (models, grid), key in zip(_score_grids(cells), keys.to_pylist()):
-            weights = np.random.default_rng(key).poisson(size=(len(grid), resamples)).astype(float)
-            parts = zip(models, grid.T @ weights, np.sign(grid.T) @ weights)
-            outcomes.append([dict(zip(("model_name", "total", "weight"), part)) for part in parts])
-        return pa.array(outcomes)
-
-    test_set = [*SLOT, "items"]
-    key = F.shiftrightunsigned(F.xxhash64(F.lit(seed).cast("bigint"), *SLOT, "block"), 1)
-    resample = Window.partitionBy(*SLOT, "resample")
-    leads = F.col("mean") >= F.max("mean").over(resample) - TIE_MARGIN
-    return (
-        _in_blocks(cells, [*test_set, "block"])
-        .select(*test_set, F.inline(weigh("cells", key)))
-        .select("*", F.posexplode(F.arrays_zip("total", "weight")).alias("resample", "part"))
-        .groupBy(*test_set, "model_name", "resample")
-        .agg((F.sum("part.total") / F.greatest(F.sum("part.weight"), F.lit(1.0))).alias("mean"))
-        .withColumn("leads", leads.cast("int"))
-        .withColumn("share", F.col("leads") / F.sum("leads").over(resample))
-        .groupBy(*SLOT, "model_name", "items")
-        .agg(F.avg("share").alias("win_chance"))
+    items = materialize(cells.groupBy(*SLOT, "item_id").agg(packed.alias("cells")))
+    blocks = materialize(
+        with_group_summary(items, SLOT, [count], spread_by=["item_id"])
+        .groupBy(*SLOT, F.pmod(F.xxhash64("item_id"), "blocks").alias("block"))
+        .agg(F.flatten(F.collect_list("cells")).alias("cells"), F.count("*").alias("size"))
+    )
+    listing = F.sort_array(F.collect_list(F.struct("block", "size"))).alias("listing")
+    return with_group_summary(blocks, SLOT, [listing], spread_by=["block"]).select(
+        *SLOT,
+        "cells",
+        F.col("listing.size").alias("sizes"),
+        (F.array_position("listing.block", F.col("block")) - 1).alias("place"),
+    )
+
+
+def _resampled(blocks: DataFrame, resamples: int, seed: int) -> DataFrame:
+    """Per block and model, the `total` and `weight` of its scores in each resample.
+
+    A block that is a whole test set has nothing to add them to, so it gives the `win_chance`
+    instead.
+    """
+    outcome_type = to_arrow_type(DataType.fromDDL(_OUTCOMES))
+
+    @F.arrow_udf(_OUTCOMES)
+    def resample(cells: pa.Array, sizes: pa.Array, places: pa.Array) -> pa.Array:
+        grids, shapes = list(_score_grids(cells)), list(zip(sizes.to_pylist(), places.to_pylist()))
+        outcomes = [None] * len(cells)
+        # Blocks of the same shape share their draws, which cost far more than using them.
+        by_shape = sorted(range(len(cells)), key=shapes.__getitem__)
+        for (block_sizes, place), rows in groupby(by_shape, key=shapes.__getitem__):
+            counts = times_drawn(block_sizes, place, resamples, seed).astype(float)
+            for row in rows:
+                models, grid = grids[row]
+                sums, nothing = (grid.T @ counts, np.sign(grid.T) @ counts), [None] * len(models)
+                whole = len(block_sizes) == 1
+                found = (_chances(*sums), nothing, nothing) if whole else (nothing, *sums)
+                outcomes[row] = list(zip(models, *found))
+        return pa.array(outcomes, outcome_type)
+
+    items = F.aggregate("sizes", F.lit(0).cast("bigint"), lambda so_far, size: so_far + size)
+    return spread(blocks, *SLOT, "place").select(
+        *SLOT, items.alias("items"), F.inline(resample("cells", "sizes", "place"))
     )
 
 
@@ -107,30 +120,24 @@ def win_chances(
     seed: int = 0,
     items_per_block: int = ITEMS_PER_BLOCK,
 ) -> DataFrame:
-    """Per challenge test set and model: its expected share of the win over resampled items.
-
-    A test set of up to `items_per_block` items is resampled in one piece. A larger one is cut into
-    blocks of about that size, which yield partial sums per resample.
-    """
-    cell = ["item_id", *SLOT, "model_name"]
-    cells = materialize(
+    """Per challenge test set and model: its expected share of the win over resampled items."""
+    cell, entrant = ["item_id", *SLOT, "model_name"], [*SLOT, "model_name", "items"]
+    cells = (
         counted_scores(in_test_sets(scores, CHALLENGE), *cell)
         .groupBy(*cell)
         .agg(*sums())
         .select(*cell, mean_score(F.col("total"), F.col("scores")).alias("item_score"))
     )
-    large, large_sets = materialize_and_measure(
-        cells.groupBy(*SLOT)
-        .agg(F.count_distinct("item_id").alias("items"))
-        .where(F.col("items") > items_per_block),
-        F.count("*"),
-    )
-    if not large_sets:
-        return _chances_in_one_block(cells, resamples, seed)
-
-    block = F.pmod(F.xxhash64("item_id"), F.ceil(F.col("items") / items_per_block))
-    small_cells = cells.join(large, list(SLOT), "left_anti")
-    large_cells = cells.join(large, list(SLOT)).withColumn("block", block)
-    return _chances_in_one_block(small_cells, resamples, seed).unionByName(
-        _chances_across_blocks(large_cells, resamples, seed)
+    outcomes = materialize(_resampled(_in_blocks(cells, items_per_block), resamples, seed))
+    resample = Window.partitionBy(*SLOT, "resample")
+    leads = F.col("mean") >= F.max("mean").over(resample) - TIE_MARGIN
+    added_up = (
+        outcomes.select(*entrant, F.posexplode(F.arrays_zip("total", "weight")))
+        .groupBy(*entrant, F.col("pos").alias("resample"))
+        .agg((F.sum("col.total") / F.greatest(F.sum("col.weight"), F.lit(1.0))).alias("mean"))
+        .withColumn("leads", leads.cast("int"))
+        .withColumn("share", F.col("leads") / F.sum("leads").over(resample))
+        .groupBy(*entrant)
+        .agg(F.avg("share").alias("win_chance"))
     )
+    return outcomes.where("total IS NULL").select(*entrant, "win_chance").union(added_up)

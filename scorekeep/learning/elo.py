@@ -1,35 +1,31 @@
 """Running Elo ratings per series, in which recent challenges weigh more.
 
-Every update needs the ratings before it. An ordinary series is therefore replayed in order. One
-that is too long for a task is solved by multiple shooting: its blocks are replayed side by side
-from guessed starting ratings, and Newton's method corrects the guesses until every block starts
-where the one before it ends. That takes a handful of passes, however many blocks there are.
+Every update needs the ratings before it, yet a series may be too long for a task. So all challenges
+are sorted and cut into blocks, which are replayed side by side from guessed starting ratings.
+Newton's method corrects the guesses until every block starts where the one before it ends. A series
+of one block is done after one pass. Each pass makes at least one more block exact, and a handful
+usually do.
 """
 
 import math
-from collections import Counter
-from collections.abc import Callable, Iterable, Iterator
-from itertools import combinations, groupby, islice
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorekeep.functions.logic import present
-from scorekeep.functions.times import epoch_micros
 from scorekeep.model import SERIES, SLOT
-from scorekeep.operators.frames import spread
+from scorekeep.operators.frames import spread, union_all
 from scorekeep.operators.results import with_model_ranking
-from scorekeep.session import materialize
+from scorekeep.session import materialize, materialize_and_measure
 
 START_RATING = 1000.0
 K_FACTOR = 32
 RATING_SCALE = 400
 
-LONG_SERIES = 2_000_000
-ROWS_PER_BLOCK = 100_000
-ROWS_PER_BATCH = 10_000
+ROWS_PER_BLOCK = 20_000
 
 # Blocks must meet to within this many rating points, before a last correction closes the rest.
 TOLERANCE = 1e-6
@@ -38,123 +34,128 @@ TOLERANCE = 1e-6
 TRACKED_MODELS = 64
 
 BLOCK = (*SERIES, "block")
-_SERIES = "suite_id BIGINT, type STRING"
-_RATINGS = f"{_SERIES}, model_name STRING, contests BIGINT, rating DOUBLE"
-_GUESSES = f"{_RATINGS}, block INT, start DOUBLE, miss DOUBLE"
-_SHOTS = (
-    f"{_SERIES}, block INT, models ARRAY<STRING>, contests ARRAY<BIGINT>, "
-    "start ARRAY<DOUBLE>, end ARRAY<DOUBLE>, slopes ARRAY<DOUBLE>"
-)
-
-
-def _in_series_order(
-    rows: DataFrame, order: list[str], step: Callable[[Iterator], Iterable[tuple]], schema: str
-) -> DataFrame:
-    """Stream each series through `step` in `order`, a batch at a time, and keep what it yields."""
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        stream = (row for batch in batches for row in batch.itertuples(index=False))
-        outcomes = (
-            (*series, *outcome)
-            for series, members in groupby(stream, key=lambda row: (row.suite_id, row.type))
-            for outcome in step(members)
-        )
-        while chunk := list(islice(outcomes, ROWS_PER_BATCH)):
-            yield pd.DataFrame(chunk)
-
-    return spread(rows, *SERIES).sortWithinPartitions(*SERIES, *order).mapInPandas(run, schema)
-
-
-def _replay(challenges: Iterator) -> Iterator[tuple]:
-    """The final ratings of one series. Each challenge lists its `finishers`, best first."""
-    ratings, contests = {}, Counter()
-    for challenge in challenges:
-        before = [(name, ratings.setdefault(name, START_RATING)) for name in challenge.finishers]
-        stake = K_FACTOR / (len(before) - 1)
-        for (ahead, own), (behind, other) in combinations(before, 2):
-            gain = stake / (1 + 10 ** ((own - other) / RATING_SCALE))
-            ratings[ahead] += gain
-            ratings[behind] -= gain
-        contests.update(challenge.finishers)
-    return ((name, contests[name], rating) for name, rating in ratings.items())
-
-
-def _shoot(key: tuple, challenges: pd.DataFrame, guesses: pd.DataFrame) -> pd.DataFrame:
-    """Replay a block from its guessed `start`, and track how its `end` moves with that start."""
-    lineups = challenges.sort_values(["time", "id"])["finishers"]
-    contests = lineups.explode().value_counts()
-    guessed = dict(zip(guesses["model_name"], guesses["start"]))
-    places = {name: place for place, name in enumerate(contests.index)}
-    start = np.array([guessed.get(name, START_RATING) for name in places])
-    ratings, slopes = start.copy(), np.eye(len(start), min(len(start), TRACKED_MODELS))
-    for finishers in lineups:
-        at = np.array([places[name] for name in finishers])
-        stake = K_FACTOR / (len(at) - 1)
-        chances = 1 / (1 + 10 ** ((ratings[at] - ratings[at, None]) / RATING_SCALE))
-        ratings[at] += stake * (np.arange(len(at), 0, -1) - 0.5 - chances.sum(axis=1))
-        pull = stake * math.log(10) / RATING_SCALE * chances * chances.T
-        slopes[at] += (pull - np.diag(pull.sum(axis=1))) @ slopes[at]
-    return pd.DataFrame([(*key, list(places), contests.to_numpy(), start, ratings, slopes.ravel())])
-
-
-def _join_up(shots: Iterator) -> Iterator[tuple]:
-    """Carry the ratings through the blocks of one series, which gives each a better start."""
-    ratings = {}
-    for shot in shots:
-        start = np.array([ratings.get(name, START_RATING) for name in shot.models])
-        miss, slopes = start - shot.start, shot.slopes.reshape(len(start), -1)
-        tracked = slopes.shape[1]
-        end = shot.end + slopes @ miss[:tracked]
-        end[tracked:] += miss[tracked:]
-        ratings.update(zip(shot.models, end))
-        yield from zip(shot.models, shot.contests, end, [shot.block] * len(end), start, abs(miss))
-
-
-def _ratings_in_blocks(orders: DataFrame, blocks: int) -> DataFrame:
-    in_blocks = materialize(
-        orders.repartitionByRange(blocks, *SERIES, "time", "id").withColumn(
-            "block", F.spark_partition_id()
-        )
-    )
-    guesses = orders.sparkSession.createDataFrame([], _GUESSES)
-    while True:
-        shots = in_blocks.groupBy(*BLOCK).cogroup(guesses.groupBy(*BLOCK))
-        guesses = materialize(
-            _in_series_order(shots.applyInPandas(_shoot, _SHOTS), ["block"], _join_up, _GUESSES)
-        )
-        if guesses.where(F.col("miss") > TOLERANCE).isEmpty():
-            return guesses.groupBy(*SERIES, "model_name").agg(
-                F.sum("contests").alias("contests"), F.max_by("rating", "block").alias("rating")
-            )
-
-
-def elo_ratings(
-    challenges: DataFrame, long_series: int = LONG_SERIES, rows_per_block: int = ROWS_PER_BLOCK
-) -> DataFrame:
-    """Each model's rating after the challenges of a series have been played in order.
-
-    Series of more than `long_series` rows are cut into blocks of about `rows_per_block`. Neither
-    setting changes the result.
+_BLOCK = "suite_id BIGINT, type STRING, block BIGINT"
+_MODELS = f"{_BLOCK}, models ARRAY<STRING>, contests ARRAY<BIGINT>"
+_SHOTS = f"{_MODELS}, start ARRAY<DOUBLE>, end ARRAY<DOUBLE>, slopes ARRAY<DOUBLE>"
+_GUESSES = f"{_MODELS}, start ARRAY<DOUBLE>, end ARRAY<DOUBLE>, miss DOUBLE"
+
+
+def _positions(lengths: np.ndarray) -> np.ndarray:
+    """0, 1, 2, ... within each of consecutive runs of these `lengths`."""
+    return np.arange(lengths.sum()) - np.repeat(lengths.cumsum() - lengths, lengths)
+
+
+def _play(state: np.ndarray, finishers: np.ndarray, sizes: np.ndarray, turns: np.ndarray) -> None:
+    """Play challenges of these `sizes`, all those of one turn at once.
+
+    `finishers` are rows of `state`, best first. A row holds a rating and then its slopes.
     """
-    rows = challenges.where(present(*SLOT))
-    orders = (
-        with_model_ranking(rows)
-        .where(F.size("ranking") >= 2)
-        .select(
-            *SERIES,
-            epoch_micros(F.col("test_set_from")).alias("time"),
-            "id",
-            F.col("ranking.model_name").alias("finishers"),
-        )
+    opponents = np.repeat(sizes, sizes) - 1
+    beaten = opponents - _positions(sizes)
+    winners = np.repeat(np.arange(len(finishers)), beaten)
+    losers = winners + 1 + _positions(beaten)
+    turn_of_duel = np.repeat(turns, sizes)[winners]
+    in_turns = np.argsort(turn_of_duel, kind="stable")
+    for duels in np.split(in_turns, np.bincount(turn_of_duel).cumsum()[:-1]):
+        ahead, behind = finishers[winners[duels]], finishers[losers[duels]]
+        change = state[behind] - state[ahead]
+        upset = 1 / (1 + 10 ** (-change[:, 0] / RATING_SCALE))
+        gain = K_FACTOR / opponents[winners[duels]] * upset
+        change *= (gain * (1 - upset) * (math.log(10) / RATING_SCALE))[:, None]
+        change[:, 0] = gain
+        np.add.at(state, ahead, change)
+        np.subtract.at(state, behind, change)
+
+
+def _shoot(blocks: pa.RecordBatch, tracked: int) -> pa.RecordBatch:
+    """Replay blocks from their guessed `start`, and track how their `end` moves with that start."""
+    lineups, lengths = blocks["lineups"].flatten(), blocks["lineups"].value_lengths().to_numpy()
+    names, sizes = lineups.flatten().dictionary_encode(), lineups.value_lengths().to_numpy()
+    owners = np.repeat(np.repeat(np.arange(len(blocks)), lengths), sizes)
+    seats = owners * len(names.dictionary) + names.indices.to_numpy()
+    _, first, finishers, contests = np.unique_all(seats)
+    busiest_first = np.lexsort((first, -contests, owners[first]))
+    models = np.bincount(owners[first])
+
+    guessed = blocks["start"].flatten().to_numpy()
+    start = guessed if len(guessed) else np.full(len(first), START_RATING)
+    width = min(tracked, models.max())
+    state = np.column_stack([start, _positions(models)[:, None] == np.arange(width)])
+    _play(state, np.argsort(busiest_first)[finishers], sizes, _positions(lengths))
+
+    def per_block(values, each: int = 1) -> pa.Array:
+        return pa.ListArray.from_arrays(np.append(0, models.cumsum() * each), values)
+
+    return pa.record_batch(
+        {
+            **{name: blocks[name] for name in BLOCK},
+            "models": per_block(lineups.flatten().take(first[busiest_first])),
+            "contests": per_block(contests[busiest_first]),
+            "start": per_block(start),
+            "end": per_block(state[:, 0]),
+            "slopes": per_block(state[:, 1:].ravel(), each=width),
+        }
+    )
+
+
+def _join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Carry the ratings through the blocks of each series, which gives each a better start."""
+    series, ratings = None, {}
+    for batch in batches:
+        shots = batch.to_pylist()
+        for shot in shots:
+            if series != (series := [shot[name] for name in SERIES]):
+                ratings = {}
+            start = np.array([ratings.get(name, START_RATING) for name in shot["models"]])
+            miss = start - shot["start"]
+            slopes = np.reshape(shot.pop("slopes"), (len(start), -1))[:, : len(start)]
+            tracked = slopes.shape[1]
+            end = shot["end"] + slopes @ miss[:tracked]
+            ratings.update(zip(shot["models"], end))
+            shot.update(start=start, end=end, miss=np.abs(miss).max())
+        yield pa.RecordBatch.from_pylist(shots)
+
+
+def _better_guesses(blocks: DataFrame, tracked: int) -> DataFrame:
+    def shoot(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_shoot(batch, tracked) for batch in batches)
+
+    shots = spread(blocks, *BLOCK).mapInArrow(shoot, _SHOTS)
+    return spread(shots, *SERIES).sortWithinPartitions(*BLOCK).mapInArrow(_join_up, _GUESSES)
+
+
+def _in_blocks(orders: DataFrame, parts: int) -> DataFrame:
+    """One row per block, with its `lineups` in order of play."""
+    played = F.sort_array(F.collect_list(F.struct("test_set_from", "id", "finishers")))
+    block = F.spark_partition_id().cast("bigint")
+    ranges = orders.repartitionByRange(parts, *SLOT, "id").withColumn("block", block)
+    return ranges.groupBy(*BLOCK).agg(played["finishers"].alias("lineups"))
+
+
+def elo_ratings(challenges: DataFrame, rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
+    """Each model's rating after the challenges of a series have been played in order."""
+    ranked = with_model_ranking(challenges.where(present(*SLOT))).where(F.size("ranking") >= 2)
+    orders, rows = materialize_and_measure(
+        ranked.select(*SLOT, "id", F.col("ranking.model_name").alias("finishers")), F.count("*")
     )
-    long = rows.groupBy(*SERIES).count().where(F.col("count") > long_series)
-    (long_rows,) = long.agg(F.sum("count")).first()
-    if long_rows is None:
-        return _in_series_order(orders, ["time", "id"], _replay, _RATINGS)
-
-    orders, long = materialize(orders), materialize(long)
-    short_orders = orders.join(long, list(SERIES), "left_anti")
-    long_orders = orders.join(long, list(SERIES), "left_semi")
-    return _in_series_order(short_orders, ["time", "id"], _replay, _RATINGS).unionByName(
-        _ratings_in_blocks(long_orders, blocks=math.ceil(long_rows / rows_per_block))
+    parts = rows // rows_per_block + 1
+    blocks = materialize(_in_blocks(orders, parts))
+    unsettled, settled = blocks.withColumn("start", F.lit(None).cast("array<double>")), []
+    for passes in range(parts):
+        # The first pass starts too far off for slopes to help, and most series need no second.
+        improved = _better_guesses(unsettled, tracked=TRACKED_MODELS if passes else 0)
+        guesses, miss = materialize_and_measure(improved, F.max("miss"))
+        if (miss or 0) <= TOLERANCE:
+            return _last_ratings(union_all([*settled, guesses]))
+        missed = guesses.where(F.col("miss") > TOLERANCE).select(*SERIES).distinct()
+        settled.append(guesses.join(missed, list(SERIES), "left_anti"))
+        starts = guesses.join(missed, list(SERIES)).select(*BLOCK, "start")
+        unsettled = blocks.join(starts, list(BLOCK))
+    raise RuntimeError(f"the blocks of a series still miss each other after {parts} passes")
+
+
+def _last_ratings(guesses: DataFrame) -> DataFrame:
+    per_model = guesses.select(*BLOCK, F.inline(F.arrays_zip("models", "contests", "end")))
+    return per_model.groupBy(*SERIES, F.col("models").alias("model_name")).agg(
+        F.sum("contests").alias("contests"), F.max_by("end", "block").alias("rating")
     )

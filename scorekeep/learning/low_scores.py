@@ -1,5 +1,6 @@
 """Predicting from the prompt which answers will score low, so that they can be judged first."""
 
+import logging
 from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -15,6 +16,8 @@ from scorekeep.operators.frames import spread
 from scorekeep.operators.scores import counted_scores, sums
 from scorekeep.session import materialize_and_measure, scratch_folder
 
+log = logging.getLogger(__name__)
+
 WORD_PATTERN = r"[\p{L}\p{M}\p{N}]+"
 HASHED_FEATURES = 2**16
 MAX_ITERATIONS = 20
@@ -76,7 +79,11 @@ def _fit(training: DataFrame, count: int) -> LogisticRegressionModel:
         regParam=PRIOR_PRECISION / count, standardization=False, maxIter=MAX_ITERATIONS
     )
     folder = scratch_folder(training.sparkSession, "low_score_model")
-    learner.fit(training.withColumn("label", F.col("is_low").cast("double"))).save(folder)
+    model = learner.fit(training.withColumn("label", F.col("is_low").cast("double")))
+    if model.summary.totalIterations >= MAX_ITERATIONS:
+        before, after = model.summary.objectiveHistory[-2:]
+        log.warning("the loss still fell by %g in iteration %d", before - after, MAX_ITERATIONS)
+    model.save(folder)
     return LogisticRegressionModel.load(folder)
 
 

@@ -3,11 +3,14 @@
 Time and memory follow the number of links, which does not grow with the number of evaluations.
 """
 
+import logging
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 
+log = logging.getLogger(__name__)
+
 TOLERANCE = 1e-15
 
 
@@ -42,7 +45,7 @@ class Links:
         good_enough = error * TOLERANCE**2
         for _ in range(100 + 10 * len(target)):
             if error <= good_enough:
-                break
+                return solution
             flow = weights * (direction[self.a] - direction[self.b])
             product = anchors * direction + self.per_model(flow, -flow)
             step = error / (direction @ product)
@@ -50,4 +53,5 @@ class Links:
             residual -= step * product
             previous, error = error, residual @ (residual / scale)
             direction = residual / scale + direction * (error / previous)
+        log.warning("conjugate gradients stopped at an error of %g, not %g", error, good_enough)
         return solution

@@ -1,5 +1,7 @@
 """Bradley-Terry strengths: one scale for all models, from challenges among a few at a time."""
 
+import logging
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -7,6 +9,8 @@ from pyspark.sql import DataFrame
 from scorekeep.analysis.challenges import head_to_head
 from scorekeep.learning.pair_systems import Links
 
+log = logging.getLogger(__name__)
+
 MAX_NEWTON_STEPS = 500
 SETTLED = 1e-12
 
@@ -30,8 +34,9 @@ def _log_strengths(links: Links, a_wins: np.ndarray, b_wins: np.ndarray) -> np.n
         )
         reach = 2 * np.abs(step).max()
         if reach < SETTLED:
-            break
+            return level
         level += step * np.log1p(reach) / reach
+    log.warning("the strengths still moved by %g after %d steps", reach, MAX_NEWTON_STEPS)
     return level
 
 

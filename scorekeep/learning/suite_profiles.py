@@ -1,5 +1,7 @@
 """Which candidates suit which suites: predictions for untried models, and clusters of suites."""
 
+import logging
+
 import numpy as np
 import pandas as pd
 from pyspark.ml.clustering import KMeans
@@ -16,10 +18,14 @@ from scorekeep.operators.results import usable_entries
 from scorekeep.session import concurrently, materialize, materialize_and_measure
 from scorekeep.sources.inputs import model_names
 
+log = logging.getLogger(__name__)
+
 MIN_TRIED_MODELS = 8
 MIN_NOISE_VARIANCE = 1e-6
 PROFILES_PER_TASK = 200_000
+MIN_TASKS = 3
 RESTARTS = 3
+MAX_ITERATIONS = 100
 
 # Means are summed as integers of this many units per point, so that their order does not matter.
 UNITS_PER_POINT = 10**15
@@ -135,6 +141,48 @@ def _profiles(challenges: DataFrame, roster: list[str]) -> DataFrame:
     )
 
 
+def _distance(centre: Column) -> Column:
+    squares = F.zip_with("profile", centre, lambda own, other: (own - other) * (own - other))
+    return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda so_far, one: so_far + one))
+
+
+def _k_means(points: DataFrame, clusters: int, seed: int) -> DataFrame:
+    """`points` with their `cluster_no` from the best of a few starts."""
+    settings = {"predictionCol": "cluster_no", "solver": "row", "maxIter": MAX_ITERATIONS}
+    starts = range(seed * RESTARTS, (seed + 1) * RESTARTS)
+    learners = [KMeans(k=clusters, seed=start, **settings) for start in starts]
+    fits = concurrently(points.sparkSession, lambda learner: learner.fit(points), learners)
+    best = min(fits, key=lambda fit: float(f"{fit.summary.trainingCost:.9g}"))
+    if best.summary.numIter >= MAX_ITERATIONS:
+        log.warning("the clusters had not settled after %d iterations", MAX_ITERATIONS)
+    return best.transform(points)
+
+
+def _filled_up(assigned: DataFrame, clusters: int) -> DataFrame:
+    """Add each suite's `distance`, after founding any groups that k-means left empty.
+
+    The farthest profile of a mixed group founds one, with the members that lie nearer to it.
+    """
+    for _ in range(clusters):
+        groups = assigned.groupBy("cluster_no").agg(
+            Summarizer.mean(F.col("features")), F.min("profile") != F.max("profile")
+        )
+        found = {number: (mean.toArray().tolist(), mix) for number, mean, mix in groups.collect()}
+        centres = [found[number][0] if number in found else [0.0] for number in range(clusters)]
+        assigned = assigned.withColumn("distance", _distance(F.lit(centres)[F.col("cluster_no")]))
+        empty = [number for number in range(clusters) if number not in found]
+        mixed = [number for number, (_, is_mixed) in found.items() if is_mixed]
+        if not (empty and mixed):
+            break
+        movable = assigned.where(F.col("cluster_no").isin(mixed))
+        founder = movable.orderBy(F.desc(F.round("distance", 12)), "suite_id").first()
+        is_nearer = _distance(F.lit(founder.profile)) < F.col("distance")
+        joins = (F.col("cluster_no") == founder.cluster_no) & is_nearer
+        number = F.when(joins, empty[0]).otherwise(F.col("cluster_no"))
+        assigned = assigned.withColumn("cluster_no", number)
+    return assigned
+
+
 def cluster_suites(
     challenges: DataFrame, candidates: DataFrame, clusters: int = 4, seed: int = 0
 ) -> DataFrame:
@@ -147,24 +195,13 @@ def cluster_suites(
 
     # K-means seeds itself partition by partition, so the layout must follow from the rows alone.
     points = (
-        profiles.repartition(count // PROFILES_PER_TASK + 1, "suite_id")
+        profiles.repartition(count // PROFILES_PER_TASK + MIN_TASKS, "suite_id")
         .sortWithinPartitions("suite_id")
         .withColumn("features", array_to_vector(F.col("profile")))
     )
     if count == 0:
         assigned = points.withColumn("cluster_no", F.lit(0))
     else:
-        learners = [
-            KMeans(k=clusters, predictionCol="cluster_no", solver="row", maxIter=100, seed=start)
-            for start in range(seed * RESTARTS, (seed + 1) * RESTARTS)
-        ]
-        fits = concurrently(points.sparkSession, lambda learner: learner.fit(points), learners)
-        best = min(fits, key=lambda fit: float(f"{fit.summary.trainingCost:.9g}"))
-        assigned = best.transform(points)
-
-    groups = assigned.groupBy("cluster_no").agg(Summarizer.mean(F.col("features"))).collect()
-    centres = {number: mean.toArray().tolist() for number, mean in groups}
-    centre = F.lit([centres.get(number, [0.0]) for number in range(clusters)])[F.col("cluster_no")]
-    squares = F.zip_with("profile", centre, lambda own, mean: (own - mean) * (own - mean))
-    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda so_far, one: so_far + one))
-    return assigned.select("suite_id", "tried_models", "cluster_no", distance.alias("distance"))
+        assigned = _k_means(points, clusters, seed)
+    complete = _filled_up(assigned, clusters)
+    return complete.select("suite_id", "tried_models", "cluster_no", "distance")

@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 
 from scorekeep.learning import elo
-from scorekeep.learning.bootstrap import win_chances
+from scorekeep.learning.bootstrap import times_drawn, win_chances
 from scorekeep.learning.change_points import change_points
 from scorekeep.model import CHALLENGE, CURRENT, SLOT
 from scorekeep.plans import fits, loads
@@ -61,7 +61,7 @@ def test_series_too_long_for_a_task_get_the_same_ratings(
 ):
     monkeypatch.setattr(elo, "TRACKED_MODELS", tracked_models)
     challenges = Inputs(spark, awkward_dir).table(CHALLENGE.table)
-    ratings = elo.elo_ratings(challenges, long_series=100, rows_per_block=60)
+    ratings = elo.elo_ratings(challenges, rows_per_block=60)
     assert_same_rows(rows_of(ratings), list(brute_force.elo(awkward_dir)))
 
 
@@ -120,6 +120,14 @@ def test_a_large_test_set_is_resampled_in_blocks(spark, tmp_path):
     assert_close_to_true_chances(rows_of(chances), folder)
 
 
+@pytest.mark.parametrize("sizes", [[5000], [1700, 1600, 1699, 1]])
+def test_every_resample_draws_as_many_items_as_the_test_set_has(sizes):
+    counts = np.vstack([times_drawn(sizes, block, 400, seed=0) for block in range(len(sizes))])
+    assert counts.shape == (5000, 400) and set(counts.sum(axis=0)) == {5000}
+    assert counts.var() == pytest.approx(1, abs=0.01)
+    assert np.abs(counts.mean(axis=1) - 1).max() < 0.3
+
+
 def test_forecasts_beat_the_previous_score(spark, sample_dir):
     rows = rows_of(fits.forecast_next_score(spark, sample_dir))
     table = pd.DataFrame(rows)
@@ -269,6 +277,19 @@ def test_there_are_as_many_clusters_as_distinct_profiles_allow(spark, tmp_path,
     assert sorted(map(tuple, members.values())) == [(best,) for best in sorted(set(favourites))]
 
 
+def test_a_profile_very_close_to_a_crowd_still_gets_its_group(spark, tmp_path):
+    profiles = [[3.0] * 8, [5.0, 1.0] * 4, [3.2] + [3.0] * 7] * 60 + [[3.0] * 7 + [3.01]]
+    lineups = [[entry(f"m{n}", avg) for n, avg in enumerate(profile)] for profile in profiles]
+    folder = write_tables(
+        tmp_path,
+        challenge_model_eval=challenges(*lineups, suite_per_row=True),
+        candidate_models=[candidate(f"m{n}") for n in range(8)],
+    )
+    table = fits.cluster_suites(spark, folder).toPandas()
+    assert sorted(table.cluster_no.value_counts()) == [1, 60, 60, 60]
+    assert table.distance.max() < 1e-9
+
+
 @pytest.mark.parametrize(
     "query",
     [
