@@ -1,7 +1,9 @@
 """The streaming jobs, replayed over an input table with stops and restarts on the way."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from scorekeep.model import CHALLENGE, CURRENT
 from scorekeep.sources.inputs import Inputs
 from scorekeep.sources.tables import scratch_schema
 from scorekeep.streaming.deliveries import ContinuousIntake, LatestWinners
@@ -26,14 +28,16 @@ def stream_latest_winner(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_hourly_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep the serving models' hourly statistics up to date, late scores included."""
     job = HourlyStats(spark, scratch_schema(spark))
-    replay(Inputs(spark, sf_dir).table("judge_scores"), "scored_at", job.writer)
+    scores = Inputs(spark, sf_dir).table("judge_scores").where(F.col("track") == CURRENT.name)
+    replay(scores.drop("item_id", "judge_name"), "scored_at", job.writer)
     return job.read()
 
 
 def stream_challenge_winners(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish each challenge winner once, from the scores given by the time it is due."""
     job = ChallengeWinners(spark, scratch_schema(spark))
-    replay(Inputs(spark, sf_dir).table("judge_scores"), "scored_at", job.writer, close=True)
+    scores = Inputs(spark, sf_dir).table("judge_scores").where(F.col("track") == CHALLENGE.name)
+    replay(scores.drop("item_id", "judge_name"), "scored_at", job.writer, close=True)
     return job.read()
 
 
@@ -41,5 +45,6 @@ def stream_complete_panels(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Emit an answer's panel score as soon as every judge has scored it in time."""
     inputs = Inputs(spark, sf_dir)
     job = CompletePanels(inputs.table("candidate_models"), scratch_schema(spark))
-    replay(inputs.table("judge_scores"), "scored_at", job.writer)
+    scores = inputs.table("judge_scores").drop("suite_id", "type", "duration_sec")
+    replay(scores, "scored_at", job.writer)
     return job.read()

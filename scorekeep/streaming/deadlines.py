@@ -6,29 +6,33 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorekeep.functions.times import MICROSECOND, as_instant
-from scorekeep.operators.frames import union_all
 
-WATERMARK_POLICY = "spark.sql.streaming.multipleWatermarkPolicy"
+# Watermarks count milliseconds, and a row right on the watermark is late already.
+WATERMARK_TICK = timedelta(milliseconds=1)
 
 
 def until_deadline(
-    stream: DataFrame, clock: str, deadline: Column, disorder: timedelta
+    stream: DataFrame,
+    clock: str,
+    deadline: Column,
+    disorder: timedelta,
+    unique_by: str | None = None,
 ) -> DataFrame:
-    """The rows whose `clock` is not past their `deadline`, with a new column `closes_at`.
+    """The rows whose `clock` is not past their `deadline`, with that as a new column `closes_at`.
 
-    Spark finalizes and forgets state that is keyed by `closes_at` once the feed's clock is
-    `disorder` beyond it. Rows with a null deadline are dropped, but they do move the clock.
+    The watermark follows the clock, and `closes_at` takes over as the event time. So Spark
+    finalizes and forgets state that is keyed by it once the clock is `disorder` beyond it, however
+    early a row came. Rows with a null deadline are dropped, but they do move the clock.
 
-    A watermark on the deadlines alone would run ahead of the clock, and one very early row would
-    close every window before its own. So the clock gets a watermark too, on a branch that yields
-    no rows, and Spark follows the slower of the two.
+    With `unique_by`, copies are dropped. They share their `clock`, so an id is remembered only
+    until the clock is `disorder` beyond it, and rows that come later than that are dropped as well.
     """
-    if stream.sparkSession.conf.get(WATERMARK_POLICY).lower() != "min":
-        raise ValueError(f"deadlines need {WATERMARK_POLICY}=min")
-    closes_at = as_instant(F.greatest(deadline + F.lit(MICROSECOND), F.col(clock)))
-    now = as_instant(F.col(clock))
-    rows = stream.withColumn("closes_at", closes_at).withWatermark("closes_at", "0 seconds")
-    ticks = stream.select(clock, now.alias("closes_at")).withWatermark(
-        "closes_at", f"{disorder // MICROSECOND} microseconds"
-    )
-    return union_all([rows, ticks]).where(F.col("closes_at") > now)
+    delay = f"{(disorder + WATERMARK_TICK) // MICROSECOND} microseconds"
+    ticking = stream.withColumn("_now", as_instant(F.col(clock))).withWatermark("_now", delay)
+    closes_at = as_instant(deadline)
+    # As one opaque condition, no part of this can be moved in front of the watermark.
+    in_time = ticking.where(F.greatest(closes_at, "_now").eqNullSafe(closes_at))
+    if unique_by:
+        in_time = in_time.dropDuplicates([unique_by, "_now"])
+    event_time = closes_at.alias("closes_at", metadata=ticking.schema["_now"].metadata)
+    return in_time.select(*stream.columns, event_time)

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from scorekeep.functions.times import END_OF_TIME, utc
 from scorekeep.operators.frames import union_all
 from scorekeep.session import estimated_bytes, scratch_folder, session_settings
+from scorekeep.sources.files import Files
 
 STATE_STORE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -20,7 +21,7 @@ STATE_STORE_SETTINGS = {
 }
 
 # Bytes of input that are worth a state store of their own, and that one should take per batch.
-MIN_BYTES_PER_STORE = 512 * 1024
+MIN_BYTES_PER_STORE = 1024 * 1024
 BYTES_PER_STORE_AND_BATCH = 64 * 1024 * 1024
 MIN_STRETCHES = 3
 MAX_STRETCHES = 500
@@ -64,14 +65,20 @@ def heartbeat(spark: SparkSession, clock: str, time: datetime) -> DataFrame:
     return spark.range(1, numPartitions=1).select(utc(time).alias(clock))
 
 
-def _stretches(rows: DataFrame, clock: str, parts: int) -> list[Column]:
-    """Conditions that cut `rows` into consecutive stretches of `clock` of about equal size."""
+def _cuts(rows: DataFrame, clock: str, parts: int) -> list[datetime]:
+    """Times that cut `rows` into up to `parts` stretches of `clock` of about equal size."""
     shares = [(part + 1) / parts for part in range(parts)]
     (quantiles,) = rows.agg(F.percentile_approx(clock, shares, 30 * parts)).first()
-    cuts = [utc(cut) for cut in sorted(set((quantiles or [])[:-1]))]
-    starts = [F.lit(True), *[F.col(clock) > cut for cut in cuts]]
-    ends = [*[F.col(clock) <= cut for cut in cuts], F.lit(True)]
-    return [start & end for start, end in zip(starts, ends)]
+    return sorted(set((quantiles or [])[:-1]))
+
+
+def _cuts_before(time: Column, cuts: list[datetime]) -> Column:
+    """How many of the sorted `cuts` lie before `time`, by binary search."""
+    if not cuts:
+        return F.lit(0)
+    middle = len(cuts) // 2
+    later = middle + 1 + _cuts_before(time, cuts[middle + 1 :])
+    return F.when(time > utc(cuts[middle]), later).otherwise(_cuts_before(time, cuts[:middle]))
 
 
 def _replay_size(rows: DataFrame) -> tuple[int, int]:
@@ -88,21 +95,28 @@ def _replay_size(rows: DataFrame) -> tuple[int, int]:
 def replay(rows: DataFrame, clock: str, job: Job, close: bool = False) -> None:
     """Backfill `job` from a finished table, in stretches of the column `clock`.
 
-    The job stops after each stretch and resumes from its saved progress, as it would on a
-    schedule. With `close`, a final heartbeat lets it publish the windows that are still open.
+    The table is read twice, however many stretches there are: its clock to choose them, and its
+    rows to file them by stretch. The job stops after each stretch and resumes from its saved
+    progress, as it would on a schedule. With `close`, a final heartbeat lets it publish the windows
+    still open.
     """
     spark = rows.sparkSession
-    folder = scratch_folder(spark, "replay")
+    folder, files = scratch_folder(spark, "replay"), Files(spark)
     feed = Feed(spark, f"{folder}/feed", rows.schema)
     stores, parts = _replay_size(rows)
-    portions = [rows.where(stretch) for stretch in _stretches(rows, clock, parts)]
+    cuts = _cuts(rows, clock, parts)
+    feed.publish(rows.limit(0))
     if close:
-        portions[-1] = union_all([portions[-1], heartbeat(spark, clock, END_OF_TIME)])
-    for portion in portions:
-        feed.publish(portion)
+        rows = union_all([rows, heartbeat(spark, clock, END_OF_TIME)])
+    filed = rows.withColumn("stretch", _cuts_before(F.col(clock), cuts))
+    filed.write.partitionBy("stretch").parquet(f"{folder}/waiting")
+    for stretch in range(len(cuts) + 1):
+        waiting = f"{folder}/waiting/stretch={stretch}"
+        for name in files.data_files(waiting):
+            files.move(f"{waiting}/{name}", f"{feed.folder}/{stretch}-{name}")
         # What one stretch closes is published with the next; only the last needs a batch for that.
         settings = {
             "spark.sql.shuffle.partitions": str(stores),
-            "spark.sql.streaming.noDataMicroBatches.enabled": str(portion is portions[-1]),
+            "spark.sql.streaming.noDataMicroBatches.enabled": str(stretch == len(cuts)),
         }
         feed.catch_up(job, f"{folder}/progress", settings)

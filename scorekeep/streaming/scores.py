@@ -20,7 +20,6 @@ from scorekeep.operators.scores import (
     valid_scores,
     with_points,
     with_statistics,
-    without_copies,
 )
 from scorekeep.sources.inputs import panel_names
 from scorekeep.sources.tables import KeyedTable, Table, held_with_extents
@@ -99,23 +98,21 @@ class ChallengeWinners:
         self.table.create()
 
     def writer(self, scores: DataFrame) -> DataStreamWriter:
-        """Holds each score of an open test set once, and releases them all at the deadline."""
+        """Holds the moments of each model of an open test set, and the ids of the latest scores."""
         start = window_start(F.col("item_time"), CHALLENGE.window)
         counts = (F.col("track") == CHALLENGE.name) & is_valid_score()
         deadline = F.when(counts, creation_time(start, CHALLENGE.window))
-        in_time = until_deadline(scores, "scored_at", deadline, self.disorder)
+        in_time = until_deadline(scores, "scored_at", deadline, self.disorder, unique_by="score_id")
         counted = with_points(in_time).withColumn("test_set_from", start)
-        columns = [*SLOT, "model_name", "points", "duration_sec"]
-        held = without_copies(counted, *columns, apart_by=["closes_at"])
-        return held.writeStream.outputMode("append").foreachBatch(self._publish)
+        models = counted.groupBy(*SLOT, "model_name", "closes_at").agg(*moments())
+        return models.writeStream.outputMode("append").foreachBatch(self._publish)
 
     def read(self) -> DataFrame:
         """The winners published so far."""
         return self.table.read()
 
-    def _publish(self, scores: DataFrame, batch_id: int) -> None:
-        # The scores of a test set share their deadline, so they are released in the same batch.
-        models = scores.groupBy(*SLOT, "model_name").agg(*moments())
+    def _publish(self, models: DataFrame, batch_id: int) -> None:
+        # The models of a test set share their deadline, so they are released in the same batch.
         best = best_model(["model_name", "avg", "std"])
         winners = (
             with_statistics(models)
@@ -169,10 +166,12 @@ class CompletePanels:
                 F.array_max("verdicts.scored_at").alias("completed_at"),
             )
         )
-        return complete.writeStream.outputMode("update").foreachBatch(
-            lambda answers, batch_id: self.table.insert_once(answers, ANSWER, time="completed_at")
-        )
+        return complete.writeStream.outputMode("update").foreachBatch(self._publish)
 
     def read(self) -> DataFrame:
         """The answers completed so far."""
         return self.table.read()
+
+    def _publish(self, answers: DataFrame, batch_id: int) -> None:
+        # Spark cannot cache a batch that still carries the sort order of its aggregation.
+        self.table.insert_once(answers.repartition("item_id"), ANSWER, time="completed_at")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from scorekeep.plans import sql_for, streams
 from scorekeep.sources.inputs import SCHEMAS, Inputs
 from scorekeep.sources.tables import Table
+from scorekeep.streaming import feeds
 from scorekeep.streaming.deliveries import ContinuousIntake, LatestWinners
 from scorekeep.streaming.feeds import Feed, heartbeat
 from scorekeep.streaming.scores import ChallengeWinners, CompletePanels, HourlyStats
@@ -79,10 +80,39 @@ def test_a_winner_is_published_once_and_only_after_its_deadline(spark, schema, s
 def test_disorder_keeps_a_window_open_for_longer(spark, schema, send):
     job = ChallengeWinners(spark, schema, disorder=HOUR)
     send(job, [score(1, 3), score(2, 3, track="current", scored_at=DUE + 30 * MINUTE)])
-    send(job, [score(3, 4, model_name="delayed"), score(4, None, scored_at=DUE + 2 * HOUR)])
+    delayed = score(3, 4, model_name="delayed", scored_at=DUE - 30 * MINUTE)
+    send(job, [delayed, score(4, None, scored_at=DUE + 2 * HOUR)])
     assert [row.win_model for row in job.read().collect()] == ["delayed"]
 
 
+def test_the_state_of_an_open_window_does_not_grow_with_its_scores(spark, schema, send):
+    job = ChallengeWinners(spark, schema)
+    scores = [score(n, 3, scored_at=START + n * MINUTE) for n in range(300)]
+    assert send(job, scores[:10]) == send(job, scores[5:]) == 2
+    send(job, heartbeat(spark, "scored_at", DUE + HOUR))
+    assert [row.scores for row in job.read().collect()] == [300]
+
+
+def test_a_replay_reads_its_source_twice_however_many_stretches(spark, awkward_dir, monkeypatch):
+    reads, batches = spark.sparkContext.accumulator(0), []
+
+    @F.udf("timestamp_ntz")
+    def counted(time):
+        reads.add(1)
+        return time
+
+    def job(stream):
+        return stream.writeStream.foreachBatch(
+            lambda rows, _: batches.append(sorted(rows.collect()))
+        )
+
+    times = Inputs(spark, awkward_dir).table("judge_scores").select("scored_at")
+    monkeypatch.setattr(feeds, "MIN_STRETCHES", 7)
+    feeds.replay(times.withColumn("scored_at", counted("scored_at")), "scored_at", job)
+    assert len(batches) == 7 and sum(batches, []) == sorted(times.collect())
+    assert reads.value == 2 * times.count()
+
+
 def test_a_panel_is_emitted_as_soon_as_it_is_complete(spark, schema, send, crash_after_writing):
     roster = [candidate("j0", is_judge=True), candidate("j1", is_judge=True), candidate("guest")]
     job = CompletePanels(frame(spark, "candidate_models", roster), schema)
