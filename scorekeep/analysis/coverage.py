@@ -8,9 +8,12 @@ from scorekeep.functions.numbers import quotient
 from scorekeep.functions.rules import has_known_type
 from scorekeep.functions.times import SECOND, in_units, micros, track_window
 from scorekeep.model import SERIES, SLOT, TASK_TYPES
+from scorekeep.operators.frames import spread
 from scorekeep.operators.grid import planned_periods
+from scorekeep.operators.hot_keys import salted_join
 from scorekeep.operators.series import with_previous_time
 from scorekeep.operators.time_joins import points_in_intervals
+from scorekeep.session import materialize
 
 PERIOD = ("track", "suite_id", "test_set_from")
 
@@ -62,37 +65,46 @@ def overlapping_windows(evals: DataFrame) -> DataFrame:
     """Rows of one series whose windows share some time without being the same window.
 
     Two windows overlap when the later one starts inside the earlier one. That is worked out on
-    distinct windows, so repeats of a slot are never compared with each other.
+    distinct windows, so repeats of a slot are never compared with each other. The rows of two
+    much-repeated windows are then paired in a grid of lanes, which many tasks share.
     """
     keys = ["track", *SERIES]
-    rows = evals.where(present("type") & (F.col("test_set_from") < F.col("test_set_to")))
-
-    def named(side: str) -> DataFrame:
-        return rows.select(
-            *keys,
-            F.col("id").alias(f"{side}_id"),
-            F.col("test_set_from").alias(f"{side}_from"),
-            F.col("test_set_to").alias(f"{side}_to"),
-        )
+    window = [*keys, "test_set_from", "test_set_to"]
+    has_window = present("type") & (F.col("test_set_from") < F.col("test_set_to"))
+    rows = materialize(evals.where(has_window).select(*window, "id"))
+    windows = materialize(rows.groupBy(*window).agg(F.floor(F.sqrt(F.count("*"))).alias("lanes")))
 
-    early, late = named("early"), named("late")
-    overlaps = points_in_intervals(
-        late.drop("late_id").distinct(),
-        early.drop("early_id").distinct(),
-        keys,
-        at="late_from",
-        start="early_from",
-        end="early_to",
-    ).where((F.col("early_from") < F.col("late_from")) | (F.col("early_to") < F.col("late_to")))
-    return (
-        overlaps.join(early, [*keys, "early_from", "early_to"])
-        .join(late, [*keys, "late_from", "late_to"])
-        .select(
-            "track",
-            F.least("early_id", "late_id").alias("id_a"),
-            F.greatest("early_id", "late_id").alias("id_b"),
-            *SERIES,
-            F.col("late_from").alias("overlap_from"),
-            F.least("early_to", "late_to").alias("overlap_to"),
+    def as_side(frame: DataFrame, side: str) -> DataFrame:
+        return frame.toDF(*keys, f"{side}_from", f"{side}_to", f"{side}_{frame.columns[-1]}")
+
+    overlaps = materialize(
+        points_in_intervals(
+            as_side(windows, "late"),
+            as_side(windows, "early"),
+            keys,
+            at="late_from",
+            start="early_from",
+            end="early_to",
+        ).where("early_from < late_from OR early_to < late_to")
+    )
+    cell = [*keys, "early_from", "early_to", "early_lane", "late_from", "late_to", "late_lane"]
+
+    def in_lanes(side: str, other: str) -> DataFrame:
+        own_window = [*keys, f"{side}_from", f"{side}_to"]
+        every_lane = F.explode(F.sequence(F.lit(0), F.col(f"{other}_lanes") - 1))
+        return (
+            salted_join(as_side(rows, side), overlaps, own_window, spread_by=[f"{side}_id"])
+            .withColumn(f"{side}_lane", F.pmod(F.xxhash64(f"{side}_id"), f"{side}_lanes"))
+            .withColumn(f"{other}_lane", every_lane)
+            .transform(spread, *cell)
         )
+
+    pairs = in_lanes("early", "late").join(in_lanes("late", "early"), cell)
+    return pairs.select(
+        "track",
+        F.least("early_id", "late_id").alias("id_a"),
+        F.greatest("early_id", "late_id").alias("id_b"),
+        *SERIES,
+        F.col("late_from").alias("overlap_from"),
+        F.least("early_to", "late_to").alias("overlap_to"),
     )

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorekeep.functions import results
@@ -18,7 +18,7 @@ from scorekeep.functions.times import (
     window_start,
 )
 from scorekeep.operators.ranking import first_rows
-from scorekeep.operators.results import unpack, with_result
+from scorekeep.operators.results import result_text, unpack, with_result
 
 
 def count_by_type(evals: DataFrame) -> DataFrame:
@@ -95,15 +95,20 @@ def time_differences(evals: DataFrame, limit: int = 10) -> DataFrame:
     )
 
 
+def _readable_text(evals: DataFrame) -> Column:
+    """Stored text is shown as it is, since parsing it would round extreme numbers."""
+    return F.when(F.col("result").isNotNull(), result_text(evals))
+
+
 def preview(table: DataFrame, limit: int = 3) -> DataFrame:
-    """The whole rows with the lowest ids of one table, with `eval_json` as tidy text.
+    """The whole rows with the lowest ids of one table, with `eval_json` as text if readable.
 
     The cut-off comes from the id column alone, so the wide columns are read only from the row
     groups that can hold such an id.
     """
     cut_off = table.select("id").orderBy("id").limit(limit).agg(F.max("id")).scalar()
     first = with_result(table.where(F.col("id") <= cut_off))
-    return first.withColumn("eval_json", F.to_json("result")).drop("result")
+    return first.withColumn("eval_json", _readable_text(table)).drop("result")
 
 
 def period_lookup(current: DataFrame, period: datetime) -> DataFrame:
@@ -118,7 +123,7 @@ def period_lookup(current: DataFrame, period: datetime) -> DataFrame:
         "suite_id",
         "test_set_from",
         "type",
-        F.to_json(result).alias("eval_json"),
+        _readable_text(current).alias("eval_json"),
         results.declared_winner(result).alias("win_model"),
         number_at(result, "$.eval[0].avg").alias("avg"),
     )

@@ -11,6 +11,7 @@ from scorekeep.functions.numbers import fraction_key, mean_score, to_hundredths
 from scorekeep.functions.times import DAY, MINUTE, in_units
 from scorekeep.model import SCORE_RANGE, SERIES, SLOT
 from scorekeep.operators.frames import with_computed
+from scorekeep.operators.hot_keys import salted_join
 from scorekeep.operators.ranking import best_row, latest_row
 from scorekeep.operators.results import unpack
 from scorekeep.operators.series import runs
@@ -58,7 +59,7 @@ def current_vs_challenger(current: DataFrame, challenges: DataFrame) -> DataFram
             F.sum(F.when(score < F.col("best_avg"), rows)).alias("beaten_rows"),
         )
     )
-    return contests.join(answers, question, "left").select(
+    return salted_join(contests, answers, question, spread_by=["id"], how="left").select(
         F.col("id").alias("challenge_id"),
         *SERIES,
         "best_avg",
@@ -106,25 +107,21 @@ def recommend_switch(current: DataFrame, challenges: DataFrame) -> DataFrame:
 
 def latest_known_winner(current: DataFrame, challenges: DataFrame) -> DataFrame:
     """For each hour, the newest challenge winner published by its start, and whether it served."""
-    hours = current.where(present(*SLOT))
+    served = unpack(current.where(present(*SLOT))).where(present("win_model"))
+    hours = materialize(served.select("id", *SLOT, "win_model"))
     winners = unpack(challenges.where(present("type", "created_at")))
     published = winners.where(present("win_model")).select(*SERIES, "created_at", "id", "win_model")
     known = latest_as_of(
         hours, published, SERIES, at="test_set_from", since="created_at", name="known"
     )
     age = F.col("test_set_from") - F.col("known.created_at")
-    return (
-        unpack(hours)
-        .where(present("win_model"))
-        .join(known, list(SLOT), "left")
-        .select(
-            F.col("id").alias("current_id"),
-            F.col("win_model").alias("serving_model"),
-            F.col("known.id").alias("challenge_id"),
-            F.col("known.win_model").alias("known_winner"),
-            in_units(age, MINUTE).alias("age_minutes"),
-            (F.col("win_model") == F.col("known.win_model")).alias("follows_winner"),
-        )
+    return salted_join(hours, known, SLOT, spread_by=["id"], how="left").select(
+        F.col("id").alias("current_id"),
+        F.col("win_model").alias("serving_model"),
+        F.col("known.id").alias("challenge_id"),
+        F.col("known.win_model").alias("known_winner"),
+        in_units(age, MINUTE).alias("age_minutes"),
+        (F.col("win_model") == F.col("known.win_model")).alias("follows_winner"),
     )
 
 

@@ -17,8 +17,12 @@ TIME_PATTERN = r"\A(\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d)(Z|[+-](?:[01]\d|2[0-3]):[0-5
 
 
 def write_lines(lines: DataFrame, folder: str) -> None:
-    """Write the `line_text` of `lines` as text files into the new `folder`, by `track`."""
-    lines.select("track", "line_text").write.partitionBy("track").text(folder)
+    """Write the `line_text` of `lines` as text files into the new `folder`, by `track`.
+
+    Readers drop a byte order mark at the start of a file, so a blank line goes before such a line.
+    """
+    text = F.regexp_replace("line_text", "^\ufeff", "\n\ufeff")
+    lines.select("track", text.alias("line")).write.partitionBy("track").text(folder)
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,16 +3,17 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from scorekeep.jobs import maintenance
-from scorekeep.jobs.rollup import falling_due
-from scorekeep.model import CHALLENGE
+from scorekeep.jobs.rollup import falling_due, roll_up
+from scorekeep.model import CHALLENGE, TRACKS
 from scorekeep.operators.results import unpack
 from scorekeep.plans import checks, judging, public_functions, rankings, reports
 from scorekeep.session import session_settings
 from scorekeep.sources.inputs import Inputs
 from scorekeep.sources.store import EvalStore, scratch_copy
-from tests.support import HOUR, START
+from tests.support import HOUR, MINUTE, START, evaluation, write_tables
 
 READ_ONLY = {
     name: query
@@ -99,15 +100,38 @@ def test_a_scheduled_roll_up_scans_only_its_windows(spark, awkward_dir, plan_of)
     assert "GreaterThanOrEqual(item_time," in plan and "LessThan(item_time," in plan
 
 
-@pytest.mark.parametrize("broadcast_limit", [0, maintenance.MAX_BROADCAST_IDS])
+@pytest.mark.parametrize("track", TRACKS)
+def test_a_roll_up_scans_the_scores_once(spark, awkward_dir, plan_of, track):
+    plan = plan_of(roll_up(Inputs(spark, awkward_dir).table("judge_scores"), track))
+    assert plan.count("ReadSchema") == 1 and "Join" not in plan
+
+
 @pytest.mark.parametrize("job", [maintenance.quarantine_faulty, maintenance.repair_winners])
-def test_repairs_rewrite_a_table_without_shuffling_it(
-    spark, awkward_dir, plan_of, monkeypatch, job, broadcast_limit
-):
+def test_repairs_rewrite_files_without_a_shuffle(spark, awkward_dir, plan_of, monkeypatch, job):
     table, plans = scratch_copy(Inputs(spark, awkward_dir).evaluations())[CHALLENGE], []
-    monkeypatch.setattr(maintenance, "MAX_BROADCAST_IDS", broadcast_limit)
-    monkeypatch.setattr(table, "replace", lambda rows: plans.append(plan_of(rows)))
+    monkeypatch.setattr(table, "exchange", lambda files, rows: plans.append(plan_of(rows)))
     job(table)
     (plan,) = plans
-    assert not re.search(r"\bExchange", plan)
-    assert ("Broadcast" in plan) == (broadcast_limit > 0)
+    assert "Exchange" not in plan
+
+
+@pytest.mark.parametrize(
+    "query, rows",
+    [
+        (checks.overlapping_windows, 2 * 600 * 200),
+        (rankings.current_vs_challenger, 800),
+        (rankings.latest_known_winner, 800),
+    ],
+)
+def test_a_much_repeated_slot_is_shared_by_many_tasks_without_adaptive_help(
+    spark, tmp_path, query, rows
+):
+    def repeated(track):
+        starts = [START] * 600 + [START + MINUTE] * 200
+        return [evaluation(track, id=n, test_set_from=start) for n, start in enumerate(starts)]
+
+    folder = write_tables(tmp_path, **{track.table: repeated(track) for track in TRACKS})
+    unaided = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with session_settings(spark, unaided):
+        tasks = query(spark, folder).withColumn("task", F.spark_partition_id()).toPandas().task
+    assert len(tasks) == rows and tasks.value_counts().max() < 0.3 * rows

@@ -4,8 +4,15 @@ from collections import Counter
 
 import pytest
 
-from scorekeep.plans import all_queries, reports, sql_for
-from tests.support import assert_same_rows, rows_of, run_sql, with_tidy_json
+from scorekeep.plans import all_queries, loads, reports, sql_for
+from tests.support import (
+    assert_same_rows,
+    evaluation,
+    rows_of,
+    run_sql,
+    with_tidy_json,
+    write_tables,
+)
 
 QUERIES = all_queries()
 WITH_SQL = [name for name, query in QUERIES.items() if sql_for(query)]
@@ -54,3 +61,16 @@ def test_rows_come_sorted_by_type_with_null_first(spark, sample_dir, query):
         for row in rows_of(query(spark, sample_dir))
     ]
     assert keys == sorted(keys)
+
+
+@pytest.mark.parametrize("query", [reports.preview_rows, reports.period_lookup])
+def test_reports_show_extreme_numbers_as_they_are_stored(spark, tmp_path, query):
+    text = f'{{"huge": 1e400, "long": {"7" * 45}}}'
+    folder = write_tables(tmp_path, current_model_eval=[evaluation(id=1, eval_json=text)])
+    assert [row.eval_json for row in query(spark, folder).collect()] == [text]
+
+
+def test_a_byte_order_mark_is_kept_wherever_its_line_falls(spark, tmp_path):
+    lines = [{"line_id": n, "track": "current", "line_text": "\ufeff{}"} for n in range(2)]
+    found = loads.ingest_eval_files(spark, write_tables(tmp_path, eval_lines=lines)).collect()
+    assert [(row.status, row.bad_line) for row in found] == [("quarantined", "\ufeff{}")] * 2
