@@ -1,5 +1,6 @@
 """Spark sessions, and the shared folder in which jobs keep their intermediate data."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
@@ -12,6 +13,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SIZE_UNITS = ("B", "KiB", "MiB", "GiB", "TiB", "PiB", "EiB")
 
 Item = TypeVar("Item")
 Outcome = TypeVar("Outcome")
@@ -79,7 +81,9 @@ def materialize_and_measure(rows: DataFrame, aggregate: Column) -> tuple[DataFra
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's size estimate, which for a plain scan is the size of its files."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    (plan,) = rows.sparkSession.sql("EXPLAIN COST SELECT * FROM {rows}", rows=rows).collect()[0]
+    amount, unit = re.search(r"sizeInBytes=([\d.E+]+) (\w+)", plan).groups()
+    return int(float(amount) * 1024 ** SIZE_UNITS.index(unit))
 
 
 @contextmanager
