@@ -26,7 +26,7 @@ def _arguments_of(function: Callable) -> list[inspect.Parameter]:
     return list(inspect.signature(function).parameters.values())[1:]
 
 
-def _add_command(commands, name: str, function: Callable) -> None:
+def add_command(commands, name: str, function: Callable) -> None:
     """Offer `function` as a command. Its parameters become arguments, or options if optional."""
     command = commands.add_parser(name, help=function.__doc__, description=function.__doc__)
     command.set_defaults(function=function)
@@ -55,15 +55,19 @@ def _parser() -> argparse.ArgumentParser:
     tables = commands.add_parser("tables", help="Run a job on the live tables of a schema.")
     jobs = tables.add_subparsers(required=True, metavar="JOB")
     for name, job in public_functions(operations).items():
-        _add_command(jobs, name, job)
+        add_command(jobs, name, job)
     for name, query in all_queries().items():
-        _add_command(commands, name, query)
+        add_command(commands, name, query)
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the command that `arguments` name, and print or save its result if it has one."""
-    given = _parser().parse_args(arguments)
+    """Run the query or job that `arguments` name."""
+    run_command(_parser().parse_args(arguments))
+
+
+def run_command(given: argparse.Namespace) -> None:
+    """Run a command made by `add_command`, and print or save its result if it has one."""
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("scorekeep").setLevel(logging.INFO)
 
