@@ -155,7 +155,8 @@ def without_near_duplicates(
     """
     dropped = near_duplicates(documents, resemblance).where("NOT kept").select("doc_id")
     rows = documents.select("doc_id", F.struct("*").alias("row"))
-    copy = F.row_number().over(Window.partitionBy("doc_id", "row.text").orderBy(F.xxhash64("row")))
+    other_columns = F.col("row").dropFields("text").cast("string")
+    copy = F.row_number().over(Window.partitionBy("doc_id", "row.text").orderBy(other_columns))
     kept = rows.where("doc_id IS NOT NULL").join(dropped, "doc_id", "anti")
     once = kept.withColumn("copy", copy).where("copy = 1").select("row.*")
     return once.union(documents.where("doc_id IS NULL"))

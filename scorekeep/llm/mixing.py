@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorekeep.llm.tasks import save
-from scorekeep.operators.frames import spread
+from scorekeep.operators.frames import spread, with_computed
 
 # Blocks shrink until an average source has this many, so that rounding stays a small error.
 MIN_BLOCKS_PER_SOURCE = 1000
@@ -36,29 +36,22 @@ def _stretches(rows: DataFrame) -> int:
 
 
 def with_offset(
-    rows: DataFrame,
-    keys: Sequence[str],
-    stretch: str,
-    order: Sequence[Column | str],
-    size: Column,
-    per_key: DataFrame | None = None,
+    rows: DataFrame, totals: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
 ) -> DataFrame:
     """`rows` with `offset`, the sum of `size` over the earlier rows of their key.
 
-    Rows are in order of the column `stretch`, then of `order`. Each stretch is summed in a task of
-    its own, and only the stretches' totals meet. Keys and stretches must not be null. The columns
-    of `per_key`, which has one row per key, reach the rows along with the totals.
+    Rows are in order of `stretch`, then of `order`. `totals` has the `total` size of each key and
+    stretch, and passes any further columns on to its rows. Only those totals meet in one task.
     """
 
-    def before(value: Column, group: Sequence[str], by: Sequence[Column | str]) -> Column:
+    def before(value: str, group: Sequence[str], by: Sequence[Column | str]) -> Column:
         upto = Window.partitionBy(*group).orderBy(*by).rowsBetween(Window.unboundedPreceding, 0)
-        return F.sum(value).over(upto) - value
+        return F.sum(value).over(upto) - F.col(value)
 
-    cell = [*keys, stretch]
-    totals = rows.groupBy(*cell).agg(F.sum(size).alias("_total"))
-    starts = totals.select(*cell, before(F.col("_total"), keys, [stretch]).alias("_start"))
-    placed = rows.join(starts if per_key is None else starts.join(per_key, list(keys)), cell)
-    return placed.withColumn("offset", F.col("_start") + before(size, cell, order)).drop("_start")
+    cell = [*keys, "stretch"]
+    starts = totals.withColumn("offset", before("total", keys, ["stretch"])).drop("total")
+    offset = F.col("offset") + before("size", cell, order)
+    return rows.join(starts, cell).withColumn("offset", offset)
 
 
 def repeating_weights(documents: DataFrame, pattern: Sequence[float]) -> DataFrame:
@@ -68,16 +61,16 @@ def repeating_weights(documents: DataFrame, pattern: Sequence[float]) -> DataFra
     return documents.select("source").distinct().withColumn("weight", weight)
 
 
-def source_targets(
-    documents: DataFrame, weights: DataFrame, share: float, max_epochs: int
+def _source_targets(
+    totals: DataFrame, weights: DataFrame, share: float, max_epochs: int
 ) -> DataFrame:
-    """Per `origin`: its `source_size`, its `cap` and its `target`, all in tokens.
+    """Per `origin` of `totals`: its `source_size`, its `cap` and its `target`, all in tokens.
 
     `share` of all tokens is dealt out by weight, and what exceeds a cap is dealt out again. That
     leaves all sources below their caps at one level of tokens per weight: the highest of the levels
     that result from capping the first so many of them, in order of cap per weight.
     """
-    sizes = documents.groupBy(_origin()).agg(F.sum("size").alias("source_size"))
+    sizes = totals.groupBy("origin").agg(F.sum("total").alias("source_size"))
     positive = weights.where("weight > 0").groupBy(_origin()).agg(F.max("weight").alias("weight"))
     cap, weight = F.col("cap"), F.col("weight")
     sources = sizes.join(positive, "origin", "left")
@@ -108,7 +101,9 @@ def apportion(votes: DataFrame, places: int) -> DataFrame:
     bids = bids.withColumn("quotient", F.col("votes") / (2 * F.col("block") + 1))
     # The inverse of a quotient grows in step with its place, so it cuts the bids evenly.
     bids = bids.withColumn("stretch", F.floor(_stretches(votes) / 2 / F.col("quotient")))
-    ranked = with_offset(bids, [], "stretch", [F.desc("quotient"), "origin"], F.lit(1))
+    totals = bids.groupBy("stretch").agg(F.count("*").alias("total"))
+    bids = bids.withColumn("size", F.lit(1))
+    ranked = with_offset(bids, totals, [], [F.desc("quotient"), "origin"])
     won = ranked.where(F.col("offset") < places)
     return won.select("origin", "block", F.col("offset").alias("place"))
 
@@ -162,14 +157,16 @@ class Mix:
         return cut.select("shard", "place", "row.doc_id", start.alias("start"), end.alias("end"))
 
 
-def _lay_out(rows: DataFrame, drawn: DataFrame, seed: int) -> DataFrame:
-    """Line each source's documents up in seeded order, and see what the `drawn` tokens cover."""
+def _shuffled(rows: DataFrame, seed: int) -> DataFrame:
+    """Give each row a seeded `lot`, and the `stretch` of lots that it falls in."""
     lot = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "row.doc_id", "size"), 1)
-    shuffled = rows.withColumn("lot", lot).withColumns(
-        {"origin": _origin(), "stretch": F.floor(F.col("lot") / 2.0**63 * _stretches(rows))}
-    )
-    order = ["lot", "row.doc_id", "size"]
-    lined_up = with_offset(shuffled, ["origin"], "stretch", order, F.col("size"), drawn)
+    stretch = F.floor(F.col("lot") / 2.0**63 * _stretches(rows))
+    return with_computed(rows, "lot", lot).withColumn("stretch", stretch)
+
+
+def _lay_out(rows: DataFrame, totals: DataFrame) -> DataFrame:
+    """Line each source's documents up by lot, and see what its `epochs` and their `rest` cover."""
+    lined_up = with_offset(rows, totals, ["origin"], ["lot", "row.doc_id", "size"])
     last_epoch = F.greatest(F.lit(0), F.least("size", F.col("rest") - F.col("offset")))
     return lined_up.withColumn("taken", F.col("epochs") * F.col("size") + last_epoch)
 
@@ -194,8 +191,9 @@ def mix_sources(
     Further columns are carried along whatever their names, and an empty table gives an empty mix.
     """
     tokens = F.greatest(size.cast("long"), F.lit(0)).alias("size")
-    rows = documents.select("source", tokens, F.struct("*").alias("row"))
-    sources = save(source_targets(rows, weights, share, max_epochs))
+    rows = _shuffled(documents.select(_origin(), tokens, F.struct("*").alias("row")), seed)
+    totals = save(rows.groupBy("origin", "stretch").agg(F.sum("size").alias("total")))
+    sources = save(_source_targets(totals, weights, share, max_epochs))
     total, count = sources.selectExpr("zeroifnull(sum(target))", "count_if(target > 0)").first()
     width = max(1, min(block_tokens, round(total) // (MIN_BLOCKS_PER_SOURCE * max(count, 1))))
 
@@ -217,4 +215,4 @@ def mix_sources(
     drawn = drawn.selectExpr(
         "origin", "source_size", "target", "drawn div lap AS epochs", "drawn % lap AS rest"
     )
-    return Mix(width, blocks, quotas, _lay_out(rows, drawn, seed))
+    return Mix(width, blocks, quotas, _lay_out(rows, totals.join(drawn, "origin")))

@@ -50,7 +50,9 @@ def documents(spark, rows):
 
 
 def with_clashing_columns(rows):
-    return rows.withColumns({name: F.lit("mine") for name in CLASHING})
+    """Also adds a map, which can be neither sorted nor hashed, under a name that needs quotes."""
+    extra = {name: F.lit("mine") for name in CLASHING}
+    return rows.withColumns(extra | {"my tags": F.create_map(F.lit(1), F.lit(2))})
 
 
 def keeps_clashing_columns(rows):

@@ -61,8 +61,9 @@ def assert_meets_targets(usage, rows):
 
 
 def test_offsets_run_on_across_stretches(spark):
-    rows = spark.range(100).selectExpr("id", "id % 3 AS key", "id div 7 AS stretch")
-    placed = with_offset(rows, ["key"], "stretch", ["id"], F.col("id")).collect()
+    rows = spark.range(100).selectExpr("id", "id % 3 AS key", "id div 7 AS stretch", "id AS size")
+    totals = rows.groupBy("key", "stretch").agg(F.sum("size").alias("total"))
+    placed = with_offset(rows, totals, ["key"], ["id"]).collect()
     expected = {n: sum(range(n % 3, n, 3)) for n in range(100)}
     assert {row.id: row.offset for row in placed} == expected
 
