@@ -51,7 +51,8 @@ def with_offset(
     cell = [*keys, "stretch"]
     starts = totals.withColumn("offset", before("total", keys, ["stretch"])).drop("total")
     offset = F.col("offset") + before("size", cell, order)
-    return rows.join(starts, cell).withColumn("offset", offset)
+    # The window needs the rows sorted by cell anyway, so a broadcast would save nothing.
+    return rows.join(starts.hint("merge"), cell).withColumn("offset", offset)
 
 
 def repeating_weights(documents: DataFrame, pattern: Sequence[float]) -> DataFrame:
