@@ -205,7 +205,7 @@ def edit_duplicates(
     content = F.struct("text", "fingerprint").alias("content")
     links = link_within_lists(
         originals.select("doc_id", keys.alias("key"), F.lit(0).alias("rank")),
-        texts.join(linkable, "doc_id").select("doc_id", content),
+        texts.where(text != "").join(originals, "doc_id").select("doc_id", content),
         lambda contents: _EditComparison(embedding.band_samples, max_edits, max_share, contents),
     )
     links = links.union(copies.select("doc_id", "first"))

@@ -84,7 +84,7 @@ class _SetComparison:
     def shortlist(self, one: int, others: np.ndarray) -> np.ndarray:
         width, size, sizes = self.resemblance.sketch_size, self.sizes[one], self.sizes[others]
         smaller, larger = np.minimum(sizes, size), np.maximum(sizes, size)
-        others = others[100 * smaller >= self.resemblance.percent * larger]
+        others = others[100 * smaller >= self.resemblance.percent * np.maximum(larger, 1)]
         own, theirs = self.sets[one][:width], self.sketches[others]
         own_upto = own.searchsorted(theirs, side="right")
         shared = own[own_upto - 1] == theirs

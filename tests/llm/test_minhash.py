@@ -81,5 +81,12 @@ def test_one_of_each_group_stays_with_all_its_columns(spark):
     assert sorted(str(row.doc_id) for row in found) == ["1", "2", "3", "8", "None"]
 
 
+def test_rows_that_repeat_an_id_share_its_component(spark):
+    one, other = prose(1, 200), prose(2, 200)
+    rows = [(1, one), (1, None), (2, other), (2, ""), (3, f"{one} more"), (3, f"{other} more")]
+    found = near_duplicates(documents(spark, [*rows, (3, None), (4, None)]))
+    assert sorted(row.component_id for row in found.collect()) == [1] * 7 + [4]
+
+
 def test_an_empty_table_has_no_duplicates(spark):
     assert near_duplicates(documents(spark, [])).isEmpty()
