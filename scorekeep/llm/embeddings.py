@@ -50,6 +50,8 @@ class CollisionSearch:
     def __post_init__(self):
         if not (0 < self.min_cosine < 1 and 0 < self.recall < 1):
             raise ValueError("the cosine and the recall must lie between 0 and 1")
+        if not 0 < self.projections < 256:
+            raise ValueError("collisions are counted in a byte, so use 1 to 255 projections")
 
     @property
     def half_window(self) -> float:
@@ -89,10 +91,11 @@ class CollisionSearch:
         """Per line and vector: its rank in sorted order, its window's first rank, and its width."""
         projected = (units @ self._lines(1, units.shape[1], self.projections)).T
         found = np.empty((3, *projected.shape), np.min_scalar_type(2 * len(units)))
-        for line, (values, ordered) in enumerate(zip(projected, np.sort(projected))):
-            first = ordered.searchsorted(values - self.half_window)
-            width = ordered.searchsorted(values + self.half_window, side="right") - first
-            found[:, line] = ordered.searchsorted(values), first, width
+        for line, order in enumerate(np.argsort(projected)):
+            values = projected[line, order]
+            first = values.searchsorted(values - self.half_window)
+            width = values.searchsorted(values + self.half_window, side="right") - first
+            found[:, line, order] = np.arange(len(units)), first, width
         return found[0], found[1], found[2]
 
     def close_pairs(self, units: np.ndarray, queries: int, first_target: int):
@@ -100,10 +103,10 @@ class CollisionSearch:
         ranks, firsts, widths = self._windows(units)
         for top in range(0, queries, QUERIES_PER_STRIP):
             strip, left = slice(top, min(top + QUERIES_PER_STRIP, queries)), max(top, first_target)
-            collisions = np.zeros((strip.stop - top, len(units) - left), np.uint16)
+            collisions = np.zeros((strip.stop - top, len(units) - left), np.uint8)
             for rank, first, width in zip(ranks[:, left:], firsts[:, strip], widths[:, strip]):
                 # Ranks before the window wrap around to large numbers.
-                collisions += rank - first[:, None] < width[:, None]
+                collisions += (rank - first[:, None] < width[:, None]).view(np.uint8)
             passed = collisions >= self.quorum
             rows, columns = np.flatnonzero(passed.any(axis=1)), np.flatnonzero(passed.any(axis=0))
             cosines = units[top + rows] @ units[left + columns].T
