@@ -129,6 +129,12 @@ def archive(spark: SparkSession, schema: str, before: datetime) -> DataFrame:
     return maintenance.on_both_tables(EvalStore(spark, schema), job)
 
 
+def undo(spark: SparkSession, schema: str, track: str) -> None:
+    """Take back the latest repair, archiving or upsert in the table of one `track`."""
+    tables = {table.track.name: table for table in EvalStore(spark, schema).tables}
+    tables[track].undo()
+
+
 def compact(spark: SparkSession, schema: str) -> DataFrame:
     """Rewrite both tables into few files that are ordered by task type and time."""
     return maintenance.on_both_tables(EvalStore(spark, schema), maintenance.compact)

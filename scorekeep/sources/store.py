@@ -77,23 +77,29 @@ class EvalTable(EditableTable):
         counters = F.count("*").alias("rows"), F.max("id").alias("last_id")
         self.insert(self.numbered(evals, after).observe(written, *counters))
         appended = Appended(written.get["rows"], after, written.get["last_id"] or after)
-        self.note(LAST_ID_PROPERTY, appended.last_id)
+        self.note({LAST_ID_PROPERTY: appended.last_id})
         return appended
 
     def replace(self, rows: DataFrame, then_by: Sequence[str] = ()) -> None:
         """Replace the content. Ids of rows that are left out are never given out again."""
-        self.note(LAST_ID_PROPERTY, self.last_id())
+        self.note({LAST_ID_PROPERTY: self.last_id()})
         super().replace(rows, then_by)
 
     def exchange(self, files: Sequence[str], rows: DataFrame) -> None:
         """Exchange some files. Ids of rows that are left out are never given out again."""
-        self.note(LAST_ID_PROPERTY, self.last_id())
+        self.note({LAST_ID_PROPERTY: self.last_id()})
         super().exchange(files, rows)
 
+    def undo(self) -> None:
+        """Take back the latest exchange. Ids that it gave out are never given out again."""
+        self.note({LAST_ID_PROPERTY: self.last_id()})
+        super().undo()
+
     def life(self) -> str:
         """A name for this table that one created after a drop does not inherit."""
         if not (name := self.noted(LIFE_PROPERTY)):
-            self.note(LIFE_PROPERTY, name := unique_name(self.track.name))
+            name = unique_name(self.track.name)
+            self.note({LIFE_PROPERTY: name})
         return name
 
 

@@ -5,7 +5,7 @@ files that hold them. Files that it takes out of service are kept in the table's
 """
 
 import json
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from urllib.parse import unquote
@@ -20,6 +20,7 @@ from scorekeep.sources.files import Files
 
 BATCHES_PER_COMPACTION = 500
 JOURNAL_PROPERTY = "scorekeep.journal"
+UNDO_PROPERTY = "scorekeep.undoable"
 
 # Lets adaptive execution merge the partitions of a cached batch, so a small one makes few files.
 COALESCED_CACHE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
@@ -113,10 +114,10 @@ class Table:
         """The table property `key`."""
         return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect()).get(key)
 
-    def note(self, key: str, value: object) -> None:
-        """Set the table property `key`."""
-        setting = f"{sql_string(key)} = {sql_string(str(value))}"
-        self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ({setting})")
+    def note(self, properties: Mapping[str, object]) -> None:
+        """Set table properties, all in one step."""
+        pairs = (f"'{key}' = {sql_string(str(value))}" for key, value in properties.items())
+        self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ({', '.join(pairs)})")
 
     @property
     def column_names(self) -> list[str]:
@@ -233,15 +234,27 @@ class EditableTable(Table):
 
     def exchange(self, files: Sequence[str], rows: DataFrame) -> None:
         """Put `rows` in the place of all that `files` hold."""
-        self.commit(self.stage(rows, instead_of=files))
+        change = self.stage(rows, instead_of=files)
+        self._apply(f"{change.folder}/journal.json", change.moves, undoable=True)
+
+    def undo(self) -> None:
+        """Take back the latest exchange, if no other change but appends has followed it."""
+        self._finish_journal()
+        journal = self.noted(UNDO_PROPERTY)
+        if not journal or not journal.startswith(f"{self._location()}/"):
+            raise ValueError(f"{self.name} has no change that can be taken back")
+        moves = json.loads(Files(self.spark).read_text(journal))
+        self._apply(unique_name(f"{journal}_undo"), [move[::-1] for move in reversed(moves)])
 
     def commit(self, change: Change, *companions: Change) -> None:
         """Apply a change of this table, together with any staged for other tables: all or none."""
-        self._finish_journal()
         moves = [move for part in (change, *companions) for move in part.moves]
-        journal = f"{change.folder}/journal.json"
+        self._apply(f"{change.folder}/journal.json", moves)
+
+    def _apply(self, journal: str, moves: Sequence[Sequence[str]], undoable: bool = False) -> None:
+        self._finish_journal()
         Files(self.spark).write_text(journal, json.dumps(moves))
-        self.note(JOURNAL_PROPERTY, journal)
+        self.note({JOURNAL_PROPERTY: journal, UNDO_PROPERTY: journal if undoable else ""})
         self._finish_journal()
 
     def _finish_journal(self) -> None:
@@ -249,7 +262,7 @@ class EditableTable(Table):
             files = Files(self.spark)
             for source, target in json.loads(files.read_text(journal)):
                 files.move(source, target)
-            self.note(JOURNAL_PROPERTY, "")
+            self.note({JOURNAL_PROPERTY: ""})
             self.spark.catalog.refreshTable(self.name)
 
 

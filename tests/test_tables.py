@@ -10,13 +10,14 @@ from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from scorekeep import operations
 from scorekeep.model import CHALLENGE, CURRENT, TASK_TYPES
-from scorekeep.session import CHECKPOINT_SETTING, scratch_folder, shared_folder
+from scorekeep.session import CHECKPOINT_SETTING, scratch_folder, shared_folder, unique_name
 from scorekeep.sources.exports import publish_export
 from scorekeep.sources.files import Files
 from scorekeep.sources.inputs import MAX_LISTED_MODELS, model_names, on_track
 from scorekeep.sources.store import EvalStore
-from scorekeep.sources.tables import KeyedTable, Table
+from scorekeep.sources.tables import KeyedTable, Table, create_schema, files_hit
 from tests.support import evaluation, frame
 
 
@@ -152,6 +153,27 @@ def test_an_exchange_stopped_at_any_step_loses_no_row_and_is_all_or_nothing(
     assert ids(table) == list(range(4 if takes_effect else 10)) and table.last_id() == 9
 
 
+def test_an_exchange_can_be_taken_back_once_and_later_appends_stay(spark, table):
+    table.insert(evals(spark, 10).coalesce(1))
+    files = [path.name for path in files_of(table.read())]
+    table.exchange(files, table.located(files).where("id < 4"))
+    table.append(evals(spark, 1).coalesce(1))
+    operations.undo(spark, table.schema, CURRENT.name)
+    assert ids(table) == list(range(11))
+    with pytest.raises(ValueError, match="no change"):
+        table.undo()
+
+
+def test_files_are_exchanged_in_a_folder_whose_name_needs_escaping(spark, tmp_path):
+    schema = create_schema(spark, unique_name("spaced"), str(tmp_path / "two words"))
+    table = EvalStore(spark, schema)[CURRENT]
+    table.create()
+    table.insert(evals(spark, 10).coalesce(1))
+    (files,) = table.located().agg(files_hit()).first()
+    table.exchange(files, table.located(files).where("id < 4"))
+    assert ids(table) == [0, 1, 2, 3]
+
+
 def test_a_failed_replace_loses_nothing(spark, table):
     table.insert(evals(spark, 10))
     failing = F.when(F.col("id") < 5, F.col("type")).otherwise(F.raise_error("disk full"))
