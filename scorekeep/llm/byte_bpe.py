@@ -16,6 +16,7 @@ from pathlib import Path
 import numpy as np
 import regex
 import tiktoken
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -109,10 +110,10 @@ def _too_new() -> re.Pattern:
 class _Codec:
     """The model as one task uses it, with a bounded memory of the pre-tokens it has encoded."""
 
-    def __init__(self, model: bytes, pattern: str):
-        self.model = SparkSession.active().sparkContext.broadcast(model)
+    def __init__(self, model: Broadcast, pattern: str, too_new: re.Pattern):
+        self.model = model
         self.splitter = regex.compile(pattern)
-        self.too_new = _too_new()
+        self.too_new = too_new
         self.known: dict[str, bytes] = {}
 
     @cached_property
@@ -163,13 +164,17 @@ class ByteBpe:
             raise ValueError(f"the ranks in {path} must count up from 0 without gaps")
         return cls(serialise_model([token for _, token in ranked]), pattern)
 
+    def _codec(self) -> _Codec:
+        model = SparkSession.active().sparkContext.broadcast(self.model)
+        return _Codec(model, self.pattern, _too_new())
+
     def encode(self, text: Column) -> Column:
         """The packed ids of `text`, which must not be null. No string in it is a special token."""
-        return per_row(_Codec(self.model, self.pattern).encode, "binary")(text)
+        return per_row(self._codec().encode, "binary")(text)
 
     def decode(self, ids: Column) -> Column:
         """The bytes that packed `ids` stand for; none for null. An unknown id is an error."""
-        return per_row(_Codec(self.model, self.pattern).decode, "binary")(ids)
+        return per_row(self._codec().decode, "binary")(ids)
 
 
 def tokenize(documents: DataFrame, tokenizer: ByteBpe) -> DataFrame:

@@ -54,8 +54,9 @@ def _examples(documents: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     sketch = per_row(_small_sketch, "ARRAY<BIGINT>")
     sample = save(texts.withColumn("sketch", sketch("text")))
 
-    shingles = sample.select("doc_id", F.explode("sketch").alias("shingle"))
-    owners = with_group_summary(shingles, ["shingle"], [F.min("doc_id").alias("owner")], ["doc_id"])
+    shingles = sample.select("doc_id", "toxic", F.explode("sketch").alias("shingle"))
+    owner = [F.min("doc_id").alias("owner")]
+    owners = with_group_summary(shingles, ["shingle", "toxic"], owner, spread_by=["doc_id"])
     own = owners.groupBy("doc_id").agg(F.expr("avg(int(owner = doc_id))").alias("share"))
     return sample.join(own.where("share >= 0.5"), "doc_id", "semi")
 
