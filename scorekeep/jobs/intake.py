@@ -56,7 +56,7 @@ class Intake:
     def _store(self, table: EvalTable, batch: DataFrame, within: Column) -> None:
         receipts, life = self.receipts[table.track], F.lit(self.lives[table.track])
         # Reading the table first completes an interrupted commit, receipts included.
-        after = table.last_id()
+        after = table.note_last_id()
         is_relevant = within & (F.col("life") == life)
         new = receipts.missing(accepted(batch, table.track), ["delivery_id"], is_relevant)
         rows, count = materialize_and_measure(table.numbered(new, after), F.count("*"))

@@ -65,6 +65,12 @@ class EvalTable(EditableTable):
         newer = self.read().select("id").where(F.col("id") > noted).orderBy(F.desc("id")).first()
         return newer.id if newer else noted
 
+    def note_last_id(self) -> int:
+        """Note `last_id` in the catalog, and return it."""
+        last_id = self.last_id()
+        self.note({LAST_ID_PROPERTY: last_id})
+        return last_id
+
     def numbered(self, evals: DataFrame, after: int) -> DataFrame:
         """`evals`, which must be free of nulls, as rows of this table with ids above `after`."""
         rows = evals.withColumn("eval_json", in_form_of(self.read(), F.col("eval_json")))
@@ -82,17 +88,17 @@ class EvalTable(EditableTable):
 
     def replace(self, rows: DataFrame, then_by: Sequence[str] = ()) -> None:
         """Replace the content. Ids of rows that are left out are never given out again."""
-        self.note({LAST_ID_PROPERTY: self.last_id()})
+        self.note_last_id()
         super().replace(rows, then_by)
 
     def exchange(self, files: Sequence[str], rows: DataFrame) -> None:
         """Exchange some files. Ids of rows that are left out are never given out again."""
-        self.note({LAST_ID_PROPERTY: self.last_id()})
+        self.note_last_id()
         super().exchange(files, rows)
 
     def undo(self) -> None:
         """Take back the latest exchange. Ids that it gave out are never given out again."""
-        self.note({LAST_ID_PROPERTY: self.last_id()})
+        self.note_last_id()
         super().undo()
 
     def life(self) -> str:

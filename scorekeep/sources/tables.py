@@ -63,16 +63,15 @@ def _with_origin(scan: DataFrame) -> DataFrame:
 
 
 def files_hit() -> Column:
-    """An aggregate over rows from `Table.located`: the files that hold them."""
+    """An aggregate over rows from `EditableTable.located`: the files that hold them."""
     return F.collect_set("_file")
 
 
 @dataclass(frozen=True)
 class Change:
-    """New `rows` that are written but not yet visible, and the `moves` of files that apply them."""
+    """Rows that wait in `folder`, and the `moves` of files that put them into service."""
 
     folder: str
-    rows: DataFrame
     moves: list[tuple[str, str]]
 
 
@@ -152,7 +151,7 @@ class Table:
         moves = [(f"{added}/{name}", f"{location}/{name}") for name in new_files]
         for name in map(unquote, instead_of):
             moves.append((f"{location}/{name}", f"{folder}/retired/{name}"))
-        return Change(folder, rows.sparkSession.read.schema(schema).parquet(added), moves)
+        return Change(folder, moves)
 
     def missing(self, rows: DataFrame, keys: Sequence[str], within: Column) -> DataFrame:
         """Those of `rows` whose `keys` are not stored yet, which makes a repeated write harmless.
