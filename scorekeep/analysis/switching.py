@@ -16,7 +16,7 @@ from scorekeep.operators.ranking import best_row, latest_row
 from scorekeep.operators.results import unpack
 from scorekeep.operators.series import runs
 from scorekeep.operators.time_joins import latest_as_of, points_in_intervals
-from scorekeep.session import materialize
+from scorekeep.session import concurrently, materialize
 
 
 def _with_usable(evals: DataFrame) -> DataFrame:
@@ -36,12 +36,13 @@ def current_vs_challenger(current: DataFrame, challenges: DataFrame) -> DataFram
     was stored a million times costs no more than one that was stored once.
     """
     question = [*SLOT, "test_set_to", "best_avg"]
-    contests = materialize(_with_best_avg(challenges, "best_avg").select("id", *question))
+    contests = _with_best_avg(challenges, "best_avg").select("id", *question)
     hours = (
         _with_best_avg(current, "score")
         .groupBy(*SERIES, F.col("test_set_from").alias("hour"), "score")
         .agg(F.count("*").alias("rows"))
     )
+    contests, hours = concurrently(current.sparkSession, materialize, [contests, hours])
     rows, score = F.col("rows"), F.col("score")
     answers = (
         points_in_intervals(

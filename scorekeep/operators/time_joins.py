@@ -10,6 +10,7 @@ from scorekeep.functions.logic import present
 from scorekeep.functions.numbers import quotient
 from scorekeep.functions.times import epoch_micros, micros
 from scorekeep.operators.frames import union_all
+from scorekeep.operators.hot_keys import salted_join
 from scorekeep.operators.series import with_running_maxima
 from scorekeep.session import materialize
 
@@ -20,7 +21,7 @@ CELL_GROWTH = 8
 def points_in_intervals(
     points: DataFrame, intervals: DataFrame, keys: Sequence[str], at: str, start: str, end: str
 ) -> DataFrame:
-    """Inner join on `keys` and `start <= at < end`. Reads `intervals` twice.
+    """Inner join on `keys` and `start <= at < end`. Reads both sides twice.
 
     Each interval is filed on the finest grid whose cells are as long as itself, where it touches
     two cells at most, whether it lasts a second or a century. A point is looked up once on each
@@ -33,7 +34,8 @@ def points_in_intervals(
     first_cell = quotient(epoch_micros(F.col(start)), F.col("_width"))
     last_cell = quotient(epoch_micros(F.col(end)) - 1, F.col("_width"))
     filed = sized.withColumn("_cell", F.explode(F.sequence(first_cell, last_cell)))
-    probes = points.join(sized.select(*keys, "_width").distinct(), list(keys)).withColumn(
+    grids = sized.select(*keys, "_width").distinct()
+    probes = salted_join(points, grids, keys, spread_by=[at]).withColumn(
         "_cell", quotient(epoch_micros(F.col(at)), F.col("_width"))
     )
     return (
