@@ -144,6 +144,10 @@ class _Codec:
     def decode(self, ids: bytes | None) -> bytes:
         return b"".join(self.tokens[np.frombuffer(ids or b"", "<u4")].tolist())
 
+    def round_trip(self, text: str) -> tuple[bytes, bytes]:
+        ids = self.encode(text)
+        return ids, self.decode(ids)
+
 
 @dataclass(frozen=True)
 class ByteBpe:
@@ -176,6 +180,10 @@ class ByteBpe:
         """The bytes that packed `ids` stand for; none for null. An unknown id is an error."""
         return per_row(self._codec().decode, "binary")(ids)
 
+    def round_trip(self, text: Column) -> Column:
+        """The `ids` of `text` and what they are `decoded` to, from one Python worker per task."""
+        return per_row(self._codec().round_trip, "ids BINARY, decoded BINARY")(text)
+
 
 def tokenize(documents: DataFrame, tokenizer: ByteBpe) -> DataFrame:
     """`documents` with `token_ids` and `n_tokens`, which replace any columns of those names.

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorekeep.llm import byte_bpe, minhash, mixing, repeats, secrets, sharding, toxicity
-from scorekeep.llm.corpus import read_documents, read_table, word_count
+from scorekeep.llm.corpus import read_documents, read_table, whole_text, word_count
 from scorekeep.llm.embeddings import near_duplicate_vectors
 from scorekeep.llm.tasks import save
 from scorekeep.llm.toxicity_training import fit_toxicity
@@ -30,12 +30,13 @@ def token_digests(documents: DataFrame, tokenizer_dir: str | None = None) -> Dat
     """Encode and decode each text; give its ids, their number, and digests of both directions."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     tokenizer = byte_bpe.ByteBpe.from_rank_file(os.path.join(folder, RANK_FILE))
-    return byte_bpe.tokenize(documents, tokenizer).select(
+    coded = documents.select("doc_id", tokenizer.round_trip(whole_text()).alias("coded"))
+    return coded.select(
         "doc_id",
-        "n_tokens",
-        F.sha2("token_ids", 256).alias("ids_sha256"),
-        F.sha2(tokenizer.decode(F.col("token_ids")), 256).alias("decoded_sha256"),
-        "token_ids",
+        F.expr("octet_length(coded.ids) div 4").alias("n_tokens"),
+        F.sha2("coded.ids", 256).alias("ids_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
+        F.col("coded.ids").alias("token_ids"),
     )
 
 
