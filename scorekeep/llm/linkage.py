@@ -23,7 +23,7 @@ from scorekeep.llm.tasks import per_row, save
 from scorekeep.operators.hot_keys import salted_join, with_group_summary
 
 # A side of a tile holds about this many documents; a long one counts once for each such length.
-TILE_DOCUMENTS = 256
+TILE_DOCUMENTS = 128
 DOCUMENT_BYTES = 32 * 1024
 
 # The sieve that is broadcast has this many 64-bit words at most.
