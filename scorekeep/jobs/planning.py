@@ -22,11 +22,12 @@ def plan_runs(suites: DataFrame, candidates: DataFrame, seed: int = 0) -> DataFr
     places = max(track.lineup_size for track in TRACKS)
     lineup = F.slice("picks", 1, track_setting(lambda track: track.lineup_size))
     pick = F.row_number().over(Window.orderBy("model_name")) - 1
+    roster = candidates.select("model_name").coalesce(1)
     planned = ["track", *SLOT, "test_set_to", "created_at"]
     return (
-        with_distinct_draws(slots, "picks", F.col("key"), places, candidates.count())
+        with_distinct_draws(slots, "picks", F.col("key"), places, roster.count())
         .withColumns(schedule_columns(track_window()))
         .select(*planned, F.posexplode(lineup).alias("place", "pick"))
-        .join(candidates.select("model_name", pick.alias("pick")), "pick", "left")
+        .join(roster.withColumn("pick", pick), "pick", "left")
         .select(*planned, (F.col("place") + 1).alias("pos"), "model_name")
     )
