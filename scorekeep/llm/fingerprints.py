@@ -202,11 +202,11 @@ def edit_duplicates(
     copies = with_group_summary(linkable, ["digest"], first, ["doc_id"], F.col("copies") > 1)
     originals = linkable.groupBy("digest", "fingerprint").agg(F.min("doc_id").alias("doc_id"))
     keys = F.explode(embedding.band_keys(F.col("fingerprint")))
-    content = F.struct("text", "fingerprint").alias("content")
     links = link_within_lists(
         originals.select("doc_id", keys.alias("key"), F.lit(0).alias("rank")),
-        texts.where(text != "").join(originals, "doc_id").select("doc_id", content),
+        texts.where(text != ""),
         lambda contents: _EditComparison(embedding.band_samples, max_edits, max_share, contents),
+        details=originals.drop("digest"),
     )
     links = links.union(copies.select("doc_id", "first"))
     return with_components(printed.drop("digest"), "doc_id", links)

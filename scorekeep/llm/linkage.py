@@ -40,13 +40,13 @@ class Comparison(Protocol):
         """Whether the two are linked."""
 
 
-def _sieved(contents: DataFrame, wanted: DataFrame) -> DataFrame:
-    """`contents` without most rows whose id is not `wanted`, so that those are never shuffled."""
+def _sieved(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """`texts` without most rows whose id is not `wanted`, so that those are never shuffled."""
     word = F.pmod(F.xxhash64("doc_id"), F.lit(SIEVE_WORDS))
     bit = F.expr("shiftleft(1L, pmod(hash(doc_id), 64))")
     sieve = wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
     passes = (word == F.col("word")) & (bit.bitwiseAND(F.col("bits")) != 0)
-    return contents.join(F.broadcast(sieve), passes, "semi")
+    return texts.join(F.broadcast(sieve), passes, "semi")
 
 
 def _try_homes(members: DataFrame, compare: Callable[[list], Comparison]) -> DataFrame:
@@ -128,21 +128,26 @@ def _link_tile(tile: pa.Table, compare: Callable[[list], Comparison]) -> pa.Tabl
 
 def link_within_lists(
     postings: DataFrame,
-    contents: DataFrame,
+    texts: DataFrame,
     compare: Callable[[list], Comparison],
     tile_documents: int = TILE_DOCUMENTS,
+    details: DataFrame | None = None,
 ) -> DataFrame:
     """Links (one, other) that connect all similar documents which share a list.
 
     `postings` has `doc_id`, the list's `key`, and a `rank` that is lowest for the documents most
-    typical of their group. `contents` has `doc_id` and a struct `content` with at least a `text`;
-    `compare` is given a list of such structs.
+    typical of their group. `compare` is given one dict per document, with its `text` from `texts`
+    and any further columns that `details` has for its `doc_id`.
     """
     summary = [F.min(F.struct("rank", "doc_id")).alias("lead"), F.count("*").alias("length")]
     shared = with_group_summary(postings, ["key"], summary, ["doc_id"], F.col("length") > 1)
     lists = save(shared.select("doc_id", "key", "lead"))
     homes = lists.groupBy("doc_id").agg(F.min("lead").alias("home"))
-    members = save(_sieved(contents, lists).join(homes, "doc_id"))
+    contents = _sieved(texts, lists)
+    if details is not None:
+        contents = contents.join(details, "doc_id")
+    content = F.struct(*contents.drop("doc_id").columns).alias("content")
+    members = save(contents.join(homes, "doc_id").select("doc_id", content, "home"))
     cells = save(_try_homes(members, compare))
     seats = _tile_seats(cells, save(_visits(lists, cells)), tile_documents)
     tiles = seats.join(members.select("doc_id", "content"), "doc_id").groupBy(

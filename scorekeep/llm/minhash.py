@@ -138,7 +138,7 @@ def near_duplicates(
     copies = with_group_summary(linkable, ["digest"], first, ["doc_id"], F.col("copies") > 1)
     links = link_within_lists(
         save(_rare_postings(linkable)),
-        texts.select("doc_id", F.struct("text").alias("content")),
+        texts,
         lambda contents: _SetComparison(resemblance, contents),
         tile_documents,
     )
