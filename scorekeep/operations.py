@@ -130,7 +130,7 @@ def archive(spark: SparkSession, schema: str, before: datetime) -> DataFrame:
 
 
 def undo(spark: SparkSession, schema: str, track: str) -> None:
-    """Take back the latest repair, archiving or upsert in the table of one `track`."""
+    """Take back the latest change to the table of `track`. Archive and quarantine keep theirs."""
     tables = {table.track.name: table for table in EvalStore(spark, schema).tables}
     tables[track].undo()
 
