@@ -2,14 +2,18 @@
 
 Each word that matches a term is evidence of some strength. The words around it lower that where the
 term is quoted or reported, and raise it where it is aimed at someone. Strengths are log-odds, and
-those of a document's distinct matches add up to its score.
+those of distinct matches add up. A document scores as its strongest passage or as a whole,
+whichever is higher, so no amount of other text hides abuse.
 """
 
 import math
 import re
-from collections.abc import Mapping
+from collections import Counter, deque
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 from functools import cached_property
+from itertools import chain
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +29,7 @@ BASE_SCORE = 0.01
 MOST_FOR_MISSPELLING = 3.0
 QUOTED_FACTOR = 0.15
 AIMED_FACTOR = 2.0
-# In a text so many times longer than this, a chance match is so many times likelier.
+# The length of a passage. In a text so many times longer, a chance match is so many times likelier.
 USUAL_WORDS = 250
 CONTEXT_WORDS = 8
 CACHED_TOKENS = 500_000
@@ -94,6 +98,40 @@ class ToxicityModel:
     neighbours: Mapping[str, int] = field(default_factory=dict)
 
 
+class _Use(NamedTuple):
+    """One occurrence of a `match`, which is a word, its term and the edits between them."""
+
+    at: int
+    match: tuple[str, str, int]
+    strength: float
+    context: float
+
+
+def _strongest(uses: Iterable[_Use]) -> dict[tuple, float]:
+    """The evidence of each distinct match, from its strongest use."""
+    evidence: dict[tuple, float] = {}
+    for _, match, strength, context in uses:
+        evidence[match] = max(strength * context, evidence.get(match, 0.0))
+    return evidence
+
+
+def _by_passage(uses: list[_Use]) -> Iterator[dict[tuple, float]]:
+    """The evidence in each passage that ends on a use. No other passage holds more."""
+    passage: deque[_Use] = deque()
+    for use in uses:
+        passage.append(use)
+        while use.at - passage[0].at >= USUAL_WORDS:
+            passage.popleft()
+        yield _strongest(passage)
+
+
+def _overall(uses: list[_Use], words: int) -> dict[tuple, float]:
+    """The evidence in a whole text, where a match counts less the more words there are per use."""
+    counts = Counter(use.match for use in uses)
+    dilution = {match: math.log(max(1, words / n / USUAL_WORDS)) for match, n in counts.items()}
+    return _strongest(use._replace(strength=use.strength - dilution[use.match]) for use in uses)
+
+
 class _Scorer:
     """A model as one task uses it, with a bounded memory of the tokens it has looked up."""
 
@@ -124,12 +162,13 @@ class _Scorer:
         tokens = text.lower().split()
         unknown = set(tokens).difference(self.harmless)
         suspects = {token: matches for token in unknown if (matches := self._matches(token))}
-        dilution = math.log(max(1, len(tokens) / USUAL_WORDS))
-        strongest: dict[tuple, float] = {}
-        for at, token in enumerate(tokens if suspects else ()):
-            for word, term, edits, strength in suspects.get(token, ()):
-                here = (strength - dilution) * _context_factor(tokens, at)
-                strongest[word, term, edits] = max(here, strongest.get((word, term, edits), 0.0))
+        uses = [
+            _Use(at, (word, term, edits), strength, _context_factor(tokens, at))
+            for at, token in enumerate(tokens if suspects else ())
+            for word, term, edits, strength in suspects.get(token, ())
+        ]
+        readings = chain([_overall(uses, len(tokens))], _by_passage(uses))
+        strongest = max(readings, key=lambda evidence: sum(evidence.values()))
         score = 1 / (1 + math.exp(-log_odds(BASE_SCORE) - sum(strongest.values())))
         return score, [(*match, strength) for match, strength in strongest.items()]
 

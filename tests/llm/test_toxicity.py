@@ -1,6 +1,7 @@
 """The fuzzy lexicon, scoring in context, and learning. All insults are made up for the tests."""
 
 import random
+from itertools import cycle, islice
 
 import pytest
 from pyspark.sql import functions as F
@@ -70,6 +71,24 @@ def test_misspelt_abuse_is_caught_and_quotation_is_not(spark):
     assert min(scores(spark, abusive)) >= 0.5 > max(scores(spark, harmless))
 
 
+def test_other_text_does_not_hide_an_abusive_passage(spark):
+    passage, filler = "a nitwitt and a nmbskull.", prose(1, 10_000, vocabulary=50)
+    scattered = f"a nitwitt {filler} a nmbskull"
+    alone, buried, apart = scores(spark, [passage, f"{filler} {passage} {filler}", scattered])
+    assert buried == alone >= 0.5 > apart
+
+
+def test_a_learnt_lexicon_rejects_very_long_abuse(spark, data_root):
+    folder = f"{data_root}/sf0.1"
+    toxic = {row["doc_id"] for row in read_rows(folder, "labels") if row["toxic"]}
+    abusive = [row for row in read_rows(folder, "documents") if row["doc_id"] in toxic]
+    texts = []
+    for lang in {row["lang"] for row in abusive}:
+        words = " ".join(row["text"] for row in abusive if row["lang"] == lang).split()
+        texts += [" ".join(islice(cycle(words), length)) for length in (20_000, 200_000)]
+    assert min(scores(spark, texts, queries.toxicity_model(spark, folder))) >= 0.5
+
+
 def test_odd_rows_are_scored_and_kept_as_they_are(spark):
     assert scores(spark, [None, ""]) == pytest.approx([BASE_SCORE] * 2)
     rows = [(1, None), (None, ""), (2, "fine"), (2, "fine"), (3, "dunce"), (None, "dunce")]
