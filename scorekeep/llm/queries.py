@@ -84,7 +84,7 @@ def near_duplicate_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, sf_dir: str, min_words: int = 20) -> DataFrame:
     """Cut from each document the passages that occurred earlier, and say where they stood."""
     documents = read_documents(spark, sf_dir)
-    cleaned = repeats.remove_repeats(documents, repeats.LINES_AND_SENTENCES, min_words)
+    cleaned = repeats.remove_passages(documents, min_words)
     length = F.aggregate("removed", F.lit(0), lambda total, span: total + span.end - span.start)
     return cleaned.select(
         "doc_id",

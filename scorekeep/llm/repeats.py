@@ -6,7 +6,9 @@ whole corpus. The earliest occurrence of each stays and the others are cut out.
 
 import re
 import unicodedata
-from itertools import pairwise
+from bisect import bisect_left
+from collections.abc import Callable, Iterable
+from itertools import pairwise, takewhile
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,7 +16,7 @@ from xxhash import xxh3_64_intdigest
 
 from scorekeep.llm.corpus import whole_text
 from scorekeep.llm.tasks import per_row, save
-from scorekeep.operators.hot_keys import with_group_summary
+from scorekeep.operators.hot_keys import salted_join, with_group_summary
 
 # What ends a unit. Where a line holds a whole paragraph, a copied passage may start in the middle
 # of it, and only the last of these finds it.
@@ -22,20 +24,97 @@ PARAGRAPHS = re.compile(r"\n[^\S\n]*\n\s*")
 LINES = re.compile(r"\n\s*")
 LINES_AND_SENTENCES = re.compile(r"[\n.!?](?:(?<=\n)|\s)\s*")
 
-UNITS = "ARRAY<STRUCT<digest: BIGINT, start: INT, end: INT, words: INT>>"
+# Next to a repeated sentence, fewer words than this often agree by chance.
+EDGE_WORDS = 3
+WORD = re.compile(r"\S+\s*")
+
+UNIT = "digest: BIGINT, start: INT, end: INT, words: INT"
+UNITS = f"ARRAY<STRUCT<{UNIT}>>"
+PASSAGE_UNITS = f"ARRAY<STRUCT<{UNIT}, whole: BOOLEAN, before: SMALLINT, after: SMALLINT>>"
+PIECES = "ARRAY<STRUCT<start: INT, end: INT, words: INT, whole: BOOLEAN>>"
 SPANS = "ARRAY<STRUCT<start: INT, end: INT, first_doc_id: BIGINT>>"
 
 
+def _normal_words(text: str) -> list[str]:
+    return unicodedata.normalize("NFKC", text).casefold().split()
+
+
 def _units(text: str, boundary: re.Pattern) -> list[tuple[int, int, int, int]]:
     """The units that have words, each with the white space after it."""
     units = []
     for start, end in pairwise([0, *(found.end() for found in boundary.finditer(text)), len(text)]):
-        if words := unicodedata.normalize("NFKC", text[start:end]).casefold().split():
+        if words := _normal_words(text[start:end]):
             digest = xxh3_64_intdigest(" ".join(words).encode()) - 2**63
             units.append((digest, start, end, len(words)))
     return units
 
 
+def _passage_units(text: str) -> list[tuple]:
+    """The `whole` lines and paragraphs, and the sentences with hashes of the words around them."""
+    ends = [found.end() for found in LINES_AND_SENTENCES.finditer(text)]
+    words, sentences = [], []
+    for start, end in pairwise([0, *ends, len(text)]):
+        if own := _normal_words(text[start:end]):
+            sentences.append((start, end, len(words), len(words) + len(own)))
+            words += own
+
+    def digest(first: int, last: int) -> int:
+        return xxh3_64_intdigest(" ".join(words[first:last]).encode()) - 2**63
+
+    units, line, paragraph = [], None, None
+    for start, end, first, last in sentences:
+        before = digest(first - EDGE_WORDS, first) >> 48 if first >= EDGE_WORDS else None
+        after = digest(last, last + EDGE_WORDS) >> 48 if last + EDGE_WORDS <= len(words) else None
+        # Inverting the digest keeps a sentence from matching a line.
+        units.append((~digest(first, last), start, end, last - first, False, before, after))
+        line, paragraph = line or (start, first), paragraph or (start, first)
+        if breaks := 2 if last == len(words) else text.count("\n", start, end):
+            for offset, word in {line, paragraph} if breaks > 1 else {line}:
+                units.append((digest(word, last), offset, end, last - word, True, None, None))
+            line, paragraph = None, None if breaks > 1 else paragraph
+    return units
+
+
+def _extend(text: str, earlier: str, anchors: list[dict], same_document: bool) -> list[tuple]:
+    """The sentences at `anchors`, grown both ways for as long as `text` reads like `earlier`."""
+    own, theirs = list(WORD.finditer(text)), list(WORD.finditer(earlier))
+
+    def word_at(words: list[re.Match], offset: int) -> int:
+        return bisect_left(words, offset, key=re.Match.start)
+
+    def agreeing(places: range, shift: int) -> int:
+        def agrees(at: int) -> bool:
+            one, other = own[at][0], theirs[at - shift][0]
+            return one == other or _normal_words(one) == _normal_words(other)
+
+        length = sum(1 for _ in takewhile(agrees, places))
+        return length if length >= EDGE_WORDS else 0
+
+    pieces, done = [], 0
+    for anchor in anchors:
+        start, end = word_at(own, anchor["start"]), word_at(own, anchor["end"])
+        if end > done:
+            shift = start - word_at(theirs, anchor["first_start"])
+            lowest = max(0, shift, done - EDGE_WORDS, end - shift if same_document else 0)
+            start -= agreeing(range(start - 1, lowest - 1, -1), shift)
+            done = end + agreeing(range(end, min(len(own), len(theirs) + shift)), shift)
+            pieces.append((own[start].start(), own[done - 1].end(), done - start, False))
+    return pieces
+
+
+def _merged(pieces: Iterable[dict]) -> list[dict]:
+    """One span for all pieces that overlap or adjoin, with the source of the longest."""
+    spans = []
+    for piece in sorted(pieces, key=lambda piece: piece["start"]):
+        if not spans or piece["start"] > spans[-1]["end"]:
+            spans.append(dict(piece))
+        span = spans[-1]
+        span["end"] = max(span["end"], piece["end"])
+        if piece["words"] >= span["words"]:
+            span.update(words=piece["words"], first_doc_id=piece["first_doc_id"])
+    return spans
+
+
 def _cut(text: str | None, spans: list[dict] | None) -> tuple[str, list[dict]] | None:
     """`text` without `spans`. One that starts within a line leaves that line its line break."""
     if spans is None:
@@ -51,15 +130,37 @@ def _cut(text: str | None, spans: list[dict] | None) -> tuple[str, list[dict]] |
     return "".join([*kept, text[done:]]), spans
 
 
-def _repeated_runs(units: DataFrame, min_words: int) -> DataFrame:
-    """Per `document`, the `spans` of adjoining units that all occurred earlier."""
-    occurrence = F.struct("rank", "document", "start")
+def _cut_passages(text: str | None, pieces: list[dict] | None, min_words: int) -> tuple | None:
+    """`text` without the `whole` pieces, and without the runs of pieces that have `min_words`."""
+    if pieces is None:
+        return None
+    runs = _merged(pieces)
+    long_runs = [run for run in runs if len(text[run["start"] : run["end"]].split()) >= min_words]
+    return _cut(text, _merged(long_runs + [piece for piece in pieces if piece["whole"]]) or None)
+
+
+def _document() -> Column:
+    doc_id = F.col("doc_id").cast("long").alias("doc_id")
+    return F.struct(doc_id, F.xxhash64("text").alias("content")).alias("document")
+
+
+def _later_units(documents: DataFrame, split: Column, rank: Column | None, *more: str) -> DataFrame:
+    """The units in `split` that occurred earlier, with the place and `more` of the `first`."""
+    ranked = (F.lit(0) if rank is None else rank).alias("rank")
+    listed = save(documents.select(_document(), ranked, split.alias("units")))
+    units = listed.select("document", "rank", F.inline("units"))
+    occurrence = F.struct("rank", "document", "start", *more)
     summary = [F.min(occurrence).alias("first"), F.count("*").alias("occurrences")]
     known = with_group_summary(
         units, ["digest"], summary, ["document", "start"], F.col("occurrences") > 1
     )
+    return known.where(occurrence != F.col("first"))
+
+
+def _repeated_runs(later: DataFrame, min_words: int) -> DataFrame:
+    """Per `document`, the `spans` of adjoining units that all occurred earlier."""
     in_order = Window.partitionBy("document").orderBy("start")
-    repeats = known.where(occurrence != F.col("first")).withColumn(
+    repeats = later.withColumn(
         "kept_before", F.col("end") - F.sum(F.col("end") - F.col("start")).over(in_order)
     )
     span = F.struct(
@@ -74,6 +175,30 @@ def _repeated_runs(units: DataFrame, min_words: int) -> DataFrame:
     return long_runs.agg(F.sort_array(F.collect_list("span")).alias("spans"))
 
 
+def _extensions(documents: DataFrame, later: DataFrame) -> DataFrame:
+    """The passages around those `later` sentences whose neighbouring words are repeated too."""
+    anchors = F.sort_array(F.collect_set(F.struct("start", "end", "first_start"))).alias("anchors")
+    growing = later.where("goes_on")
+    wanted = growing.select(F.explode(F.array("document", "source")).alias("document")).distinct()
+    texts = documents.select(_document(), whole_text().alias("text"))
+    texts = save(texts.join(wanted, "document", "semi").dropDuplicates(["document"]))
+    pairs = growing.groupBy("document", "source").agg(anchors).join(texts, "document")
+    pairs = salted_join(pairs, texts.toDF("source", "earlier"), ["source"], spread_by=["document"])
+    grown = per_row(_extend, PIECES)("text", "earlier", "anchors", F.expr("document = source"))
+    return pairs.select("document", "source", F.inline(grown))
+
+
+def _with_cuts(documents: DataFrame, runs: DataFrame, cutter: Callable) -> DataFrame:
+    """`documents` with the `text` and `removed` that `cutter` makes of their `spans` in `runs`."""
+    rows = documents.select(_document(), F.struct("*").alias("row"))
+    affected = F.when(F.isnotnull("spans"), whole_text("row.text"))
+    cut = per_row(cutter, f"text STRING, spans {SPANS}")(affected, "spans")
+    joined = rows.join(runs, "document", "left").withColumn("cut", cut)
+    cleaned = F.col("row").withField("text", F.coalesce("cut.text", "row.text"))
+    cleaned = cleaned.withField("removed", F.coalesce("cut.spans", F.array().cast(SPANS)))
+    return joined.select(cleaned.alias("row")).select("row.*")
+
+
 def remove_repeats(
     documents: DataFrame,
     boundary: re.Pattern = LINES,
@@ -92,17 +217,34 @@ def remove_repeats(
     are read whole, a null text stays null, and blank lines are no units. Rows with the same id and
     text count as one document and get the same result. An empty table gives an empty result.
     """
-    doc_id = F.col("doc_id").cast("long").alias("doc_id")
-    key = F.struct(doc_id, F.xxhash64("text").alias("content"))
     split = per_row(lambda text: _units(text, boundary), UNITS)(whole_text())
-    ranked = (F.lit(0) if rank is None else rank).alias("rank")
-    units = save(documents.select(key.alias("document"), ranked, split.alias("units")))
-    runs = save(_repeated_runs(units.select("document", "rank", F.inline("units")), min_words))
+    runs = save(_repeated_runs(_later_units(documents, split, rank), min_words))
+    return _with_cuts(documents, runs, _cut)
 
-    rows = documents.select(key.alias("document"), F.struct("*").alias("row"))
-    affected = F.when(F.isnotnull("spans"), whole_text("row.text"))
-    cut = per_row(_cut, f"text STRING, spans {SPANS}")(affected, "spans")
-    joined = rows.join(runs, "document", "left").withColumn("cut", cut)
-    cleaned = F.col("row").withField("text", F.coalesce("cut.text", "row.text"))
-    cleaned = cleaned.withField("removed", F.coalesce("cut.spans", F.array().cast(SPANS)))
-    return joined.select(cleaned.alias("row")).select("row.*")
+
+def remove_passages(
+    documents: DataFrame, min_words: int = 20, rank: Column | None = None
+) -> DataFrame:
+    """Like `remove_repeats`, for lines, paragraphs and the passages inside them at once.
+
+    Every later occurrence of a line or paragraph goes, however short. A repeated sentence is
+    extended word by word against its first occurrence, on each side where `EDGE_WORDS` or more
+    agree, and goes if the passage then has `min_words`. So a line of its own keeps a "Yes." that
+    was said before. A passage that holds no whole sentence is not found.
+    """
+    split = per_row(_passage_units, PASSAGE_UNITS)(whole_text())
+    units = _later_units(documents, split, rank, "before", "after")
+    place = ["start", "end", "words", "whole"]
+    later = save(
+        units.select(
+            "document",
+            *place,
+            F.col("first.document").alias("source"),
+            F.col("first.start").alias("first_start"),
+            F.expr("before = first.before OR after = first.after").alias("goes_on"),
+        )
+    )
+    pieces = later.select("document", "source", *place).union(_extensions(documents, later))
+    piece = F.struct(*place, F.col("source.doc_id").alias("first_doc_id"))
+    found = save(pieces.groupBy("document").agg(F.sort_array(F.collect_set(piece)).alias("spans")))
+    return _with_cuts(documents, found, lambda text, spans: _cut_passages(text, spans, min_words))

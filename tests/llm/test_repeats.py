@@ -72,3 +72,23 @@ def test_the_query_empties_later_copies_and_its_spans_explain_every_text(spark,
         assert row.removed_chars == len(text) - len(row.text)
         assert not (text in seen and len(text.split()) >= 20 and row.text.strip())
         seen.add(text)
+
+
+def queried(spark, folder, texts):
+    documents(spark, enumerate(texts)).write.parquet(str(folder / "documents.parquet"))
+    found = queries.repeated_passages(spark, str(folder))
+    return [row.text for row in found.orderBy("doc_id").collect()]
+
+
+def test_the_query_cuts_short_lines_and_the_passage_around_a_short_sentence(spark, tmp_path):
+    head, tail, other = (prose(n, 30).replace(".", "") for n in (1, 2, 3))
+    passage, refrain = f"{head}. Quite so. {tail}", f"{other}. Once more. and on and on"
+    texts, expected = zip(
+        (f"Read more\nOne {passage} ends. Yes. Fine.\n\nwrapped in\ntwo ways",) * 2,
+        ("Own line\nread  MORE\nLast line", "Own line\nLast line"),
+        (f"Another {passage} stops.", "Another stops."),
+        ("Is it new? Yes. It is new.",) * 2,
+        ("Heading\n\nwrapped\nin two ways", "Heading\n\n"),
+        (f"First {refrain} then {refrain} done", f"First {refrain} then done"),
+    )
+    assert queried(spark, tmp_path, texts) == list(expected)
