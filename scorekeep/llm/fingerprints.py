@@ -5,13 +5,19 @@ coin that depends only on the step and that character says whether the head move
 share the coins, so two walks that an edit has put out of step soon fall back in step, and their
 outputs differ in few places. A fingerprint samples the outputs of several walks at shared random
 steps. Fingerprints that agree on a band of samples are candidates, and the edit distance decides.
+
+The more edits there are, the longer walks stay out of step, however long the texts. So texts are
+also candidates if they agree on a band of min-hashes of their short substrings, which depends only
+on the share that was edited.
 """
 
 import hashlib
 import heapq
+import math
 import random
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 from itertools import count
 
 import numpy as np
@@ -22,7 +28,7 @@ from pyspark.sql import functions as F
 from scorekeep.llm.components import with_components
 from scorekeep.llm.corpus import whole_text
 from scorekeep.llm.linkage import link_within_lists
-from scorekeep.llm.tasks import save, use_small_batches
+from scorekeep.llm.tasks import per_row, save, use_small_batches
 from scorekeep.operators.hot_keys import with_group_summary
 
 # Texts walk side by side until they hold this many characters together, at two bytes each.
@@ -30,6 +36,13 @@ CHARACTERS_PER_GROUP = 20_000_000
 STEPS_PER_STRETCH = 256
 END_OF_TEXT = 0
 
+# Substrings of this length are min-hashed into so many bands of so many hashes.
+BANDED_GRAM = 12
+GRAM_BANDS = 24
+GRAMS_PER_BAND = 4
+# Substrings of this length bound the edit distance from below.
+COUNTED_GRAM = 6
+
 
 def _symbols(text: str) -> np.ndarray:
     """An odd 16-bit hash of each code point, then the end mark, on which no coin moves the head."""
@@ -128,6 +141,40 @@ class EditEmbedding:
         )
 
 
+def _grams(text: str, length: int) -> np.ndarray:
+    """A 32-bit hash of each substring of that length, or of all of a shorter text."""
+    symbols = _symbols(text)[:-1]
+    hashes = np.zeros(max(1, len(text) - length + 1), np.uint32)
+    for at in range(min(length, len(text))):
+        hashes += symbols[at : at + len(hashes)]
+        hashes *= np.uint32(0x9E3779B1)
+    return hashes ^ hashes >> 15
+
+
+@cache
+def _permutations() -> np.ndarray:
+    drawn = hashlib.shake_128(b"grams").digest(4 * GRAM_BANDS * GRAMS_PER_BAND)
+    return np.frombuffer(drawn, "<u4")[:, None] | 1
+
+
+def _gram_bands(text: str) -> list[int]:
+    """A 64-bit key for each band of min-hashes over all substrings of `BANDED_GRAM` characters."""
+    grams = _grams(text, BANDED_GRAM)
+    parts = (grams[at : at + 1024] for at in range(0, len(grams), 1024))
+    least = np.min([(_permutations() * part).min(axis=1) for part in parts], axis=0)
+    keys = np.arange(GRAM_BANDS, dtype=np.uint64)
+    for hashes in least.reshape(GRAMS_PER_BAND, GRAM_BANDS):
+        keys = keys * np.uint64(0x9E3779B97F4A7C15) + hashes
+    return keys.view(np.int64).tolist()
+
+
+def _fewest_edits(one: str, other: str) -> int:
+    """A lower bound: an edit spoils at most `COUNTED_GRAM` substrings of that length."""
+    own, theirs = np.sort(_grams(one, COUNTED_GRAM)), np.sort(_grams(other, COUNTED_GRAM))
+    spoilt = np.count_nonzero(theirs.take(theirs.searchsorted(own), mode="clip") != own)
+    return max(math.ceil(spoilt / COUNTED_GRAM), abs(len(one) - len(other)))
+
+
 def _end_of_match(one: str, at: int, other: str, shift: int) -> int:
     """How far `one` goes on from `at` like `other` from `at + shift`."""
     stride = 1
@@ -139,7 +186,29 @@ def _end_of_match(one: str, at: int, other: str, shift: int) -> int:
     return at
 
 
-def within_edits(one: str, other: str, limit: int) -> bool:
+def _within_greedily(one: str, other: str, limit: int) -> bool:
+    """Whether `limit` edits suffice to skip from each difference to the next shared substring.
+
+    This settles most near copies in linear time. If it fails, a better alignment may still exist.
+    """
+    at = shift = 0
+    while limit >= 0:
+        at = _end_of_match(one, at, other, shift)
+        if max(len(one), len(other) - shift) - at <= limit:
+            return True
+        for skipped in range(min(limit, len(one) - at - BANDED_GRAM) + 1):
+            gram = one[at + skipped : at + skipped + BANDED_GRAM]
+            found = other.find(gram, at + shift, at + shift + 4 * (skipped + BANDED_GRAM))
+            if found >= 0:
+                break
+        else:
+            return False
+        limit -= max(skipped, found - at - shift)
+        at, shift = at + skipped, found - at - skipped
+    return False
+
+
+def _within_by_diagonals(one: str, other: str, limit: int) -> bool:
     """Whether the Levenshtein distance is at most `limit`, by how far each diagonal gets."""
     goal = len(other) - len(one)
     starts = {0: 0}
@@ -155,16 +224,60 @@ def within_edits(one: str, other: str, limit: int) -> bool:
     return False
 
 
+def _within_by_bits(one: str, other: str, limit: int) -> bool:
+    """The same by columns of the distance table held as bit vectors (Myers, 1999).
+
+    The table is filled in strips of rows, each over the columns that a path of `limit` edits can
+    reach. Cells outside those count as reached by insertions or deletions, which is never too low.
+    """
+    goal = len(other) - len(one)
+    left, right = (limit - goal) // 2, (limit + goal) // 2
+    height = min(max(limit, 256), 4096)
+    first, corner, steps = 0, 0, []
+    for top in range(0, len(one), height):
+        strip, places = one[top : top + height], {}
+        for row, character in enumerate(strip):
+            places[character] = places.get(character, 0) | 1 << row
+        skipped = max(0, top - left) - first
+        first, corner = first + skipped, corner + sum(steps[:skipped]) + len(strip)
+        columns = other[first : top + len(strip) + right]
+        above, steps = steps[skipped:] + [1] * len(columns), []
+        rows, last = (1 << len(strip)) - 1, len(strip) - 1
+        rising, falling = rows, 0
+        for character, step in zip(columns, above):
+            equal = places.get(character, 0) | falling | (step < 0)
+            level = (((equal & rising) + rising) ^ rising | equal) & rows
+            more, less = falling | rows ^ (level | rising), rising & level
+            steps.append((more >> last) - (less >> last))
+            more, less = more << 1 | (step > 0), less << 1 | (step < 0)
+            rising, falling = (less | rows ^ (level | more)) & rows, more & level
+    return corner + sum(steps) <= limit
+
+
+def within_edits(one: str, other: str, limit: int) -> bool:
+    """Whether the Levenshtein distance is at most `limit`. Small distances are tried first."""
+    if _within_greedily(one, other, limit):
+        return True
+    tried = _fewest_edits(one, other)
+    if tried > limit:
+        return False
+    while True:
+        tried = min(limit, 2 * tried + 8)
+        within = _within_by_diagonals if tried**2 <= len(one) else _within_by_bits
+        if within(one, other, tried):
+            return True
+        if tried == limit:
+            return False
+
+
 class _EditComparison:
     """Shared bands, a bound from character counts, then edit distance, within one tile."""
 
-    def __init__(self, band_samples: int, max_edits: int, max_share: float, contents: list[dict]):
+    def __init__(self, max_edits: float, max_share: float, contents: list[dict]):
         self.texts = [item["text"] for item in contents]
         self.limits = np.array([min(max_edits, int(max_share * len(text))) for text in self.texts])
         self.counts = np.array([np.bincount(_symbols(t) >> 8, minlength=256) for t in self.texts])
-        samples = b"".join(item["fingerprint"] for item in contents)
-        bands = np.frombuffer(samples, f"V{band_samples}")
-        self.bands = np.unique(bands, return_inverse=True)[1].reshape(len(contents), -1)
+        self.bands = np.array([item["bands"] for item in contents], np.int64)
 
     def shortlist(self, one: int, others: np.ndarray) -> np.ndarray:
         others = others[(self.bands[others] == self.bands[one]).any(axis=1)]
@@ -172,21 +285,22 @@ class _EditComparison:
         return others[changed <= 2 * np.maximum(self.limits[others], self.limits[one])]
 
     def confirm(self, one: int, other: int) -> bool:
-        limit = max(self.limits[one], self.limits[other])
+        limit = int(max(self.limits[one], self.limits[other]))
         return within_edits(self.texts[one], self.texts[other], limit)
 
 
 def edit_duplicates(
     documents: DataFrame,
     embedding: EditEmbedding = EditEmbedding(),
-    max_edits: int = 16,
+    max_edits: float = math.inf,
     max_share: float = 0.1,
 ) -> DataFrame:
     """Per row of `documents`: `doc_id`, `fingerprint`, `component_id` and `kept`.
 
-    Texts are linked if they share a band and lie at most `max_edits`, and `max_share` of the longer
-    one's length, apart. No link is false, and equal texts are always linked; the chance to miss a
-    link grows with the edits. A component is named by its smallest id, which is the one kept.
+    Texts are linked if they share a band and lie at most `max_share` of the longer one's length
+    apart, and at most `max_edits` if that is given. No link is false, and equal texts are always
+    linked; the chance to miss a link grows with the share edited, most where single edits are
+    spread evenly. A component is named by its smallest id, which is the one kept.
 
     Texts of any length are read whole. A null text counts as empty; it links with nothing, and so
     does a row without an id. Rows that repeat an id are all returned and share its component. Other
@@ -195,18 +309,21 @@ def edit_duplicates(
     texts = documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     text = F.col("text")
     digest = F.when(text != "", F.substring(F.unhex(F.sha2(text, 256)), 1, 16)).alias("digest")
-    printed = save(texts.select("doc_id", digest, embedding.fingerprint(text).alias("fingerprint")))
-    linkable = printed.dropna()
+    fingerprint = embedding.fingerprint(text).alias("fingerprint")
+    grams = per_row(_gram_bands, "ARRAY<BIGINT>")(text).alias("grams")
+    printed = save(texts.select("doc_id", digest, fingerprint, grams))
+    linkable = printed.dropna(subset=["doc_id", "digest"])
 
     first = [F.min("doc_id").alias("first"), F.count("*").alias("copies")]
     copies = with_group_summary(linkable, ["digest"], first, ["doc_id"], F.col("copies") > 1)
-    originals = linkable.groupBy("digest", "fingerprint").agg(F.min("doc_id").alias("doc_id"))
-    keys = F.explode(embedding.band_keys(F.col("fingerprint")))
+    bands = F.concat(embedding.band_keys(F.col("fingerprint")), "grams").alias("bands")
+    distinct = linkable.groupBy("digest", "fingerprint", "grams")
+    originals = distinct.agg(F.min("doc_id").alias("doc_id")).select("doc_id", bands)
     links = link_within_lists(
-        originals.select("doc_id", keys.alias("key"), F.lit(0).alias("rank")),
+        originals.select("doc_id", F.explode("bands").alias("key"), F.lit(0).alias("rank")),
         texts.where(text != ""),
-        lambda contents: _EditComparison(embedding.band_samples, max_edits, max_share, contents),
-        details=originals.drop("digest"),
+        lambda contents: _EditComparison(max_edits, max_share, contents),
+        details=originals,
     )
     links = links.union(copies.select("doc_id", "first"))
-    return with_components(printed.drop("digest"), "doc_id", links)
+    return with_components(printed.select("doc_id", "fingerprint"), "doc_id", links)

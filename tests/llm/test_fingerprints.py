@@ -6,7 +6,7 @@ from statistics import mean
 from pyspark.sql import functions as F
 
 from scorekeep.llm.fingerprints import EditEmbedding, edit_duplicates, within_edits
-from tests.llm.support import documents, edit_distance, prose, with_clashing_columns
+from tests.llm.support import documents, edit_distance, prose, reworded, with_clashing_columns
 
 EMBEDDING = EditEmbedding()
 
@@ -36,6 +36,15 @@ def test_the_bounded_distance_agrees_with_the_full_table():
         assert within_edits(one, other, limit) == (edit_distance(one, other) <= limit)
 
 
+def test_the_bounded_distance_is_exact_for_many_edits():
+    for seed in range(12):
+        one = prose(seed, 100, vocabulary=20)
+        other = mistyped(one, seed, 10 * seed)[seed % 2 * 30 :] + "z"
+        distance = edit_distance(one, other)
+        for pair in ((one, other), (other, one)):
+            assert within_edits(*pair, distance) and not within_edits(*pair, distance - 1)
+
+
 def test_likeness_falls_as_edits_grow(spark):
     texts = [prose(seed, 200) for seed in range(60)]
     pairs = [(text, mistyped(text, n, e)) for e in (0, 1, 8, 400) for n, text in enumerate(texts)]
@@ -67,9 +76,24 @@ def test_mistyped_copies_are_found_and_nothing_else(spark):
     found = edit_duplicates(with_clashing_columns(documents(spark, rows))).collect()
     assert len(found) == len(rows)
     dropped = {row.doc_id: row.component_id for row in found if not row.kept}
+    texts = dict(rows)
+    for key, text in originals.items():
+        longer = texts[key + 2]
+        within_a_tenth = len(longer) - len(text) <= len(longer) // 10
+        assert dropped.pop(key + 2, None) == (key if within_a_tenth else None)
     assert dropped.pop(3) == 0 and len(dropped) >= 97
     assert all(key == first + 1 and first in originals for key, first in dropped.items())
 
 
+def test_the_allowed_edits_grow_with_the_length(spark):
+    rows = []
+    for words in (300, 2000, 10_000):
+        text = prose(words, words)
+        copies = [text, mistyped(text, 1, len(text) // 50), reworded(text, 2, words // 20)]
+        rows += enumerate([*copies, mistyped(text, 3, len(text) // 5)], words)
+    found = edit_duplicates(documents(spark, rows)).orderBy("doc_id").collect()
+    assert [row.doc_id - row.component_id for row in found] == [0, 1, 2, 0] * 3
+
+
 def test_an_empty_table_has_no_fingerprints(spark):
     assert edit_duplicates(documents(spark, [])).isEmpty()
