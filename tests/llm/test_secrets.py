@@ -17,7 +17,7 @@ PLAIN_RULES = [(ASSIGN, 2, 6), ("AKIA[A-Z0-9]+", 0, 20), ("[0-9a-f]+", 0, 24)]
 
 def plain_spans(text):
     spans = sorted(
-        (found.start(group), place, found.end(group))
+        (found.start(), place, found.end())
         for place, (pattern, group, shortest) in enumerate(PLAIN_RULES)
         for found in re.finditer(pattern, text or "")
         if len(found[group]) >= shortest
@@ -45,6 +45,11 @@ def test_base_findings_are_those_of_the_plain_patterns(spark, tmp_path):
         assert [span for span in row.spans.split(",") if span.startswith(BASE_KINDS)] == spans
 
 
+def test_an_assignment_starts_at_its_keyword_and_comes_before_findings_in_its_value():
+    text = f"😀 db_Token = '{'ab12' * 6}' secret=short"
+    assert find_spans(text) == [("assign", 5, 38, 1.0), ("hex", 14, 38, 1.0)]
+
+
 @pytest.mark.parametrize(
     "text",
     [
