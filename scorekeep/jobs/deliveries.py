@@ -81,6 +81,9 @@ def _upsert(table: EvalTable, deliveries: DataFrame) -> DataFrame:
     """Only the periods that `deliveries` cover are read, and only files that differ are rewritten.
 
     A delivery is repeated for each file in which its slot has rows. Without a file it is new.
+
+    Both sides of every join grow with the data, so all are merge joins. Left to itself, Spark takes
+    the VARIANT for nearly all of a file's bytes, and broadcasts millions of rows that come without.
     """
     last_id = table.last_id()
     stored = table.located()
@@ -103,23 +106,24 @@ def _upsert(table: EvalTable, deliveries: DataFrame) -> DataFrame:
     )
     differs = ~holds(F.col("common_digest") == digest(F.col("delivered")))
     changes, (count, files) = materialize_and_measure(
-        newest.join(held, list(SLOT), "left").where(differs), F.struct(F.count("*"), files_hit())
+        newest.join(held.hint("merge"), list(SLOT), "left").where(differs),
+        F.struct(F.count("*"), files_hit()),
     )
     if count:
         corrected = (
             table.located(files)
-            .join(changes, [*SLOT, "_file"], "left")
+            .join(changes.hint("merge"), [*SLOT, "_file"], "left")
             .withColumn("final", F.coalesce("delivered", F.struct(*content)))
             .select("id", *SLOT, "final.*")
         )
         unseen = changes.where(F.col("_file").isNull()).select(*SLOT, "delivered.*")
         table.exchange(files, union_all([corrected, with_new_ids(unseen, last_id)]))
 
-    touched = newest.select(*SLOT, F.lit(True).alias("touched"))
+    touched = newest.select(*SLOT, F.lit(True).alias("touched")).hint("merge")
     action = (
         F.when(F.col("id") > last_id, "inserted")
         .when(F.col("touched"), "updated")
         .otherwise("kept")
     )
-    merged = salted_join(table.read(), touched, SLOT, spread_by=["id"], how="left")
+    merged = salted_join(table.read().hint("merge"), touched, SLOT, spread_by=["id"], how="left")
     return merged.select(*table.column_names, action.alias("action"))

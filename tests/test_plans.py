@@ -5,14 +5,14 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from scorekeep.jobs import maintenance
+from scorekeep.jobs import deliveries, maintenance
 from scorekeep.jobs.rollup import falling_due, roll_up
 from scorekeep.model import CHALLENGE, TRACKS
 from scorekeep.operators.results import unpack
 from scorekeep.plans import checks, judging, public_functions, rankings, reports
 from scorekeep.session import session_settings
 from scorekeep.sources.inputs import Inputs
-from scorekeep.sources.store import EvalStore, scratch_copy
+from scorekeep.sources.store import EvalStore, EvalTable, scratch_copy
 from tests.support import HOUR, MINUTE, START, evaluation, write_tables
 
 READ_ONLY = {
@@ -135,3 +135,18 @@ def test_a_much_repeated_slot_is_shared_by_many_tasks_without_adaptive_help(
     with session_settings(spark, unaided):
         tasks = query(spark, folder).withColumn("task", F.spark_partition_id()).toPandas().task
     assert len(tasks) == rows and tasks.value_counts().max() < 0.3 * rows
+
+
+def test_an_upsert_broadcasts_nothing_on_an_estimate(spark, awkward_dir, capsys, monkeypatch):
+    measure, exchange = deliveries.materialize_and_measure, EvalTable.exchange
+    monkeypatch.setattr(
+        deliveries, "materialize_and_measure", lambda rows, by: rows.explain() or measure(rows, by)
+    )
+    monkeypatch.setattr(
+        EvalTable, "exchange", lambda table, old, rows: rows.explain() or exchange(table, old, rows)
+    )
+    inputs = Inputs(spark, awkward_dir)
+    store = scratch_copy(inputs.evaluations())
+    deliveries.upsert_deliveries(store, inputs.table("incoming_evals")).explain()
+    plans = capsys.readouterr().out
+    assert "SortMergeJoin" in plans and "Broadcast" not in plans
