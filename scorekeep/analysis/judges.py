@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from scorekeep.functions.logic import holds
 from scorekeep.functions.numbers import comoment, mean_score
 from scorekeep.model import ANSWER, CHALLENGE, SLOT
-from scorekeep.operators.frames import small_groups
+from scorekeep.operators.frames import small_groups, spread_for_sorting
 from scorekeep.operators.matchups import matchups
 from scorekeep.operators.ranking import latest_row
 from scorekeep.operators.scores import (
@@ -139,7 +139,8 @@ def winner_without_judge(scores: DataFrame) -> DataFrame:
     test_set = Window.partitionBy(*SLOT)
     left_out = F.col("left_out")
     trials = (
-        cells.withColumn("judges", F.collect_set("judge_name").over(test_set))
+        spread_for_sorting(cells, *SLOT)
+        .withColumn("judges", F.collect_set("judge_name").over(test_set))
         .withColumn("left_out", F.explode(F.array_append("judges", F.lit(None).cast("string"))))
         .withColumn("counts", ~left_out.eqNullSafe(F.col("judge_name")))
         .groupBy(*SLOT, "left_out", "model_name", "counts")

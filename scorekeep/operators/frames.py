@@ -6,10 +6,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from scorekeep.session import estimated_bytes
+from scorekeep.session import estimated_bytes, scanned_bytes
 
 ROW_GROUP_BYTES = 128 * 1024 * 1024
 
+# A task that sorts its rows several times gets this much of the tables that they come from.
+SORTING_TASK_BYTES = 8 * 1024 * 1024
+MAX_SORTING_TASKS = 100_000
+
 
 def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Like `withColumn`, for a `value` that is too costly to compute more than once per row.
@@ -40,6 +44,19 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(max(spark.sparkContext.defaultParallelism, shuffle_tasks), *keys)
 
 
+def spread_for_sorting(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal `rows` out by `keys` to tasks whose number grows with the tables they come from.
+
+    A chain of windows and aggregates on `keys` holds its rows once per step, while adaptive
+    execution sizes its tasks by the compressed shuffle alone. This shuffle takes the place of the
+    chain's own. Rows of small tables are returned as they are.
+    """
+    tasks = min(scanned_bytes(rows) // SORTING_TASK_BYTES, MAX_SORTING_TASKS)
+    if tasks > rows.sparkSession.sparkContext.defaultParallelism:
+        return rows.repartition(tasks, *keys)
+    return rows
+
+
 def spread_small_scan(scan: DataFrame, key: str) -> DataFrame:
     """Deal a file scan out by `key` if it has too few row groups to keep every core busy.
 

@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime, timezone
+from decimal import Decimal
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -14,6 +15,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SIZE_UNITS = ("B", "KiB", "MiB", "GiB", "TiB", "PiB", "EiB")
+# A source that cannot tell its size is estimated above this.
+UNKNOWN_SIZE = 2**62
 
 Item = TypeVar("Item")
 Outcome = TypeVar("Outcome")
@@ -79,11 +82,21 @@ def materialize_and_measure(rows: DataFrame, aggregate: Column) -> tuple[DataFra
     return saved, written.get["value"]
 
 
+def _estimates(rows: DataFrame, node: str = "") -> list[int]:
+    """The optimizer's size estimates for the nodes of the plan whose line matches `node`."""
+    (plan,) = rows.sparkSession.sql("EXPLAIN COST SELECT * FROM {rows}", rows=rows).collect()[0]
+    sizes = re.findall(rf"{node}sizeInBytes=([\d.E+]+) (\w+)", plan, re.MULTILINE)
+    return [int(Decimal(amount) * 1024 ** SIZE_UNITS.index(unit)) for amount, unit in sizes]
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's size estimate, which for a plain scan is the size of its files."""
-    (plan,) = rows.sparkSession.sql("EXPLAIN COST SELECT * FROM {rows}", rows=rows).collect()[0]
-    amount, unit = re.search(r"sizeInBytes=([\d.E+]+) (\w+)", plan).groups()
-    return int(float(amount) * 1024 ** SIZE_UNITS.index(unit))
+    return _estimates(rows)[0]
+
+
+def scanned_bytes(rows: DataFrame) -> int:
+    """The size of the tables that `rows` are computed from, as far as it is known."""
+    return sum(size for size in _estimates(rows, r"^[ :+-]*\w*Relation.*") if size < UNKNOWN_SIZE)
 
 
 @contextmanager
