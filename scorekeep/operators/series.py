@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from scorekeep.functions.logic import holds
 from scorekeep.functions.numbers import quotient
 from scorekeep.functions.times import window_start
+from scorekeep.operators.frames import spread_for_sorting
 
 BLOCK = timedelta(days=7)
 ROWS_PER_PAGE = 4096
@@ -56,7 +57,7 @@ def runs(
     changed = ~F.lag(value).over(by_row).eqNullSafe(F.col(value))
     opens_block, ends_block = F.col("previous_value").isNull(), F.col("next_time").isNull()
     pieces = (
-        _in_blocks(rows, time, block)
+        spread_for_sorting(_in_blocks(rows, time, block), *keys, "_block")
         .withColumn("_changed", changed)
         .withColumn("_piece", F.count_if("_changed").over(by_row))
         .groupBy(*keys, "_block", "_piece", value)
@@ -77,7 +78,8 @@ def runs(
     across = Window.partitionBy(*keys, "_lane").orderBy("first_time")
     opens_run = ~holds(F.col("previous_value") == F.col(value))
     return (
-        pieces.withColumns(
+        spread_for_sorting(pieces, *keys, "_lane")
+        .withColumns(
             {
                 "previous_value": F.coalesce("previous_value", F.lag(value).over(across)),
                 "next_time": F.coalesce("next_time", F.lead("first_time").over(across)),

@@ -1,7 +1,7 @@
 """Chains of sorts get more tasks as their tables grow."""
 
 from scorekeep.operators import frames
-from scorekeep.plans import judging
+from scorekeep.plans import judging, rankings
 from scorekeep.session import estimated_bytes, scanned_bytes
 from scorekeep.sources.inputs import Inputs
 
@@ -25,3 +25,8 @@ def test_scanned_bytes_add_up_the_tables_and_skip_sources_of_unknown_size(spark,
 def test_judges_are_left_out_in_more_tasks_as_the_scores_grow(spark, awkward_dir, monkeypatch):
     query = judging.winner_without_judge
     assert_tasks_follow_the_table(spark, awkward_dir, monkeypatch, query, "judge_scores")
+
+
+def test_streaks_are_found_in_more_tasks_as_the_challenges_grow(spark, awkward_dir, monkeypatch):
+    query = rankings.winner_streaks
+    assert_tasks_follow_the_table(spark, awkward_dir, monkeypatch, query, "challenge_model_eval")
