@@ -40,7 +40,7 @@ class Comparison(Protocol):
         """Whether the two are linked."""
 
 
-def _sieved(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+def sieved(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     """`texts` without most rows whose id is not `wanted`, so that those are never shuffled."""
     word = F.pmod(F.xxhash64("doc_id"), F.lit(SIEVE_WORDS))
     bit = F.expr("shiftleft(1L, pmod(hash(doc_id), 64))")
@@ -143,7 +143,7 @@ def link_within_lists(
     shared = with_group_summary(postings, ["key"], summary, ["doc_id"], F.col("length") > 1)
     lists = save(shared.select("doc_id", "key", "lead"))
     homes = lists.groupBy("doc_id").agg(F.min("lead").alias("home"))
-    contents = _sieved(texts, lists)
+    contents = sieved(texts, lists)
     if details is not None:
         contents = contents.join(details, "doc_id")
     content = F.struct(*contents.drop("doc_id").columns).alias("content")

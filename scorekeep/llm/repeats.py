@@ -8,14 +8,16 @@ import re
 import unicodedata
 from bisect import bisect_left
 from collections.abc import Callable, Iterable
-from itertools import pairwise, takewhile
+from itertools import accumulate, pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from scorekeep.llm.corpus import whole_text
+from scorekeep.llm.linkage import sieved
 from scorekeep.llm.tasks import per_row, save
+from scorekeep.operators.frames import small_groups, union_all, with_computed
 from scorekeep.operators.hot_keys import salted_join, with_group_summary
 
 # What ends a unit. Where a line holds a whole paragraph, a copied passage may start in the middle
@@ -28,6 +30,11 @@ LINES_AND_SENTENCES = re.compile(r"[\n.!?](?:(?<=\n)|\s)\s*")
 EDGE_WORDS = 3
 WORD = re.compile(r"\S+\s*")
 
+# Sentences are extended within excerpts that have this many characters on each side of them.
+# Where a passage runs into an edge, the margin is multiplied until it does not.
+MARGIN = 256
+MARGIN_FACTOR = 32
+
 UNIT = "digest: BIGINT, start: INT, end: INT, words: INT"
 UNITS = f"ARRAY<STRUCT<{UNIT}>>"
 PASSAGE_UNITS = f"ARRAY<STRUCT<{UNIT}, whole: BOOLEAN, before: SMALLINT, after: SMALLINT>>"
@@ -75,30 +82,48 @@ def _passage_units(text: str) -> list[tuple]:
     return units
 
 
-def _extend(text: str, earlier: str, anchors: list[dict], same_document: bool) -> list[tuple]:
-    """The sentences at `anchors`, grown both ways for as long as `text` reads like `earlier`."""
-    own, theirs = list(WORD.finditer(text)), list(WORD.finditer(earlier))
+def _words(excerpt: dict) -> tuple[list[str], list[int]]:
+    """The words with the white space after them, and the offsets of their starts and of the end."""
+    text = excerpt["text"]
+    words, first = WORD.findall(text), excerpt["offset"] + len(text) - len(text.lstrip())
+    return words, list(accumulate(map(len, words), initial=first))
 
-    def word_at(words: list[re.Match], offset: int) -> int:
-        return bisect_left(words, offset, key=re.Match.start)
 
-    def agreeing(places: range, shift: int) -> int:
-        def agrees(at: int) -> bool:
-            one, other = own[at][0], theirs[at - shift][0]
-            return one == other or _normal_words(one) == _normal_words(other)
+def _at_edge(excerpt: dict, words: list[str], start: int, end: int) -> bool:
+    """Whether a word next to `words[start:end]` may be missing from `excerpt`, or cut by it."""
+    return excerpt["offset"] > 0 and start <= 1 or excerpt["cut_short"] and end >= len(words) - 1
+
+
+def _extend(excerpt: dict, earlier: dict | None, anchors: list[dict]) -> list[tuple] | None:
+    """The sentences at `anchors`, grown both ways for as long as `excerpt` reads like `earlier`.
+
+    Without `earlier` the excerpt repeats itself. The result is None if the excerpts are too short.
+    """
+    own, starts = _words(excerpt)
+    theirs, their_starts = _words(earlier) if earlier else (own, starts)
 
-        length = sum(1 for _ in takewhile(agrees, places))
-        return length if length >= EDGE_WORDS else 0
+    def agreeing(places: range, shift: int) -> int:
+        for length, at in enumerate(places):
+            one, other = own[at], theirs[at - shift]
+            if one != other and _normal_words(one) != _normal_words(other):
+                return length
+        return len(places)
 
     pieces, done = [], 0
     for anchor in anchors:
-        start, end = word_at(own, anchor["start"]), word_at(own, anchor["end"])
+        start, end = bisect_left(starts, anchor["start"]), bisect_left(starts, anchor["end"])
         if end > done:
-            shift = start - word_at(theirs, anchor["first_start"])
-            lowest = max(0, shift, done - EDGE_WORDS, end - shift if same_document else 0)
-            start -= agreeing(range(start - 1, lowest - 1, -1), shift)
-            done = end + agreeing(range(end, min(len(own), len(theirs) + shift)), shift)
-            pieces.append((own[start].start(), own[done - 1].end(), done - start, False))
+            shift = start - bisect_left(their_starts, anchor["first_start"])
+            lowest = max(0, shift, done - EDGE_WORDS, 0 if earlier else end - shift)
+            before = agreeing(range(start - 1, lowest - 1, -1), shift)
+            after = agreeing(range(end, min(len(own), len(theirs) + shift)), shift)
+            if _at_edge(excerpt, own, start - before, end + after):
+                return None
+            if _at_edge(earlier or excerpt, theirs, start - before - shift, end + after - shift):
+                return None
+            start -= before if before >= EDGE_WORDS else 0
+            done = end + (after if after >= EDGE_WORDS else 0)
+            pieces.append((starts[start], starts[done], done - start, False))
     return pieces
 
 
@@ -152,7 +177,7 @@ def _later_units(documents: DataFrame, split: Column, rank: Column | None, *more
     occurrence = F.struct("rank", "document", "start", *more)
     summary = [F.min(occurrence).alias("first"), F.count("*").alias("occurrences")]
     known = with_group_summary(
-        units, ["digest"], summary, ["document", "start"], F.col("occurrences") > 1
+        units, ["digest"], summary, ["document", "start"], F.col("occurrences") > 1, keep=save
     )
     return known.where(occurrence != F.col("first"))
 
@@ -175,17 +200,67 @@ def _repeated_runs(later: DataFrame, min_words: int) -> DataFrame:
     return long_runs.agg(F.sort_array(F.collect_list("span")).alias("spans"))
 
 
+def _texts(documents: DataFrame, wanted: DataFrame, name: str) -> DataFrame:
+    """The `text` of each document that `wanted` has under `name`, and of a few more."""
+    rows = documents.select(F.col("doc_id").cast("long"), "text")
+    rows = sieved(rows, wanted.select(f"{name}.doc_id"))
+    texts = rows.select(_document().alias(name), whole_text().alias("text"))
+    return texts.dropDuplicates([name]).hint("merge")
+
+
+def _around(margin: int, *starts: str) -> Column:
+    """The stretch of text that holds the `anchors`, placed by their fields `starts`."""
+
+    def last_end(start: str) -> Column:
+        return F.array_max(F.transform("anchors", lambda at: at[start] + (at.end - at.start)))
+
+    first = F.array_min(F.concat(*(f"anchors.{start}" for start in starts)))
+    last = F.array_max(F.array(*map(last_end, starts)))
+    offset = F.greatest(first.cast("long") - margin, F.lit(0))
+    length = F.least(last.cast("long") + margin, F.lit(2**31 - 2)) - offset
+    return F.struct(offset.cast("int").alias("offset"), length.cast("int").alias("length"))
+
+
+def _excerpt(stretch: Column) -> Column:
+    part = F.substring("text", stretch["offset"] + 1, stretch["length"])
+    cut_short = (F.length(part) == stretch["length"]).alias("cut_short")
+    return F.struct(part.alias("text"), stretch["offset"].alias("offset"), cut_short)
+
+
+def _with_excerpts(documents: DataFrame, pairs: DataFrame, margin: int) -> DataFrame:
+    """`pairs` with an `excerpt` of their document, and an `earlier` one of any other source."""
+    itself = F.expr("document = source")
+    apart = pairs.where(~itself).withColumn("stretch", _around(margin, "first_start"))
+    place = ["source", "stretch"]
+    places = apart.select(*place).distinct().join(_texts(documents, apart, "source"), "source")
+    earlier = places.select(*place, _excerpt(F.col("stretch")).alias("earlier"))
+    apart = salted_join(apart, earlier, place, spread_by=["document"])
+    sides = [
+        apart.withColumn("stretch", _around(margin, "start")),
+        pairs.where(itself).withColumn("stretch", _around(margin, "start", "first_start")),
+    ]
+    joined = union_all(sides).join(_texts(documents, pairs, "document"), "document")
+    return with_computed(joined, "excerpt", _excerpt(F.col("stretch"))).drop("text", "stretch")
+
+
 def _extensions(documents: DataFrame, later: DataFrame) -> DataFrame:
-    """The passages around those `later` sentences whose neighbouring words are repeated too."""
+    """The passages around those `later` sentences whose neighbouring words are repeated too.
+
+    A whole text is shuffled once for all its pairs. Only excerpts are sent once for each.
+    """
     anchors = F.sort_array(F.collect_set(F.struct("start", "end", "first_start"))).alias("anchors")
-    growing = later.where("goes_on")
-    wanted = growing.select(F.explode(F.array("document", "source")).alias("document")).distinct()
-    texts = documents.select(_document(), whole_text().alias("text"))
-    texts = save(texts.join(wanted, "document", "semi").dropDuplicates(["document"]))
-    pairs = growing.groupBy("document", "source").agg(anchors).join(texts, "document")
-    pairs = salted_join(pairs, texts.toDF("source", "earlier"), ["source"], spread_by=["document"])
-    grown = per_row(_extend, PIECES)("text", "earlier", "anchors", F.expr("document = source"))
-    return pairs.select("document", "source", F.inline(grown))
+    pairs = save(later.where("goes_on").groupBy("document", "source").agg(anchors))
+    grown = per_row(_extend, PIECES)("excerpt", "earlier", "anchors")
+    unsettled = F.when(F.isnull("pieces"), F.col("anchors")).alias("anchors")
+    found, margin = [], MARGIN
+    while True:
+        tried = _with_excerpts(documents, pairs, margin).withColumn("pieces", grown)
+        tried = save(tried.select("document", "source", "pieces", unsettled))
+        found.append(tried.select("document", "source", F.inline("pieces")))
+        pairs = tried.where("anchors IS NOT NULL").drop("pieces")
+        if pairs.isEmpty():
+            return union_all(found)
+        margin *= MARGIN_FACTOR
 
 
 def _with_cuts(documents: DataFrame, runs: DataFrame, cutter: Callable) -> DataFrame:
@@ -246,5 +321,6 @@ def remove_passages(
     )
     pieces = later.select("document", "source", *place).union(_extensions(documents, later))
     piece = F.struct(*place, F.col("source.doc_id").alias("first_doc_id"))
-    found = save(pieces.groupBy("document").agg(F.sort_array(F.collect_set(piece)).alias("spans")))
+    by_document = small_groups(pieces.select("document", piece.alias("piece")), "document")
+    found = save(by_document.agg(F.sort_array(F.collect_list("piece")).alias("spans")))
     return _with_cuts(documents, found, lambda text, spans: _cut_passages(text, spans, min_words))

@@ -1,6 +1,7 @@
 """Running Python inside tasks, and keeping intermediate results, in bounded memory and disk."""
 
 from collections.abc import Callable
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,6 +26,22 @@ def use_small_batches() -> None:
         settings.set(BATCH_SETTING, str(BATCH_BYTES))
 
 
+def _values(column: pa.Array) -> list:
+    """Like `to_pylist`, but nested values are converted a field at a time, which is far quicker."""
+    kind = column.type
+    if pa.types.is_list(kind):
+        items = iter(_values(column.flatten()))
+        lengths = _values(column.value_lengths())
+        return [None if length is None else list(islice(items, length)) for length in lengths]
+    if not column.null_count:
+        if pa.types.is_struct(kind) and kind.num_fields:
+            names = [field.name for field in kind]
+            return [dict(zip(names, row)) for row in zip(*map(_values, column.flatten()))]
+        if pa.types.is_integer(kind) or pa.types.is_boolean(kind):
+            return column.to_numpy(zero_copy_only=False).tolist()
+    return column.to_pylist()
+
+
 def per_batch(function: Callable[..., list], returns: str) -> Callable[..., Column]:
     """A column function from `function`, which maps one list per argument to a list of results."""
     use_small_batches()
@@ -32,7 +49,7 @@ def per_batch(function: Callable[..., list], returns: str) -> Callable[..., Colu
     arrow_type = to_arrow_type(result_type)
 
     def apply(*columns: pa.Array) -> pa.Array:
-        return pa.array(function(*(column.to_pylist() for column in columns)), arrow_type)
+        return pa.array(function(*map(_values, columns)), arrow_type)
 
     return F.arrow_udf(apply, result_type)
 

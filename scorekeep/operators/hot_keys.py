@@ -1,6 +1,6 @@
 """Joins on keys of which one may hold a large share of all rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,17 +29,20 @@ def with_group_summary(
     summary: Sequence[Column],
     spread_by: Sequence[str],
     having: Column | None = None,
+    keep: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """`rows` with the aggregates `summary` of their group, without the groups that fail `having`.
 
     Unlike a window, this never brings a group together: aggregates are merged before the shuffle,
     and a group's rows are dealt out by `spread_by` to receive them. Rows with a null key are
-    dropped.
+    dropped. `keep` may store the summaries, so that their shuffle is gone before that of the rows.
     """
     salted = _salted(rows, spread_by)
     groups = salted.groupBy(*keys).agg(*summary, _salts_in_use())
     if having is not None:
         groups = groups.where(having)
+    if keep is not None:
+        groups = keep(groups).hint("merge")
     return salted.join(_once_per_salt(groups), [*keys, "_salt"]).drop("_salt")
 
 

@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from scorekeep.llm import queries
+from scorekeep.llm import queries, repeats
 from scorekeep.llm.repeats import LINES_AND_SENTENCES, PARAGRAPHS, remove_repeats
 from tests.llm.support import documents, keeps_clashing_columns, prose, with_clashing_columns
 from tests.support import read_rows
@@ -92,3 +92,30 @@ def test_the_query_cuts_short_lines_and_the_passage_around_a_short_sentence(spar
         (f"First {refrain} then {refrain} done", f"First {refrain} then done"),
     )
     assert queried(spark, tmp_path, texts) == list(expected)
+
+
+def test_a_long_source_is_not_copied_for_each_document_that_quotes_it(spark, tmp_path, monkeypatch):
+    shipped, with_excerpts = [], repeats._with_excerpts
+
+    def measured(*arguments):
+        pairs = with_excerpts(*arguments)
+        shipped.append(pairs.agg(F.sum(F.length("earlier.text"))).first()[0])
+        return pairs
+
+    monkeypatch.setattr(repeats, "_with_excerpts", measured)
+    source = prose(1, 30_000)
+    quotes = [" ".join(source.split()[700 * n + 5 : 700 * n + 35]) for n in range(40)]
+    texts = [source, *(f"In{n} {quote} out{n}" for n, quote in enumerate(quotes))]
+    assert queried(spark, tmp_path, texts) == [source, *(f"In{n} out{n}" for n in range(40))]
+    assert sum(shipped) < len(source)
+
+
+def test_a_passage_is_followed_beyond_the_excerpt_of_its_source(spark, tmp_path):
+    head, tail = (prose(n, 400).replace(".", "") for n in (1, 2))
+    near_head, near_tail = " ".join(head.split()[-5:]), " ".join(tail.split()[:5])
+    texts = [
+        f"One 😀 {head}. Quite so. {tail} ends",
+        f"Two {head}. Quite so. {near_tail} stops",
+        f"Three {near_head}. Quite so. {tail} halts",
+    ]
+    assert queried(spark, tmp_path, texts) == [texts[0], "Two stops", "Three halts"]
