@@ -18,17 +18,18 @@ import random
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
-from itertools import count
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorekeep.llm.components import with_components
 from scorekeep.llm.corpus import whole_text
 from scorekeep.llm.linkage import link_within_lists
-from scorekeep.llm.tasks import per_row, save, use_small_batches
+from scorekeep.llm.tasks import per_batch, save, use_small_batches
 from scorekeep.operators.hot_keys import with_group_summary
 
 # Texts walk side by side until they hold this many characters together, at two bytes each.
@@ -42,12 +43,24 @@ GRAM_BANDS = 24
 GRAMS_PER_BAND = 4
 # Substrings of this length bound the edit distance from below.
 COUNTED_GRAM = 6
+# About this many substrings are hashed at once, so that they stay in the processor's cache.
+GRAMS_PER_GROUP = 65_536
+
+# Distance tables are filled this many columns at a time. Their count must fit into a byte.
+COLUMNS_PER_STRETCH = 128
+# Up to this many edits, trying a smaller distance first saves no time.
+NARROW_BAND = 2048
+NO_CHARACTER = 0x110000
+
+
+def _code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), "<u4")
 
 
 def _symbols(text: str) -> np.ndarray:
     """An odd 16-bit hash of each code point, then the end mark, on which no coin moves the head."""
     symbols = np.full(len(text) + 1, END_OF_TEXT, np.uint16)
-    symbols[:-1] = np.frombuffer(text.encode("utf-32-le"), "<u4") * np.uint32(0x9E3779B1) >> 16 | 1
+    symbols[:-1] = _code_points(text) * np.uint32(0x9E3779B1) >> 16 | 1
     return symbols
 
 
@@ -154,17 +167,26 @@ def _grams(text: str, length: int) -> np.ndarray:
 @cache
 def _permutations() -> np.ndarray:
     drawn = hashlib.shake_128(b"grams").digest(4 * GRAM_BANDS * GRAMS_PER_BAND)
-    return np.frombuffer(drawn, "<u4")[:, None] | 1
-
-
-def _gram_bands(text: str) -> list[int]:
-    """A 64-bit key for each band of min-hashes over all substrings of `BANDED_GRAM` characters."""
-    grams = _grams(text, BANDED_GRAM)
-    parts = (grams[at : at + 1024] for at in range(0, len(grams), 1024))
-    least = np.min([(_permutations() * part).min(axis=1) for part in parts], axis=0)
-    keys = np.arange(GRAM_BANDS, dtype=np.uint64)
-    for hashes in least.reshape(GRAMS_PER_BAND, GRAM_BANDS):
-        keys = keys * np.uint64(0x9E3779B97F4A7C15) + hashes
+    return np.frombuffer(drawn, "<u4") | 1
+
+
+def _min_hashes(texts: list[str]) -> np.ndarray:
+    """Per permutation and text, the least hash of all substrings of `BANDED_GRAM` characters."""
+    parts = [_grams(text, BANDED_GRAM) for text in texts]
+    starts = np.cumsum([0, *map(len, parts[:-1])])
+    grams = np.concatenate(parts)
+    room = np.empty_like(grams)
+    permuted = (np.multiply(grams, factor, out=room) for factor in _permutations())
+    return np.array([np.minimum.reduceat(hashes, starts) for hashes in permuted])
+
+
+def _gram_bands(texts: list[str]) -> list[list[int]]:
+    """Per text, a 64-bit key for each band of its min-hashes."""
+    groups = np.cumsum([len(text) for text in texts]) // GRAMS_PER_GROUP
+    keys = np.tile(np.arange(GRAM_BANDS, dtype=np.uint64), (len(texts), 1))
+    for start, end in pairwise([*np.unique(groups, return_index=True)[1], len(texts)]):
+        for hashes in _min_hashes(texts[start:end]).reshape(GRAMS_PER_BAND, GRAM_BANDS, -1):
+            keys[start:end] = keys[start:end] * np.uint64(0x9E3779B97F4A7C15) + hashes.T
     return keys.view(np.int64).tolist()
 
 
@@ -224,69 +246,118 @@ def _within_by_diagonals(one: str, other: str, limit: int) -> bool:
     return False
 
 
-def _within_by_bits(one: str, other: str, limit: int) -> bool:
-    """The same by columns of the distance table held as bit vectors (Myers, 1999).
+def _packed(bits: np.ndarray) -> int:
+    return int.from_bytes(np.packbits(bits, bitorder="little").tobytes(), "little")
 
-    The table is filled in strips of rows, each over the columns that a path of `limit` edits can
-    reach. Cells outside those count as reached by insertions or deletions, which is never too low.
-    """
-    goal = len(other) - len(one)
-    left, right = (limit - goal) // 2, (limit + goal) // 2
-    height = min(max(limit, 256), 4096)
-    first, corner, steps = 0, 0, []
-    for top in range(0, len(one), height):
-        strip, places = one[top : top + height], {}
-        for row, character in enumerate(strip):
-            places[character] = places.get(character, 0) | 1 << row
-        skipped = max(0, top - left) - first
-        first, corner = first + skipped, corner + sum(steps[:skipped]) + len(strip)
-        columns = other[first : top + len(strip) + right]
-        above, steps = steps[skipped:] + [1] * len(columns), []
-        rows, last = (1 << len(strip)) - 1, len(strip) - 1
-        rising, falling = rows, 0
-        for character, step in zip(columns, above):
-            equal = places.get(character, 0) | falling | (step < 0)
-            level = (((equal & rising) + rising) ^ rising | equal) & rows
-            more, less = falling | rows ^ (level | rising), rising & level
-            steps.append((more >> last) - (less >> last))
-            more, less = more << 1 | (step > 0), less << 1 | (step < 0)
-            rising, falling = (less | rows ^ (level | more)) & rows, more & level
-    return corner + sum(steps) <= limit
 
+def _unpacked(number: int, lanes: int, width: int) -> np.ndarray:
+    octets = np.frombuffer(number.to_bytes(lanes * width // 8, "little"), np.uint8)
+    return np.unpackbits(octets, bitorder="little").reshape(lanes, width)
 
-def within_edits(one: str, other: str, limit: int) -> bool:
-    """Whether the Levenshtein distance is at most `limit`. Small distances are tried first."""
-    if _within_greedily(one, other, limit):
-        return True
+
+def _within_by_bits(one: str, others: list[str], limits: np.ndarray) -> np.ndarray:
+    """The same for each of `others`, whose lengths must be within their `limits` of that of `one`.
+
+    A column of a distance table is held as bit vectors (Myers, 1999) over the diagonals that a
+    path within the limit can reach (Hyyrö, 2003). Each pair has a lane in the same integers, with
+    a spare byte at its end, so one operation advances all. The distance never falls along the
+    diagonal that ends in the last cell, so a pair leaves as soon as it is over its limit there.
+    """
+    goals = np.array([len(other) - len(one) for other in others])
+    above, spare = (limits - goals) // 2, limits - np.abs(goals)
+    width = int(limits.max()) // 8 * 8 + 16
+    rows = np.full((len(others), len(one) + width), NO_CHARACTER, np.uint32)
+    for row, other, at in zip(rows, others, above):
+        row[at : at + len(other)] = _code_points(other)
+
+    columns, bit, alive = _code_points(one), np.arange(width), np.arange(len(others))
+    inside, on_goal = np.tile(bit < width - 8, (len(others), 1)), bit == (above + goals)[:, None]
+    band, goal, falling = _packed(inside), _packed(on_goal), _packed(bit < above[:, None])
+    rising = band ^ falling
+    for first in range(0, len(one), COLUMNS_PER_STRETCH):
+        stretch = columns[first : first + COLUMNS_PER_STRETCH]
+        reached = rows[alive, first : first + len(stretch) + width - 1]
+        facing = sliding_window_view(reached, width, axis=1)
+        matches = np.packbits(facing == stretch[:, None], bitorder="little")
+        matches = matches.reshape(len(alive), len(stretch), -1).swapaxes(0, 1).copy().tobytes()
+        size, free = len(matches) // len(stretch), 0
+        for at in range(0, len(matches), size):
+            equal = int.from_bytes(matches[at : at + size], "little")
+            level = (((equal & rising) + rising) ^ rising | equal | falling) & band
+            free += level & goal
+            more, below = falling | band ^ (level | rising), level >> 1 & band
+            rising, falling = rising & level | band ^ (below | more), below & more
+        places = np.arange(len(alive)) * width + (above + goals)[alive]
+        spare[alive] -= [len(stretch) - (free >> place & 255) for place in places.tolist()]
+        if not (staying := spare[alive] >= 0).any():
+            break
+        if not staying.all():
+            band, goal, rising, falling = (
+                _packed(_unpacked(bits, len(alive), width)[staying])
+                for bits in (band, goal, rising, falling)
+            )
+            alive = alive[staying]
+    return spare >= 0
+
+
+def _within_exactly(one: str, other: str, limit: int) -> bool:
     tried = _fewest_edits(one, other)
     if tried > limit:
         return False
     while True:
         tried = min(limit, 2 * tried + 8)
-        within = _within_by_diagonals if tried**2 <= len(one) else _within_by_bits
-        if within(one, other, tried):
-            return True
-        if tried == limit:
-            return False
+        if tried**2 <= len(one):
+            within = _within_by_diagonals(one, other, tried)
+        else:
+            tried = min(limit, max(tried, NARROW_BAND))
+            within = _within_by_bits(one, [other], np.array([tried])).item()
+        if within or tried == limit:
+            return within
+
+
+def within_edits(one: str, other: str, limit: int) -> bool:
+    """Whether the Levenshtein distance is at most `limit`. Small distances are tried first."""
+    return _within_greedily(one, other, limit) or _within_exactly(one, other, limit)
 
 
 class _EditComparison:
-    """Shared bands, a bound from character counts, then edit distance, within one tile."""
+    """Shared bands, bounds from length and character counts, then edit distance, within one tile.
+
+    Once a pair needs its distance table, the rest of its shortlist is settled in the same pass.
+    """
 
     def __init__(self, max_edits: float, max_share: float, contents: list[dict]):
         self.texts = [item["text"] for item in contents]
-        self.limits = np.array([min(max_edits, int(max_share * len(text))) for text in self.texts])
+        self.lengths = np.array([len(text) for text in self.texts])
+        self.limits = np.minimum(max_edits, max_share * self.lengths).astype(np.int64)
         self.counts = np.array([np.bincount(_symbols(t) >> 8, minlength=256) for t in self.texts])
         self.bands = np.array([item["bands"] for item in contents], np.int64)
+        self.waiting: dict[int, set[int]] = {}
+        self.settled: dict[tuple[int, int], bool] = {}
 
     def shortlist(self, one: int, others: np.ndarray) -> np.ndarray:
         others = others[(self.bands[others] == self.bands[one]).any(axis=1)]
         changed = np.abs(self.counts[others] - self.counts[one]).sum(axis=1)
-        return others[changed <= 2 * np.maximum(self.limits[others], self.limits[one])]
+        changed += np.abs(self.lengths[others] - self.lengths[one])
+        others = others[changed <= 2 * np.maximum(self.limits[others], self.limits[one])]
+        self.waiting, self.settled = {one: set(others.tolist())}, {}
+        return others
 
     def confirm(self, one: int, other: int) -> bool:
-        limit = int(max(self.limits[one], self.limits[other]))
-        return within_edits(self.texts[one], self.texts[other], limit)
+        if (one, other) in self.settled:
+            return self.settled[one, other]
+        text, limit = self.texts[one], int(max(self.limits[one], self.limits[other]))
+        waiting = self.waiting.get(one, set())
+        waiting.discard(other)
+        if not waiting or limit > NARROW_BAND:
+            return within_edits(text, self.texts[other], limit)
+        if _within_greedily(text, self.texts[other], limit):
+            return True
+        others = [other, *waiting]
+        limits = np.maximum(self.limits[others], self.limits[one])
+        within = _within_by_bits(text, [self.texts[each] for each in others], limits)
+        self.settled = {(one, each): found for each, found in zip(others, within.tolist())}
+        return self.settled[one, other]
 
 
 def edit_duplicates(
@@ -310,7 +381,7 @@ def edit_duplicates(
     text = F.col("text")
     digest = F.when(text != "", F.substring(F.unhex(F.sha2(text, 256)), 1, 16)).alias("digest")
     fingerprint = embedding.fingerprint(text).alias("fingerprint")
-    grams = per_row(_gram_bands, "ARRAY<BIGINT>")(text).alias("grams")
+    grams = per_batch(_gram_bands, "ARRAY<BIGINT>")(text).alias("grams")
     printed = save(texts.select("doc_id", digest, fingerprint, grams))
     linkable = printed.dropna(subset=["doc_id", "digest"])
 

@@ -1,10 +1,13 @@
 """The edit embedding, its banding, and the verification by edit distance."""
 
+import math
 import random
 from statistics import mean
 
+import numpy as np
 from pyspark.sql import functions as F
 
+from scorekeep.llm import fingerprints
 from scorekeep.llm.fingerprints import EditEmbedding, edit_duplicates, within_edits
 from tests.llm.support import documents, edit_distance, prose, reworded, with_clashing_columns
 
@@ -45,6 +48,37 @@ def test_the_bounded_distance_is_exact_for_many_edits():
             assert within_edits(*pair, distance) and not within_edits(*pair, distance - 1)
 
 
+def test_distances_found_side_by_side_are_exact():
+    for seed in range(8):
+        one = prose(seed, 8 * seed + 4, vocabulary=20) + "😀"
+        others = [mistyped(one, n, n * seed)[n % 3 * 5 :] + "z" * (n % 2 * 9) for n in range(8)]
+        distances = np.array([edit_distance(one, other) for other in others])
+        gaps = [abs(len(one) - len(other)) for other in others]
+        for limits in (distances, distances - 1, distances // np.tile([1, 3], 4)):
+            limits = np.maximum(limits, gaps)
+            found = fingerprints._within_by_bits(one, others, limits)
+            assert found.tolist() == (distances <= limits).tolist()
+
+
+def test_texts_with_a_common_passage_are_settled_in_one_pass(monkeypatch):
+    passes, by_bits = [], fingerprints._within_by_bits
+    monkeypatch.setattr(
+        fingerprints, "_within_by_bits", lambda *pairs: passes.append(1) or by_bits(*pairs)
+    )
+    heads, passage = [prose(n, 30)[: 100 + 2 * n] for n in range(30)], prose(99, 200)[:850]
+    contents = [{"text": head + passage, "bands": [0]} for head in heads]
+    comparison = fingerprints._EditComparison(math.inf, 0.1, contents)
+    found = [n for n in comparison.shortlist(0, np.arange(1, 30)) if comparison.confirm(0, n)]
+    near = [n for n in range(1, 30) if 10 * edit_distance(heads[0], heads[n]) <= 950 + 2 * n]
+    assert found == near and 0 < len(near) < 29 and len(passes) == 1
+
+
+def test_substring_bands_do_not_depend_on_the_other_texts():
+    texts = ["", "short", prose(1, 20_000), *(prose(n, 40 * n) for n in range(30))]
+    together = fingerprints._gram_bands(texts)
+    assert together == [fingerprints._gram_bands([text])[0] for text in texts]
+
+
 def test_likeness_falls_as_edits_grow(spark):
     texts = [prose(seed, 200) for seed in range(60)]
     pairs = [(text, mistyped(text, n, e)) for e in (0, 1, 8, 400) for n, text in enumerate(texts)]
