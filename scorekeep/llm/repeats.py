repeated_passages: join by document without a second shuffle

Symptom: Whole texts, and the lists of pieces to cut from them, were grouped by document and then shuffled by document again to be joined.
Evidence: The join cast the key, whose saved form has nullable fields, and saving the lists lost their partitioning; 753 MB were shuffled for 0.10 GB of input.
Fix: Give the key one type throughout, and join the lists in the stage that gathers them.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 1124 -> 997 s, shuffle 6.49 -> 4.86 GB, spill 0.00 -> 0.00 GB, read 4.67 -> 4.99 GB, longest task 21 -> 17 s, peak JVM execution memory of a task 210 -> 268 MB; at 6 GB of input CPU 6269 -> 5743 s, shuffle 48.09 -> 30.94 GB, spill 7.50 -> 0.00 GB, read 59.88 -> 62.85 GB, longest task 48 -> 52 s, peak JVM execution memory of a task 906 -> 241 MB; with hot keys, at 0.6 GB of input CPU 831 -> 800 s, shuffle 2.33 -> 1.79 GB, spill 0.00 -> 0.00 GB, read 1.68 -> 1.78 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 172 -> 202 MB.

@@ -35,6 +35,7 @@ WORD = re.compile(r"\S+\s*")
 MARGIN = 256
 MARGIN_FACTOR = 32
 
+DOCUMENT = "STRUCT<doc_id: BIGINT, content: BIGINT>"
 UNIT = "digest: BIGINT, start: INT, end: INT, words: INT"
 UNITS = f"ARRAY<STRUCT<{UNIT}>>"
 PASSAGE_UNITS = f"ARRAY<STRUCT<{UNIT}, whole: BOOLEAN, before: SMALLINT, after: SMALLINT>>"
@@ -165,8 +166,11 @@ def _cut_passages(text: str | None, pieces: list[dict] | None, min_words: int) -
 
 
 def _document() -> Column:
-    doc_id = F.col("doc_id").cast("long").alias("doc_id")
-    return F.struct(doc_id, F.xxhash64("text").alias("content")).alias("document")
+    """A document's key, with nullable fields as it has once saved.
+
+    A join would otherwise cast the key, and shuffle again rows that are already grouped by it.
+    """
+    return F.struct("doc_id", F.xxhash64("text")).cast(DOCUMENT).alias("document")
 
 
 def _later_units(documents: DataFrame, split: Column, rank: Column | None, *more: str) -> DataFrame:
@@ -322,5 +326,5 @@ def remove_passages(
     pieces = later.select("document", "source", *place).union(_extensions(documents, later))
     piece = F.struct(*place, F.col("source.doc_id").alias("first_doc_id"))
     by_document = small_groups(pieces.select("document", piece.alias("piece")), "document")
-    found = save(by_document.agg(F.sort_array(F.collect_list("piece")).alias("spans")))
+    found = by_document.agg(F.sort_array(F.collect_list("piece")).alias("spans")).hint("merge")
     return _with_cuts(documents, found, lambda text, spans: _cut_passages(text, spans, min_words))

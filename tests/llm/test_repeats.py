@@ -1,6 +1,7 @@
 """Removing repeated lines, paragraphs and passages."""
 
 import random
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -119,3 +120,24 @@ def test_a_passage_is_followed_beyond_the_excerpt_of_its_source(spark, tmp_path)
         f"Three {near_head}. Quite so. {tail} halts",
     ]
     assert queried(spark, tmp_path, texts) == [texts[0], "Two stops", "Three halts"]
+
+
+def test_rows_grouped_by_document_are_not_shuffled_again_to_be_joined(spark, monkeypatch, capsys):
+    save = repeats.save
+    monkeypatch.setattr(repeats, "save", lambda rows: rows.explain() or save(rows))
+    rows = [(n, f"Own{n} {prose(1, 60)}") for n in range(2)]
+    found = repeats.remove_passages(documents(spark, rows))
+    assert "hashpartitioning(cast(" not in capsys.readouterr().out
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "collect_list" in plan and plan.count("Exchange") == 2
+
+
+def test_passages_go_from_rows_with_missing_and_repeated_ids(spark):
+    passage = prose(1, 60)
+    rows = [(1, f"One {passage}"), *[(2, f"Two {passage}")] * 2, (2, f"Other {passage}")]
+    rows += [(None, "a\nb"), (None, None), (3, None), (4, ""), (5, "b\nc")]
+    found = repeats.remove_passages(documents(spark, rows)).select("doc_id", "text").collect()
+    expected = [rows[0], (2, "Two "), (2, "Two "), (2, "Other "), *rows[4:8], (5, "c")]
+    assert Counter(map(tuple, found)) == Counter(expected)
+    assert repeats.remove_passages(documents(spark, [])).isEmpty()
