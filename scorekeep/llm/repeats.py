repeated_passages: shuffle rare lines and sentences once

Symptom: Every line and sentence was shuffled to find its first occurrence and again to receive it, though only frequent ones need that to stay out of a single task.
Evidence: The digest summary and its salted join wrote 1,521 MB of shuffle for 0.51 GB of input and held the largest task, 101 MB.
Fix: Count digests in 65,536 buckets, broadcast the numbers of the crowded ones, keep the salted summary for those and give the rest their first occurrence with one window.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 1124 -> 997 s, shuffle 6.49 -> 4.86 GB, spill 0.00 -> 0.00 GB, read 4.67 -> 4.99 GB, longest task 21 -> 17 s, peak JVM execution memory of a task 210 -> 268 MB; at 6 GB of input CPU 6269 -> 5743 s, shuffle 48.09 -> 30.94 GB, spill 7.50 -> 0.00 GB, read 59.88 -> 62.85 GB, longest task 48 -> 52 s, peak JVM execution memory of a task 906 -> 241 MB; with hot keys, at 0.6 GB of input CPU 831 -> 800 s, shuffle 2.33 -> 1.79 GB, spill 0.00 -> 0.00 GB, read 1.68 -> 1.78 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 172 -> 202 MB.

@@ -35,6 +35,11 @@ WORD = re.compile(r"\S+\s*")
 MARGIN = 256
 MARGIN_FACTOR = 32
 
+# Digests are counted in this many buckets to find the frequent ones. Whatever the size of the
+# corpus, one with about `MAX_RARE` occurrences or more is frequent.
+BUCKETS = 2**16
+MAX_RARE = 20_000
+
 DOCUMENT = "STRUCT<doc_id: BIGINT, content: BIGINT>"
 UNIT = "digest: BIGINT, start: INT, end: INT, words: INT"
 UNITS = f"ARRAY<STRUCT<{UNIT}>>"
@@ -173,17 +178,45 @@ def _document() -> Column:
     return F.struct("doc_id", F.xxhash64("text")).cast(DOCUMENT).alias("document")
 
 
+def _bucket() -> Column:
+    return F.pmod("digest", F.lit(BUCKETS))
+
+
+def _crowded_buckets(digests: DataFrame) -> DataFrame:
+    """Each `bucket` that may hold a frequent digest.
+
+    Rare digests fill all buckets alike, so a frequent one lifts its own far above the lightest.
+    """
+    loads = save(digests.groupBy(_bucket().alias("bucket")).count())
+    lightest = F.when(F.count("*") == BUCKETS, F.min("count")).otherwise(0)
+    (limit,) = loads.agg(lightest + F.least(2 * F.avg("count"), F.lit(MAX_RARE))).first()
+    return loads.where(F.col("count") > limit).select("bucket")
+
+
 def _later_units(documents: DataFrame, split: Column, rank: Column | None, *more: str) -> DataFrame:
-    """The units in `split` that occurred earlier, with the place and `more` of the `first`."""
+    """The units in `split` that occurred earlier, with the place and `more` of the `first`.
+
+    The occurrences of a rare digest meet in one task, which takes a single shuffle. Those of a
+    frequent one are dealt out to many tasks, and their first is brought to them.
+    """
     ranked = (F.lit(0) if rank is None else rank).alias("rank")
     listed = save(documents.select(_document(), ranked, split.alias("units")))
+    order = ["rank", "document", "start", *more]
     units = listed.select("document", "rank", F.inline("units"))
-    occurrence = F.struct("rank", "document", "start", *more)
-    summary = [F.min(occurrence).alias("first"), F.count("*").alias("occurrences")]
-    known = with_group_summary(
-        units, ["digest"], summary, ["document", "start"], F.col("occurrences") > 1, keep=save
+    units = units.withColumn("occurrence", F.struct(*order)).drop(*order)
+
+    digests = listed.select(F.explode("units.digest").alias("digest"))
+    crowded = F.broadcast(_crowded_buckets(digests))
+    rare = units.join(crowded, _bucket() == F.col("bucket"), "anti")
+    frequent = units.join(crowded, _bucket() == F.col("bucket"), "semi")
+
+    rare = rare.withColumn("first", F.min("occurrence").over(Window.partitionBy("digest")))
+    summary = [F.min("occurrence").alias("first"), F.count("*").alias("occurrences")]
+    frequent = with_group_summary(
+        frequent, ["digest"], summary, ["occurrence"], F.col("occurrences") > 1, keep=save
     )
-    return known.where(occurrence != F.col("first"))
+    later = union_all([rare, frequent.drop("occurrences")]).where("occurrence <> first")
+    return later.select("*", "occurrence.*").drop("occurrence")
 
 
 def _repeated_runs(later: DataFrame, min_words: int) -> DataFrame:

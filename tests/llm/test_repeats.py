@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from scorekeep.llm import queries, repeats
@@ -141,3 +142,31 @@ def test_passages_go_from_rows_with_missing_and_repeated_ids(spark):
     expected = [rows[0], (2, "Two "), (2, "Two "), (2, "Other "), *rows[4:8], (5, "c")]
     assert Counter(map(tuple, found)) == Counter(expected)
     assert repeats.remove_passages(documents(spark, [])).isEmpty()
+
+
+@pytest.fixture
+def summarized(monkeypatch):
+    """For each run, the number of units that are shuffled twice to receive their first."""
+    counts, with_group_summary = [], repeats.with_group_summary
+
+    def counted(units, *arguments, **options):
+        counts.append(units.count())
+        return with_group_summary(units, *arguments, **options)
+
+    monkeypatch.setattr(repeats, "with_group_summary", counted)
+    return counts
+
+
+@pytest.mark.parametrize("buckets", [16, repeats.BUCKETS])
+def test_only_frequent_lines_are_shuffled_twice(spark, monkeypatch, summarized, buckets):
+    monkeypatch.setattr(repeats, "BUCKETS", buckets)
+    texts = [f"Home\nPair {n // 2}\nOwn {n}" for n in range(300)]
+    expected = [f"Own {n}" if n % 2 else f"Pair {n // 2}\nOwn {n}" for n in range(1, 300)]
+    assert cleaned(spark, enumerate(texts)) == [texts[0], *expected]
+    assert 300 <= sum(summarized) < 400
+
+
+def test_a_line_that_makes_up_the_whole_corpus_is_frequent(spark, summarized):
+    copies = repeats.MAX_RARE + 1
+    assert cleaned(spark, [(1, "again\n" * copies)]) == ["again\n"]
+    assert summarized == [copies]
