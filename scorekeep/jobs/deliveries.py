upsert_corrected_evals: take ids and salts while matching slots

Symptom: A merge read each stored table six times, twice only for its highest id and once only for the salts of the join that labels the rows.
Evidence: 10,614,687 rows read in 24 scans and 33 stages, for 1,417,519 stored rows (0.08 GB).
Fix: The pass that matches deliveries to stored rows also gathers their ids and salts; file statistics then skip the older ids, and the salted join accepts salts that are known.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2049 -> 1201 s, shuffle 6.51 -> 3.64 GB, spill 0.00 -> 0.00 GB, read 4.49 -> 3.41 GB, longest task 48 -> 24 s, peak JVM execution memory of a task 604 -> 504 MB; at 6 GB of input CPU 9066 -> 4835 s, shuffle 39.17 -> 21.90 GB, spill 2.23 -> 0.00 GB, read 25.00 -> 19.36 GB, longest task 128 -> 53 s, peak JVM execution memory of a task 906 -> 772 MB; with hot keys, at 1 GB of input CPU 1784 -> 1117 s, shuffle 6.02 -> 3.41 GB, spill 0.00 -> 0.00 GB, read 4.47 -> 3.40 GB, longest task 41 -> 24 s, peak JVM execution memory of a task 504 -> 504 MB.

@@ -10,7 +10,7 @@ from scorekeep.functions.logic import holds, present
 from scorekeep.functions.times import extent, within_extent
 from scorekeep.model import SLOT, TRACK_NAMES, Track
 from scorekeep.operators.frames import union_all
-from scorekeep.operators.hot_keys import salted_join
+from scorekeep.operators.hot_keys import salted_groups, salted_join
 from scorekeep.operators.ranking import latest_row
 from scorekeep.operators.results import in_form_of, with_result
 from scorekeep.session import materialize_and_measure
@@ -80,12 +80,12 @@ def upsert_deliveries(store: EvalStore, deliveries: DataFrame) -> DataFrame:
 def _upsert(table: EvalTable, deliveries: DataFrame) -> DataFrame:
     """Only the periods that `deliveries` cover are read, and only files that differ are rewritten.
 
-    A delivery is repeated for each file in which its slot has rows. Without a file it is new.
+    A delivery is repeated for each file in which its slot has rows. Without a file it is new. The
+    pass that finds those rows also takes their ids and salts, which would each cost another.
 
     Both sides of every join grow with the data, so all are merge joins. Left to itself, Spark takes
     the VARIANT for nearly all of a file's bytes, and broadcasts millions of rows that come without.
     """
-    last_id = table.last_id()
     stored = table.located()
     content = [name for name in table.column_names if name not in ("id", *SLOT)]
     newest, periods = materialize_and_measure(
@@ -98,18 +98,28 @@ def _upsert(table: EvalTable, deliveries: DataFrame) -> DataFrame:
     def digest(values: Column) -> Column:
         return F.sha2(F.to_json(values, {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}), 256)
 
-    own = digest(F.struct(*content))
-    held = (
-        stored.where(within_extent("test_set_from", periods))
-        .groupBy(*SLOT, "_file")
-        .agg(F.when(F.min(own) == F.max(own), F.min(own)).alias("common_digest"))
+    own = stored.where(within_extent("test_set_from", periods)).withColumn(
+        "digest", digest(F.struct(*content))
     )
+    summary = [
+        F.when(F.min("digest") == F.max("digest"), F.min("digest")).alias("common_digest"),
+        F.max("id").alias("highest_id"),
+    ]
+    held = salted_groups(own, [*SLOT, "_file"], summary, spread_by=["id"])
     differs = ~holds(F.col("common_digest") == digest(F.col("delivered")))
-    changes, (count, files) = materialize_and_measure(
-        newest.join(held.hint("merge"), list(SLOT), "left").where(differs),
-        F.struct(F.count("*"), files_hit()),
+    matches, (changed, files, highest_id) = materialize_and_measure(
+        newest.join(held.hint("merge"), list(SLOT), "left")
+        .withColumn("differs", differs)
+        .withColumn("_file", F.when(F.col("differs"), F.col("_file")))
+        .drop("common_digest"),
+        F.struct(F.bool_or("differs"), files_hit(), F.max("highest_id")),
     )
-    if count:
+    is_new = F.lit(False)
+    if changed:
+        table.note_seen_id(highest_id)
+        last_id = table.note_last_id()
+        is_new = F.col("id") > last_id
+        changes = matches.where("differs")
         corrected = (
             table.located(files)
             .join(changes.hint("merge"), [*SLOT, "_file"], "left")
@@ -119,11 +129,12 @@ def _upsert(table: EvalTable, deliveries: DataFrame) -> DataFrame:
         unseen = changes.where(F.col("_file").isNull()).select(*SLOT, "delivered.*")
         table.exchange(files, union_all([corrected, with_new_ids(unseen, last_id)]))
 
-    touched = newest.select(*SLOT, F.lit(True).alias("touched")).hint("merge")
-    action = (
-        F.when(F.col("id") > last_id, "inserted")
-        .when(F.col("touched"), "updated")
-        .otherwise("kept")
+    touched = (
+        matches.where(present("_salts"))
+        .groupBy(*SLOT)
+        .agg(F.bit_or("_salts").alias("_salts"), F.lit(True).alias("touched"))
+        .hint("merge")
     )
+    action = F.when(is_new, "inserted").when(F.col("touched"), "updated").otherwise("kept")
     merged = salted_join(table.read().hint("merge"), touched, SLOT, spread_by=["id"], how="left")
     return merged.select(*table.column_names, action.alias("action"))

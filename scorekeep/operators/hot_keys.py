@@ -23,6 +23,13 @@ def _once_per_salt(groups: DataFrame) -> DataFrame:
     return groups.withColumn("_salt", F.explode(used)).drop("_salts")
 
 
+def salted_groups(
+    rows: DataFrame, keys: Sequence[str], summary: Sequence[Column], spread_by: Sequence[str]
+) -> DataFrame:
+    """The aggregates `summary` of each group, and the `_salts` that `spread_by` deals it out to."""
+    return _salted(rows, spread_by).groupBy(*keys).agg(*summary, _salts_in_use())
+
+
 def with_group_summary(
     rows: DataFrame,
     keys: Sequence[str],
@@ -53,7 +60,11 @@ def salted_join(
     spread_by: Sequence[str],
     how: str = "inner",
 ) -> DataFrame:
-    """Join `rows`, dealt out by `spread_by` within a key, to a `lookup` of few rows per key."""
+    """Join `rows`, dealt out by `spread_by` within a key, to a `lookup` of few rows per key.
+
+    `rows` are read twice, unless `lookup` already has the `_salts` of their `salted_groups`.
+    """
+    if "_salts" not in lookup.columns:
+        lookup = salted_groups(rows, keys, [], spread_by).join(lookup, list(keys))
     salted = _salted(rows, spread_by)
-    wanted = salted.groupBy(*keys).agg(_salts_in_use()).join(lookup, list(keys))
-    return salted.join(_once_per_salt(wanted), [*keys, "_salt"], how).drop("_salt")
+    return salted.join(_once_per_salt(lookup), [*keys, "_salt"], how).drop("_salt")

@@ -71,6 +71,11 @@ class EvalTable(EditableTable):
         self.note({LAST_ID_PROPERTY: last_id})
         return last_id
 
+    def note_seen_id(self, seen: int | None) -> None:
+        """Note an id that a job came across in the table, so that `last_id` looks only above it."""
+        if seen is not None and seen > int(self.noted(LAST_ID_PROPERTY) or 0):
+            self.note({LAST_ID_PROPERTY: seen})
+
     def numbered(self, evals: DataFrame, after: int) -> DataFrame:
         """`evals`, which must be free of nulls, as rows of this table with ids above `after`."""
         rows = evals.withColumn("eval_json", in_form_of(self.read(), F.col("eval_json")))

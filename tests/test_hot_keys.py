@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from scorekeep.operators.hot_keys import salted_join, with_group_summary
+from scorekeep.operators.hot_keys import salted_groups, salted_join, with_group_summary
 from scorekeep.session import session_settings
 
 UNAIDED = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -11,10 +11,12 @@ UNAIDED = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinTh
 def test_a_hot_key_is_joined_by_many_tasks_without_adaptive_help(spark):
     rows = spark.range(8000).withColumn("key", F.greatest(F.col("id") - 7989, F.lit(0)))
     counts = rows.groupBy("key").agg(F.count("*").alias("n"))
+    salted_counts = salted_groups(rows, ["key"], [F.count("*").alias("n")], ["id"])
     with session_settings(spark, UNAIDED):
         for joined in (
             with_group_summary(rows, ["key"], [F.count("*").alias("n")], ["id"]),
             salted_join(rows, counts, ["key"], ["id"]),
+            salted_join(rows, salted_counts, ["key"], ["id"]),
         ):
             tasks = joined.groupBy(F.spark_partition_id(), "n").count().collect()
             assert sum(task["count"] for task in tasks if task.n == 7990) == 7990

@@ -365,3 +365,25 @@ def test_upsert_replaces_every_row_of_a_slot_with_the_newest_sound_delivery(spar
         ("kept", "m0"),
         ("inserted", "fresh"),
     ]
+
+
+def test_upsert_labels_rows_with_missing_and_repeated_ids_in_any_file(spark, schema):
+    store = EvalStore(spark, schema)
+    for stored in (
+        [evaluation(id=number) for number in (None, 1, 1, 2)],
+        [evaluation(id=number, test_set_size=7) for number in (2, 3)],
+        [evaluation(period=1, id=1), evaluation(period=1, id=None), evaluation(id=9, type=None)],
+    ):
+        store.copy_from(on_track(frame(spark, CURRENT.table, stored).coalesce(1), CURRENT))
+
+    def merge(*incoming):
+        merged = deliveries.upsert_deliveries(store, frame(spark, "incoming_evals", list(incoming)))
+        rows = merged.select("id", "action", "test_set_size").collect()
+        return Counter(("new" if (number or 0) > 9 else number, *rest) for number, *rest in rows)
+
+    incoming = [delivery(1, test_set_size=7), delivery(2, period=2)]
+    updated = [(number, "updated", 7) for number in (None, 1, 1, 2, 2, 3)]
+    kept = [(number, "kept", 6000) for number in (1, None, 9)]
+    assert merge(*incoming) == Counter([*updated, *kept, ("new", "inserted", 6000)])
+    assert merge(*incoming) == Counter([*updated, *kept, ("new", "updated", 6000)])
+    assert [action for _, action, _ in merge().elements()] == ["kept"] * 10

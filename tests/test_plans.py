@@ -11,9 +11,9 @@ from scorekeep.model import CHALLENGE, TRACKS
 from scorekeep.operators.results import unpack
 from scorekeep.plans import checks, judging, public_functions, rankings, reports
 from scorekeep.session import session_settings
-from scorekeep.sources.inputs import Inputs
-from scorekeep.sources.store import EvalStore, EvalTable, scratch_copy
-from tests.support import HOUR, MINUTE, START, evaluation, write_tables
+from scorekeep.sources.inputs import Inputs, on_track
+from scorekeep.sources.store import LAST_ID_PROPERTY, EvalStore, EvalTable, scratch_copy
+from tests.support import HOUR, MINUTE, START, delivery, evaluation, frame, write_tables
 
 READ_ONLY = {
     name: query
@@ -150,3 +150,25 @@ def test_an_upsert_broadcasts_nothing_on_an_estimate(spark, awkward_dir, capsys,
     deliveries.upsert_deliveries(store, inputs.table("incoming_evals")).explain()
     plans = capsys.readouterr().out
     assert "SortMergeJoin" in plans and "Broadcast" not in plans
+
+
+@pytest.fixture
+def id_floors(monkeypatch):
+    """For each search for a table's last id, the id up to which file statistics skip the rows."""
+    floors, last_id = [], EvalTable.last_id
+
+    def watched(table):
+        floors.append(int(table.noted(LAST_ID_PROPERTY) or 0))
+        return last_id(table)
+
+    monkeypatch.setattr(EvalTable, "last_id", watched)
+    return floors
+
+
+def test_an_upsert_makes_no_pass_for_ids_or_salts_alone(spark, plan_of, id_floors):
+    stored = [evaluation(CHALLENGE, period, id=period) for period in range(10)]
+    store = scratch_copy(on_track(frame(spark, CHALLENGE.table, stored), CHALLENGE))
+    incoming = frame(spark, "incoming_evals", [delivery(1, CHALLENGE, 8, test_set_size=1)])
+    plan = plan_of(deliveries.upsert_deliveries(store, incoming).where("track = 'challenge'"))
+    assert id_floors == [8, 9]
+    assert len(re.findall(r"ReadSchema: struct<id:", plan)) == 1
