@@ -9,7 +9,7 @@ from collections.abc import Callable
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from scorekeep.functions import results
@@ -93,15 +93,19 @@ def quarantine_of(table: EvalTable) -> Table:
 
 
 def quarantine_faulty(table: EvalTable) -> DataFrame:
-    """Move rows with impossible content to the quarantine and return them with their `faults`."""
+    """Move rows with impossible content to the quarantine and return them with their `faults`.
+
+    The pass that finds them also takes the highest id, for which the exchange would read every row.
+    """
     quarantine, is_sound = quarantine_of(table), F.col("faults") == ""
     quarantine.create()
-    found, files = materialize_and_measure(
-        with_faults(table.located(), table.track).where(~is_sound), files_hit()
-    )
+    ids = Observation()
+    judged = with_faults(table.located(), table.track).observe(ids, F.max("id").alias("highest"))
+    found, files = materialize_and_measure(judged.where(~is_sound), files_hit())
     faulty = found.drop("_file", "_row")
     if files:
         _keep_in(quarantine, faulty, within=F.lit(True))
+        table.note_seen_id(ids.get["highest"])
         table.exchange(files, with_faults(table.located(files), table.track).where(is_sound))
     return faulty
 

@@ -19,7 +19,7 @@ from scorekeep.operators.results import result_text
 from scorekeep.session import session_settings
 from scorekeep.sources.files import Files
 from scorekeep.sources.inputs import Inputs, on_track
-from scorekeep.sources.store import EvalStore, EvalTable
+from scorekeep.sources.store import LAST_ID_PROPERTY, EvalStore, EvalTable
 from scorekeep.sources.tables import scratch_schema
 from tests.awkward import CANDIDATES, ORIGIN
 from tests.support import (
@@ -246,6 +246,17 @@ def test_a_move_completes_after_a_stop_without_doubling(
     assert_same_rows(contents(table.read()) + contents(moved), original)
 
 
+@pytest.mark.parametrize(
+    "ids, noted, last_id", [([None, 9, 9], 0, 9), ([None], 0, 0), ([3], 20, 20), ([], 0, 0)]
+)
+def test_quarantined_ids_are_not_given_out_again(spark, schema, ids, noted, last_id):
+    faulty = [evaluation(CHALLENGE, id=number, eval_json=None) for number in ids]
+    table = challenge_table(spark, schema, frame(spark, CHALLENGE.table, faulty), as_text=True)
+    table.note({LAST_ID_PROPERTY: noted})
+    assert Counter(row.id for row in maintenance.quarantine_faulty(table).collect()) == Counter(ids)
+    assert table.read().isEmpty() and table.last_id() == last_id
+
+
 def test_compaction_keeps_every_row_and_lays_files_end_to_end(spark, schema, awkward):
     rows = awkward.table(CHALLENGE.table).repartition(12, "id")
     table = challenge_table(spark, schema, rows, as_text=False)

@@ -172,3 +172,10 @@ def test_an_upsert_makes_no_pass_for_ids_or_salts_alone(spark, plan_of, id_floor
     plan = plan_of(deliveries.upsert_deliveries(store, incoming).where("track = 'challenge'"))
     assert id_floors == [8, 9]
     assert len(re.findall(r"ReadSchema: struct<id:", plan)) == 1
+
+
+def test_a_quarantine_makes_no_pass_for_ids_alone(spark, id_floors):
+    stored = [evaluation(CHALLENGE, id=1, type=None), evaluation(CHALLENGE, id=9)]
+    store = scratch_copy(on_track(frame(spark, CHALLENGE.table, stored), CHALLENGE))
+    assert maintenance.quarantine_faulty(store[CHALLENGE]).count() == 1
+    assert id_floors == [9]
