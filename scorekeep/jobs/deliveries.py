upsert_corrected_evals: compare stored results only where needed

Symptom: Every stored result in the delivered periods was read, printed and hashed to choose the files to rewrite, and then read again for the rewrite.
Evidence: On 0.08 GB the two matching scans took 41 CPU seconds, more than any other step, and their digests made 238 MB of shuffle.
Fix: Match on a hash of the plain columns first, and compare whole rows only in files where those show no difference. Such files get one more pass; the same files are rewritten as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2049 -> 1201 s, shuffle 6.51 -> 3.64 GB, spill 0.00 -> 0.00 GB, read 4.49 -> 3.41 GB, longest task 48 -> 24 s, peak JVM execution memory of a task 604 -> 504 MB; at 6 GB of input CPU 9066 -> 4835 s, shuffle 39.17 -> 21.90 GB, spill 2.23 -> 0.00 GB, read 25.00 -> 19.36 GB, longest task 128 -> 53 s, peak JVM execution memory of a task 906 -> 772 MB; with hot keys, at 1 GB of input CPU 1784 -> 1117 s, shuffle 6.02 -> 3.41 GB, spill 0.00 -> 0.00 GB, read 4.47 -> 3.40 GB, longest task 41 -> 24 s, peak JVM execution memory of a task 504 -> 504 MB.

@@ -1,6 +1,7 @@
 """Storing finished evaluations that other systems deliver: append, reload and upsert."""
 
 import logging
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -77,11 +78,41 @@ def upsert_deliveries(store: EvalStore, deliveries: DataFrame) -> DataFrame:
     return union_all(on_track(rows, track) for track, rows in merged.items())
 
 
+def _printed(content: Column) -> Column:
+    return F.to_json(content, {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"})
+
+
+def _quick_digest(content: Column) -> Column:
+    """Leaves out the result, which is costly to print. It can only show that contents differ."""
+    return F.xxhash64(_printed(content.dropFields("eval_json")))
+
+
+def _full_digest(content: Column) -> Column:
+    return F.sha2(_printed(content), 256)
+
+
+def _matched(
+    newest: DataFrame, stored: DataFrame, content: Sequence[str], digest: Callable[[Column], Column]
+) -> DataFrame:
+    """Each delivery once per `_file` in which its slot has rows, and whether it `differs` there.
+
+    Without a file it is new. The rows' `highest_id` and salts come along to spare a pass for each.
+    """
+    summary = [
+        F.when(F.min("digest") == F.max("digest"), F.min("digest")).alias("common_digest"),
+        F.max("id").alias("highest_id"),
+    ]
+    own = stored.withColumn("digest", digest(F.struct(*content)))
+    held = salted_groups(own, [*SLOT, "_file"], summary, spread_by=["id"])
+    differs = ~holds(F.col("common_digest") == digest(F.col("delivered")))
+    matches = newest.join(held.hint("merge"), list(SLOT), "left")
+    return matches.withColumn("differs", differs).drop("common_digest")
+
+
 def _upsert(table: EvalTable, deliveries: DataFrame) -> DataFrame:
     """Only the periods that `deliveries` cover are read, and only files that differ are rewritten.
 
-    A delivery is repeated for each file in which its slot has rows. Without a file it is new. The
-    pass that finds those rows also takes their ids and salts, which would each cost another.
+    Results are compared only in the files that the other columns do not show to differ.
 
     Both sides of every join grow with the data, so all are merge joins. Left to itself, Spark takes
     the VARIANT for nearly all of a file's bytes, and broadcasts millions of rows that come without.
@@ -94,39 +125,28 @@ def _upsert(table: EvalTable, deliveries: DataFrame) -> DataFrame:
         .select(*SLOT, F.struct(*content).alias("delivered")),
         extent("test_set_from"),
     )
-
-    def digest(values: Column) -> Column:
-        return F.sha2(F.to_json(values, {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}), 256)
-
-    own = stored.where(within_extent("test_set_from", periods)).withColumn(
-        "digest", digest(F.struct(*content))
-    )
-    summary = [
-        F.when(F.min("digest") == F.max("digest"), F.min("digest")).alias("common_digest"),
-        F.max("id").alias("highest_id"),
-    ]
-    held = salted_groups(own, [*SLOT, "_file"], summary, spread_by=["id"])
-    differs = ~holds(F.col("common_digest") == digest(F.col("delivered")))
-    matches, (changed, files, highest_id) = materialize_and_measure(
-        newest.join(held.hint("merge"), list(SLOT), "left")
-        .withColumn("differs", differs)
-        .withColumn("_file", F.when(F.col("differs"), F.col("_file")))
-        .drop("common_digest"),
-        F.struct(F.bool_or("differs"), files_hit(), F.max("highest_id")),
+    covered = within_extent("test_set_from", periods)
+    differing_files = F.collect_set(F.when(F.col("differs"), F.col("_file")))
+    matches, (changed, files, matched_files, highest_id) = materialize_and_measure(
+        _matched(newest, stored.where(covered), content, _quick_digest),
+        F.struct(F.bool_or("differs"), differing_files, files_hit(), F.max("highest_id")),
     )
+    if undecided := sorted(set(matched_files) - set(files)):
+        compared = _matched(newest, table.located(undecided).where(covered), content, _full_digest)
+        files = [*files, *compared.agg(differing_files).first()[0]]
+
     is_new = F.lit(False)
-    if changed:
+    if changed or files:
         table.note_seen_id(highest_id)
         last_id = table.note_last_id()
         is_new = F.col("id") > last_id
-        changes = matches.where("differs")
         corrected = (
             table.located(files)
-            .join(changes.hint("merge"), [*SLOT, "_file"], "left")
+            .join(matches.hint("merge"), [*SLOT, "_file"], "left")
             .withColumn("final", F.coalesce("delivered", F.struct(*content)))
             .select("id", *SLOT, "final.*")
         )
-        unseen = changes.where(F.col("_file").isNull()).select(*SLOT, "delivered.*")
+        unseen = matches.where(F.col("_file").isNull()).select(*SLOT, "delivered.*")
         table.exchange(files, union_all([corrected, with_new_ids(unseen, last_id)]))
 
     touched = (

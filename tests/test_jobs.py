@@ -398,3 +398,25 @@ def test_upsert_labels_rows_with_missing_and_repeated_ids_in_any_file(spark, sch
     assert merge(*incoming) == Counter([*updated, *kept, ("new", "inserted", 6000)])
     assert merge(*incoming) == Counter([*updated, *kept, ("new", "updated", 6000)])
     assert [action for _, action, _ in merge().elements()] == ["kept"] * 10
+
+
+@pytest.mark.parametrize("as_text", [True, False])
+@pytest.mark.parametrize("size", [6000, 7])
+def test_upsert_stores_a_correction_of_the_result_alone(spark, schema, as_text, size):
+    store = EvalStore(spark, schema, results_as_text=as_text)
+    for periods in ([0, 1], [2], [3]):
+        stored = frame(spark, CURRENT.table, [evaluation(period=n, id=n) for n in periods])
+        parsed = stored.withColumn("eval_json", F.parse_json("eval_json"))
+        store.copy_from(on_track(parsed.coalesce(1), CURRENT))
+    table, other = store[CURRENT], result_json([entry("other")])
+    before = dict(table.located().select("id", "_file").collect())
+    incoming = [
+        delivery(0, period=0, test_set_size=size),
+        *(delivery(n, period=n, eval_json=other) for n in (1, 2)),
+        delivery(3, period=3),
+    ]
+    merged = deliveries.upsert_deliveries(store, frame(spark, "incoming_evals", incoming))
+    results = [json.loads(row["eval_json"]) for row in contents(merged.orderBy("id"))]
+    assert [result["win_model"] for result in results] == ["m0", "other", "other", "m0"]
+    after = dict(table.located().select("id", "_file").collect())
+    assert [number for number in before if before[number] == after[number]] == [3]

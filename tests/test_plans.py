@@ -174,6 +174,20 @@ def test_an_upsert_makes_no_pass_for_ids_or_salts_alone(spark, plan_of, id_floor
     assert len(re.findall(r"ReadSchema: struct<id:", plan)) == 1
 
 
+def test_an_upsert_matches_slots_without_reading_stored_results(spark, capsys, monkeypatch):
+    measure = deliveries.materialize_and_measure
+    monkeypatch.setattr(
+        deliveries,
+        "materialize_and_measure",
+        lambda rows, by: rows.explain("formatted") or measure(rows, by),
+    )
+    stored = frame(spark, CHALLENGE.table, [evaluation(CHALLENGE, id=1)])
+    incoming = frame(spark, "incoming_evals", [delivery(1, CHALLENGE, test_set_size=1)])
+    deliveries.upsert_deliveries(scratch_copy(on_track(stored, CHALLENGE)), incoming)
+    (columns,) = re.findall(r"ReadSchema: struct<id:.*", capsys.readouterr().out)
+    assert "created_at" in columns and "eval_json" not in columns
+
+
 def test_a_quarantine_makes_no_pass_for_ids_alone(spark, id_floors):
     stored = [evaluation(CHALLENGE, id=1, type=None), evaluation(CHALLENGE, id=9)]
     store = scratch_copy(on_track(frame(spark, CHALLENGE.table, stored), CHALLENGE))
