upsert_corrected_evals: read the winner before labelling rows

Symptom: The report shuffled every stored result whole through the join that labels rows, and then kept only its winner.
Evidence: That join wrote 180 of the query's 473 MB of shuffle on 0.08 GB.
Fix: Let the caller add columns to the stored rows before the join, so that the result is pruned ahead of the shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2049 -> 1201 s, shuffle 6.51 -> 3.64 GB, spill 0.00 -> 0.00 GB, read 4.49 -> 3.41 GB, longest task 48 -> 24 s, peak JVM execution memory of a task 604 -> 504 MB; at 6 GB of input CPU 9066 -> 4835 s, shuffle 39.17 -> 21.90 GB, spill 2.23 -> 0.00 GB, read 25.00 -> 19.36 GB, longest task 128 -> 53 s, peak JVM execution memory of a task 906 -> 772 MB; with hot keys, at 1 GB of input CPU 1784 -> 1117 s, shuffle 6.02 -> 3.41 GB, spill 0.00 -> 0.00 GB, read 4.47 -> 3.40 GB, longest task 41 -> 24 s, peak JVM execution memory of a task 504 -> 504 MB.

@@ -66,15 +66,24 @@ def reload_from_deliveries(store: EvalStore, deliveries: DataFrame) -> DeliveryR
     return append_deliveries(store, deliveries)
 
 
-def upsert_deliveries(store: EvalStore, deliveries: DataFrame) -> DataFrame:
+def upsert_deliveries(
+    store: EvalStore,
+    deliveries: DataFrame,
+    examine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
     """Merge the newest acceptable delivery of each slot into the tables.
 
     It replaces the content of every stored row of its slot, which keeps its id, or else becomes a
     new row. Returns the tables' rows, each with its `action`: kept, updated or inserted.
+
+    `examine` may add columns to those rows before they are shuffled to receive their action. What
+    is taken from `eval_json` there spares shuffling the whole of it.
     """
     store.create()
     screened = screen(deliveries)
-    merged = store.on_each_table(lambda table: _upsert(table, accepted(screened, table.track)))
+    merged = store.on_each_table(
+        lambda table: _upsert(table, accepted(screened, table.track), examine)
+    )
     return union_all(on_track(rows, track) for track, rows in merged.items())
 
 
@@ -109,7 +118,9 @@ def _matched(
     return matches.withColumn("differs", differs).drop("common_digest")
 
 
-def _upsert(table: EvalTable, deliveries: DataFrame) -> DataFrame:
+def _upsert(
+    table: EvalTable, deliveries: DataFrame, examine: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     """Only the periods that `deliveries` cover are read, and only files that differ are rewritten.
 
     Results are compared only in the files that the other columns do not show to differ.
@@ -156,5 +167,6 @@ def _upsert(table: EvalTable, deliveries: DataFrame) -> DataFrame:
         .hint("merge")
     )
     action = F.when(is_new, "inserted").when(F.col("touched"), "updated").otherwise("kept")
-    merged = salted_join(table.read().hint("merge"), touched, SLOT, spread_by=["id"], how="left")
-    return merged.select(*table.column_names, action.alias("action"))
+    final = examine(table.read())
+    merged = salted_join(final.hint("merge"), touched, SLOT, spread_by=["id"], how="left")
+    return merged.select(*final.columns, action.alias("action"))

@@ -128,9 +128,9 @@ def upsert_corrected_evals(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Merge the deliveries into copies of the tables: correct known slots, insert new ones."""
     inputs = Inputs(spark, sf_dir)
     store = scratch_copy(inputs.evaluations_to_parse())
-    merged = deliveries.upsert_deliveries(store, inputs.table("incoming_evals"))
+    merged = deliveries.upsert_deliveries(store, inputs.table("incoming_evals"), examine=unpack)
     old_id = F.when(F.col("action") != "inserted", F.col("id")).alias("old_id")
-    return unpack(merged).select(
+    return merged.select(
         "track", "id", old_id, "action", *SLOT, "test_set_size", "created_at", "win_model"
     )
 

@@ -9,7 +9,7 @@ from scorekeep.jobs import deliveries, maintenance
 from scorekeep.jobs.rollup import falling_due, roll_up
 from scorekeep.model import CHALLENGE, TRACKS
 from scorekeep.operators.results import unpack
-from scorekeep.plans import checks, judging, public_functions, rankings, reports
+from scorekeep.plans import checks, judging, loads, public_functions, rankings, reports
 from scorekeep.session import session_settings
 from scorekeep.sources.inputs import Inputs, on_track
 from scorekeep.sources.store import LAST_ID_PROPERTY, EvalStore, EvalTable, scratch_copy
@@ -188,6 +188,13 @@ def test_an_upsert_matches_slots_without_reading_stored_results(spark, capsys, m
     assert "created_at" in columns and "eval_json" not in columns
 
 
+def test_the_upsert_report_shuffles_only_the_winner_of_each_result(spark, awkward_dir, capsys):
+    loads.upsert_corrected_evals(spark, awkward_dir).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+    assert any("win_model" in columns for columns in shuffled)
+    assert not any("eval_json" in columns for columns in shuffled)
+
+
 def test_a_quarantine_makes_no_pass_for_ids_alone(spark, id_floors):
     stored = [evaluation(CHALLENGE, id=1, type=None), evaluation(CHALLENGE, id=9)]
     store = scratch_copy(on_track(frame(spark, CHALLENGE.table, stored), CHALLENGE))
